@@ -24,6 +24,7 @@ def correlations_by_site(points: DataFrame, odm1_series: DataFrame, min_matches:
         matches.where(F.col("series_a") < F.col("series_b"))
         .groupBy(*SITE, "series_a", "series_b")
         .agg(F.count("*").alias("matches"), F.when(both_vary, pearson).alias("correlation"))
+        .where(F.col("matches") >= min_matches)
     )
     # Where keys collide, one pair of stored series belongs to several sites.
     return by_site.drop(*SITE).dropDuplicates(["series_a", "series_b"])

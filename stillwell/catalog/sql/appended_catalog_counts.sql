@@ -1,0 +1,5 @@
+-- needs: odm1_catalog, feed_catalog
+SELECT network, source_organization, count(*) AS catalog_rows, count(DISTINCT series_id) AS series,
+       count(site_id) AS rows_with_site_id
+FROM (FROM odm1_catalog UNION ALL BY NAME FROM feed_catalog UNION ALL BY NAME FROM feed_catalog WHERE is_active = 1)
+GROUP BY ALL
