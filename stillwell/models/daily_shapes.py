@@ -33,10 +33,12 @@ def daily_shapes(points: DataFrame) -> DataFrame:
 def cluster_shapes(shapes: DataFrame, clusters: int = 6, seed: int = 7) -> DataFrame:
     """Each series' k-means ``cluster`` and the ``distance`` from its shape to that cluster's mean shape."""
     shapes = materialize(shapes)
-    if shapes.isEmpty():
+    clusters = shapes.select("shape").distinct().limit(clusters).count()
+    if clusters < 2:
         return shapes.select("series_id", "amplitude", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    model = KMeans(k=clusters, seed=seed, maxIter=10, tol=0.05, predictionCol="cluster").fit(vectors)
+    # The fit fails if seeding finds too few centers. Each seeding step finds at least one more.
+    model = KMeans(k=clusters, initSteps=clusters, maxIter=10, tol=0.05, seed=seed, predictionCol="cluster").fit(vectors)
     assigned = model.transform(vectors).drop("features")
 
     # The model's own centers date from before the last assignment.

@@ -6,18 +6,21 @@ that it shares with nearby sites is taken out, and what remains is searched for
 per series and day, so the calendar bounds each window however densely a series is sampled.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stillwell.analytics.measurements import SITE, TOLERANCE, finite_readings, with_variable
-from stillwell.functions.geo import cartesian, valid_position
+from stillwell.analytics.measurements import TOLERANCE, finite_readings, with_variable
+from stillwell.models.neighborhoods import Neighborhoods
 from stillwell.operators.joins import join_lookup
-from stillwell.operators.proximity import cube_of, with_cubes_around
 from stillwell.schemas import ODM1_SERIES_KEY
 from stillwell.storage.scratch import materialize
 
 _SERIES = list(ODM1_SERIES_KEY)
 
+# A fault also shows, weakened, in the sound sensors that are compared with it. So a sensor is blamed only if its
+# error is this many times that of its neighbors.
+ECHO_FACTOR = 1.5
+
 
 def corrected_readings(
     values: DataFrame,
@@ -33,7 +36,7 @@ def corrected_readings(
     other series these are null and the ``correction`` is 0.
 
     Args:
-        nearby_m: Sites this near always count as neighbors. So do all others in the adjoining cubes of this size.
+        nearby_m: The reach of the :class:`Neighborhoods` with which a site is compared.
         min_days: How many days with readings must lie on either side of an onset.
     """
     valid = with_variable(finite_readings(values), variables)
@@ -43,8 +46,11 @@ def corrected_readings(
         .where(F.col("data_value").isNotNull())
     )
     dated = readings.withColumn("day", F.unix_date(F.col("local_date_time").cast("date")))
-    days = _unexplained(_with_regional_change(_daily_levels(dated), sites, nearby_m))
-    faults = _best_faults(days, min_days).where(F.col("score") >= min_score)
+    region = Neighborhoods(sites, nearby_m)
+    days = region.with_mean_of_others(_daily_levels(dated), "change", ["variable_name", "day"])
+    suspects = region.with_mean_of_others(_best_faults(_unexplained(days), min_days), "error", ["variable_name"])
+    stands_out = F.col("error") > ECHO_FACTOR * F.coalesce("regional_error", F.lit(0.0))
+    faults = suspects.where((F.col("score") >= min_score) & stands_out).drop("variable_name")
 
     since_onset = F.col("day") - F.col("onset_day")
     error = F.col("size") * F.when(F.col("finding") == "drift", since_onset).otherwise(1)
@@ -59,7 +65,7 @@ def corrected_readings(
     )
 
 
-def _by_day():
+def _by_day() -> WindowSpec:
     return Window.partitionBy(_SERIES).orderBy("day")
 
 
@@ -70,34 +76,6 @@ def _daily_levels(readings: DataFrame) -> DataFrame:
     return levels.withColumn("change", F.when(follows, F.col("level") - F.lag("level").over(_by_day())))
 
 
-def _with_regional_change(days: DataFrame, sites: DataFrame, nearby_m: float) -> DataFrame:
-    """Add the mean ``change`` of the same variable at the other sites nearby.
-
-    Changes are summed by cube and a site's own are subtracted again, so sites are never paired.
-    """
-    placed = sites.select(*SITE, valid_position().alias("position")).dropna()
-    cubes = placed.select(*SITE, cube_of(cartesian(F.col("position")), nearby_m).alias("cube"))
-    days = materialize(join_lookup(days, cubes, SITE, "left"))
-
-    when = ["variable_name", "day"]
-    by_site = (
-        days.dropna(subset=["cube"])
-        .groupBy(*SITE, "cube", *when)
-        .agg(F.coalesce(F.avg("change"), F.lit(0.0)).alias("own_sum"), F.signum(F.count("change")).alias("own_sites"))
-    )
-    by_cube = by_site.groupBy("cube", *when).agg(F.sum("own_sum").alias("sum"), F.sum("own_sites").alias("sites"))
-    occupied = cubes.select("cube").distinct()
-    adjoining = with_cubes_around(occupied, 1).join(occupied.toDF("near_cube"), "near_cube", "left_semi")
-    by_region = (
-        join_lookup(by_cube, adjoining, ["cube"])
-        .groupBy(F.col("near_cube").alias("cube"), *when)
-        .agg(F.sum("sum").alias("sum"), F.sum("sites").alias("sites"))
-    )
-    others = F.try_divide(F.col("sum") - F.col("own_sum"), F.col("sites") - F.col("own_sites"))
-    regional = by_site.join(by_region, ["cube", *when]).select(*SITE, *when, others.alias("regional_change"))
-    return days.join(regional, [*SITE, *when], "left")
-
-
 def _unexplained(days: DataFrame) -> DataFrame:
     """The ``residual`` level, centered on 0, after following the region as closely as the series usually does."""
     whole = Window.partitionBy(_SERIES)
@@ -105,6 +83,7 @@ def _unexplained(days: DataFrame) -> DataFrame:
     regional_level = F.coalesce(F.sum("regional_change").over(_by_day()), F.lit(0.0))
     rows = days.select(
         *_SERIES,
+        "variable_name",
         "day",
         (F.col("level") - coupling * regional_level).alias("residual"),
         (F.count("regional_change").over(whole) * 2 > F.count("*").over(whole)).alias("has_neighbors"),
@@ -140,13 +119,14 @@ def _best_faults(days: DataFrame, min_days: int) -> DataFrame:
     shift = fit("shift", n, n, r)
     drift = F.when(F.col("has_neighbors"), fit("drift", t - n * day, tt - 2 * day * t + n * day * day, tr - day * r))
     has_both_sides = (n >= min_days) & (F.col("days") - n >= min_days)
-    best = sums.groupBy(*_SERIES, "days").agg(
+    best = sums.groupBy(*_SERIES, "variable_name", "days").agg(
         F.max(F.when(has_both_sides, F.greatest(shift, drift))).alias("fault"),
         F.sum(residual * residual).alias("variation"),
         F.sum("wobble").alias("wobble"),
         F.max("wobble").alias("greatest_wobble"),
     )
-    return best.select(*_SERIES, "fault.finding", "fault.onset_day", "fault.size", _score().alias("score"))
+    error = F.sqrt(F.col("fault.explained") / F.col("days"))
+    return best.select(*_SERIES, "variable_name", "fault.*", error.alias("error"), _score().alias("score"))
 
 
 def _score() -> Column:

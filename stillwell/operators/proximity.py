@@ -90,7 +90,7 @@ def _search(
     ``searches`` has one row for each ``key`` and ``parent`` cube in which to look.
     """
     hits = []
-    targets = materialize(targets.withColumn("parent", F.col("cube")))
+    targets = targets.withColumn("parent", F.col("cube"))
     while True:
         cubes = materialize(_describe_cubes(targets, side))
         visits = join_lookup(searches, cubes, ["parent"]).withColumn("hit", _nearest_candidate())
@@ -99,7 +99,7 @@ def _search(
             return union_all(hits)
 
         best = F.col("best")
-        promising = F.col("crowded") & (_gap_to_box() <= F.least(best, F.lit(radius_m)) + 2 * RESOLUTION_M)
+        promising = F.col("crowded") & (_gap_to_cube(side) <= F.least(best, F.lit(radius_m)) + 2 * RESOLUTION_M)
         searches = materialize(
             visits.drop("candidates")
             .withColumn("best", F.min("hit.distance_m").over(Window.partitionBy(*key)))
@@ -112,19 +112,16 @@ def _search(
 
 
 def _describe_cubes(targets: DataFrame, side: float) -> DataFrame:
-    """Per cube: the box around its targets and its ``candidates``, which are all of them unless it is crowded."""
-    target = F.struct("label", "position")
-    cubes = targets.groupBy("parent", "cube").agg(
-        ((F.count("*") > SPARSE_CUBE) & F.lit(side > RESOLUTION_M)).alias("crowded"),
-        F.struct(*[F.min(F.col("point")[axis]).alias(axis) for axis in _AXES]).alias("low"),
-        F.struct(*[F.max(F.col("point")[axis]).alias(axis) for axis in _AXES]).alias("high"),
-        F.min(target).alias("example"),
-    )
-    sparse = join_lookup(targets, cubes.where("crowded").select("parent", "cube"), ["parent", "cube"], "left_anti")
-    members = sparse.groupBy("parent", "cube").agg(F.collect_list(target).alias("members"))
-    return cubes.join(members, ["parent", "cube"], "left").select(
-        "parent", "cube", "crowded", "low", "high", F.coalesce("members", F.array("example")).alias("candidates")
-    )
+    """Whether each cube is ``crowded``, and its ``candidates``: one of its targets if so, otherwise all of them."""
+    can_split = side > RESOLUTION_M
+    if can_split:
+        # One target beyond the limit shows that a cube is crowded. Spark drops the others before the shuffle.
+        place_in_cube = F.row_number().over(Window.partitionBy("parent", "cube").orderBy(F.hash("position")))
+        targets = targets.withColumn("place", place_in_cube).where(F.col("place") <= SPARSE_CUBE + 1)
+    members = F.collect_list(F.struct("label", "position"))
+    crowded = (F.size(members) > SPARSE_CUBE) & F.lit(can_split)
+    candidates = F.when(crowded, F.array(F.array_min(members))).otherwise(members)
+    return targets.groupBy("parent", "cube").agg(crowded.alias("crowded"), candidates.alias("candidates"))
 
 
 def _nearest_candidate() -> Column:
@@ -139,8 +136,8 @@ def _nearest_candidate() -> Column:
     return F.array_min(F.transform("candidates", as_hit))
 
 
-def _gap_to_box() -> Column:
-    """The straight distance from a search to a cube's box. No target in the cube is nearer."""
-    point, low, high = F.col("point"), F.col("low"), F.col("high")
-    gaps = [F.greatest(low[axis] - point[axis], point[axis] - high[axis], F.lit(0.0)) for axis in _AXES]
+def _gap_to_cube(side: float) -> Column:
+    """The straight distance from a search to a cube. No target in the cube is nearer."""
+    beyond_corner = [F.col("point")[axis] - F.col("cube")[axis] * side for axis in _AXES]
+    gaps = [F.greatest(-along, along - side, F.lit(0.0)) for along in beyond_corner]
     return F.sqrt(sum(gap * gap for gap in gaps))

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stillwell.catalog.published import PublishedCatalog
-from stillwell.plans.update import RELATIONAL_KINDS, Update, by_network, network_kinds
+from stillwell.catalog.published import RELATIONAL_KINDS, PublishedCatalog
+from stillwell.plans.update import Update, by_network, network_kinds
 from stillwell.points.store import working_store
 from stillwell.reports import Reports
 from stillwell.sources.tables import Sources, table_location

@@ -16,8 +16,6 @@ from stillwell.reports import Reports
 from stillwell.sources.tables import Sources
 from stillwell.sync.catalogued import sync_catalog
 
-RELATIONAL_KINDS = ("odm1", "odm2")
-
 
 @dataclass(frozen=True)
 class Update:
@@ -28,6 +26,8 @@ class Update:
         sync: If off, the store is left alone.
         allow_empty: Publish the catalog even if a kind of source gives no rows.
         lookback: How far before its mark each series is read again.
+        networks: If given, only the series of these networks are synchronized.
+        afresh: Replace the whole store with the full history of the synchronized series.
     """
 
     sources: Sources
@@ -40,6 +40,8 @@ class Update:
     sync: bool = True
     allow_empty: bool = False
     lookback: timedelta = timedelta(0)
+    networks: Sequence[str] = ()
+    afresh: bool = False
 
     def run(self) -> DataFrame:
         """Run the stages and return, per catalogued series, its points before, written and after."""
@@ -53,7 +55,8 @@ class Update:
             .join(self.store.read().groupBy("series_id").agg(F.count("*").alias("points_before")), "series_id", "left")
         )
         if self.sync:
-            load = sync_catalog(published, self.sources, self.store, self.reports, self.kinds, self.lookback)
+            chosen = published.where(F.col("network").isin(*self.networks)) if self.networks else published
+            load = sync_catalog(chosen, self.sources, self.store, self.reports, self.kinds, self.lookback, self.afresh)
             series = series.join(load.series.select("series_id", "points_written"), "series_id", "left")
         else:
             series = series.withColumn("points_written", F.lit(0).cast("long"))

@@ -25,8 +25,11 @@ _ENDS = schema_of(series_id=TEXT, end_ts=TIME, end_value=DOUBLE, end_utc_offset=
 
 def series_ends(points: DataFrame) -> DataFrame:
     """The newest point of each series."""
-    last = points.groupBy("series_id").agg(F.max(F.struct("ts", "value", "utc_offset")).alias("last"))
-    return last.select("series_id", "last.*").toDF(*_ENDS.names)
+    return points.groupBy("series_id").agg(
+        F.max("ts").alias("end_ts"),
+        F.max_by("value", "ts").alias("end_value"),
+        F.max_by("utc_offset", "ts").alias("end_utc_offset"),
+    )
 
 
 class PointStore:
@@ -87,7 +90,7 @@ class PointStore:
         self._ends.replace(_later_ends(ends, written), position=before.number + 1)
 
         old_offset = F.col("utc_offset") if "utc_offset" in key else F.col("old.utc_offset")
-        altered = compared.where(F.col("change") != "unchanged").select(
+        altered = compared.select(
             *key,
             "change",
             "new.*",
@@ -141,6 +144,7 @@ def working_store(spark: SparkSession, folder: str | None = None) -> PointStore:
 
 
 def _later_ends(earlier: DataFrame, written: DataFrame) -> DataFrame:
+    """Rewritten folders also hold old points, so a series' end moves only to a written point that is not older."""
     both = earlier.withColumn("is_written", F.lit(False)).unionByName(written.withColumn("is_written", F.lit(True)))
     last = F.max(F.struct("end_ts", "is_written", "end_value", "end_utc_offset"))
     return both.groupBy("series_id").agg(last.alias("last")).select("series_id", "last.*")

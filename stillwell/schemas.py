@@ -28,14 +28,16 @@ def schema_of(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def part_of(schema: T.StructType, *names: str) -> T.StructType:
+    """The named fields of ``schema``."""
+    return T.StructType([schema[name] for name in names])
+
+
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Match columns to ``schema`` by name. Absent columns become null and others are left out."""
-    present = set(rows.columns)
-    return rows.select(
-        [
-            (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in schema
-        ]
+    present = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
+        *[f"CAST({present.get(one.name, 'NULL')} AS {one.dataType.simpleString()}) AS `{one.name}`" for one in schema]
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stillwell.functions.text import fill, first_label
+from stillwell.functions.text import fill
 from stillwell.functions.times import month_number
 from stillwell.operators.joins import equal_on, union_all
 from stillwell.schemas import INT, TEXT, conform, schema_of
@@ -95,18 +95,21 @@ class Table:
             known_new: Further rows whose keys cannot be in the table. They are added without a lookup.
 
         Returns:
-            The key of each of ``rows`` with the structs ``old`` and ``new`` and with ``change``, which is
-            ``insert``, ``update`` or ``unchanged``.
+            For each of ``rows`` that made a difference: its key, the structs ``old`` and ``new``, and ``change``,
+            which is ``insert`` or ``update``.
         """
         version = self.versions.current()
-        stored = self._scan(version, self._folders(version, self.months_in(rows)))
-        compared = materialize(self._compare(stored, conform(rows, self.schema), key, combine))
-
-        updates = compared.where(F.col("change") == "update")
-        touched = _distinct_folders(updates)
-        kept = self._scan(version, touched).alias("a").join(updates.alias("b"), equal_on(key), "left_anti")
-        changed = compared.where(F.col("change") != "unchanged").select(*key, "new.*")
-        parts = [kept, changed] if known_new is None else [kept, changed, known_new]
+        candidates = self._folders(version, self.months_in(rows))
+        compared = self._compare(self._scan(version, candidates), conform(rows, self.schema), key, combine)
+        touched, parts = set(), [rows]
+        if candidates:
+            compared = materialize(compared)
+            updates = compared.where(F.col("change") == "update")
+            touched = _distinct_folders(updates)
+            kept = self._scan(version, touched).alias("a").join(updates.alias("b"), equal_on(key), "left_anti")
+            parts = [kept, compared.select(*key, "new.*")]
+        if known_new is not None:
+            parts.append(known_new)
         self._swap(version, touched, union_all(part.select(self.schema.names) for part in parts), position)
         return compared.drop("folder")
 
@@ -139,8 +142,8 @@ class Table:
         old, new = F.col("old"), F.col("new")
         if combine:
             joined = joined.withColumn("new", F.when(old.isNull(), new).otherwise(combine(old, new)))
-        change = first_label({"insert": old.isNull(), "unchanged": old == new}, "update")
-        return joined.select(*[f"a.{name}" for name in key], "old", "new", change.alias("change"), "folder")
+        change = F.when(old.isNull(), "insert").otherwise("update").alias("change")
+        return joined.where(~old.eqNullSafe(new)).select(*[f"a.{name}" for name in key], old, new, change, "folder")
 
     def _folders(self, version: Version, months: Collection[int] | None = None) -> set[str]:
         folders = set(version.folders)

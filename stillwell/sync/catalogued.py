@@ -6,10 +6,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillwell.catalog.published import ALL_KINDS
+from stillwell.catalog.published import ALL_KINDS, combined_catalog
 from stillwell.points.store import PointStore
 from stillwell.reports import Reports
+from stillwell.schemas import CATALOG, ODM1_IDS, conform, part_of
 from stillwell.sources.tables import Sources
+from stillwell.storage.scratch import materialize
 from stillwell.sync.gauges import LatestFetches, feed_work_list
 from stillwell.sync.intake import marks_from
 from stillwell.sync.load import Load, load_afresh, load_new
@@ -17,6 +19,25 @@ from stillwell.sync.relational import odm1_intake, odm2_intake
 
 _RELATIONAL_INTAKES = {"odm1": odm1_intake, "odm2": odm2_intake}
 
+# The catalog columns that a sync needs in order to find a series' readings and to name it in a report.
+_SYNC_COLUMNS = (
+    "source_data_service_id",
+    "network",
+    "site_code",
+    "variable_code",
+    "source_organization",
+    "source_url",
+    "result_uuid",
+    "series_id",
+    *ODM1_IDS,
+)
+
+
+def catalog_for_sync(sources: Sources, kinds: Sequence[str]) -> DataFrame:
+    """Just enough of a fresh catalog to synchronize from, for a run that does not publish one."""
+    needed = part_of(CATALOG, *_SYNC_COLUMNS)
+    return materialize(conform(combined_catalog(sources, kinds), needed))
+
 
 def sync_catalog(
     catalog: DataFrame,
@@ -43,8 +64,7 @@ def sync_catalog(
         reports.write("urls_without_points", fetches.without_points(marks))
         intakes.append(fetches.intake())
 
-    unkeyed = catalog.where(F.col("series_id").isNull())
-    reports.write("rows_without_key", unkeyed)
+    reports.write("rows_without_key", catalog.where(F.col("series_id").isNull()).select(*_SYNC_COLUMNS))
     return report_load(load_afresh(store, intakes) if afresh else load_new(store, intakes, lookback), reports)
 
 

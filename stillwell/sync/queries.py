@@ -5,18 +5,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from stillwell.catalog.feed import feed_catalog
-from stillwell.catalog.odm1 import odm1_catalog
-from stillwell.catalog.odm2 import odm2_catalog
-from stillwell.catalog.published import ALL_KINDS, combined_catalog
+from stillwell.catalog.published import ALL_KINDS, RELATIONAL_KINDS
 from stillwell.operators.joins import union_all
 from stillwell.points.reads import end_times
 from stillwell.points.store import POINT_KEY_WITH_OFFSET, PointStore, working_store
 from stillwell.reports import Reports
 from stillwell.sources.tables import Sources
-from stillwell.storage.scratch import materialize, new_location
+from stillwell.storage.scratch import new_location
 from stillwell.storage.table import Table
 from stillwell.sync import audits, cleaning, gauges, relational
-from stillwell.sync.catalogued import report_load, sync_catalog
+from stillwell.sync.catalogued import catalog_for_sync, report_load, sync_catalog
 from stillwell.sync.intake import Intake, marks_from
 from stillwell.sync.load import Load, load_all
 
@@ -111,7 +109,7 @@ def plan_feed_fetches(spark: SparkSession, folder: str, last_day: date = date(20
 def sync_folder(spark: SparkSession, folder: str, store: PointStore, kinds: tuple[str, ...], **options) -> Load:
     """:func:`sync_catalog` with a catalog that is built on the spot from the folder's tables."""
     sources = Sources.from_folder(spark, folder)
-    return sync_catalog(materialize(combined_catalog(sources, kinds)), sources, store, Reports(spark), kinds, **options)
+    return sync_catalog(catalog_for_sync(sources, kinds), sources, store, Reports(spark), kinds, **options)
 
 
 def _synced_store(spark: SparkSession, folder: str, kinds: tuple[str, ...], **options) -> DataFrame:
@@ -121,7 +119,5 @@ def _synced_store(spark: SparkSession, folder: str, kinds: tuple[str, ...], **op
 
 
 def _relational_intakes(sources: Sources) -> list[Intake]:
-    return [
-        relational.odm1_intake(odm1_catalog(sources), sources),
-        relational.odm2_intake(odm2_catalog(sources), sources),
-    ]
+    catalog = catalog_for_sync(sources, RELATIONAL_KINDS)
+    return [relational.odm1_intake(catalog, sources), relational.odm2_intake(catalog, sources)]

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from stillwell.catalog.odm1 import networks
 from stillwell.functions.keys import uuid_key
 from stillwell.operators.joins import equal_on, join_lookup
-from stillwell.schemas import LONG, ODM1_SERIES_KEY, ODM2_VALUES, TEXT, schema_of
+from stillwell.schemas import ODM1_SERIES_KEY, ODM2_RESULTS, ODM2_VALUES, part_of
 from stillwell.sources.jdbc import Database
 from stillwell.sources.tables import Sources
-from stillwell.storage.scratch import materialize
 from stillwell.sync.cleaning import coerce_odm1, coerce_odm2
 from stillwell.sync.intake import Intake, arrival
 
@@ -36,12 +35,12 @@ def odm2_work_list(catalog: DataFrame, sources: Sources) -> DataFrame:
 def odm1_intake(catalog: DataFrame, sources: Sources) -> Intake:
     """The readings of the catalog's ODM1 series."""
     rows = coerce_odm1(sources["odm1_values"]).withColumn("arrival", arrival(F.col("value_id"), F.col("source_name")))
-    return Intake(materialize(odm1_work_list(catalog, sources)), rows, ODM1_SERIES_KEY, narrow_by="site_id")
+    return Intake(odm1_work_list(catalog, sources), rows, ODM1_SERIES_KEY, narrow_by="site_id")
 
 
 def odm2_intake(catalog: DataFrame, sources: Sources) -> Intake:
     """The readings of the catalog's ODM2 series."""
-    return upload_intake(materialize(odm2_work_list(catalog, sources)), sources["odm2_values"])
+    return upload_intake(odm2_work_list(catalog, sources), sources["odm2_values"])
 
 
 def upload_intake(work_list: DataFrame, values: DataFrame) -> Intake:
@@ -53,8 +52,9 @@ def upload_intake(work_list: DataFrame, values: DataFrame) -> Intake:
 def extract_odm2_readings(spark: SparkSession, database: Database, values_table: str, results_table: str) -> DataFrame:
     """Every reading of a known result with the result's UUID, uncleaned, read over several connections."""
     reading_columns = ["data_value", "value_date_time", "value_date_time_utc_offset"]
-    values_schema = schema_of(**{name: ODM2_VALUES[name].dataType for name in ["value_id", "result_id", *reading_columns]})
+    values_schema = part_of(ODM2_VALUES, "value_id", "result_id", *reading_columns)
+    results_schema = part_of(ODM2_RESULTS, "result_id", "result_uuid")
     values = database.read(spark, values_table, values_schema, split_by="value_id")
-    results = database.read(spark, results_table, schema_of(result_id=LONG, result_uuid=TEXT), split_by="result_id")
+    results = database.read(spark, results_table, results_schema, split_by="result_id")
     known = join_lookup(values, results, ["result_id"])
     return known.select("value_id", F.lower("result_uuid").alias("result_uuid"), *reading_columns)

@@ -6,11 +6,10 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from stillwell.schemas import SOURCE_TABLES
+from tests.support.frames import arrow_table
 from tests.support.waterml import feed_document, offered_series, site, sites_document, value, values_document
 
 NAN, INF = math.nan, math.inf
@@ -29,11 +28,9 @@ GAUGE_URL = "https://gauges.example/iv/?sites={}&startDT=2024-01-30&parameterCd=
 
 
 def write_table(path: Path, name: str, rows: list) -> None:
-    """Write dicts, or tuples of the leading columns, with the table's declared schema. The rest is null."""
-    schema = to_arrow_schema(SOURCE_TABLES[name])
-    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=False)) for row in rows]
+    """Write rows with the declared schema of the source table ``name``."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(arrow_table(rows, SOURCE_TABLES[name]), path)
 
 
 def write_awkward_tables(folder: Path) -> None:

@@ -181,10 +181,22 @@ def gauge_load(folder: str, store: dict[tuple, tuple]) -> tuple[dict[tuple, tupl
     return loaded, missing
 
 
+def store_of_all_documents(folder: str) -> list[tuple]:
+    entries = sql_rows("feed_work_list", folder)
+    store = {
+        (series, ts): point
+        for document in documents(folder, "feed")
+        for series, url in entries
+        if url == document.url
+        for ts, point in document.readings().items()
+    }
+    return store_rows(store)
+
+
 def distance_m(a: tuple, b: tuple) -> float:
     """Between two pairs of latitude and longitude."""
-    (lat_a, lon_a), (lat_b, lon_b) = map(math.radians, a), map(math.radians, b)
-    h = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+    lat_a, lat_b, north, east = map(math.radians, (a[0], b[0], b[0] - a[0], b[1] - a[1]))
+    h = math.sin(north / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin(east / 2) ** 2
     return 2 * 6_371_000 * math.asin(math.sqrt(min(h, 1)))
 
 
