@@ -33,7 +33,9 @@ def completeness(sources: Sources) -> DataFrame:
         join_lookup(readings, spacings, ["result_id"])
         .withColumn("slot", slot)
         .groupBy("result_id", "spacing_seconds")
-        .agg((F.max("slot") - F.min("slot") + 1).alias("expected_slots"), F.count_distinct("slot").alias("filled_slots"))
+        .agg(
+            (F.max("slot") - F.min("slot") + 1).alias("expected_slots"), F.count_distinct("slot").alias("filled_slots")
+        )
         .withColumn("completeness", F.col("filled_slots") / F.col("expected_slots"))
     )
 

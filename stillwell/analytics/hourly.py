@@ -66,5 +66,7 @@ def site_table(values: DataFrame, variables: DataFrame, columns: Mapping[str, st
     timed = readings.withColumn("utc", to_utc(F.col("local_date_time"), F.col("utc_offset"))).dropna(subset="utc")
     best = F.max_by(F.nullif("data_value", "no_data_value"), F.struct("quality_control_level_id", "value_id"))
     kept = timed.groupBy(*SITE, "variable_name", "utc").agg(best.alias("value")).dropna(subset="value")
-    means = [F.avg(F.when(F.col("variable_name") == name, F.col("value"))).alias(column) for column, name in columns.items()]
+    means = [
+        F.avg(F.when(F.col("variable_name") == name, F.col("value"))).alias(column) for column, name in columns.items()
+    ]
     return kept.groupBy(*SITE, floor_to_hour(F.col("utc")).alias("hour_utc")).agg(*means)

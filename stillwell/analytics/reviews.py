@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from stillwell.analytics.measurements import SITE, finite_readings
 from stillwell.functions.numbers import NO_DATA
-from stillwell.sources.lookups import Lookups
+from stillwell.operators.joins import join_lookup
+from stillwell.sources.lookups import applies_to
 from stillwell.sources.tables import Sources
 
 RAW_LEVEL = "L0"
@@ -18,13 +19,23 @@ MOMENT = ["local_date_time", "utc_offset"]
 
 def paired_readings(sources: Sources) -> DataFrame:
     """The latest ``raw`` and the latest ``reviewed`` value of each sensor at each moment. One may be null."""
-    lookups = Lookups(sources, F.col("reading.source_name"))
-    readings = lookups.attach(finite_readings(sources["odm1_values"]).alias("reading"), "qc_level", "quality_control_level_id")
-    level = F.col("qc_level.code")
-    levels = {"raw": RAW_LEVEL, "reviewed": REVIEWED_LEVEL}
-    latest = [F.max_by("data_value", F.when(level == code, F.col("value_id"))).alias(name) for name, code in levels.items()]
-    known = readings.where(level.isin(*levels.values()))
-    return known.groupBy(*[f"reading.{name}" for name in SENSOR + MOMENT]).agg(*latest)
+    codes = {"raw": RAW_LEVEL, "reviewed": REVIEWED_LEVEL}
+    levels = (
+        sources["odm_lookups"]
+        .where((F.col("kind") == "qc_level") & F.col("code").isin(*codes.values()))
+        .select(F.col("entry_id").alias("quality_control_level_id"), "code", F.col("source_name").alias("scope"))
+    )
+    readings = finite_readings(sources["odm1_values"]).drop("method_id", "source_id")
+    latest = [
+        F.max_by("data_value", F.when(F.col("code") == code, F.col("value_id"))).alias(name)
+        for name, code in codes.items()
+    ]
+    return (
+        join_lookup(readings, levels, ["quality_control_level_id"])
+        .where(applies_to(F.col("scope"), F.col("source_name")))
+        .groupBy(*SENSOR, *MOMENT)
+        .agg(*latest)
+    )
 
 
 def review_outcomes(pairs: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Catalog jobs over a folder of exported tables. What they write goes to scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stillwell.catalog import audits, browse, sites
 from stillwell.catalog.feed import feed_catalog
@@ -31,24 +30,14 @@ def load_feed_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return _publish(feed_catalog(Sources.from_folder(spark, folder))).read().select(CATALOG_COMMON.names)
 
 
-def refresh_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_catalog(spark: SparkSession, folder: str, allow_empty: bool = False) -> DataFrame:
     """Rebuild and number the whole catalog, and report its rows per network."""
     catalog = PublishedCatalog(spark, new_location(spark, "catalog"))
-    catalog.refresh(Sources.from_folder(spark, folder))
+    catalog.refresh(Sources.from_folder(spark, folder), allow_empty=allow_empty)
     Reports(spark).write("rows_per_network", rows_per_network(catalog.read()))
     return catalog.read()
 
 
-def append_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the gauge list, then its active rows again, to an ODM1 catalog, and count what it holds."""
-    sources = Sources.from_folder(spark, folder)
-    catalog = _publish(odm1_catalog(sources))
-    gauges = feed_catalog(sources)
-    catalog.append(gauges)
-    catalog.append(gauges.where(F.col("is_active") == 1))
-    return browse.organization_counts(catalog.read())
-
-
 def update_catalog_extents(spark: SparkSession, folder: str) -> DataFrame:
     """Correct the hand-kept periods and counts of the gauge rows from the store."""
     sources = Sources.from_folder(spark, folder)
@@ -72,6 +61,11 @@ def catalog_exclusions(spark: SparkSession, folder: str) -> DataFrame:
     return audits.exclusions(Sources.from_folder(spark, folder))
 
 
+def list_unregistered_databases(spark: SparkSession, folder: str) -> DataFrame:
+    """The ODM1 databases that are left out whole because no network claims them."""
+    return unregistered_databases(Sources.from_folder(spark, folder))
+
+
 def audit_recorded_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Recorded counts and periods of the ODM1 series against their readings."""
     sources = Sources.from_folder(spark, folder)

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stillwell.functions.text import null_if_empty
+from stillwell.operators.joins import estimated_bytes
 from stillwell.schemas import TEXT, schema_of
 
 # The declaration of an element of which only the text is wanted.
 PLAIN = T.ArrayType(TEXT)
 
+_BYTES_PER_SCAN_TASK = 128 * 2**20
 _OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
 # White space, comments and processing instructions, which may stand around the root element.
 _FILLER = r"(?:[ \t\r\n]++|<!--.*?-->|<\?.*?\?>)*+"
-_PROLOG = rf"(?s)\A﻿?{_FILLER}(?:<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*+)?>{_FILLER})?"
+_PROLOG = rf"(?s)\A\uFEFF?{_FILLER}(?:<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*+)?>{_FILLER})?"
 _PREFIX = r"(?:[^\s<>/:]++:)?"
 
 
@@ -85,6 +87,8 @@ def _wrap_blank_text(body: Column) -> Column:
 
 
 def _spread(responses: DataFrame) -> DataFrame:
-    """XML packs so tightly that a few files can hold work for the whole cluster. Many files need no shuffle."""
+    """XML packs so tightly that a few small files can hold work for every core. Larger inputs need no shuffle."""
     cores = responses.sparkSession.sparkContext.defaultParallelism
-    return responses if len(responses.inputFiles()) >= cores else responses.repartition(cores, "response_id")
+    if estimated_bytes(responses) >= cores * _BYTES_PER_SCAN_TASK or len(responses.inputFiles()) >= cores:
+        return responses
+    return responses.repartition(cores, "response_id")

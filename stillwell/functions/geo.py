@@ -1,5 +1,7 @@
 """Geometry on a spherical earth. A position is a struct with ``latitude`` and ``longitude`` in degrees."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def distance_m(a: Column, b: Column) -> Column:
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
+def chord_m(arc_m: float) -> float:
+    """The straight distance through the earth between two positions that are ``arc_m`` apart on it."""
+    return 2 * EARTH_RADIUS_M * math.sin(min(arc_m / EARTH_RADIUS_M, math.pi) / 2)
+
+
 def cartesian(position: Column) -> Column:
     """Meters from the earth's center as ``x``, ``y`` and ``z``, which have no seam at the poles or date line."""
     latitude, longitude = F.radians(position.latitude), F.radians(position.longitude)

@@ -38,12 +38,13 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 6, seed: int = 7) -> DataF
         return shapes.select("series_id", "amplitude", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
     # The fit fails if seeding finds too few centers. Each seeding step finds at least one more.
-    model = KMeans(k=clusters, initSteps=clusters, maxIter=10, tol=0.05, seed=seed, predictionCol="cluster").fit(vectors)
-    assigned = model.transform(vectors).drop("features")
+    k_means = KMeans(k=clusters, initSteps=clusters, maxIter=10, tol=0.05, seed=seed, predictionCol="cluster")
+    assigned = k_means.fit(vectors).transform(vectors).drop("features")
 
     # The model's own centers date from before the last assignment.
     center = F.array(*[F.avg(F.col("shape")[hour]) for hour in range(HOURS)])
     centers = assigned.groupBy("cluster").agg(center.alias("center"))
     squares = F.zip_with("shape", "center", lambda own, mean: (own - mean) * (own - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return join_lookup(assigned, centers, ["cluster"]).select("series_id", "amplitude", "cluster", distance.alias("distance"))
+    centered = join_lookup(assigned, centers, ["cluster"])
+    return centered.select("series_id", "amplitude", "cluster", distance.alias("distance"))

@@ -71,7 +71,8 @@ def _by_day() -> WindowSpec:
 
 def _daily_levels(readings: DataFrame) -> DataFrame:
     """Each day's median, which spikes do not move, and its ``change`` since the day before."""
-    levels = readings.groupBy(*_SERIES, "variable_name", "day").agg(F.percentile_approx("data_value", 0.5, 200).alias("level"))
+    median = F.percentile_approx("data_value", 0.5, accuracy=200)
+    levels = readings.groupBy(*_SERIES, "variable_name", "day").agg(median.alias("level"))
     follows = F.lag("day").over(_by_day()) == F.col("day") - 1
     return levels.withColumn("change", F.when(follows, F.col("level") - F.lag("level").over(_by_day())))
 

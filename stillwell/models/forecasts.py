@@ -1,4 +1,4 @@
-"""Day-ahead forecasts: a series' recent level plus its daily cycle.
+"""Day-ahead forecasts: a series' recent level, its daily cycle, and its latest departure from both, which fades.
 
 Each series gets a model of its own. Fitting it takes only weighted sums, so a long series is aggregated like any
 other rows.
@@ -17,10 +17,13 @@ from stillwell.storage.scratch import materialize
 
 HORIZON_HOURS = 24
 
-# An hour of this age has an eighth of the newest hour's weight. The level changes faster than the cycle does.
-LEVEL_MEMORY_HOURS = 24
+# An hour of this age has an eighth of the newest hour's weight. Each part changes at its own pace.
+DEPARTURE_MEMORY_HOURS = 6
+LEVEL_MEMORY_HOURS = 96
 CYCLE_MEMORY_HOURS = 1_000
 
+DEPARTURE_HALF_LIFE_HOURS = 24
+
 # Shrinks the cycle of a series that is always read at the same few hours, and keeps its equations solvable.
 RIDGE = 0.05
 
@@ -30,14 +33,17 @@ def backtest_last_day(points: DataFrame, min_training_hours: int = 72) -> DataFr
 
     Each test hour has its ``actual`` mean, the ``forecast`` and, as a ``baseline`` to beat, the training mean.
     """
-    hours = materialize(points.groupBy("series_id", epoch_hour(F.col("ts")).alias("hour")).agg(F.avg("value").alias("actual")))
+    hour = epoch_hour(F.col("ts")).alias("hour")
+    hours = materialize(points.groupBy("series_id", hour).agg(F.avg("value").alias("actual")))
     origins = hours.groupBy(SERIES).agg((F.max("hour") - HORIZON_HOURS).alias("origin"))
     is_test = F.col("hour") > F.col("origin")
     models = _fit(join_lookup(hours, origins, SERIES).where(~is_test))
     tests = join_lookup(hours, models.where(F.col("training_hours") >= min_training_hours), SERIES).where(is_test)
 
     sine, cosine = _time_of_day()
-    forecast = F.col("level") + F.col("sine_weight") * sine + F.col("cosine_weight") * cosine
+    fading = F.pow(0.5, (F.col("hour") - F.col("origin")) / DEPARTURE_HALF_LIFE_HOURS)
+    cycle = F.col("sine_weight") * sine + F.col("cosine_weight") * cosine
+    forecast = F.col("level") + cycle + F.col("departure") * fading
     return tests.select(
         "series_id",
         hour_start(F.col("hour")).alias("hour_ts"),
@@ -60,13 +66,17 @@ def _recent_mean(term: Column, memory_hours: int) -> Column:
 
 
 def _fit(training: DataFrame) -> DataFrame:
-    """Weighted ridge regression on the time of day, then the recent mean of what that leaves."""
+    """Weighted ridge regression on the time of day, then recent means of what that leaves."""
+    value, (sine, cosine) = F.col("actual"), _time_of_day()
 
     def covariance(a: Column, b: Column) -> Column:
         both, first, second = (_recent_mean(term, CYCLE_MEMORY_HOURS) for term in (a * b, a, b))
         return both - first * second
 
-    value, (sine, cosine) = F.col("actual"), _time_of_day()
+    def recent_means(memory_hours: int) -> Column:
+        terms = {"value": value, "sine": sine, "cosine": cosine}
+        return F.struct(*[_recent_mean(term, memory_hours).alias(name) for name, term in terms.items()])
+
     sums = training.groupBy("series_id", "origin").agg(
         F.count("*").alias("training_hours"),
         F.avg(value).alias("baseline"),
@@ -76,22 +86,17 @@ def _fit(training: DataFrame) -> DataFrame:
         covariance(sine, cosine).alias("sc"),
         covariance(sine, value).alias("sv"),
         covariance(cosine, value).alias("cv"),
-        _recent_mean(value, LEVEL_MEMORY_HOURS).alias("recent_value"),
-        _recent_mean(sine, LEVEL_MEMORY_HOURS).alias("recent_sine"),
-        _recent_mean(cosine, LEVEL_MEMORY_HOURS).alias("recent_cosine"),
-    )
-    return sums.withColumns(
-        {
-            "sine_weight": F.expr("(sv * cc - cv * sc) / (ss * cc - sc * sc)"),
-            "cosine_weight": F.expr("(cv * ss - sv * sc) / (ss * cc - sc * sc)"),
-        }
-    ).select(
-        "series_id",
-        "origin",
-        "training_hours",
-        "baseline",
-        "last_value",
-        "sine_weight",
-        "cosine_weight",
-        F.expr("recent_value - sine_weight * recent_sine - cosine_weight * recent_cosine").alias("level"),
+        recent_means(LEVEL_MEMORY_HOURS).alias("recent"),
+        recent_means(DEPARTURE_MEMORY_HOURS).alias("latest"),
     )
+    weights = {
+        "sine_weight": F.expr("(sv * cc - cv * sc) / (ss * cc - sc * sc)"),
+        "cosine_weight": F.expr("(cv * ss - sv * sc) / (ss * cc - sc * sc)"),
+    }
+    level, latest = (_without_cycle(F.col(means)) for means in ("recent", "latest"))
+    kept = ["series_id", "origin", "training_hours", "baseline", "last_value", *weights]
+    return sums.withColumns(weights).select(*kept, level.alias("level"), (latest - level).alias("departure"))
+
+
+def _without_cycle(means: Column) -> Column:
+    return means.value - F.col("sine_weight") * means.sine - F.col("cosine_weight") * means.cosine

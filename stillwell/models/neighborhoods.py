@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stillwell.analytics.measurements import SITE
 from stillwell.functions.geo import cartesian, valid_position
 from stillwell.operators.joins import join_lookup
-from stillwell.operators.proximity import cube_of, with_cubes_around
+from stillwell.operators.proximity import cube_of, occupied_neighbors
 from stillwell.storage.scratch import materialize
 
 
@@ -18,9 +18,7 @@ class Neighborhoods:
     def __init__(self, sites: DataFrame, reach_m: float):
         placed = sites.select(*SITE, valid_position().alias("position")).dropna()
         self._cubes = placed.select(*SITE, cube_of(cartesian(F.col("position")), reach_m).alias("cube"))
-        occupied = self._cubes.select("cube").distinct()
-        adjoining = with_cubes_around(occupied, 1).join(occupied.toDF("near_cube"), "near_cube", "left_semi")
-        self._adjoining = materialize(adjoining)
+        self._adjoining = materialize(occupied_neighbors(self._cubes, 1))
 
     def with_mean_of_others(self, rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
         """Add ``regional_<column>``: its mean over the neighbors' rows that agree in ``by``, or null without any.

@@ -20,7 +20,9 @@ def fit_rating_curves(spark: SparkSession, folder: str) -> DataFrame:
     return rating_curves(sources["odm1_values"], sources["odm_variables"])
 
 
-def learn_review_rejections(spark: SparkSession, folder: str, learn_before: datetime = datetime(2024, 2, 1)) -> DataFrame:
+def learn_review_rejections(
+    spark: SparkSession, folder: str, learn_before: datetime = datetime(2024, 2, 1)
+) -> DataFrame:
     """How likely each newer raw reading is to be rejected, judging by earlier reviews."""
     return rejection_scores(paired_readings(Sources.from_folder(spark, folder)), learn_before)
 

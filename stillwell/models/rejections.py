@@ -34,7 +34,10 @@ def rejection_scores(pairs: DataFrame, learn_before: datetime, seed: int = 7) ->
 
     if examples.select("label").distinct().count() < 2:
         return recent.select(*raw.columns, F.lit(0.0).alias("score"))
-    forest = RandomForestClassifier(numTrees=12, maxDepth=6, minInstancesPerNode=5, featureSubsetStrategy="0.6", seed=seed)
+    # Rejections are rare, so the bins must be fine enough to cut off the last percent of a feature.
+    forest = RandomForestClassifier(
+        numTrees=12, maxDepth=6, maxBins=256, minInstancesPerNode=5, featureSubsetStrategy="0.6", seed=seed
+    )
     scored = forest.fit(examples.select("label", "features")).transform(recent)
     return scored.select(*raw.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
@@ -62,7 +65,6 @@ def _with_features(readings: DataFrame) -> DataFrame:
     features = F.array(
         _share("jump", "usual_step"),
         _share("jump", "spread"),
-        _share("spread", "usual_step"),
         F.col("repeats"),
         F.col("repeats") - F.col("usual_repeats"),
         F.col("usual_repeats"),

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stillwell.functions.geo import cartesian, distance_m
+from stillwell.functions.geo import cartesian, chord_m, distance_m
 from stillwell.operators.joins import join_lookup, union_all
 from stillwell.storage.scratch import materialize
 
@@ -32,36 +32,35 @@ def nearest_within(origins: DataFrame, targets: DataFrame, radius_m: float) -> D
     radius get no row.
     """
     places = _in_cubes(targets.groupBy("position").agg(F.min("label").alias("label")), radius_m)
-    searches = _in_cubes(origins.select("position").distinct(), radius_m)
-    searches = with_cubes_around(searches, 1).select("position", "point", F.col("near_cube").alias("parent"))
-    hits = _search(searches, ["position"], places, radius_m, radius_m, any_will_do=False)
-    return hits.groupBy("position").agg(F.min("hit").alias("hit")).select("position", "hit.label", "hit.distance_m")
+    searches = _with_cubes_around(_in_cubes(origins.select("position").distinct(), radius_m), 1)
+    hits = _search(searches.withColumn("search", F.col("position")), places, radius_m, radius_m, any_will_do=False)
+    nearest = F.min(F.struct(F.round("distance_m", DISTANCE_DIGITS), "label", "distance_m")).alias("nearest")
+    return hits.groupBy("position").agg(nearest).select("position", "nearest.label", "nearest.distance_m")
 
 
 def spanning_links(places: DataFrame, radius_m: float) -> DataFrame:
     """Links between labels ``a`` and ``b`` that connect the same groups as all pairs within the radius would.
 
-    ``places`` has ``position`` and ``label``. The cubes are so small that everything in one is within the radius, so
-    its least label can stand for it. Two cubes are linked as soon as any pair of their places is near enough.
+    ``places`` has ``position`` and ``label``. The cubes' diagonal is shorter than the radius, so the least label in a
+    cube can stand for all of it. Two cubes are linked as soon as any pair of their places is near enough.
     """
-    side = radius_m / 1.75
+    side = 0.99 * radius_m / math.sqrt(3)
     placed = _in_cubes(places, side)
     cubes = placed.groupBy("cube").agg(F.min("label").alias("cube_label"))
     placed = materialize(join_lookup(placed, cubes, ["cube"]))
     within_cubes = placed.select(F.col("label").alias("a"), F.col("cube_label").alias("b"))
 
-    occupied = placed.select("cube").distinct()
-    neighbors = (
-        with_cubes_around(occupied, math.ceil(radius_m / side))
-        .where(F.col("cube") < F.col("near_cube"))
-        .join(occupied.toDF("near_cube"), "near_cube", "left_semi")
-    )
+    neighbors = occupied_neighbors(placed, math.ceil(radius_m / side)).where(F.col("cube") < F.col("near_cube"))
     spots = placed.select("position", "point", "cube", F.col("cube_label").alias("label")).distinct()
-    searches = join_lookup(spots, neighbors, ["cube"]).select(
-        "position", "point", F.col("label").alias("a"), "near_cube", F.col("near_cube").alias("parent")
-    )
-    hits = _search(searches, ["position", "a", "near_cube"], spots, side, radius_m, any_will_do=True)
-    return within_cubes.unionByName(hits.select("a", F.col("hit.label").alias("b")))
+    searches = join_lookup(spots, neighbors, ["cube"]).withColumn("search", F.struct("label", "cube", "near_cube"))
+    hits = _search(materialize(searches), spots, side, radius_m, any_will_do=True)
+    return within_cubes.unionByName(hits.select(F.col("search.label").alias("a"), F.col("label").alias("b")))
+
+
+def occupied_neighbors(rows: DataFrame, reach: int) -> DataFrame:
+    """Each ``cube`` of ``rows`` with each ``near_cube`` of ``rows`` at most ``reach`` steps away, itself included."""
+    occupied = rows.select("cube").distinct()
+    return _with_cubes_around(occupied, reach).join(occupied.toDF("near_cube"), "near_cube", "left_semi")
 
 
 def cube_of(point: Column, side: float) -> Column:
@@ -69,7 +68,7 @@ def cube_of(point: Column, side: float) -> Column:
     return F.struct(*[F.floor(point[axis] / side).alias(axis) for axis in _AXES])
 
 
-def with_cubes_around(rows: DataFrame, reach: int) -> DataFrame:
+def _with_cubes_around(rows: DataFrame, reach: int) -> DataFrame:
     """Repeat each row for every ``near_cube`` at most ``reach`` steps from its ``cube`` along each axis."""
     around = rows
     for axis in _AXES:
@@ -82,62 +81,63 @@ def _in_cubes(rows: DataFrame, side: float) -> DataFrame:
     return rows.withColumn("point", cartesian(F.col("position"))).withColumn("cube", cube_of(F.col("point"), side))
 
 
-def _search(
-    searches: DataFrame, key: Sequence[str], targets: DataFrame, side: float, radius_m: float, any_will_do: bool
-) -> DataFrame:
-    """A few hits within the radius for each search, among them the nearest unless ``any_will_do``.
+def _search(searches: DataFrame, targets: DataFrame, side: float, radius_m: float, any_will_do: bool) -> DataFrame:
+    """A few targets within the radius for each ``search``, among them the nearest unless ``any_will_do``.
 
-    ``searches`` has one row for each ``key`` and ``parent`` cube in which to look.
+    A search has one row for each ``position`` from which, and each ``near_cube`` in which, it looks. Straight
+    distances steer it, since they are cheap and rank targets as great circles do.
     """
+    reach, straight, best = chord_m(radius_m), F.col("straight"), F.col("best")
+    worth_a_look = F.least(best, F.lit(reach)) + 2 * RESOLUTION_M
+    is_settled = (best < reach - RESOLUTION_M) & F.lit(any_will_do)
+
     hits = []
+    searches = searches.select("search", "position", "point", F.col("near_cube").alias("parent"))
     targets = targets.withColumn("parent", F.col("cube"))
     while True:
-        cubes = materialize(_describe_cubes(targets, side))
-        visits = join_lookup(searches, cubes, ["parent"]).withColumn("hit", _nearest_candidate())
-        hits.append(visits.where(F.col("hit.distance_m") <= radius_m).select(*key, "hit"))
-        if cubes.where("crowded").isEmpty():
-            return union_all(hits)
-
-        best = F.col("best")
-        promising = F.col("crowded") & (_gap_to_cube(side) <= F.least(best, F.lit(radius_m)) + 2 * RESOLUTION_M)
-        searches = materialize(
-            visits.drop("candidates")
-            .withColumn("best", F.min("hit.distance_m").over(Window.partitionBy(*key)))
-            .where(promising & (best > radius_m) if any_will_do else promising)
-            .select(*key, "point", F.col("cube").alias("parent"))
-        )
+        candidates = materialize(_candidates(targets, side))
+        bests = _meet(searches, candidates).groupBy("search").agg(F.min(straight).alias("best"))
+        descends = F.col("crowded") & ~is_settled & (_gap_to_cube(side) <= worth_a_look)
+        met = _meet(join_lookup(searches, bests, ["search"]), candidates).withColumn("descends", descends)
+        met = materialize(met.where(F.col("descends") | (straight <= worth_a_look)))
+        hits.append(met.where(straight <= worth_a_look))
+
+        searches = met.where("descends").select("search", "position", "point", F.col("cube").alias("parent"))
+        if searches.isEmpty():
+            measured = union_all(hits).withColumn("distance_m", distance_m(F.col("position"), F.col("target")))
+            return measured.where(F.col("distance_m") <= radius_m)
         side /= SPLIT
         parts = targets.withColumns({"parent": F.col("cube"), "cube": cube_of(F.col("point"), side)})
         targets = materialize(join_lookup(parts, searches.select("parent").distinct(), ["parent"], "left_semi"))
 
 
-def _describe_cubes(targets: DataFrame, side: float) -> DataFrame:
-    """Whether each cube is ``crowded``, and its ``candidates``: one of its targets if so, otherwise all of them."""
-    can_split = side > RESOLUTION_M
-    if can_split:
+def _candidates(targets: DataFrame, side: float) -> DataFrame:
+    """All targets of each sparse cube, and one of each ``crowded`` cube."""
+    in_cube = Window.partitionBy("parent", "cube")
+    if side > RESOLUTION_M:
         # One target beyond the limit shows that a cube is crowded. Spark drops the others before the shuffle.
-        place_in_cube = F.row_number().over(Window.partitionBy("parent", "cube").orderBy(F.hash("position")))
-        targets = targets.withColumn("place", place_in_cube).where(F.col("place") <= SPARSE_CUBE + 1)
-    members = F.collect_list(F.struct("label", "position"))
-    crowded = (F.size(members) > SPARSE_CUBE) & F.lit(can_split)
-    candidates = F.when(crowded, F.array(F.array_min(members))).otherwise(members)
-    return targets.groupBy("parent", "cube").agg(crowded.alias("crowded"), candidates.alias("candidates"))
-
-
-def _nearest_candidate() -> Column:
-    def as_hit(target: Column) -> Column:
-        distance = distance_m(F.col("position"), target.position)
-        return F.struct(
-            F.round(distance, DISTANCE_DIGITS).alias("rank"),
-            target.label.alias("label"),
-            distance.alias("distance_m"),
+        targets = (
+            targets.withColumn("place", F.row_number().over(in_cube.orderBy(F.hash("position"))))
+            .where(F.col("place") <= SPARSE_CUBE + 1)
+            .withColumn("crowded", F.max("place").over(in_cube) > SPARSE_CUBE)
+            .where(~F.col("crowded") | (F.col("place") == 1))
         )
+    else:
+        targets = targets.withColumn("crowded", F.lit(False))
+    renamed = targets.withColumnsRenamed({"position": "target", "point": "target_point"})
+    return renamed.select("parent", "cube", "crowded", "label", "target", "target_point")
 
-    return F.array_min(F.transform("candidates", as_hit))
+
+def _meet(searches: DataFrame, candidates: DataFrame) -> DataFrame:
+    straight = _length([F.col("point")[axis] - F.col("target_point")[axis] for axis in _AXES])
+    return join_lookup(searches, candidates, ["parent"]).withColumn("straight", straight)
 
 
 def _gap_to_cube(side: float) -> Column:
     """The straight distance from a search to a cube. No target in the cube is nearer."""
     beyond_corner = [F.col("point")[axis] - F.col("cube")[axis] * side for axis in _AXES]
-    gaps = [F.greatest(-along, along - side, F.lit(0.0)) for along in beyond_corner]
-    return F.sqrt(sum(gap * gap for gap in gaps))
+    return _length([F.greatest(-along, along - side, F.lit(0.0)) for along in beyond_corner])
+
+
+def _length(components: Sequence[Column]) -> Column:
+    return F.sqrt(sum(component * component for component in components))

@@ -27,4 +27,6 @@ def run_network_update(spark: SparkSession, folder: str) -> DataFrame:
 
 def _update(spark: SparkSession, folder: str, kinds: Sequence[str]) -> Update:
     catalog = PublishedCatalog(spark, new_location(spark, "catalog"))
-    return Update(Sources.from_folder(spark, folder), catalog, working_store(spark, folder), Reports(spark), kinds)
+    sources, store = Sources.from_folder(spark, folder), working_store(spark, folder)
+    # The catalog is new, so there are no published rows that an empty source could wipe out.
+    return Update(sources, catalog, store, Reports(spark), kinds, allow_empty=True)

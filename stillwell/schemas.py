@@ -4,7 +4,6 @@ Times are ``timestamp_ntz`` on the local wall clock. UTC is the local time minus
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT = T.StringType()

@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from stillwell.sources.tables import Sources
 
 
+def applies_to(scope: Column, database: Column) -> Column:
+    """Whether an entry whose ``source_name`` is ``scope`` holds for a database. Without one it holds for all."""
+    return scope.isNull() | (scope == database)
+
+
 class Lookups:
     """Joins lookup entries to rows that come from the source database named by ``database``."""
 
@@ -19,6 +24,5 @@ class Lookups:
         Their columns are qualified by ``alias``, by default the kind, as in ``unit.name``.
         """
         alias = alias or kind
-        scope = F.col(f"{alias}.source_name")
-        matches = (F.col(f"{alias}.{by}") == F.col(key)) & (scope.isNull() | (scope == self._database))
+        matches = (F.col(f"{alias}.{by}") == F.col(key)) & applies_to(F.col(f"{alias}.source_name"), self._database)
         return rows.join(self._entries.where(F.col("kind") == kind).alias(alias), matches, "left")

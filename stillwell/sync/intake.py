@@ -9,7 +9,7 @@ from statistics import median_low
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stillwell.functions.times import floor_to_second, wall_clock
+from stillwell.functions.times import epoch_hour, floor_to_second, hour_start
 from stillwell.operators.joins import join_lookup
 from stillwell.storage.scratch import materialize
 from stillwell.sync.cleaning import is_clean
@@ -18,7 +18,7 @@ READING_COLUMNS = ("ts", "value", "utc_offset", "reject_reason", "arrival")
 
 # A source scan is narrowed to recent rows as long as at most this many sites or results need older ones.
 MAX_LAGGARDS = 1_000
-LAG_TOLERANCE = timedelta(days=7)
+LAG_TOLERANCE_HOURS = 7 * 24
 
 
 def arrival(number: Column, source_name: Column | None = None, position: Column | None = None) -> Column:
@@ -82,12 +82,13 @@ class Intake:
 
         One new or dormant series would make the least mark useless, so the few that lag are named instead.
         """
-        oldest = F.when(F.count("mark") == F.count("*"), F.min("mark")).alias("mark")
-        behind = entries.groupBy(self.narrow_by).agg(oldest).orderBy("mark").take(MAX_LAGGARDS + 1)
-        marks = [row.mark for row in behind if row.mark is not None]
-        if not marks:
+        oldest = F.when(F.count("mark") == F.count("*"), epoch_hour(F.min("mark"))).alias("hour")
+        behind = entries.groupBy(self.narrow_by).agg(oldest).orderBy("hour").take(MAX_LAGGARDS + 1)
+        hours = [hour for _, hour in behind if hour is not None]
+        if not hours:
             return F.lit(True)
-        typical = median_low(marks)
-        cutoff = min(mark for mark in marks if typical - mark <= LAG_TOLERANCE)
-        laggards = [row[self.narrow_by] for row in behind if row.mark is None or row.mark < cutoff]
-        return F.col("ts").isNull() | (F.col("ts") >= wall_clock(cutoff)) | F.col(self.narrow_by).isin(laggards)
+        typical = median_low(hours)
+        cutoff = min(hour for hour in hours if hour >= typical - LAG_TOLERANCE_HOURS)
+        laggards = ", ".join(str(key) for key, hour in behind if hour is None or hour < cutoff)
+        is_recent = F.col("ts").isNull() | (F.col("ts") >= hour_start(F.lit(cutoff)))
+        return is_recent | F.expr(f"{self.narrow_by} IN ({laggards})") if laggards else is_recent

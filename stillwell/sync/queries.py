@@ -74,6 +74,12 @@ def load_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audits.preview_load(_relational_intakes(sources), sources["stored_points"])
 
 
+def incremental_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """The points that the next relational sync would write."""
+    sources = Sources.from_folder(spark, folder)
+    return audits.pending_points(_relational_intakes(sources), sources["stored_points"])
+
+
 def failed_series(spark: SparkSession, folder: str) -> DataFrame:
     """Relational series of which no reading has reached the store."""
     sources = Sources.from_folder(spark, folder)

@@ -23,7 +23,8 @@ ODD_TIMES = [SKIPPED, SKIPPED.replace(microsecond=200_000), REPEATED, datetime(1
 FAR_FUTURE = datetime(9000, 1, 1)
 
 ODD_NAME = ' Søvrel "upper", \\N\r\nreach\rof\n澄川\t\\ '
-ODD_NUMBERS = [" 7\t", "+.5", "5.", "-1E3", "1e999", "", "NaN", "Infinity", "1d", "12,5", "0x1F", "１２", ".", None, "-9999"]
+ODD_NUMBERS = [" 7\t", "+.5", "5.", "-1E3", "-9999"]
+NOT_NUMBERS = ["1e999", "", "NaN", "Infinity", "1d", "12,5", "0x1F", "１２", ".", None]
 GAUGE_URL = "https://gauges.example/iv/?sites={}&startDT=2024-01-30&parameterCd=00091"
 
 
@@ -88,14 +89,15 @@ def _variables() -> list:
         ("pH*µ~ +", "pH", -9999.0),
     ]
     return [
-        {"variable_id": number, "source_name": source, "variable_code": code, "variable_name": name, "no_data_value": no}
+        {"variable_id": n, "source_name": source, "variable_code": code, "variable_name": name, "no_data_value": no}
         for source in ("north", "south", "twin", "unregistered", "odm2")
-        for number, (code, name, no) in enumerate(variables, 1)
+        for n, (code, name, no) in enumerate(variables, 1)
     ]
 
 
 def _sites() -> list:
-    positions = [(40.0, -111.0), (40.002, -111.0), (0.0, 179.9995), (90.0, 20.0), (-111.0, 40.0), (NAN, 1.0), (None, None)]
+    positions = [(40.0, -111.0), (40.002, -111.0), (0.0, 179.9995), (90.0, 20.0)]
+    positions += [(-111.0, 40.0), (NAN, 1.0), (None, None)]
     return [
         (number, source, f"S{number} ", "Site", latitude, longitude, None, None, [" Stream", None, ""][number % 3])
         for source in ("north", "south", "twin", "odm2")
@@ -191,7 +193,7 @@ def _odm2_values(chance: random.Random) -> list:
     times = [START + step * 1.5 * HOUR for step in range(60)] + ODD_TIMES * 3 + [None]
     rows = [(20, "1", None, -7, 1), (4, "2", FAR_FUTURE, -7, 2)]
     for result in [1, 2, 3, 4] * 60 + list(range(5, 14)) + [77]:
-        text = chance.choice(ODD_NUMBERS + [f"{chance.random():.3f}"] * 20)
+        text = chance.choice(ODD_NUMBERS + NOT_NUMBERS + [f"{chance.random():.3f}"] * 20)
         offset = chance.choice([None, 25, -6, -6] + [-7] * 12)
         rows.append((result, text, chance.choice(times), offset, chance.choice([1, 2, 5])))
     last = START + 100 * HOUR

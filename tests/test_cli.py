@@ -29,7 +29,8 @@ def test_the_stages_can_run_separately(spark, awkward_folder, tmp_path):
 
     exports = f"--folder={awkward_folder}/odm2_values.parquet"
     main(["follow-exports", f"--sources={awkward_folder}", exports, catalog, f"--store={tmp_path}/streamed"])
-    assert_same_rows(PointStore(spark, f"{tmp_path}/streamed").read(), slow.sql_rows("store_after_exports", awkward_folder))
+    streamed = PointStore(spark, f"{tmp_path}/streamed")
+    assert_same_rows(streamed.read(), slow.sql_rows("store_after_exports", awkward_folder))
 
 
 def test_the_networks_update_without_a_feed_and_one_at_a_time(spark, awkward_folder, tmp_path):

@@ -18,7 +18,6 @@ from stillwell.models.daily_shapes import cluster_shapes, daily_shapes
 from stillwell.models.drift import corrected_readings
 from stillwell.models.forecasts import backtest_last_day
 from stillwell.models.rejections import rejection_scores
-from stillwell.plain_sql import statement
 from stillwell.schemas import ODM1_VALUES, ODM_SITES, ODM_VARIABLES, POINTS, conform
 from tests.support import brute_force as slow
 from tests.support.compare import assert_same_rows, run_sql, table_rows, tuples
@@ -94,7 +93,7 @@ def test_clusters_explain_the_daily_shapes(query, folder, result):
     for key, ts, value in slow.sql_rows("measured_points", folder):
         hours[key][ts.hour].append(value)
     profiles = {key: np.array([np.mean(by[h]) for h in range(24)]) for key, by in hours.items() if len(by) == 24}
-    shapes = {key: (profile - profile.mean()) / profile.std() for key, profile in profiles.items() if profile.std() > 1e-9}
+    shapes = {key: (day - day.mean()) / day.std() for key, day in profiles.items() if day.std() > 1e-9}
 
     cluster = {row["series_id"]: row["cluster"] for row in result.to_pylist()}
     assert set(cluster) == set(shapes) and set(cluster.values()) <= set(range(6))
@@ -120,12 +119,12 @@ def test_planted_faults_are_told_from_weather_and_undone(spark):
         for step in range(days * 8):
             time, day = START + 3 * step * HOUR, step // 8
             truth[site, time] = site + weather[day] + chance.gauss(0, 0.3)
-            rows.append((len(rows), "db", site, 1, 1, 1, 0, truth[site, time] + faults.get(site, lambda _: 0)(day), time, 0.0))
+            error = faults[site](day) if site in faults else 0
+            rows.append((len(rows), "db", site, 1, 1, 1, 0, truth[site, time] + error, time, 0.0))
     places = [(site, "db", "code", None, 40 + site / 100, -111.0) for site in range(sites)]
+    values, variables = frame(spark, rows, ODM1_VALUES), frame(spark, [(1, "db", "T", "Heat")], ODM_VARIABLES)
 
-    corrected = corrected_readings(
-        frame(spark, rows, ODM1_VALUES), frame(spark, [(1, "db", "T", "Heat")], ODM_VARIABLES), frame(spark, places, ODM_SITES)
-    ).collect()
+    corrected = corrected_readings(values, variables, frame(spark, places, ODM_SITES)).collect()
     findings = {row.site_id: (row.finding, row.onset) for row in corrected if row.finding}
     assert len(corrected) == len(rows) and set(findings) == {1, 2}
     assert findings[1] == ("shift", date(2024, 2, 5))
@@ -143,7 +142,8 @@ def test_only_faulty_series_are_corrected(query, folder, result):
 
 @pytest.mark.parametrize("short_series", [0, 10_000])
 def test_clipping_long_and_short_series_alike(spark, short_series):
-    groups = {"endless": [1.0, 2.0] * 20 + [10.0**power for power in range(2, 15)], "once": [0.0] * 20 + [9.0], "flat": [0.1] * 3}
+    endless = [1.0, 2.0] * 20 + [10.0**power for power in range(2, 15)]
+    groups = {"endless": endless, "once": [0.0] * 20 + [9.0], "flat": [0.1] * 3}
     rows = [(key, START, value) for key, values in groups.items() for value in values]
     assert_same_rows(clipped_ranges(frame(spark, rows, POINTS), short_series=short_series), slow.clipped(rows))
 

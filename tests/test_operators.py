@@ -26,7 +26,8 @@ def chance():
 
 def skewed_join(spark, how="inner"):
     rows = spark.range(3_000).select(F.when(F.col("id") < 2_900, 0).otherwise(F.col("id")).alias("key"), "id")
-    return join_lookup(rows, frame(spark, [(0, "a"), (2_950, "b"), (None, "c")], "key long, label string"), ["key"], how)
+    labels = frame(spark, [(0, "a"), (2_950, "b"), (None, "c")], "key long, label string")
+    return join_lookup(rows, labels, ["key"], how)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

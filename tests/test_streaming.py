@@ -34,11 +34,11 @@ class Landing:
         write_table(self._folder / f"{self._files}.parquet", self._table, rows)
         return read_stream(self._spark, str(self._folder), SOURCE_TABLES[self._table])
 
-    def run_with_a_stop(self, new_job, first, second, stop):
+    def run_with_a_stop(self, new_job, first, second, *stop):
         """Each run is a new job, which knows only what the earlier ones left on disk."""
         new_job().catch_up(self.deliver(first))
         stream = self.deliver(second)
-        with pytest.raises(StreamingQueryException, match="Stopped"), stop:
+        with pytest.raises(StreamingQueryException, match="Stopped"), stopping_before_publication(*stop):
             new_job().catch_up(stream)
         return new_job().catch_up(stream)
 
@@ -57,7 +57,9 @@ def sources(spark, awkward_folder):
     ("job", "stop", "sql"),
     [(ExportSync, ("points", 1), "store_after_exports"), (LateReadings, ("ends", 0), "late_readings")],
 )
-def test_exports_survive_a_stop_and_a_second_delivery(spark, awkward_folder, sources, landing_of, tmp_path, job, stop, sql):
+def test_exports_survive_a_stop_and_a_second_delivery(
+    spark, awkward_folder, sources, landing_of, tmp_path, job, stop, sql
+):
     landing, work_list = landing_of("odm2_values"), materialize(odm2_work_list(odm2_catalog(sources), sources))
     first = [row for row in landing.rows if row["export_no"] == 1]
     others = [row for row in landing.rows if row["export_no"] > 1]
@@ -66,17 +68,18 @@ def test_exports_survive_a_stop_and_a_second_delivery(spark, awkward_folder, sou
         return job(spark, str(tmp_path), work_list)
 
     expected = slow.sql_rows(sql, awkward_folder)
-    assert_same_rows(landing.run_with_a_stop(new_job, first, others, stopping_before_publication(*stop)), expected)
+    assert_same_rows(landing.run_with_a_stop(new_job, first, others, *stop), expected)
     assert_same_rows(new_job().catch_up(landing.deliver(first)), expected)
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "sql"), [(SeriesEnds, "ends", "newest_readings"), (HourlyStatistics, "counted", "hourly_statistics")]
+    ("job", "table", "sql"),
+    [(SeriesEnds, "ends", "newest_readings"), (HourlyStatistics, "counted", "hourly_statistics")],
 )
 def test_readings_may_come_twice_and_in_any_order(spark, awkward_folder, landing_of, tmp_path, job, table, sql):
     landing = landing_of("odm1_values")
     overlapping = landing.rows[:900], landing.rows[600:]
-    result = landing.run_with_a_stop(lambda: job(spark, str(tmp_path)), *overlapping, stopping_before_publication(table))
+    result = landing.run_with_a_stop(lambda: job(spark, str(tmp_path)), *overlapping, table)
     assert_same_rows(result, slow.sql_rows(sql, awkward_folder))
 
 
@@ -85,7 +88,7 @@ def test_late_readings_join_sessions(spark, awkward_folder, sources, landing_of,
         return ReportingSessions(spark, str(tmp_path), sources["odm2_results"])
 
     landing = landing_of("odm2_values")
-    result = landing.run_with_a_stop(new_job, landing.rows[::2], landing.rows[1::2], stopping_before_publication("shares"))
+    result = landing.run_with_a_stop(new_job, landing.rows[::2], landing.rows[1::2], "shares")
     assert_same_rows(result, slow.sql_rows("reporting_sessions", awkward_folder))
 
 
@@ -95,7 +98,7 @@ def test_an_earlier_fetch_that_lands_later_revises_nothing(spark, awkward_folder
 
     landing = landing_of("waterml_responses")
     in_order = sorted(landing.rows, key=lambda row: row["response_id"])
-    result = landing.run_with_a_stop(new_job, in_order[2:], in_order[:2], stopping_before_publication("points"))
+    result = landing.run_with_a_stop(new_job, in_order[2:], in_order[:2], "points")
     assert_same_rows(result, slow.store_of_all_documents(awkward_folder))
 
     urls = {url for _, url in slow.sql_rows("feed_work_list", awkward_folder)}

@@ -78,7 +78,7 @@ def test_narrowing_the_scan_loses_no_due_reading(spark, monkeypatch, max_laggard
 
     recent = source.recent_readings(marks)
     assert "GreaterThanOrEqual(value_date_time" in plan_of(recent) and recent.count() < 700
-    assert_same_rows(*[rows.where(intake.is_due()).select("series_id", "ts") for rows in (recent, source.readings(marks))])
+    assert_same_rows(recent.where(intake.is_due()), source.readings(marks).where(intake.is_due()))
 
 
 def test_all_sources_load_together_and_a_second_run_changes_nothing(spark, awkward_folder):
@@ -87,7 +87,8 @@ def test_all_sources_load_together_and_a_second_run_changes_nothing(spark, awkwa
     sync_catalog(catalog, sources, store, reports)
 
     gauge_points, without_points = slow.gauge_load(awkward_folder, slow.stored(awkward_folder))
-    expected = slow.store_rows(slow.as_store(slow.sql_rows("store_after_relational_sync", awkward_folder)) | gauge_points)
+    relational_points = slow.as_store(slow.sql_rows("store_after_relational_sync", awkward_folder))
+    expected = slow.store_rows(relational_points | gauge_points)
     assert_same_rows(store.read(), expected)
     assert_same_rows(reports.read("urls_without_points"), without_points)
     assert reports.read("failed_series").isEmpty() and not reports.read("rows_without_key").isEmpty()
