@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillwell.analytics.measurements import with_variable
@@ -40,7 +40,7 @@ def reporting_series(values: DataFrame, days: int = 30) -> DataFrame:
     )
     is_same_day = F.col("age") == 0
 
-    def distinct_series(sketch):
+    def distinct_series(sketch: Column) -> Column:
         return F.theta_sketch_estimate(F.theta_union_agg(sketch, SKETCH_BITS))
 
     return (

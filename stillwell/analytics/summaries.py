@@ -1,6 +1,6 @@
 """Summary statistics of measured points."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillwell.analytics.measurements import SERIES
@@ -23,7 +23,7 @@ def series_summaries(points: DataFrame) -> DataFrame:
     return moments.join(exact_quantiles(points, SERIES, "value", PERCENTILES), SERIES)
 
 
-def _basics() -> list:
+def _basics() -> list[Column]:
     return [
         F.count("*").alias("points"),
         F.min("value").alias("min_value"),

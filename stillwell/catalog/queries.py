@@ -9,7 +9,7 @@ from stillwell.catalog.odm2 import odm2_catalog
 from stillwell.catalog.published import PublishedCatalog, combined_catalog, rows_per_network
 from stillwell.reports import Reports
 from stillwell.schemas import CATALOG, CATALOG_COMMON
-from stillwell.sources.tables import Sources
+from stillwell.sources.tables import Sources, read_feed_list, table_location
 from stillwell.storage.scratch import new_location
 
 
@@ -25,9 +25,11 @@ def build_odm2_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return _publish(odm2_catalog(Sources.from_folder(spark, folder))).read().select(CATALOG_COMMON.names)
 
 
-def load_feed_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the catalog with the list of outside gauge series."""
-    return _publish(feed_catalog(Sources.from_folder(spark, folder))).read().select(CATALOG_COMMON.names)
+def load_feed_catalog(spark: SparkSession, folder: str, feed_list: str | None = None) -> DataFrame:
+    """Replace the catalog with the list of outside gauge series: the folder's table, or a CSV or JSON file."""
+    gauges = read_feed_list(spark, feed_list or table_location(folder, "feed_series"))
+    sources = Sources.empty(spark).with_tables(feed_series=gauges)
+    return _publish(feed_catalog(sources)).read().select(CATALOG_COMMON.names)
 
 
 def refresh_catalog(spark: SparkSession, folder: str, allow_empty: bool = False) -> DataFrame:

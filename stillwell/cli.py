@@ -47,6 +47,7 @@ _OPTIONS = {
     "folder": {"help": "the folder to read"},
     "request-type": {"choices": SERIES_REQUESTS, "default": "values", "help": "the kind of the documents"},
     "table": {"help": "name of the table in the catalog database"},
+    "month": {"type": int, "action": "append", "help": "only this month, as yyyyMM; may be repeated"},
     "every": {"help": "keep running at this interval, such as '5 minutes'"},
     "name": {"help": "package and function, such as analytics.daily_statistics"},
     "out": {"help": "where to write the result"},
@@ -135,10 +136,10 @@ def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Gather the store's small folders, and list the folders that it no longer uses."""
+    """Gather the store's small files, and list the paths that it no longer uses."""
     points = PointStore(spark, options.store).points
-    points.compact()
-    print(*points.versions.unused_folders(), sep="\n")
+    points.compact(options.month)
+    print(*points.versions.unused(), sep="\n")
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -176,7 +177,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(publish, ("catalog", "settings", "table"))
     add(export, ("catalog", "store", "out"))
     add(adopt, ("folder", "store"))
-    add(compact, ("store",))
+    add(compact, ("store",), ("month",))
     add(query, ("name", "sources"), ("out",))
     return parser
 

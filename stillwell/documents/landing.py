@@ -9,8 +9,12 @@ from stillwell.storage.table import Table
 
 
 def land_documents(folder: str, responses: Table, request_type: str = "values") -> DataFrame:
-    """Append the folder's documents, unchanged, to ``responses`` and return the size, verdict and points of each."""
+    """Append the folder's documents, unchanged, to ``responses`` and return the size, verdict and points of each.
+
+    Files that an earlier run has taken in are passed over.
+    """
     before = responses.versions.current()
-    responses.append(read_landed_documents(responses.spark, folder, request_type))
-    documents = parse_documents(responses.read_written_since(before))
+    landed = read_landed_documents(responses.spark, folder, request_type)
+    responses.append(landed.join(responses.read().select("url"), "url", "left_anti"))
+    documents = parse_documents(responses.read_write_after(before))
     return documents.select("response_id", "size_bytes", "verdict", F.size("points").cast("long").alias("points"))

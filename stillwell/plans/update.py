@@ -43,6 +43,10 @@ class Update:
     networks: Sequence[str] = ()
     afresh: bool = False
 
+    def __post_init__(self) -> None:
+        if self.afresh and self.networks:
+            raise ValueError("Loading afresh replaces the whole store, so it cannot be limited to some networks.")
+
     def run(self) -> DataFrame:
         """Run the stages and return, per catalogued series, its points before, written and after."""
         if self.rebuild_catalog:

@@ -28,17 +28,17 @@ class Downloads:
 
         order = ["label", "series_id", "ts"]
         version = self.versions.current()
-        folder = Versions.new_folder(version)
+        folder = version.new_folder()
         ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        write_csv(ranged, f"{self.versions.data}/{folder}", "label")
-        self.versions.publish(version, folders=[folder])
+        write_csv(ranged, self.versions.locate(folder), "label")
+        self.versions.publish(version, [folder])
 
     def folder(self) -> str:
         """The folder to serve. It holds a folder ``label=<network>`` for each network."""
-        folders = self.versions.current().folders
+        folders = self.versions.current().paths
         if not folders:
             raise FileNotFoundError(f"Nothing has been exported to {self.versions.data}.")
-        return f"{self.versions.data}/{folders[0]}"
+        return self.versions.locate(folders[0])
 
     def read(self) -> DataFrame:
         return read_csv(self._spark, self.folder(), DOWNLOAD, line_end="\n")

@@ -58,7 +58,7 @@ class PointStore:
     def ends(self) -> DataFrame:
         """:func:`series_ends` of the current points."""
         version = self.points.versions.current()
-        if not version.folders and not version.adopted:
+        if not version.paths:
             return series_ends(self.read())
         if not self._ends.has_reached(version.number):
             self._ends.replace(series_ends(self.read()), position=version.number)
@@ -86,7 +86,7 @@ class PointStore:
         doubtful = materialize(placed.where(~is_beyond_end & ~repeats_end).select(POINTS.names))
         compared = self.points.upsert(doubtful, key, known_new=appended, position=position)
 
-        written = series_ends(self.points.read_written_since(before))
+        written = series_ends(self.points.read_write_after(before))
         self._ends.replace(_later_ends(ends, written), position=before.number + 1)
 
         old_offset = F.col("utc_offset") if "utc_offset" in key else F.col("old.utc_offset")
@@ -144,7 +144,7 @@ def working_store(spark: SparkSession, folder: str | None = None) -> PointStore:
 
 
 def _later_ends(earlier: DataFrame, written: DataFrame) -> DataFrame:
-    """Rewritten folders also hold old points, so a series' end moves only to a written point that is not older."""
+    """Rewritten files also hold old points, so a series' end moves only to a written point that is not older."""
     both = earlier.withColumn("is_written", F.lit(False)).unionByName(written.withColumn("is_written", F.lit(True)))
     last = F.max(F.struct("end_ts", "is_written", "end_value", "end_utc_offset"))
     return both.groupBy("series_id").agg(last.alias("last")).select("series_id", "last.*")

@@ -3,7 +3,7 @@
 Times are ``timestamp_ntz`` on the local wall clock. UTC is the local time minus the offset in hours.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -40,6 +40,11 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty."""
+    return conform(spark.range(0).limit(0), schema)
+
+
 _ODM1_IDS = schema_of(**dict.fromkeys(ODM1_IDS, LONG))
 ODM1_KEY = schema_of(schema_of(source_name=TEXT), _ODM1_IDS)
 

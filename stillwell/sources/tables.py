@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stillwell.schemas import FEED_SERIES, SOURCE_TABLES, conform
+from stillwell.schemas import FEED_SERIES, SOURCE_TABLES, conform, no_rows
 from stillwell.storage.csv import read_csv
 
 
@@ -34,7 +34,7 @@ class Sources:
     @classmethod
     def empty(cls, spark: SparkSession) -> Sources:
         """Tables without rows, as a start for :meth:`with_tables`."""
-        return cls(spark, lambda name: conform(spark.range(0).limit(0), SOURCE_TABLES[name]))
+        return cls(spark, lambda name: no_rows(spark, SOURCE_TABLES[name]))
 
     def with_tables(self, **tables: DataFrame) -> Sources:
         """These sources with some tables taken from elsewhere. Columns are matched by name."""

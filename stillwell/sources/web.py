@@ -85,7 +85,7 @@ def fetch_into(
             {"response_id": F.monotonically_increasing_id() + last_id + 1, "request_type": F.lit(request_type)}
         )
     )
-    return responses.read_written_since(before)
+    return responses.read_write_after(before)
 
 
 def _fetch(transport: Transport, url: str) -> dict:

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def location_of(uri: str) -> str:
+    """A URI that Spark reports for a file, in the form of :meth:`SharedPath.absolute`."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 class SharedPath:
     """A file or folder on HDFS, an object store or a mounted disk."""
 

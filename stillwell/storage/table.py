@@ -2,32 +2,32 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stillwell.functions.text import fill
 from stillwell.functions.times import month_number
 from stillwell.operators.joins import equal_on, union_all
-from stillwell.schemas import INT, TEXT, conform, schema_of
+from stillwell.schemas import TEXT, conform, no_rows, schema_of
 from stillwell.storage.files import SharedPath
 from stillwell.storage.scratch import materialize
-from stillwell.storage.versions import Version, Versions
+from stillwell.storage.versions import Version, Versions, folders_above
 
 MAX_ROWS_PER_FILE = 20_000_000
 
-_ADOPTED = "adopted"
+_MONTH_IN_PATH = re.compile(r"write=[^/]+/month=(-?\d+)")
 
 
 class Table:
-    """Parquet folders, published through :class:`Versions`. A change rewrites only the folders that it touches.
+    """Parquet files, published through :class:`Versions`. A change rewrites only the files that it touches.
 
     Args:
         month_of: A time column that is never null. Rows are kept in one folder per month of it.
-        cluster_by: Columns that files are ranged and sorted by, so that a scan can skip most of them and a
-            dominant key spreads over many.
+        cluster_by: Columns that files are ranged and sorted by, so that a scan or a change can skip most of them
+            and a dominant key spreads over many.
     """
 
     def __init__(
@@ -50,33 +50,32 @@ class Table:
         return reached is not None and reached >= position
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all months or of those given as yyyyMM. Later writes do not affect the result."""
-        version = self.versions.current()
-        return self._scan(version, self._folders(version, months)).drop("folder")
+        """The current rows, which later writes do not affect. Given ``months`` as yyyyMM, others may be skipped."""
+        return self._scan(_in_months(self.versions.current().paths, months)).drop("file")
 
-    def read_written_since(self, earlier: Version) -> DataFrame:
-        """The rows of the folders that have been published since ``earlier``."""
-        version = self.versions.current()
-        return self._scan(version, set(version.folders) - set(earlier.folders)).drop("folder")
+    def read_write_after(self, earlier: Version) -> DataFrame:
+        """The rows that the write following ``earlier`` has put into the table."""
+        paths = self.versions.current().paths
+        return self._scan([path for path in paths if path.startswith(earlier.next_write)]).drop("file")
 
     def months_in(self, rows: DataFrame) -> set[int] | None:
         """The months that ``rows`` fall in, for :meth:`read`. None if the table has no month folders to skip."""
-        if not self._month_of or not self.versions.current().folders:
+        if not any(map(_MONTH_IN_PATH.match, self.versions.current().paths)):
             return None
         return {row[0] for row in rows.select(month_number(F.col(self._month_of))).distinct().collect()}
 
     def adopt(self, parquet: str) -> None:
-        """Start a new table as existing Parquet data, which is neither copied now nor changed later."""
-        self.versions.publish(Version(), adopted=SharedPath(self.spark, parquet).absolute())
+        """Start a new table as existing Parquet files with all its columns. They are never copied or changed."""
+        self.versions.publish(Version(), [SharedPath(self.spark, parquet).absolute()])
 
     def append(self, rows: DataFrame, position: int | None = None) -> None:
         """Add ``rows``, matching their columns by name."""
-        self._swap(self.versions.current(), set(), rows, position)
+        version = self.versions.current()
+        self._publish(version, version.paths, rows, position)
 
     def replace(self, rows: DataFrame, position: int | None = None) -> None:
         """Make ``rows`` the table's only rows."""
-        version = self.versions.current()
-        self._swap(version, self._folders(version), rows, position)
+        self._publish(self.versions.current(), [], rows, position)
 
     def upsert(
         self,
@@ -99,32 +98,32 @@ class Table:
             which is ``insert`` or ``update``.
         """
         version = self.versions.current()
-        candidates = self._folders(version, self.months_in(rows))
-        compared = self._compare(self._scan(version, candidates), conform(rows, self.schema), key, combine)
+        candidates = _in_months(version.paths, self.months_in(rows))
+        changes = self._compare(self._scan(candidates), conform(rows, self.schema), key, combine)
         touched, parts = set(), [rows]
         if candidates:
-            compared = materialize(compared)
-            updates = compared.where(F.col("change") == "update")
-            touched = _distinct_folders(updates)
-            kept = self._scan(version, touched).alias("a").join(updates.alias("b"), equal_on(key), "left_anti")
-            parts = [kept, compared.select(*key, "new.*")]
+            changes = materialize(changes)
+            updates = changes.where(F.col("change") == "update")
+            touched = self._files_of(updates)
+            kept = self._scan(touched).alias("a").join(updates.alias("b"), equal_on(key), "left_anti")
+            parts = [kept, changes.select(*key, "new.*")]
         if known_new is not None:
             parts.append(known_new)
-        self._swap(version, touched, union_all(part.select(self.schema.names) for part in parts), position)
-        return compared.drop("folder")
+        merged = union_all(part.select(self.schema.names) for part in parts)
+        self._publish(version, self._without(version.paths, touched), merged, position)
+        return changes.drop("file")
 
     def rewrite(self, find: Callable[[DataFrame], DataFrame], edit: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass all rows of the folders in which ``find`` keeps a row through ``edit``. Other folders stay."""
+        """Pass all rows of the files in which ``find`` keeps a row through ``edit``. Other files stay."""
         version = self.versions.current()
-        touched = _distinct_folders(find(self._scan(version, self._folders(version))))
-        if touched:
-            self._swap(version, touched, edit(self._scan(version, touched).drop("folder")))
+        if touched := self._files_of(find(self._scan(version.paths))):
+            self._publish(version, self._without(version.paths, touched), edit(self._scan(touched).drop("file")))
 
     def compact(self, months: Collection[int] | None = None) -> None:
-        """Gather the folders that many small writes left into one per month. No row changes."""
+        """Gather what many small writes left into one folder per month. No row changes."""
         version = self.versions.current()
-        folders = self._folders(version, months)
-        self._swap(version, folders, self._scan(version, folders))
+        gathered = set(_in_months(version.paths, months))
+        self._publish(version, [path for path in version.paths if path not in gathered], self._scan(gathered))
 
     def _compare(
         self,
@@ -136,48 +135,39 @@ class Table:
         values = F.struct(*[name for name in self.schema.names if name not in key])
         # Unlike the outer join below, the semi join can broadcast a small batch instead of shuffling the table.
         matched = stored.alias("a").join(rows.alias("b"), equal_on(key), "left_semi")
-        matched = matched.select(*key, values.alias("old"), "folder")
+        matched = matched.select(*key, values.alias("old"), "file")
         joined = rows.select(*key, values.alias("new")).alias("a").join(matched.alias("b"), equal_on(key), "left")
 
         old, new = F.col("old"), F.col("new")
         if combine:
             joined = joined.withColumn("new", F.when(old.isNull(), new).otherwise(combine(old, new)))
         change = F.when(old.isNull(), "insert").otherwise("update").alias("change")
-        return joined.where(~old.eqNullSafe(new)).select(*[f"a.{name}" for name in key], old, new, change, "folder")
-
-    def _folders(self, version: Version, months: Collection[int] | None = None) -> set[str]:
-        folders = set(version.folders)
-        if months is not None and self._month_of:
-            folders = {folder for folder in folders if int(folder.rpartition("=")[2]) in months}
-        return folders | {_ADOPTED} if version.adopted else folders
-
-    def _scan(self, version: Version, folders: set[str]) -> DataFrame:
-        """The rows of ``folders``, each with the ``folder`` that holds it."""
-        parts = []
-        if own := sorted(folders - {_ADOPTED}):
-            reader = self.spark.read.schema(schema_of(self.schema, write=TEXT, month=INT))
-            rows = reader.option("basePath", self.versions.data).parquet(
-                *[f"{self.versions.data}/{folder}" for folder in own]
-            )
-            layout = "write={write}/month={month}" if self._month_of else "write={write}"
-            folder = fill(layout, write=F.col("write"), month=F.col("month"))
-            parts.append(rows.select(*self.schema.names, folder.alias("folder")))
-        if _ADOPTED in folders:
-            rows = self.spark.read.schema(self.schema).parquet(version.adopted)
-            parts.append(rows.select(*self.schema.names, F.lit(_ADOPTED).alias("folder")))
-        if not parts:
-            return conform(self.spark.range(0).limit(0), schema_of(self.schema, folder=TEXT))
-        return union_all(parts)
-
-    def _swap(self, version: Version, retired: set[str], rows: DataFrame, position: int | None = None) -> None:
-        """Write ``rows``, then publish them in place of the ``retired`` folders."""
-        written = self._write(conform(rows, self.schema), Versions.new_folder(version))
-        self.versions.publish(
-            version,
-            folders=[folder for folder in version.folders if folder not in retired] + written,
-            adopted=None if _ADOPTED in retired else version.adopted,
-            position=version.position if position is None else position,
-        )
+        return joined.where(~old.eqNullSafe(new)).select(*[f"a.{name}" for name in key], old, new, change, "file")
+
+    def _scan(self, paths: Collection[str]) -> DataFrame:
+        """The rows at ``paths``, each with the ``file`` that holds it."""
+        if not paths:
+            return no_rows(self.spark, schema_of(self.schema, file=TEXT))
+        locations = map(self.versions.locate, sorted(paths))
+        rows = self.spark.read.schema(self.schema).parquet(*locations, recursiveFileLookup=True)
+        return rows.withColumn("file", F.col("_metadata.file_path"))
+
+    def _files_of(self, rows: DataFrame) -> set[str]:
+        """No more names than Spark has already listed in order to scan them."""
+        return {self.versions.path_of(row.file) for row in rows.select("file").distinct().collect()}
+
+    def _without(self, paths: list[str], files: set[str]) -> list[str]:
+        """``paths`` less ``files``. A folder that loses some of its files gives way to the others."""
+        opened, listed = folders_above(files), []
+        for path in paths:
+            listed += map(self.versions.path_of, self._scan([path]).inputFiles()) if path in opened else [path]
+        if unknown := files - set(listed):
+            raise RuntimeError(f"Files that were read are not in the table's list: {sorted(unknown)[:3]}")
+        return [path for path in listed if path not in files]
+
+    def _publish(self, version: Version, kept: list[str], rows: DataFrame, position: int | None = None) -> None:
+        written = self._write(conform(rows, self.schema), version.new_folder())
+        self.versions.publish(version, kept + written, position)
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         partitions = []
@@ -187,11 +177,15 @@ class Table:
         if self._cluster_by:
             order = [*partitions, *self._cluster_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        writer = rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*partitions)
-        writer.parquet(f"{self.versions.data}/{folder}")
-        return self.versions.month_folders(folder) if self._month_of else [folder]
-
-
-def _distinct_folders(rows: DataFrame) -> set[str]:
-    """At most as many names as the current version lists."""
-    return {row.folder for row in rows.select("folder").distinct().collect()}
+        location = self.versions.locate(folder)
+        rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*partitions).parquet(location)
+        if not partitions:
+            return [folder]
+        return [f"{folder}/{name}" for name in SharedPath(self.spark, location).names() if name.startswith("month=")]
+
+
+def _in_months(paths: list[str], months: Collection[int] | None) -> list[str]:
+    """The paths that can hold rows of ``months``, or all of them."""
+    if months is None:
+        return paths
+    return [path for path in paths if not (month := _MONTH_IN_PATH.match(path)) or int(month[1]) in months]

@@ -1,23 +1,24 @@
 """Write first, publish afterwards.
 
 Overwriting Parquet in place loses data if the job dies halfway. So every write goes to a new folder, and one small
-file then lists the folders that readers should see::
+file then lists the paths that readers should see::
 
     data/write=000002-9f31c0aa/month=202403/part-*.parquet
     versions/0000000002.json
 
-A stopped write leaves only folders that no version lists. Nothing is ever overwritten or removed.
+A stopped write leaves only a folder that no version lists. Nothing is ever overwritten or removed.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Iterable, Iterator
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 
-from stillwell.storage.files import SharedPath
+from stillwell.storage.files import SharedPath, location_of
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -30,23 +31,30 @@ class Version:
 
     Attributes:
         number: Counts the publications; 0 before the first.
-        folders: The live folders below ``data``.
-        adopted: Parquet data elsewhere that belongs to the table and is only ever read.
+        paths: The live folders and files: relative to ``data``, or absolute if they were adopted from elsewhere.
         position: How far the stream that feeds the table has come, so that a replay can be told from news.
     """
 
     number: int = 0
-    folders: list[str] = field(default_factory=list)
-    adopted: str | None = None
+    paths: list[str] = field(default_factory=list)
     position: int | None = None
 
+    @property
+    def next_write(self) -> str:
+        """How the folder names of the following write begin."""
+        return f"write={self.number + 1:06d}-"
+
+    def new_folder(self) -> str:
+        """A folder for the following write. Every attempt gets its own."""
+        return self.next_write + uuid.uuid4().hex[:8]
+
 
 class Versions:
     """The published versions at one location. Meant for one writer at a time and any number of readers."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._location = location.rstrip("/")
+        self._location = SharedPath(spark, location).absolute()
         self.data = f"{self._location}/data"
 
     def current(self) -> Version:
@@ -55,28 +63,38 @@ class Versions:
             return Version()
         return Version(**json.loads(SharedPath(self._spark, f"{self._location}/versions/{name}").read_text()))
 
-    @staticmethod
-    def new_folder(previous: Version) -> str:
-        """A folder name for the write after ``previous``. Every attempt gets its own."""
-        return f"write={previous.number + 1:06d}-{uuid.uuid4().hex[:8]}"
-
-    def publish(self, previous: Version, **changes) -> None:
-        """Make ``previous`` with the given changes the current version."""
-        version = replace(previous, number=previous.number + 1, **changes)
+    def publish(self, previous: Version, paths: list[str], position: int | None = None) -> None:
+        """Make ``paths`` the version after ``previous``. Without a new ``position`` the old one stays."""
+        version = Version(previous.number + 1, paths, previous.position if position is None else position)
         target = SharedPath(self._spark, f"{self._location}/versions/{version.number:010d}.json")
         try:
             target.create_text(json.dumps(asdict(version)), drafts=f"{self._location}/drafts")
         except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self._location} changed during this write.") from error
-
-    def month_folders(self, write: str) -> list[str]:
-        """The month folders that one write produced."""
-        names = SharedPath(self._spark, f"{self.data}/{write}").names()
-        return [f"{write}/{name}" for name in names if name.startswith("month=")]
-
-    def unused_folders(self) -> list[str]:
-        """Folders that were replaced or never published. Their owner may remove them while no job is running."""
-        live = set(self.current().folders)
-        writes = SharedPath(self._spark, self.data).names()
-        written = [folder for write in writes for folder in self.month_folders(write) or [write]]
-        return [f"{self.data}/{folder}" for folder in written if folder not in live]
+            raise ConcurrentWriteError(f"{self._location} already has a version {version.number}.") from error
+
+    def locate(self, path: str) -> str:
+        """The absolute location of one of a version's paths."""
+        return f"{self.data}/{path}" if path.startswith("write=") else path
+
+    def path_of(self, uri: str) -> str:
+        """A file, as Spark names it, in the form of a version's paths."""
+        return location_of(uri).removeprefix(f"{self.data}/")
+
+    def unused(self) -> list[str]:
+        """Folders and files that were replaced or never published. They may be removed while no job is running."""
+        live = set(self.current().paths)
+        partly_live = folders_above(live)
+
+        def below(prefix: str) -> Iterator[str]:
+            for name in SharedPath(self._spark, f"{self.data}/{prefix}").names():
+                if prefix + name in partly_live:
+                    yield from below(f"{prefix}{name}/")
+                elif prefix + name not in live and not name.startswith("_"):
+                    yield f"{self.data}/{prefix}{name}"
+
+        return list(below(""))
+
+
+def folders_above(paths: Iterable[str]) -> set[str]:
+    """Every folder that holds one of ``paths``, at any depth."""
+    return {path[:end] for path in paths for end, character in enumerate(path) if character == "/"}

@@ -38,14 +38,15 @@ class DocumentSync(StreamJob):
         if not self.rejected.has_reached(batch_id):
             self.rejected.append(documents.where(F.col("verdict") != "ok"), position=batch_id)
 
-        readings = document_points(join_lookup(documents, self._work_list, ["url"]), "series_id")
-        latest = (
-            readings.where(F.col("value").isNotNull())
-            .groupBy(*POINT_KEY)
-            .agg(F.max(F.struct(*_VERSION.names)).alias("version"))
-            .select(*POINT_KEY, "version.*")
-        )
-        self.points.upsert(materialize(latest), POINT_KEY, combine=F.greatest)
+        # Repeated fetches are reduced before they meet the series that share their URL.
+        by_url = _latest(document_points(documents, "url").where(F.col("value").isNotNull()), "url")
+        by_series = _latest(join_lookup(by_url, self._work_list, ["url"]), "series_id")
+        self.points.upsert(materialize(by_series), POINT_KEY, combine=F.greatest)
 
     def read(self) -> DataFrame:
         return self.points.read().select(POINTS.names)
+
+
+def _latest(points: DataFrame, owner: str) -> DataFrame:
+    latest = F.max(F.struct(*_VERSION.names)).alias("version")
+    return points.groupBy(owner, "ts").agg(latest).select(owner, "ts", "version.*")

@@ -1,8 +1,8 @@
 """Following the periodic exports of logger readings.
 
-An export must land whole, as one file or one renamed folder, and the stream must not limit the files per trigger.
-A micro-batch then holds one export or, after a pause, several. Progress is recorded by ``export_no`` in the same
-step as the rows, so an export that is delivered again changes nothing.
+Exports must land in order and whole, as one file or one renamed folder each, and the stream must not limit the files
+per trigger. A micro-batch then holds one export or, after a pause, several. The last ``export_no`` is recorded in
+the same step as its rows, and anything up to it that is delivered later counts as a replay and changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stillwell.functions.numbers import floor_div
@@ -49,7 +49,7 @@ class ReportingSessions(StreamJob):
     def read(self) -> DataFrame:
         return self.shares.read().groupBy(_SITE, "start_utc").agg(*_extent(), F.count("*").alias("results"))
 
-    def _cell(self):
+    def _cell(self) -> Column:
         """Time in steps of ``max_gap``. Whatever starts in one cell belongs to one session."""
         return floor_div(epoch_micros(F.col("start_utc")), self._max_gap // timedelta(microseconds=1))
 
@@ -68,5 +68,5 @@ class ReportingSessions(StreamJob):
         return assigned.groupBy(_SITE, "start_utc", "result_id").agg(*_extent())
 
 
-def _extent() -> list:
+def _extent() -> list[Column]:
     return [F.max("end_utc").alias("end_utc"), F.sum("readings").alias("readings")]

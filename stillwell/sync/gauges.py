@@ -86,18 +86,25 @@ def fetch_errors(work_list: DataFrame, responses: DataFrame) -> DataFrame:
     """The messages of each series' failed fetches in order of arrival, and whether its latest fetch succeeded."""
     failed = ~F.col("status").eqNullSafe(200)
     message = F.coalesce("error", fill("HTTP {status}", status=F.col("status")), F.lit("no answer"))
-    fetches = responses.where(F.col("request_type") == "feed").select(
-        "url", "response_id", "fetched_at", failed.alias("failed"), F.when(failed, message).alias("message")
+    by_url = (
+        responses.where(F.col("request_type") == "feed")
+        .groupBy("url")
+        .agg(
+            F.collect_list(F.when(failed, F.struct("response_id", message.alias("message")))).alias("failed_fetches"),
+            F.max(F.when(failed, F.col("fetched_at"))).alias("last_failed_at"),
+            F.max_by(~failed, "response_id").alias("recovered"),
+            F.max("response_id").alias("last_id"),
+        )
     )
-    failures = F.sort_array(F.collect_list(F.when(F.col("failed"), F.struct("response_id", "message"))))
+    failures = F.flatten(F.collect_list("failed_fetches"))
     return (
-        join_lookup(fetches, work_list, ["url"])
+        join_lookup(work_list, by_url, ["url"])
         .groupBy("series_id")
         .agg(
-            F.count_if("failed").alias("failures"),
-            F.array_join(failures.message, " | ").alias("messages"),
-            F.max(F.when(F.col("failed"), F.col("fetched_at"))).alias("last_failed_at"),
-            (~F.max_by("failed", "response_id")).alias("recovered"),
+            F.sum(F.size("failed_fetches")).alias("failures"),
+            F.array_join(F.sort_array(failures).message, " | ").alias("messages"),
+            F.max("last_failed_at").alias("last_failed_at"),
+            F.max_by("recovered", "last_id").alias("recovered"),
         )
         .where(F.col("failures") > 0)
     )

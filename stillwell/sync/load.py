@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillwell.operators.joins import union_all
@@ -84,7 +84,7 @@ def listed_series(intakes: Sequence[Intake]) -> DataFrame:
     return union_all(intake.work_list.select("series_id") for intake in intakes).distinct()
 
 
-def count_batch(batch: DataFrame, intakes: Sequence[Intake], *more) -> DataFrame:
+def count_batch(batch: DataFrame, intakes: Sequence[Intake], *more: Column) -> DataFrame:
     """The ``COUNTS`` of a batch, and any ``more`` aggregates, for every listed series."""
     rows, dropped = F.col("source_rows"), F.col("rows_dropped")
     counts = batch.groupBy("series_id").agg(

@@ -15,12 +15,12 @@ def stopping_before_publication(table: str, after: int = 0):
     """Stop when the table in the folder named ``table`` has written its files, letting ``after`` writes through."""
     publish, seen = Versions.publish, []
 
-    def publish_or_stop(versions, previous, **changes):
+    def publish_or_stop(versions, previous, *changes):
         if versions.data.endswith(f"/{table}/data"):
             seen.append(previous)
             if len(seen) > after:
                 raise Stopped(table)
-        publish(versions, previous, **changes)
+        publish(versions, previous, *changes)
 
     with patch.object(Versions, "publish", publish_or_stop):
         yield

@@ -17,6 +17,7 @@ from stillwell.models import queries as models
 from stillwell.models.daily_shapes import cluster_shapes, daily_shapes
 from stillwell.models.drift import corrected_readings
 from stillwell.models.forecasts import backtest_last_day
+from stillwell.models.rating_curves import rating_curves
 from stillwell.models.rejections import rejection_scores
 from stillwell.schemas import ODM1_VALUES, ODM_SITES, ODM_VARIABLES, POINTS, conform
 from tests.support import brute_force as slow
@@ -26,6 +27,18 @@ from tests.support.frames import frame
 START, HOUR = datetime(2024, 1, 1), timedelta(hours=1)
 
 
+def test_a_rating_curve_is_recovered_unless_one_side_is_constant(spark):
+    laws = {1: lambda n: (n, 2.5 * n**1.6), 2: lambda n: (0.1, n), 3: lambda n: (n, 0.1)}
+    rows = [
+        (0, "db", site, variable, 1, 1, 0, float(value), START + step * HOUR, 0.0)
+        for site, law in laws.items()
+        for step in range(1, 31)
+        for variable, value in enumerate(law(step))
+    ]
+    variables = frame(spark, [(0, "db", "H", "Stage"), (1, "db", "Q", "Discharge")], ODM_VARIABLES)
+    assert_same_rows(rating_curves(frame(spark, rows, ODM1_VALUES), variables), [("db", 1, 30, 2.5, 1.6, 1.0)])
+
+
 @pytest.mark.parametrize("query", [models.learn_review_rejections])
 def test_rejected_readings_score_higher(query, folder, result):
     expected = [

@@ -46,7 +46,7 @@ def test_an_export_has_ordered_files_by_network_and_replaces_the_last(spark, sou
     downloads, points, catalog = Downloads(spark, str(tmp_path)), sources["stored_points"], odm1_catalog(sources)
     downloads.export(points, catalog)
     networks = {}
-    for file in Path(downloads.folder()).glob("*/*.csv"):
+    for file in Path(downloads.folder().removeprefix("file:")).glob("*/*.csv"):
         with file.open(encoding="utf-8", newline="") as text:
             header, *rows = csv.reader(text)
         assert header == DOWNLOAD.names

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import ANY
 from urllib.parse import urlparse
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from stillwell.points.store import PointStore
 from stillwell.schemas import POINTS
 from stillwell.storage import scratch
+from stillwell.storage.files import location_of
 from stillwell.storage.versions import ConcurrentWriteError, Versions
 from tests.support.awkward import write_table
 from tests.support.compare import assert_same_rows
@@ -22,13 +24,13 @@ STORED = [("a", JANUARY, 1.0, -7.0), ("a", FEBRUARY, 2.0, None), ("b", JANUARY,
 
 @pytest.fixture
 def store(spark, tmp_path):
-    store = PointStore(spark, str(tmp_path / "store"))
+    store = PointStore(spark, str(tmp_path / "my store 100%"))
     store.replace(frame(spark, STORED, POINTS))
     return store
 
 
 def folders(store):
-    return set(store.points.versions.current().folders)
+    return set(store.points.versions.current().paths)
 
 
 def test_resuming_at_the_ends_rewrites_nothing(spark, store):
@@ -78,8 +80,8 @@ def test_compaction_keeps_the_rows_and_removes_no_file(spark, store):
     store.points.compact()
     assert len(folders(store)) == 2
     assert_same_rows(store.read(), [*STORED, later])
-    unused = store.points.versions.unused_folders()
-    assert len(unused) == 3 and all(Path(folder).is_dir() for folder in unused)
+    unused = store.points.versions.unused()
+    assert len(unused) == 2 and all(list(Path(folder.removeprefix("file:")).rglob("*.parquet")) for folder in unused)
 
 
 def test_adopted_points_are_never_changed(spark, tmp_path):
@@ -94,6 +96,28 @@ def test_adopted_points_are_never_changed(spark, tmp_path):
         store.points.adopt(str(original))
 
 
+def test_a_change_rewrites_only_the_files_that_hold_its_series(spark, tmp_path):
+    for name in "abc":
+        write_table(tmp_path / "old points" / f"{name}.parquet", "stored_points", [(name, JANUARY, 1.0, 0.0)])
+    store = PointStore(spark, str(tmp_path / "store"))
+    store.points.adopt(str(tmp_path / "old points"))
+    store.upsert(frame(spark, [("a", JANUARY, 2.0, 0.0)], POINTS))
+    store.drop(frame(spark, [("b",)], "series_id string"))
+    assert [Path(file).name for file in store.read().inputFiles() if "/store/" not in file] == ["c.parquet"]
+    assert_same_rows(store.read(), [("a", JANUARY, 2.0, 0.0), ("c", JANUARY, 1.0, 0.0)])
+
+
+def test_a_folder_that_loses_one_file_keeps_the_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stillwell.storage.table.MAX_ROWS_PER_FILE", 1)
+    store = PointStore(spark, str(tmp_path))
+    store.replace(frame(spark, STORED, POINTS))
+    before = set(store.read().inputFiles())
+    store.drop(frame(spark, [("b",)], "series_id string"))
+    (retired,) = before - set(store.read().inputFiles())
+    assert store.points.versions.unused() == [location_of(retired), ANY]
+    assert_same_rows(store.read(), STORED[:2])
+
+
 def test_a_failed_or_stopped_write_is_invisible(store):
     with pytest.raises(Exception, match="disk is full"):
         store.replace(store.read().withColumn("value", F.raise_error(F.lit("disk is full"))))
@@ -105,10 +129,10 @@ def test_a_failed_or_stopped_write_is_invisible(store):
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     seen_by_both = versions.current()
-    versions.publish(seen_by_both, folders=["first"])
+    versions.publish(seen_by_both, ["first"])
     with pytest.raises(ConcurrentWriteError):
-        versions.publish(seen_by_both, folders=["second"])
-    assert versions.current().folders == ["first"]
+        versions.publish(seen_by_both, ["second"])
+    assert versions.current().paths == ["first"]
 
 
 def test_a_scope_removes_its_own_scratch_space_only(spark):

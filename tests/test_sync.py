@@ -64,7 +64,7 @@ def test_a_new_run_finishes_a_stopped_one(spark, store, table):
 
 
 def test_a_write_that_is_lost_is_reported(spark, store, monkeypatch):
-    monkeypatch.setattr(store.points.versions, "month_folders", lambda write: [])
+    monkeypatch.setattr(store.points, "_write", lambda rows, folder: [])
     assert tuples(load_new(store, [uploads(spark, UPLOADS)]).series.where("failed").select("series_id")) == [("s1",)]
 
 
