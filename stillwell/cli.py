@@ -4,7 +4,7 @@ import argparse
 import importlib
 import logging
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +12,7 @@ from stillwell.catalog.feed import feed_catalog
 from stillwell.catalog.published import ALL_KINDS, RELATIONAL_KINDS, PublishedCatalog, publish_to_database
 from stillwell.documents.landing import land_documents
 from stillwell.documents.series import SERIES_REQUESTS
+from stillwell.plans.gauges import fetch_and_load
 from stillwell.plans.update import Update, by_network, network_kinds
 from stillwell.points.downloads import Downloads
 from stillwell.points.store import PointStore
@@ -43,6 +44,7 @@ _OPTIONS = {
     "afresh": {"action": "store_true", "help": "replace the whole store with the full history of this run's series"},
     "lookback-days": {"type": float, "default": 0.0, "help": "read each series again from this far before its mark"},
     "network": {"action": "append", "default": [], "help": "synchronize only this network; may be repeated"},
+    "until": {"type": date.fromisoformat, "help": "the last day to ask for, by default today"},
     "connections": {"type": int, "default": 8, "help": "requests that may be under way at once"},
     "folder": {"help": "the folder to read"},
     "request-type": {"choices": SERIES_REQUESTS, "default": "values", "help": "the kind of the documents"},
@@ -95,6 +97,19 @@ def sync_odm2(spark: SparkSession, options: argparse.Namespace) -> None:
     update(spark, options, ("odm2",))
 
 
+def sync_gauges(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fetch and load, month by month, what the store lacks of the published catalog's gauge series."""
+    fetch_and_load(
+        PublishedCatalog(spark, options.catalog).read(),
+        PointStore(spark, options.store),
+        Table(spark, options.responses, RESPONSES),
+        Reports(spark, options.reports),
+        HttpTransport(),
+        last_day=options.until or date.today(),
+        connections=options.connections,
+    )
+
+
 def follow_exports(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream the logger exports that land in a folder into the store."""
     work_list = odm2_work_list(PublishedCatalog(spark, options.catalog).read(), _sources(spark, options))
@@ -171,6 +186,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(update_relational, _RUN, _SOURCES + _STAGES)
     add(update_networks, _RUN, _SOURCES + _FEED + _STAGES)
     add(sync_odm2, _RUN, (*_SOURCES, "lookback-days"))
+    add(sync_gauges, (*_RUN, "responses"), ("until", "connections"))
     add(follow_exports, ("folder", "catalog", "store"), (*_SOURCES, "every"))
     add(fetch, _FEED, ("connections",))
     add(land, ("folder", "responses"), ("request-type",))

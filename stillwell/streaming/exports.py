@@ -20,7 +20,9 @@ from stillwell.sync.cleaning import coerce_odm2, is_clean
 from stillwell.sync.intake import READING_COLUMNS, arrival, is_due
 from stillwell.sync.load import points_of, settle
 
-LATE_READINGS = schema_of(value_id=LONG, series_id=TEXT, export_no=INT, ts=TIME, value=DOUBLE, mark=TIME)
+LATE_READINGS = schema_of(
+    value_id=LONG, series_id=TEXT, export_no=INT, ts=TIME, value=DOUBLE, utc_offset=DOUBLE, mark=TIME
+)
 
 
 class ExportJob(StreamJob):
@@ -83,6 +85,11 @@ class LateReadings(ExportJob):
     def read(self) -> DataFrame:
         return self.backfill.read()
 
+    def merge_into(self, store: PointStore) -> DataFrame:
+        """Backfill a store with the last late reading of each series and time, and return the points that changed."""
+        last = F.max_by(F.struct("value", "utc_offset"), F.struct("export_no", "value_id")).alias("last")
+        return store.upsert(materialize(self.read().groupBy(*POINT_KEY).agg(last).select(*POINT_KEY, "last.*")))
+
 
 def with_export_marks(readings: DataFrame, ends: DataFrame) -> DataFrame:
     """Add the ``mark`` that each reading's series has when the reading's export arrives.

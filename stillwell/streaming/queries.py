@@ -26,7 +26,7 @@ def stream_sync(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The logger readings that were older than their series' mark when their export arrived."""
     job = LateReadings(spark, new_location(spark, "late"), _logger_work_list(spark, folder))
-    return job.catch_up(_stream(spark, folder, "odm2_values"))
+    return job.catch_up(_stream(spark, folder, "odm2_values")).drop("utc_offset")
 
 
 def stream_series_end(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Streams that get their rows in several deliveries, and are stopped in between, end like one that gets all at once."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stillwell.catalog.feed import feed_catalog
 from stillwell.catalog.odm2 import odm2_catalog
+from stillwell.plain_sql import statement
+from stillwell.points.store import PointStore
 from stillwell.schemas import SOURCE_TABLES
 from stillwell.sources.tables import Sources
 from stillwell.storage.scratch import materialize
@@ -18,7 +22,8 @@ from stillwell.sync.gauges import feed_work_list
 from stillwell.sync.relational import odm2_work_list
 from tests.support import brute_force as slow
 from tests.support.awkward import write_table
-from tests.support.compare import assert_same_rows, table_rows
+from tests.support.compare import assert_same_rows, run_sql, table_rows
+from tests.support.frames import frame
 from tests.support.stops import stopping_before_publication
 
 
@@ -67,9 +72,19 @@ def test_exports_survive_a_stop_and_a_second_delivery(
     def new_job():
         return job(spark, str(tmp_path), work_list)
 
-    expected = slow.sql_rows(sql, awkward_folder)
-    assert_same_rows(landing.run_with_a_stop(new_job, first, others, *stop), expected)
-    assert_same_rows(new_job().catch_up(landing.deliver(first)), expected)
+    expected = run_sql(statement(sql), awkward_folder)
+    assert_same_rows(landing.run_with_a_stop(new_job, first, others, *stop).select(expected.column_names), expected)
+    assert_same_rows(new_job().catch_up(landing.deliver(first)).select(expected.column_names), expected)
+
+
+def test_late_readings_can_be_backfilled(spark, landing_of, tmp_path):
+    early, late = datetime(2024, 1, 1), datetime(2024, 2, 1)
+    uploads = [(1, 1, "1", late, -7, 1), (3, 1, "2", early, -7, 2), (2, 1, "3", early, -6, 3)]
+    job = LateReadings(spark, str(tmp_path / "late"), frame(spark, [(1, "s")], "result_id long, series_id string"))
+    job.catch_up(landing_of("odm2_values").deliver(uploads))
+    store = PointStore(spark, str(tmp_path / "store"))
+    job.merge_into(store)
+    assert_same_rows(store.read(), [("s", early, 3.0, -6.0)])
 
 
 @pytest.mark.parametrize(

@@ -1,15 +1,18 @@
 """The resume rule, the reports and restarts of the batch sync."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from stillwell.catalog.published import ALL_KINDS
+from stillwell.plans.gauges import fetch_and_load
 from stillwell.points.store import PointStore, working_store
 from stillwell.reports import Reports
-from stillwell.schemas import ODM2_VALUES, POINTS
+from stillwell.schemas import CATALOG, ODM2_VALUES, POINTS, RESPONSES
 from stillwell.sources.tables import Sources
+from stillwell.sources.web import Answer
 from stillwell.storage.scratch import materialize
+from stillwell.storage.table import Table
 from stillwell.sync import intake
 from stillwell.sync.catalogued import catalog_for_sync, sync_catalog
 from stillwell.sync.load import load_new
@@ -18,6 +21,7 @@ from tests.support import brute_force as slow
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.frames import frame, plan_of
 from tests.support.stops import Stopped, stopping_before_publication
+from tests.support.waterml import feed_document, value
 
 
 def at(seconds: float) -> datetime:
@@ -81,6 +85,24 @@ def test_narrowing_the_scan_loses_no_due_reading(spark, monkeypatch, max_laggard
     assert_same_rows(recent.where(intake.is_due()), source.readings(marks).where(intake.is_due()))
 
 
+def test_a_month_that_fails_to_arrive_is_asked_for_again(spark, tmp_path):
+    answers = {f"2024-0{month}": feed_document(value(f"2024-0{month}-15", str(month))) for month in (1, 2, 3)}
+    url = "https://gauges.example/?startDT=2024-01-01"
+    gauge = {"series_id": "usgs_a", "source_organization": "USGS", "source_url": url}
+    store, responses = PointStore(spark, f"{tmp_path}/store"), Table(spark, f"{tmp_path}/responses", RESPONSES)
+
+    def stored_after_a_run(failing_month):
+        def transport(url):
+            month = url[-10:-3]
+            return Answer(503) if month == failing_month else Answer(200, answers[month])
+
+        fetch_and_load(frame(spark, [gauge], CATALOG), store, responses, Reports(spark), transport, date(2024, 3, 20))
+        return sorted(row.value for row in store.read().collect())
+
+    assert stored_after_a_run(failing_month="2024-02") == [1.0]
+    assert stored_after_a_run(failing_month=None) == [1.0, 2.0, 3.0]
+
+
 def test_all_sources_load_together_and_a_second_run_changes_nothing(spark, awkward_folder):
     sources, store = Sources.from_folder(spark, awkward_folder), working_store(spark, awkward_folder)
     catalog, reports = catalog_for_sync(sources, ALL_KINDS), Reports(spark)
