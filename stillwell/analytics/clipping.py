@@ -75,28 +75,35 @@ def _clip_by_aggregation(values: DataFrame, state: DataFrame, sigmas: float, max
     return [*settled, state]
 
 
-def _clip_as_arrays(values: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    def total(numbers: Column, term=lambda number: number, then=None) -> Column:
-        return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + term(number), then)
+def _clip_array(values: Column, sigmas: float) -> Column:
+    """One pass over an array. ``finish`` receives each sum as a variable, so it is not summed again for every value."""
+    count = F.size(values)
+
+    def clip_around(mean: Column) -> Column:
+        def keep_within(squares: Column) -> Column:
+            return F.filter(values, lambda value: _is_within(value, mean, F.sqrt(squares / count), sigmas))
+
+        def add_square(squares: Column, value: Column) -> Column:
+            return squares + (value - mean) * (value - mean)
+
+        return F.aggregate(values, F.lit(0.0), add_square, finish=keep_within)
 
-    def clip(kept: Column) -> Column:
-        """``then`` receives each sum as a variable, so it is not computed again for every value."""
-        count = F.size(kept)
+    return F.aggregate(values, F.lit(0.0), _add, finish=lambda total: clip_around(total / count))
 
-        def with_sum(value_sum: Column) -> Column:
-            mean = value_sum / count
-            return total(
-                kept,
-                term=lambda value: (value - mean) * (value - mean),
-                then=lambda squares: F.filter(kept, lambda v: _is_within(v, mean, F.sqrt(squares / count), sigmas)),
-            )
 
-        return total(kept, then=with_sum)
+def _add(total: Column, value: Column) -> Column:
+    return total + value
+
+
+def _clip_as_arrays(values: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
+    """Gather each series and clip it again for as long as the pass before removed something."""
 
     def next_pass(state: Column, _: Column) -> Column:
         shrank = F.size(state.kept) < state.size_before
         clipped = F.struct(
-            clip(state.kept).alias("kept"), F.size(state.kept).alias("size_before"), (state.passes + 1).alias("passes")
+            _clip_array(state.kept, sigmas).alias("kept"),
+            F.size(state.kept).alias("size_before"),
+            (state.passes + 1).alias("passes"),
         )
         return F.when(shrank, clipped).otherwise(state)
 
@@ -109,6 +116,6 @@ def _clip_as_arrays(values: DataFrame, sigmas: float, max_passes: int) -> DataFr
         (F.col("passes") - last_pass_idle).alias("rounds"),
         F.array_min("kept").alias("low"),
         F.array_max("kept").alias("high"),
-        (total(F.col("kept")) / F.size("kept")).alias("mean_value"),
+        (F.aggregate("kept", F.lit(0.0), _add) / F.size("kept")).alias("mean_value"),
         F.size("kept").cast("long").alias("kept"),
     )

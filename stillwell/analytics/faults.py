@@ -65,6 +65,7 @@ def spikes(points: DataFrame, reach: int = 3, threshold: float = 6.0) -> DataFra
     """
     rows, window = with_neighbors(points, SERIES, ["ts"], "value", reach)
     value, median, mad = F.col("value"), F.col("local_median"), F.col("local_mad")
+    # The generator keeps the last filter from being pushed down, where it would sort each window many times over.
     return (
         rows.where(window[0].isNotNull() & window[-1].isNotNull())
         .withColumn("local_median", median_of(window))

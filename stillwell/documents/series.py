@@ -55,6 +55,7 @@ def parse_documents(responses: DataFrame, request_types: tuple[str, ...] = SERIE
         F.coalesce(F.transform(timed, _point), F.array()).alias("points"),
     )
     size = F.octet_length("body").cast("long").alias("size_bytes")
+    # As in parsing, a generator makes sure that the points are converted once, however often they are looked at.
     read = documents.select("response_id", "request_type", "url", size, F.inline(F.array(content)))
 
     point_fault = first_label(

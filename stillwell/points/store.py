@@ -86,6 +86,7 @@ class PointStore:
         doubtful = materialize(placed.where(~is_beyond_end & ~repeats_end).select(POINTS.names))
         compared = self.points.upsert(doubtful, key, known_new=appended, position=position)
 
+        # The new ends come from the files as read back, so they also show what has really been stored.
         written = series_ends(self.points.read_write_after(before))
         self._ends.replace(_later_ends(ends, written), position=before.number + 1)
 
@@ -103,16 +104,14 @@ class PointStore:
         """Exchange all points at once. Readers never see an empty store in between."""
         self.points.replace(points)
 
-    def drop(self, series: DataFrame | None) -> None:
-        """Remove every point of the series in the ``series_id`` column, or of all series if given None."""
-        if series is None:
-            self.replace(self.read().limit(0))
-            return
+    def clear(self) -> None:
+        """Drop all series."""
+        self.replace(self.read().limit(0))
+
+    def drop(self, series: DataFrame) -> None:
+        """Remove every point of the series in the ``series_id`` column."""
         keys = materialize(series.select("series_id").distinct())
-        self.points.rewrite(
-            find=lambda points: join_lookup(points, keys, ["series_id"], "left_semi"),
-            edit=lambda points: join_lookup(points, keys, ["series_id"], "left_anti"),
-        )
+        self.points.rewrite(keys, lambda points: join_lookup(points, keys, ["series_id"], "left_anti"))
 
     def move(self, moves: DataFrame) -> None:
         """Move the points of each ``old_id`` to its one ``new_id``.
@@ -120,7 +119,7 @@ class PointStore:
         Where times collide, a point that is already under the new key stays, and otherwise that of the least old key.
         """
         targets = materialize(moves.select(F.col("old_id").alias("series_id"), "new_id"))
-        in_use = join_lookup(self.read().select("series_id").distinct(), targets, ["series_id"])
+        in_use = self.read().select("series_id").distinct().join(targets, "series_id")
         involved = materialize(in_use.select(F.explode(F.array("series_id", "new_id")).alias("series_id")).distinct())
 
         def merge_moved(points: DataFrame) -> DataFrame:
@@ -132,14 +131,13 @@ class PointStore:
             )
             return untouched.unionByName(winners.select(*POINT_KEY, "point.*"))
 
-        self.points.rewrite(lambda points: join_lookup(points, involved, ["series_id"], "left_semi"), merge_moved)
+        self.points.rewrite(involved, merge_moved)
 
 
-def working_store(spark: SparkSession, folder: str | None = None) -> PointStore:
-    """A store in scratch space that starts empty, or as the ``stored_points`` of a folder, which stay untouched."""
+def working_store(spark: SparkSession, folder: str) -> PointStore:
+    """A store in scratch space that starts as the ``stored_points`` of a folder, which stay untouched."""
     store = PointStore(spark, new_location(spark, "store"))
-    if folder:
-        store.points.adopt(table_location(folder, "stored_points"))
+    store.points.adopt(table_location(folder, "stored_points"))
     return store
 
 

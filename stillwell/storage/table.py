@@ -113,10 +113,11 @@ class Table:
         self._publish(version, self._without(version.paths, touched), merged, position)
         return changes.drop("file")
 
-    def rewrite(self, find: Callable[[DataFrame], DataFrame], edit: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass all rows of the files in which ``find`` keeps a row through ``edit``. Other files stay."""
+    def rewrite(self, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass all rows of the files that hold any of ``keys`` through ``edit``. Other files stay."""
         version = self.versions.current()
-        if touched := self._files_of(find(self._scan(version.paths))):
+        held = self._scan(version.paths).select(*keys.columns, "file").distinct()
+        if touched := self._files_of(held.join(keys, keys.columns, "left_semi")):
             self._publish(version, self._without(version.paths, touched), edit(self._scan(touched).drop("file")))
 
     def compact(self, months: Collection[int] | None = None) -> None:

@@ -62,7 +62,13 @@ def test_a_dropped_series_starts_again_from_nothing(spark, store):
     assert_same_rows(store.ends(), STORED[2:])
     store.upsert(frame(spark, STORED[1:2], POINTS))
     assert_same_rows(store.read(), STORED[1:])
-    store.drop(None)
+    store.drop(store.read())
+    assert store.read().isEmpty() and store.ends().isEmpty()
+
+
+def test_a_cleared_store_has_no_ends(store):
+    store.ends()
+    store.clear()
     assert store.read().isEmpty() and store.ends().isEmpty()
 
 
