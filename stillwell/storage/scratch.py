@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stillwell.storage.files import OwnFolder
 
-_application_folders: dict[str, OwnFolder] = {}
+_application_folders: dict[tuple[str, str], OwnFolder] = {}
 _scoped_folder: ContextVar[OwnFolder | None] = ContextVar("scoped_folder", default=None)
 
 
@@ -57,9 +57,10 @@ def scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _application_folder(spark: SparkSession) -> OwnFolder:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = OwnFolder(spark, shared_folder(spark))
+    parent = shared_folder(spark)
+    owner = spark.sparkContext.applicationId, parent
+    if owner not in _application_folders:
+        folder = OwnFolder(spark, parent)
         folder.remove_at_exit()
-        _application_folders[application] = folder
-    return _application_folders[application]
+        _application_folders[owner] = folder
+    return _application_folders[owner]
