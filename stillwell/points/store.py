@@ -8,9 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillwell.operators.joins import join_lookup
+from stillwell.operators.joins import join_lookup, union_all
 from stillwell.points.reads import read_range
-from stillwell.schemas import DOUBLE, POINTS, TEXT, TIME, schema_of
+from stillwell.schemas import DOUBLE, POINTS, TEXT, TIME, conform, schema_of
 from stillwell.sources.tables import table_location
 from stillwell.storage.scratch import materialize, new_location
 from stillwell.storage.table import Table
@@ -20,6 +20,9 @@ POINT_KEY = ("series_id", "ts")
 # With the offset in the key, the local hour that repeats in autumn keeps both of its readings.
 POINT_KEY_WITH_OFFSET = (*POINT_KEY, "utc_offset")
 
+CHANGES = schema_of(
+    series_id=TEXT, ts=TIME, change=TEXT, value=DOUBLE, utc_offset=DOUBLE, old_value=DOUBLE, old_utc_offset=DOUBLE
+)
 _ENDS = schema_of(series_id=TEXT, end_ts=TIME, end_value=DOUBLE, end_utc_offset=DOUBLE)
 
 
@@ -72,7 +75,7 @@ class PointStore:
             key: ``POINT_KEY`` or ``POINT_KEY_WITH_OFFSET``. A store should keep to one of them.
 
         Returns:
-            The points that were added or altered, with ``change``, ``old_value`` and ``old_utc_offset``.
+            The points that were added or altered, as ``CHANGES``.
         """
         before, ends = self.points.versions.current(), self.ends()
         placed = join_lookup(points.select(POINTS.names), ends, ["series_id"], "left")
@@ -98,7 +101,7 @@ class PointStore:
             F.col("old.value").alias("old_value"),
             F.when(F.col("change") == "update", old_offset).alias("old_utc_offset"),
         )
-        return altered.unionByName(appended.withColumn("change", F.lit("insert")), allowMissingColumns=True)
+        return conform(union_all([altered, appended.withColumn("change", F.lit("insert"))]), CHANGES)
 
     def replace(self, points: DataFrame) -> None:
         """Exchange all points at once. Readers never see an empty store in between."""

@@ -2,9 +2,11 @@
 
 Exports must land in order and whole, as one file or one renamed folder each, and the stream must not limit the files
 per trigger. A micro-batch then holds one export or, after a pause, several. The last ``export_no`` is recorded in
-the same step as its rows, and anything up to it that is delivered later counts as a replay and changes nothing.
+the same step as its rows, and anything up to it that is delivered later is logged as a replay and changes nothing.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from stillwell.sync.cleaning import coerce_odm2, is_clean
 from stillwell.sync.intake import READING_COLUMNS, arrival, is_due
 from stillwell.sync.load import points_of, settle
 
+log = logging.getLogger(__name__)
+
 LATE_READINGS = schema_of(
     value_id=LONG, series_id=TEXT, export_no=INT, ts=TIME, value=DOUBLE, utc_offset=DOUBLE, mark=TIME
 )
@@ -38,8 +42,11 @@ class ExportJob(StreamJob):
 
     def _unseen_readings(self, batch: DataFrame, progress: Table) -> tuple[DataFrame, list[int]]:
         """The listed readings of the exports that ``progress`` has not recorded, and those exports in order."""
-        readings = materialize(join_lookup(_beyond(batch, progress), self._work_list, ["result_id"]))
-        return readings, sorted(row.export_no for row in readings.select("export_no").distinct().collect())
+        readings = materialize(join_lookup(batch, self._work_list, ["result_id"]))
+        exports = sorted(row.export_no for row in readings.select("export_no").distinct().collect())
+        if replayed := [export_no for export_no in exports if progress.has_reached(export_no)]:
+            log.warning("Passing over exports %s: %s has already come that far.", replayed, self.location)
+        return _beyond(readings, progress), exports[len(replayed) :]
 
 
 class ExportSync(ExportJob):

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillwell.operators.joins import union_all
-from stillwell.points.store import POINT_KEY, PointStore
-from stillwell.schemas import POINTS
+from stillwell.points.store import CHANGES, POINT_KEY, PointStore
+from stillwell.schemas import POINTS, conform
 from stillwell.storage.scratch import materialize
 from stillwell.sync.cleaning import is_clean
 from stillwell.sync.intake import Intake, is_due, marks_from
@@ -50,7 +50,8 @@ def load_afresh(store: PointStore, intakes: Sequence[Intake]) -> Load:
     """Replace everything in the store with the full history of the listed series."""
     batch = materialize(settle(union_all(intake.readings() for intake in intakes)))
     store.replace(points_of(batch))
-    return Load(_account(batch, intakes, store), store.read().withColumn("change", F.lit("insert")))
+    inserted = conform(store.read().withColumn("change", F.lit("insert")), CHANGES)
+    return Load(_account(batch, intakes, store), inserted)
 
 
 def settle(readings: DataFrame, key: Sequence[str] = POINT_KEY) -> DataFrame:

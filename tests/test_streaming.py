@@ -63,7 +63,7 @@ def sources(spark, awkward_folder):
     [(ExportSync, ("points", 1), "store_after_exports"), (LateReadings, ("ends", 0), "late_readings")],
 )
 def test_exports_survive_a_stop_and_a_second_delivery(
-    spark, awkward_folder, sources, landing_of, tmp_path, job, stop, sql
+    spark, awkward_folder, sources, landing_of, tmp_path, caplog, job, stop, sql
 ):
     landing, work_list = landing_of("odm2_values"), materialize(odm2_work_list(odm2_catalog(sources), sources))
     first = [row for row in landing.rows if row["export_no"] == 1]
@@ -75,6 +75,7 @@ def test_exports_survive_a_stop_and_a_second_delivery(
     expected = run_sql(statement(sql), awkward_folder)
     assert_same_rows(landing.run_with_a_stop(new_job, first, others, *stop).select(expected.column_names), expected)
     assert_same_rows(new_job().catch_up(landing.deliver(first)).select(expected.column_names), expected)
+    assert "Passing over exports [1]" in caplog.text
 
 
 def test_late_readings_can_be_backfilled(spark, landing_of, tmp_path):
