@@ -48,14 +48,18 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_text(self, text: str, drafts: str) -> None:
-        """Create a file that appears whole or not at all, by drafting it in the folder ``drafts``."""
-        draft = SharedPath(self._spark, f"{drafts}/{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft._path, False)
+    def write_bytes(self, content: bytes) -> None:
+        """Write a file that does not exist yet."""
+        stream = self._file_system.create(self._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
+
+    def create_text(self, text: str, drafts: str) -> None:
+        """Create a file that appears whole or not at all, by drafting it in the folder ``drafts``."""
+        draft = SharedPath(self._spark, f"{drafts}/{uuid.uuid4().hex}")
+        draft.write_bytes(text.encode())
         self._file_system.mkdirs(self._path.getParent())
         if self.exists() or not self._file_system.rename(draft._path, self._path):
             raise FileExistsError(self._location)

@@ -32,6 +32,11 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return f"{folder.location}/{purpose}-{uuid.uuid4().hex}"
 
 
+def lasting_location(spark: SparkSession, purpose: str) -> str:
+    """An unused path that lasts until the application ends, even within a :func:`scope`."""
+    return f"{_application_folder(spark).location}/{purpose}-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back.
 
