@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stillwell.llm.batches import supply_package
 from stillwell.llm.staging import stage
@@ -48,30 +47,40 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
 
     The pieces are dealt into pools by a hash, so every pool has the same mix of lengths whatever the order of the
     corpus, and even the pieces of one huge document or of one repeated id spread out. Each pool is packed longest piece
-    first. Ties go to the lower id and the older sequence, so the result does not depend on the partitioning.
+    first, from the lengths alone. Ties go by that hash and to the older sequence, so with distinct ids the result does
+    not depend on the partitioning.
 
     Every row is placed, also a repeated one or one with a null id. A null length counts as zero, and a piece that
     exceeds a capacity on its own fails the job. Other columns are carried along, except that the two new ones replace
     any of the same name.
     """
     supply_package(pieces.sparkSession)
-    pieces = stage(pieces.drop("sequence_id", "offset"))
-    pools = pieces.count() // packing.pool_pieces + 1
+    numbered = stage(
+        pieces.drop("sequence_id", "offset").select(
+            F.struct("*").alias("row"),
+            F.monotonically_increasing_id().alias("row_no"),
+            F.coalesce("length", F.lit(0)).cast("long").alias("length"),
+            F.xxhash64("doc_id", "piece").alias("lot"),
+        )
+    )
+    pools = numbered.count() // packing.pool_pieces + 1
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("length", "descending"), ("doc_id", "ascending"), ("lot", "ascending")])
+        pool = pool.sort_by([("length", "descending"), ("lot", "ascending"), ("row_no", "ascending")])
         sequences, offsets = best_fit(pool["length"].to_numpy(), packing)
         sequence_ids = sequences * pools + pool["pool"][0].as_py()
-        return pa.table({"row": pool["row"], "sequence_id": sequence_ids, "offset": offsets})
-
-    dealt = pieces.select(
-        F.struct("*").alias("row"),
-        "doc_id",
-        F.coalesce("length", F.lit(0)).cast("long").alias("length"),
-        F.xxhash64("doc_id", "piece", "length").alias("lot"),
-    ).withColumn("pool", F.pmod("lot", F.lit(pools)))
-    schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return dealt.groupBy("pool").applyInArrow(pack_pool, schema).select("row.*", "sequence_id", "offset")
+        return pa.table({"row_no": pool["row_no"], "sequence_id": sequence_ids, "offset": offsets})
+
+    # Rows that repeat an id would all draw one lot, so they draw again by their row numbers.
+    repeated = stage(numbered.groupBy("lot").count().where(F.col("count") > 1))
+    draw = F.when(F.col("count").isNull(), F.col("lot")).otherwise(F.xxhash64("row_no"))
+    places = (
+        numbered.join(repeated, "lot", "left")
+        .select("row_no", "length", "lot", F.pmod(draw, F.lit(pools)).alias("pool"))
+        .groupBy("pool")
+        .applyInArrow(pack_pool, "row_no long, sequence_id long, offset long")
+    )
+    return numbered.join(places.hint("shuffle_hash"), "row_no").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
