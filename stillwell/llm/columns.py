@@ -18,6 +18,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def doc_key() -> Column:
+    """Tells documents apart, and orders them, even where ids are null or repeated."""
+    return F.struct(doc_id(), F.xxhash64(text_or_empty()).alias("text_hash")).alias("doc_key")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, even where ``body`` uses it for each array element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from stillwell.llm.columns import text_or_empty
 from stillwell.llm.exact_dedup import exact_duplicates
+from stillwell.llm.line_dedup import remove_duplicate_lines
+from stillwell.llm.near_dedup import near_duplicates
 from stillwell.llm.packing import Packing, pack_pieces
 from stillwell.llm.piece_sampling import decode_pieces, sample_pieces
 from stillwell.llm.quality_classifier import QualityModel, train_quality_model
@@ -64,6 +66,13 @@ def judge_pages(spark: SparkSession, folder: str, block_list: DataFrame) -> Data
     return judge_urls(read_table(spark, folder, "pages"), block_list, URL_RULES)
 
 
+def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier one, exactly or nearly."""
+    return remove_duplicate_lines(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc.doc_id", "text", "lines_removed"
+    )
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     pieces = tokenize_for_packing(read_table(spark, folder, "documents"))
@@ -129,3 +138,8 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda span: ~span["weak"])), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component among those that share 85 % of their three-word shingles."""
+    return near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, threshold=0.85)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillwell.llm.bloom import BloomLookup
-from stillwell.llm.columns import boxed, doc_id, let, running_sums, text_or_empty, with_text
+from stillwell.llm.columns import boxed, doc_key, let, running_sums, text_or_empty, with_text
 from stillwell.llm.staging import stage
 
 # The most code points between two parts of one credential.
@@ -94,12 +94,7 @@ def redact_secrets(
     lookup = BloomLookup(_reported_spans(_candidates(docs, parts), reach), ["doc_key"])
     text, spans = F.col("doc.text"), F.col("spans")
     redacted = F.when(spans.isNull(), text).otherwise(F.array_join(_between(text, spans), placeholder))
-    return with_text(lookup.left_join(boxed(docs, _doc_key())), redacted)
-
-
-def _doc_key() -> Column:
-    """Tells documents apart even where ids are null or repeated."""
-    return F.struct(doc_id(), F.xxhash64(text_or_empty()).alias("text_hash")).alias("doc_key")
+    return with_text(lookup.left_join(boxed(docs, doc_key())), redacted)
 
 
 def _candidates(docs: DataFrame, parts: Sequence[Part]) -> DataFrame:
@@ -116,7 +111,7 @@ def _candidates(docs: DataFrame, parts: Sequence[Part]) -> DataFrame:
 
     breaks = F.when(F.exists("parts", lambda part: part["weak"]), _matches(text, "", _PARAGRAPH_BREAK)["start"])
     return stage(
-        docs.select(_doc_key(), text_or_empty().alias("text"))
+        docs.select(doc_key(), text_or_empty().alias("text"))
         .withColumn("parts", F.concat(*[spans_of(rank, part) for rank, part in enumerate(parts)]))
         .withColumn("breaks", breaks)
         .select("doc_key", _with_scopes(F.col("parts"), F.coalesce("breaks", F.array())).alias("parts"))
