@@ -4,28 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
-from statistics import median_low
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stillwell.functions.times import epoch_hour, floor_to_second, hour_start
+from stillwell.functions.times import floor_to_second
 from stillwell.operators.joins import join_lookup
-from stillwell.storage.scratch import materialize
 from stillwell.sync.cleaning import is_clean
 
 READING_COLUMNS = ("ts", "value", "utc_offset", "reject_reason", "arrival")
 
-# A source scan is narrowed to recent rows as long as at most this many sites or results need older ones.
-MAX_LAGGARDS = 1_000
-LAG_TOLERANCE_HOURS = 7 * 24
 
-
-def arrival(number: Column, source_name: Column | None = None, position: Column | None = None) -> Column:
+def arrival(number: Column | None = None, name: Column | None = None, position: Column | None = None) -> Column:
     """The order in which readings of one series and time replace each other. The greatest wins."""
     return F.struct(
-        number.cast("long").alias("number"),
-        F.lit(source_name).cast("string").alias("source_name"),
+        F.lit(number).cast("long").alias("number"),
+        F.lit(name).cast("string").alias("name"),
         F.lit(position).cast("int").alias("position"),
     )
 
@@ -54,41 +48,14 @@ class Intake:
     Attributes:
         work_list: Distinct rows of the ``key`` columns and ``series_id``.
         rows: The ``key`` columns and ``READING_COLUMNS``.
-        narrow_by: A whole-number key column by which the source's scan can be filtered, if any.
     """
 
     work_list: DataFrame
     rows: DataFrame
     key: tuple[str, ...]
-    narrow_by: str | None = None
 
     def readings(self, marks: DataFrame | None = None) -> DataFrame:
         """All readings of the listed series, with ``series_id`` and ``mark``."""
-        return self._assign(self.rows, with_marks(self.work_list, marks))
-
-    def recent_readings(self, marks: DataFrame) -> DataFrame:
-        """Like :meth:`readings`, but free to leave out rows that are older than their mark."""
-        if self.narrow_by is None:
-            return self.readings(marks)
-        entries = materialize(with_marks(self.work_list, marks))
-        return self._assign(self.rows.where(self._scan_filter(entries)), entries)
-
-    def _assign(self, rows: DataFrame, entries: DataFrame) -> DataFrame:
-        assigned = join_lookup(rows.select(*self.key, *READING_COLUMNS), entries, self.key)
+        entries = with_marks(self.work_list, marks)
+        assigned = join_lookup(self.rows.select(*self.key, *READING_COLUMNS), entries, self.key)
         return assigned.select("series_id", "mark", *READING_COLUMNS)
-
-    def _scan_filter(self, entries: DataFrame) -> Column:
-        """A joined mark cannot reach a Parquet or JDBC scan, but a literal can.
-
-        One new or dormant series would make the least mark useless, so the few that lag are named instead.
-        """
-        oldest = F.when(F.count("mark") == F.count("*"), epoch_hour(F.min("mark"))).alias("hour")
-        behind = entries.groupBy(self.narrow_by).agg(oldest).orderBy("hour").take(MAX_LAGGARDS + 1)
-        hours = [hour for _, hour in behind if hour is not None]
-        if not hours:
-            return F.lit(True)
-        typical = median_low(hours)
-        cutoff = min(hour for hour in hours if hour >= typical - LAG_TOLERANCE_HOURS)
-        laggards = ", ".join(str(key) for key, hour in behind if hour is None or hour < cutoff)
-        is_recent = F.col("ts").isNull() | (F.col("ts") >= hour_start(F.lit(cutoff)))
-        return is_recent | F.expr(f"{self.narrow_by} IN ({laggards})") if laggards else is_recent

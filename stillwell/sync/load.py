@@ -34,7 +34,7 @@ class Load:
 def load_new(store: PointStore, intakes: Sequence[Intake], lookback: timedelta = timedelta(0)) -> Load:
     """Load what is at or after each series' mark. Only a ``lookback`` picks up older backfills and corrections."""
     marks = marks_from(store.ends(), lookback)
-    batch = materialize(settle(union_all(intake.recent_readings(marks) for intake in intakes)))
+    batch = materialize(settle(union_all(intake.readings(marks) for intake in intakes)))
     changes = store.upsert(points_of(batch))
     return Load(_account(batch, intakes, store), changes)
 

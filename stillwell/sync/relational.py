@@ -35,7 +35,7 @@ def odm2_work_list(catalog: DataFrame, sources: Sources) -> DataFrame:
 def odm1_intake(catalog: DataFrame, sources: Sources) -> Intake:
     """The readings of the catalog's ODM1 series."""
     rows = coerce_odm1(sources["odm1_values"]).withColumn("arrival", arrival(F.col("value_id"), F.col("source_name")))
-    return Intake(odm1_work_list(catalog, sources), rows, ODM1_SERIES_KEY, narrow_by="site_id")
+    return Intake(odm1_work_list(catalog, sources), rows, ODM1_SERIES_KEY)
 
 
 def odm2_intake(catalog: DataFrame, sources: Sources) -> Intake:
@@ -46,7 +46,7 @@ def odm2_intake(catalog: DataFrame, sources: Sources) -> Intake:
 def upload_intake(work_list: DataFrame, values: DataFrame) -> Intake:
     """Any batch of ODM2 rows, for the results of a work list."""
     rows = coerce_odm2(values).withColumn("arrival", arrival(F.col("value_id")))
-    return Intake(work_list, rows, ("result_id",), narrow_by="result_id")
+    return Intake(work_list, rows, ("result_id",))
 
 
 def extract_odm2_readings(spark: SparkSession, database: Database, values_table: str, results_table: str) -> DataFrame:
