@@ -16,7 +16,7 @@ _CHAR_BYTES = 2
 
 # The MinHash values in one band, and how many shingles one row brings to the aggregate that finds them.
 _BAND_ROWS = 4
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 24
 
 # The 64-bit words of the bitmap that screens pairs.
 _PARITY_WORDS = [f"parity_{number}" for number in range(16)]
@@ -176,7 +176,8 @@ class _LineSimilarity:
 
 
 def _as_utf16(line: Column) -> Column:
-    return F.encode(line, "UTF-16BE")
+    """Never null, which spares the generated code a test at every shingle."""
+    return F.coalesce(F.encode(line, "UTF-16BE"), F.lit(b""))
 
 
 def _last_start(chars: Column, width: int) -> Column:
