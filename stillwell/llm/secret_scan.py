@@ -5,6 +5,7 @@ always reported. Weak ones, such as a user name or a short password, are reporte
 stands nearby in the same paragraph.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -22,6 +23,7 @@ REACH = 200
 _PARAGRAPH_BREAK = r"\n[\x20\t\r]*\n"
 _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]+"
+_HOST = r"[A-Za-z0-9.-]++(?::[0-9]+)?"
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)" + _IS_SET_TO
 
 
@@ -57,14 +59,9 @@ WEAK_PARTS = (
         lead=r"(?i:user(?:_?name|_?id)?|login|account|client_?id)" + _IS_SET_TO,
         weak=True,
     ),
-    Part("url", "endpoint", r"[A-Za-z0-9._~%:@+-]*[A-Za-z0-9]", lead="://", weak=True),
-    Part(
-        "host",
-        "endpoint",
-        r"[A-Za-z0-9.-]++(?::[0-9]+)?(?!://)",
-        lead=r"(?i:host(?:name)?|server|endpoint)" + _IS_SET_TO,
-        weak=True,
-    ),
+    Part("login", "secret", r"[^\s/:@]++:[^\s/@]++(?=@)", lead="://", weak=True),
+    Part("url", "endpoint", _HOST, lead=r"://(?:[^\s/@]++@)?", weak=True),
+    Part("host", "endpoint", _HOST + "(?!://)", lead=r"(?i:host(?:name)?|server|endpoint)" + _IS_SET_TO, weak=True),
 )
 PARTS = STRONG_PARTS + WEAK_PARTS
 
@@ -186,8 +183,8 @@ def _between(text: Column, spans: Column) -> Column:
     free = F.filter(stretches, lambda one: one["from"] <= one["to"])
 
     def cut(wide: Column) -> Column:
-        return F.transform(
-            free, lambda one: F.decode(F.substring(wide, 4 * one["from"] + 1, 4 * (one["to"] - one["from"])), "UTF-32")
-        )
+        # Without a byte order mark of its own, the decoder would swallow one that belongs to the text.
+        parts = F.transform(free, lambda one: F.substring(wide, 4 * one["from"] + 1, 4 * (one["to"] - one["from"])))
+        return F.transform(parts, lambda part: F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32"))
 
     return let(F.encode(text, "UTF-32"), cut)
