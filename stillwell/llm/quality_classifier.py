@@ -43,7 +43,7 @@ class Training:
     epochs: int = 3
     ngram_words: int = 2
     hash_bits: int = 20
-    alpha: float = 1.0
+    alpha: float = 4.0
     beta: float = 0.1
     l1: float = 0.01
     l2: float = 0.01
