@@ -54,7 +54,7 @@ def exact_duplicates(
     content = F.coalesce(normalize(text_or_empty()), F.lit("")).cast("binary")
     scanned = stage(
         docs.select(doc_id(), content.alias("content"))
-        .withColumns({"opening": F.substring("content", 1, SPLITTER_BYTES), "spread": F.xxhash64("content")})
+        .withColumns({"opening": F.substring("content", 1, SPLITTER_BYTES), "spread": _spread(F.col("content"))})
         .repartitionByRange("opening", "spread", preferred("doc_id"))
         .sortWithinPartitions("opening", "spread", "content", preferred("doc_id"))
         .mapInArrow(_compare_neighbors, from_arrow_schema(_SCANNED))
@@ -80,6 +80,11 @@ def exact_duplicates(
     )
 
 
+def _spread(content: Column) -> Column:
+    """Decides only which range a text goes to. Texts that collide here are still compared in full."""
+    return F.xxhash64(content)
+
+
 def _compare_neighbors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the runs of equal texts in one sorted range.
 
