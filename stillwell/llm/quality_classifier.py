@@ -25,6 +25,9 @@ _ONLY_MARKS = bytes(byte if byte in _MARKS else 32 for byte in range(256))
 # Stands for a word that repeats the one before it. No real word holds a space.
 _DITTO = word_hashes([b"same again"])[0]
 
+# About the value of a common word. A greater one would let the last few examples swing every score.
+_BIAS_VALUE = 0.2
+
 
 @dataclass(frozen=True)
 class Training:
@@ -125,7 +128,7 @@ def text_features(text: bytes, training: Training) -> tuple[np.ndarray, np.ndarr
     terms = np.concatenate([marks, *(ngram_hashes(words, n) for n in range(1, training.ngram_words + 1))])
     slots, counts = np.unique((terms >> np.uint64(64 - training.hash_bits)).astype(np.int32), return_counts=True)
     values = np.sqrt(counts / max(len(terms), 1))
-    return np.append(slots, np.int32(1 << training.hash_bits)), np.append(values, 1.0).astype(np.float32)
+    return np.append(slots, np.int32(1 << training.hash_bits)), np.append(values, _BIAS_VALUE).astype(np.float32)
 
 
 def follow_the_leader(examples: Iterable[tuple[np.ndarray, np.ndarray, float]], training: Training) -> np.ndarray:

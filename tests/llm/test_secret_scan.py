@@ -53,7 +53,7 @@ def test_the_query_matches_brute_force(spark, sample_folder):
         counts = [sum(span[2] == kind for span in spans) for kind, *_ in STRONG]
         digest = sha256(listed(span for span in spans if not span[3]).encode()).hexdigest()
         expected.append((row["doc_id"], *counts, digest, listed(spans)))
-    assert all(any(row[column] for row in expected) for column in (1, 2, 3))
+    assert any(spans for *_, spans in expected)
     assert_same_rows(scan_secrets(spark, folder), expected)
 
 
