@@ -1,15 +1,24 @@
 """Joins and unions."""
 
+import math
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillwell.storage.scratch import materialize
 
-SALTS = 16
+# The largest keys that a join considers for salting. Any other holds less than this share of the rows, one in 256, and
+# is left to adaptive execution.
+HOT_KEYS = 256
+
+# A hot key gets this many salts for each task that it would fill, because some salts land in the same task.
+SALTS_PER_TASK = 4
+
+_GENERATOR = re.compile(r"^[ :+-]*Generate ", re.MULTILINE)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -28,16 +37,25 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether ``rows`` are known to be within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's estimate ignores how many rows a generator such as ``explode`` makes, so a plan with one is never trusted.
+    """
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return estimated_bytes(rows) <= threshold and not _GENERATOR.search(plan.toString())
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a large table, in which one key may dominate, to a ``lookup`` with few rows per key.
 
     A lookup that may be too large to broadcast is written out to learn its real size. If it fits, ``rows`` is not
-    shuffled at all. Otherwise each key is salted over several tasks. The salt also gives both sides a shuffle of
-    their own that no later step relies on, which adaptive execution needs in order to split a key further.
+    shuffled at all. Otherwise a pass over the key columns finds the hot keys, and each is salted over as many tasks as
+    its share of the rows calls for. Only the lookup rows of those keys are copied.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -47,7 +65,18 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
 
+    key_hash = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
+    salts = salt_counts(rows, key_hash)
     # A salt taken from the row's content sends the row to the same task when a lost executor's work is redone.
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "salt"], how).drop("salt")
+
+
+def salt_counts(rows: DataFrame, key_hash: Column) -> Column:
+    """How many salts a key gets: one, unless it alone would fill a task. A sketch of fixed size does the counting."""
+    sketch = F.expr(f"approx_top_k(key_hash, {HOT_KEYS}, {8 * HOT_KEYS})")
+    total, largest = rows.select(key_hash.alias("key_hash")).agg(F.count("*"), sketch).first()
+    task_rows = max(total / shuffle_partitions(rows.sparkSession), 1)
+    hot = [f"{key}L, {math.ceil(SALTS_PER_TASK * count / task_rows)}" for key, count in largest if count > task_rows]
+    return F.coalesce(F.expr(f"map({', '.join(hot)})")[key_hash], F.lit(1)) if hot else F.lit(1)

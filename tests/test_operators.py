@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stillwell.catalog.sites import colocated_groups, nearest_gauges
 from stillwell.operators.components import connected_components
-from stillwell.operators.joins import join_lookup
+from stillwell.operators.joins import estimated_bytes, join_lookup, salt_counts
 from stillwell.operators.numbering import number_rows
 from stillwell.operators.quantiles import exact_quantiles, lower_median
 from stillwell.operators.slices import with_neighbors, with_slices
@@ -45,6 +45,21 @@ def test_a_salted_join_spreads_a_dominant_key(spark):
     assert max(tasks.values()) < 1_000
 
 
+def test_only_the_lookup_rows_of_hot_keys_are_copied(spark_as_if_huge):
+    key = F.when(F.col("id") < 4_000, 0).when(F.col("id") < 6_000, 1).otherwise(F.col("id") % 100 + 2)
+    rows = spark_as_if_huge.range(8_000).select(key.alias("key"))
+    copies = dict(tuples(rows.select("key", salt_counts(rows, F.xxhash64("key")))))
+    assert copies == {0: 16, 1: 8} | dict.fromkeys(range(2, 102), 1)
+
+
+def test_an_exploded_lookup_is_measured_before_it_is_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    lookup = session.range(1).select(F.explode(F.sequence("id", F.lit(50_000))).alias("id"))
+    assert estimated_bytes(lookup) < 10_000
+    assert "Broadcast" not in plan_of(join_lookup(session.range(10**6), lookup, ["id"]))
+
+
 def test_slices_follow_the_rows_even_where_they_crowd(spark_as_if_huge):
     times = [-(10**15), *range(5_000), 10**15]
     rows = frame(spark_as_if_huge, [("hot", time) for time in times] + [("cold", 1)], "key string, time long")
