@@ -19,7 +19,8 @@ def clipped_ranges(
     """The range and mean of each series' values once a pass removes nothing, or after ``max_passes``.
 
     A pass removes the values more than ``sigmas`` population standard deviations from the mean of those still kept.
-    Short series need one shuffle for all their passes. Long ones are never gathered: each pass aggregates them anew.
+    Short series need one shuffle for all their passes. Long ones are never gathered: they are written out once,
+    and each pass aggregates that copy.
     """
     values = points.select("series_id", "value")
     start = materialize(_moments(values, passes=0))
@@ -65,7 +66,9 @@ def _clip_by_aggregation(values: DataFrame, state: DataFrame, sigmas: float, max
     stays = value.between(F.col("low"), F.col("high")) & _is_within(
         value, F.col("mean_value"), F.col("deviation"), sigmas
     )
-    settled = []
+    if state.isEmpty():
+        return []
+    values, settled = materialize(join_lookup(values, state.select(SERIES), SERIES, "left_semi")), []
     for passes in range(1, max_passes + 1):
         if state.isEmpty():
             break

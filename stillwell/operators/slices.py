@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stillwell.functions.numbers import floor_div
-from stillwell.operators.joins import join_lookup
+from stillwell.operators.joins import join_lookup, shuffle_partitions
+from stillwell.storage.scratch import materialize_measured
 
 # The session setting for the usual number of rows in a slice.
 SLICE_ROWS_SETTING = "spark.stillwell.sliceRows"
@@ -19,8 +20,13 @@ DEFAULT_SLICE_ROWS = 32_768
 
 SAMPLES_PER_SLICE = 32
 
-# Slices grow once the sample would exceed this many rows, so its size is independent of the table's.
-MAX_SAMPLES = 2**19
+# A table gets up to this many slices for each shuffle partition, and may always have ``MIN_SLICE_LIMIT``. Beyond that
+# the slices grow, so the sample's size follows the number of tasks and not that of the rows.
+SLICES_PER_TASK = 8
+MIN_SLICE_LIMIT = 16_384
+
+_STORED_ROW_BYTES = 4
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def slice_window(keys: Sequence[str], *order: str) -> WindowSpec:
@@ -67,20 +73,31 @@ def with_neighbors(
 
 def _with_sample_rank(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Add ``sample_rank``: how many sampled values of the row's group are at most its own; 0 in short groups."""
-    total = rows.count()
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    stride = max(slice_rows // SAMPLES_PER_SLICE, total // MAX_SAMPLES + 1)
-    samples = (
-        rows.where(F.pmod(F.xxhash64(*keys, order), F.lit(stride)) == 0)
+    spark = rows.sparkSession
+    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    slice_limit = max(SLICES_PER_TASK * shuffle_partitions(spark), MIN_SLICE_LIMIT)
+    slice_rows = max(slice_rows, _rough_count(rows) // slice_limit)
+    samples, found = materialize_measured(
+        rows.where(F.pmod(F.xxhash64(*keys, order), F.lit(max(slice_rows // SAMPLES_PER_SLICE, 1))) == 0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set(order)).alias("samples"))
-        .where(F.size("samples") >= SAMPLES_PER_SLICE)
+        .where(F.size("samples") >= SAMPLES_PER_SLICE),
+        longest=F.max(F.size("samples")),
     )
+    if found["longest"] is None:
+        return rows.withColumn("sample_rank", F.lit(0))
 
     # A binary search, unrolled so that it stays in generated code and the sample is never copied into the rows.
     ranked = join_lookup(rows, samples, keys, "left").withColumn("sample_rank", F.lit(0))
-    for bit in reversed(range((2 * total // stride).bit_length())):
+    for bit in reversed(range(found["longest"].bit_length())):
         further = F.col("sample_rank") + 2**bit
         passed = F.get("samples", further - 1) <= F.col(order)
         ranked = ranked.withColumn("sample_rank", F.when(passed, further).otherwise(F.col("sample_rank")))
     return ranked.drop("samples")
+
+
+def _rough_count(rows: DataFrame) -> int:
+    """From the size of the files behind ``rows``, which spares a pass over them. Other sources are counted."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(leaves.apply(number).stats().sizeInBytes() for number in range(leaves.size()))
+    return size // _STORED_ROW_BYTES if size < _UNKNOWN_SIZE else rows.count()

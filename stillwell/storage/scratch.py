@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stillwell.storage.files import OwnFolder
 
@@ -49,6 +49,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, and the values of some small aggregates over all rows, taken in the same pass."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]))
+    return written, observation.get
+
+
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[None]:
     """Give a block its own scratch folder and remove it afterwards, so that a long stream leaves nothing behind."""
