@@ -8,13 +8,24 @@ from stillwell.sources.landed import read_landed_documents
 from stillwell.storage.table import Table
 
 
+class TakenIdError(ValueError):
+    """A file's name is the id of another response. None of the folder's files has been taken in."""
+
+
 def land_documents(folder: str, responses: Table, request_type: str = "values") -> DataFrame:
     """Append the folder's documents, unchanged, to ``responses`` and return the size, verdict and points of each.
 
     Files that an earlier run has taken in are passed over.
+
+    Raises:
+        TakenIdError: Two documents would share an id, so that the points of one could go to the other's series.
     """
-    before = responses.versions.current()
-    landed = read_landed_documents(responses.spark, folder, request_type)
-    responses.append(landed.join(responses.read().select("url"), "url", "left_anti"))
-    documents = parse_documents(responses.read_write_after(before))
+    before, held = responses.versions.current(), responses.read()
+    landed = read_landed_documents(responses.spark, folder, request_type).join(held.select("url"), "url", "left_anti")
+    ids = landed.select("response_id")
+    taken = ids.union(held.select("response_id").join(ids, "response_id", "left_semi")).groupBy("response_id").count()
+    if clashes := [row.response_id for row in taken.where(F.col("count") > 1).take(5)]:
+        raise TakenIdError(f"Other responses already have ids such as {sorted(clashes)}. Rename those files.")
+    responses.append(landed)
+    documents = parse_documents(responses.read_added_since(before))
     return documents.select("response_id", "size_bytes", "verdict", F.size("points").cast("long").alias("points"))

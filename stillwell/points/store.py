@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillwell.operators.joins import join_lookup, union_all
+from stillwell.functions.text import first_label
+from stillwell.operators.joins import equal_on, join_lookup, union_all
 from stillwell.points.reads import read_range
-from stillwell.schemas import DOUBLE, POINTS, TEXT, TIME, conform, schema_of
+from stillwell.schemas import DOUBLE, LONG, POINTS, TEXT, TIME, conform, no_rows, schema_of
 from stillwell.sources.tables import table_location
-from stillwell.storage.scratch import materialize, new_location
-from stillwell.storage.table import Table
+from stillwell.storage.scratch import materialize, materialize_measured, new_location
+from stillwell.storage.table import Table, Upserted
 
 POINT_KEY = ("series_id", "ts")
 
@@ -23,20 +25,36 @@ POINT_KEY_WITH_OFFSET = (*POINT_KEY, "utc_offset")
 CHANGES = schema_of(
     series_id=TEXT, ts=TIME, change=TEXT, value=DOUBLE, utc_offset=DOUBLE, old_value=DOUBLE, old_utc_offset=DOUBLE
 )
-_ENDS = schema_of(series_id=TEXT, end_ts=TIME, end_value=DOUBLE, end_utc_offset=DOUBLE)
+_ENDS = schema_of(series_id=TEXT, end_ts=TIME, end_value=DOUBLE, end_utc_offset=DOUBLE, points=LONG)
 
 
 def series_ends(points: DataFrame) -> DataFrame:
-    """The newest point of each series."""
+    """The newest point of each series, and its number of ``points``."""
     return points.groupBy("series_id").agg(
         F.max("ts").alias("end_ts"),
         F.max_by("value", "ts").alias("end_value"),
         F.max_by("utc_offset", "ts").alias("end_utc_offset"),
+        F.count("*").alias("points"),
     )
 
 
+@dataclass(frozen=True)
+class Merged:
+    """What a merge did.
+
+    Attributes:
+        batch: The rows that were given, materialized.
+        changes: The points that were to be added or altered, as ``CHANGES``.
+        lost: Those of them that the written files turn out not to hold.
+    """
+
+    batch: DataFrame
+    changes: DataFrame
+    lost: DataFrame
+
+
 class PointStore:
-    """Points in month folders, sorted by series and time, beside a small table of where each series ends.
+    """Points in month folders, sorted by series and time, beside a small table of each series' end and size.
 
     Thanks to that table an ordinary sync does not read the stored points at all. It records which version of the
     points it describes, and is computed afresh if a stopped run or a deletion has left it behind.
@@ -59,6 +77,10 @@ class PointStore:
         return read_range(self.points.read(months), series, after, before)
 
     def ends(self) -> DataFrame:
+        """The newest point of each series."""
+        return self.extents().drop("points")
+
+    def extents(self) -> DataFrame:
         """:func:`series_ends` of the current points."""
         version = self.points.versions.current()
         if not version.paths:
@@ -68,40 +90,39 @@ class PointStore:
         return self._ends.read()
 
     def upsert(self, points: DataFrame, key: Sequence[str] = POINT_KEY, position: int | None = None) -> DataFrame:
-        """Add ``points``, replacing stored points with the same key.
+        """:meth:`merge`, returning only its changes."""
+        return self.merge(points, key, position).changes
+
+    def merge(self, batch: DataFrame, key: Sequence[str] = POINT_KEY, position: int | None = None) -> Merged:
+        """Add the points of ``batch``, replacing stored points with the same key.
+
+        The batch is computed once and classified by where each series ends. Only points before an end, or that differ
+        from it, have to be compared with stored ones; without any, no stored point is read.
 
         Args:
-            points: One row per key. They are read more than once, so they should be materialized.
+            batch: One row per key. Rows without a ``ts`` and further columns are not stored.
             key: ``POINT_KEY`` or ``POINT_KEY_WITH_OFFSET``. A store should keep to one of them.
-
-        Returns:
-            The points that were added or altered, as ``CHANGES``.
         """
-        before, ends = self.points.versions.current(), self.ends()
-        placed = join_lookup(points.select(POINTS.names), ends, ["series_id"], "left")
-        is_beyond_end = F.col("end_ts").isNull() | (F.col("ts") > F.col("end_ts"))
-        repeats_end = (
-            (F.col("ts") == F.col("end_ts"))
-            & F.col("value").eqNullSafe(F.col("end_value"))
-            & F.col("utc_offset").eqNullSafe(F.col("end_utc_offset"))
-        )
-        appended = placed.where(is_beyond_end).select(POINTS.names)
-        doubtful = materialize(placed.where(~is_beyond_end & ~repeats_end).select(POINTS.names))
-        compared = self.points.upsert(doubtful, key, known_new=appended, position=position)
-
-        # The new ends come from the files as read back, so they also show what has really been stored.
-        written = series_ends(self.points.read_write_after(before))
-        self._ends.replace(_later_ends(ends, written), position=before.number + 1)
+        before, ends = self.points.versions.current(), self.extents()
+        placed = join_lookup(batch, ends.drop("points"), ["series_id"], "left").select(*batch.columns, _standing())
+        is_doubtful = F.col("standing") == "doubtful"
+        placed, found = materialize_measured(placed, doubtful=F.count_if(is_doubtful))
+        appended = placed.where(F.col("standing") == "beyond_end").select(POINTS.names)
+        doubtful = placed.where(is_doubtful) if found["doubtful"] else no_rows(batch.sparkSession, POINTS)
+        upserted = self.points.upsert(doubtful, key, known_new=appended, position=position)
+        self._ends.replace(_ends_after(ends, upserted), position=before.number + 1)
 
         old_offset = F.col("utc_offset") if "utc_offset" in key else F.col("old.utc_offset")
-        altered = compared.select(
+        altered = upserted.changes.select(
             *key,
             "change",
             "new.*",
             F.col("old.value").alias("old_value"),
             F.when(F.col("change") == "update", old_offset).alias("old_utc_offset"),
         )
-        return conform(union_all([altered, appended.withColumn("change", F.lit("insert"))]), CHANGES)
+        changes = conform(union_all([altered, appended.withColumn("change", F.lit("insert"))]), CHANGES)
+        lost = changes.alias("a").join(upserted.written.alias("b"), equal_on(POINTS.names), "left_anti")
+        return Merged(placed.drop("standing"), changes, lost)
 
     def replace(self, points: DataFrame) -> None:
         """Exchange all points at once. Readers never see an empty store in between."""
@@ -144,8 +165,30 @@ def working_store(spark: SparkSession, folder: str) -> PointStore:
     return store
 
 
-def _later_ends(earlier: DataFrame, written: DataFrame) -> DataFrame:
-    """Rewritten files also hold old points, so a series' end moves only to a written point that is not older."""
-    both = earlier.withColumn("is_written", F.lit(False)).unionByName(written.withColumn("is_written", F.lit(True)))
-    last = F.max(F.struct("end_ts", "is_written", "end_value", "end_utc_offset"))
-    return both.groupBy("series_id").agg(last.alias("last")).select("series_id", "last.*")
+def _standing() -> Column:
+    repeats_end = (
+        (F.col("ts") == F.col("end_ts"))
+        & F.col("value").eqNullSafe(F.col("end_value"))
+        & F.col("utc_offset").eqNullSafe(F.col("end_utc_offset"))
+    )
+    kinds = {
+        "no_point": F.col("ts").isNull(),
+        "beyond_end": F.col("end_ts").isNull() | (F.col("ts") > F.col("end_ts")),
+        "repeats_end": repeats_end,
+    }
+    return first_label(kinds, "doubtful").alias("standing")
+
+
+def _ends_after(earlier: DataFrame, upserted: Upserted) -> DataFrame:
+    """The ends follow the files as read back, so they show what has really been stored.
+
+    Rewritten files also hold old points, so a series' end moves only to a written point that is not older.
+    """
+    parts = [
+        earlier.withColumn("is_written", F.lit(False)),
+        series_ends(upserted.written).withColumn("is_written", F.lit(True)),
+        upserted.retired.groupBy("series_id").agg((-F.count("*")).alias("points")),
+    ]
+    last = F.max(F.struct("end_ts", "is_written", "end_value", "end_utc_offset")).alias("last")
+    ends = union_all(parts).groupBy("series_id").agg(last, F.sum("points").alias("points"))
+    return ends.where(F.col("points") > 0).select("series_id", "last.*", "points")

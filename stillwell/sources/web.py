@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -14,11 +15,17 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stillwell.storage.scratch import materialize_measured
 from stillwell.storage.table import Table
 
 # Executors receive this module's code with the task, so they need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LOTS = 1 << 40
+
+# How far apart ``monotonically_increasing_id`` starts the ids of two tasks.
+_IDS_PER_TASK = 1 << 33
+
 _FETCHED = "fetched_at timestamp_ntz, url string, status int, body string, error string"
 _FETCHED_ARROW = pa.schema(
     {
@@ -61,15 +68,23 @@ class HttpTransport:
 
 
 def fetch_into(
-    responses: Table, urls: DataFrame, transport: Transport, request_type: str = "feed", connections: int = 8
+    responses: Table,
+    urls: DataFrame,
+    transport: Transport,
+    request_type: str = "feed",
+    connections: int = 8,
+    wave_requests: int = 2_000,
 ) -> DataFrame:
     """Request each distinct ``url`` once, append the answers to ``responses`` and return them as read back.
 
-    Only an answer with status 200 keeps its body. A failed request is recorded and does not stop the others.
+    Only an answer with status 200 keeps its body. A failed request is recorded and does not stop the others. The
+    answers are published in waves that together cover every URL, so a lost task repeats few requests and a stopped
+    run keeps what it has fetched.
 
     Args:
         connections: How many requests may be under way at once. What the service tolerates sets this limit, not
             the size of the cluster.
+        wave_requests: About how many requests each connection makes in one wave.
     """
 
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,15 +92,19 @@ def fetch_into(
             for url in batch.column("url").to_pylist():
                 yield pa.RecordBatch.from_pylist([_fetch(transport, url)], _FETCHED_ARROW)
 
+    # Sorted by their lots, the URLs of one wave lie together in the files.
+    lots = urls.select("url").dropna().distinct().withColumn("lot", F.pmod(F.xxhash64("url"), F.lit(_LOTS)))
+    pending, found = materialize_measured(lots.sortWithinPartitions("lot"), urls=F.count("*"))
+    waves = math.ceil(found["urls"] / (connections * wave_requests))
+
     before = responses.versions.current()
-    last_id = responses.read().agg(F.max("response_id")).first()[0] or 0
-    answers = urls.select("url").dropna().distinct().repartition(connections, "url").mapInArrow(fetch_all, _FETCHED)
-    responses.append(
-        answers.withColumns(
-            {"response_id": F.monotonically_increasing_id() + last_id + 1, "request_type": F.lit(request_type)}
-        )
-    )
-    return responses.read_write_after(before)
+    next_id = (responses.read().agg(F.max("response_id")).first()[0] or 0) + 1
+    for wave in range(waves):
+        chosen = pending.where(F.col("lot").between(wave * _LOTS // waves, (wave + 1) * _LOTS // waves - 1))
+        answers = chosen.repartition(connections, "url").mapInArrow(fetch_all, _FETCHED)
+        response_id = F.monotonically_increasing_id() + next_id + wave * connections * _IDS_PER_TASK
+        responses.append(answers.withColumns({"response_id": response_id, "request_type": F.lit(request_type)}))
+    return responses.read_added_since(before)
 
 
 def _fetch(transport: Transport, url: str) -> dict:

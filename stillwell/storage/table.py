@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stillwell.functions.times import month_number
-from stillwell.operators.joins import equal_on, union_all
+from stillwell.operators.joins import equal_on, estimated_bytes, union_all
 from stillwell.schemas import TEXT, conform, no_rows, schema_of
 from stillwell.storage.files import SharedPath
-from stillwell.storage.scratch import materialize
+from stillwell.storage.scratch import materialize_measured
 from stillwell.storage.versions import Version, Versions, folders_above
 
 MAX_ROWS_PER_FILE = 20_000_000
@@ -21,6 +22,22 @@ MAX_ROWS_PER_FILE = 20_000_000
 _MONTH_IN_PATH = re.compile(r"write=[^/]+/month=(-?\d+)")
 
 
+@dataclass(frozen=True)
+class Upserted:
+    """What an upsert did.
+
+    Attributes:
+        changes: For each compared row that made a difference: its key, the structs ``old`` and ``new``, and
+            ``change``, which is ``insert`` or ``update``.
+        written: The rows of the new files, as read back.
+        retired: The rows of the files that these replace.
+    """
+
+    changes: DataFrame
+    written: DataFrame
+    retired: DataFrame
+
+
 class Table:
     """Parquet files, published through :class:`Versions`. A change rewrites only the files that it touches.
 
@@ -53,16 +70,13 @@ class Table:
         """The current rows, which later writes do not affect. Given ``months`` as yyyyMM, others may be skipped."""
         return self._scan(_in_months(self.versions.current().paths, months)).drop("file")
 
-    def read_write_after(self, earlier: Version) -> DataFrame:
-        """The rows that the write following ``earlier`` has put into the table."""
-        paths = self.versions.current().paths
-        return self._scan([path for path in paths if path.startswith(earlier.next_write)]).drop("file")
+    def read_added_since(self, earlier: Version) -> DataFrame:
+        """The rows that have been appended since ``earlier``."""
+        return self._scan(set(self.versions.current().paths) - set(earlier.paths)).drop("file")
 
-    def months_in(self, rows: DataFrame) -> set[int] | None:
-        """The months that ``rows`` fall in, for :meth:`read`. None if the table has no month folders to skip."""
-        if not any(map(_MONTH_IN_PATH.match, self.versions.current().paths)):
-            return None
-        return {row[0] for row in rows.select(month_number(F.col(self._month_of))).distinct().collect()}
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Those of the current rows that can equal one of ``rows`` in month and cluster columns, and perhaps more."""
+        return self._scan(*self._narrow(self.versions.current().paths, rows)).drop("file")
 
     def adopt(self, parquet: str) -> None:
         """Start a new table as existing Parquet files with all its columns. They are never copied or changed."""
@@ -84,41 +98,39 @@ class Table:
         combine: Callable[[Column, Column], Column] | None = None,
         known_new: DataFrame | None = None,
         position: int | None = None,
-    ) -> DataFrame:
+    ) -> Upserted:
         """Insert ``rows``, replacing stored rows with the same ``key``. Nulls in a key are equal.
 
         Args:
             rows: One row per key. They are read more than once, so they should be materialized.
-            key: Must include the ``month_of`` column.
+            key: Must include the ``month_of`` column. Its cluster columns narrow the search for stored rows.
             combine: Given the stored and the incoming non-key columns as structs, the struct to keep.
             known_new: Further rows whose keys cannot be in the table. They are added without a lookup.
-
-        Returns:
-            For each of ``rows`` that made a difference: its key, the structs ``old`` and ``new``, and ``change``,
-            which is ``insert`` or ``update``.
         """
         version = self.versions.current()
-        candidates = _in_months(version.paths, self.months_in(rows))
-        changes = self._compare(self._scan(candidates), conform(rows, self.schema), key, combine)
+        candidates, within = self._narrow(version.paths, rows.select(*key))
+        changes = self._compare(self._scan(candidates, within), conform(rows, self.schema), key, combine)
         touched, parts = set(), [rows]
         if candidates:
-            changes = materialize(changes)
-            updates = changes.where(F.col("change") == "update")
-            touched = self._files_of(updates)
-            kept = self._scan(touched).alias("a").join(updates.alias("b"), equal_on(key), "left_anti")
+            is_update = F.col("change") == "update"
+            changes, found = materialize_measured(changes, files=F.collect_set(F.when(is_update, F.col("file"))))
+            touched = set(map(self.versions.path_of, found["files"]))
+            kept = self._scan(touched).alias("a").join(changes.where(is_update).alias("b"), equal_on(key), "left_anti")
             parts = [kept, changes.select(*key, "new.*")]
         if known_new is not None:
             parts.append(known_new)
         merged = union_all(part.select(self.schema.names) for part in parts)
-        self._publish(version, self._without(version.paths, touched), merged, position)
-        return changes.drop("file")
+        written = self._publish(version, self._without(version.paths, touched), merged, position)
+        return Upserted(changes.drop("file"), self._scan(written).drop("file"), self._scan(touched).drop("file"))
 
-    def rewrite(self, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass all rows of the files that hold any of ``keys`` through ``edit``. Other files stay."""
+    def rewrite(self, keys: DataFrame, edit: Callable[[DataFrame], DataFrame], position: int | None = None) -> None:
+        """Replace all rows of the files that hold any of ``keys`` by what ``edit`` makes of them. Other files stay."""
         version = self.versions.current()
-        held = self._scan(version.paths).select(*keys.columns, "file").distinct()
-        if touched := self._files_of(held.join(keys, keys.columns, "left_semi")):
-            self._publish(version, self._without(version.paths, touched), edit(self._scan(touched).drop("file")))
+        held = self._scan(*self._narrow(version.paths, keys)).select(*keys.columns, "file").distinct()
+        touched = self._files_of(held.join(keys, keys.columns, "left_semi"))
+        if touched or position is not None:
+            edited = edit(self._scan(touched).drop("file"))
+            self._publish(version, self._without(version.paths, touched), edited, position)
 
     def compact(self, months: Collection[int] | None = None) -> None:
         """Gather what many small writes left into one folder per month. No row changes."""
@@ -145,13 +157,32 @@ class Table:
         change = F.when(old.isNull(), "insert").otherwise("update").alias("change")
         return joined.where(~old.eqNullSafe(new)).select(*[f"a.{name}" for name in key], old, new, change, "file")
 
-    def _scan(self, paths: Collection[str]) -> DataFrame:
+    def _narrow(self, paths: list[str], rows: DataFrame) -> tuple[list[str], Column | None]:
+        """The paths that can match ``rows``, and the range of their cluster columns as a filter.
+
+        Unlike a join, literal bounds reach the scan, which then skips files by their Parquet statistics.
+        """
+        if not paths or estimated_bytes(rows) == 0:
+            return [], None
+        clustered = [name for name in self._cluster_by if name in rows.columns]
+        has_months = self._month_of in rows.columns
+        months = F.collect_set(month_number(F.col(self._month_of))) if has_months else F.lit(None)
+        bounds = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in clustered]
+        count, months, *bounds = rows.agg(F.count("*"), months, *bounds).first()
+        within = F.lit(True)
+        for name, limits in zip(clustered, bounds, strict=True):
+            low, high = (F.lit(limit).cast(self.schema[name].dataType) for limit in limits)
+            within &= F.col(name).isNull() | F.col(name).between(low, high)
+        return _in_months(paths, months) if count else [], within
+
+    def _scan(self, paths: Collection[str], within: Column | None = None) -> DataFrame:
         """The rows at ``paths``, each with the ``file`` that holds it."""
         if not paths:
             return no_rows(self.spark, schema_of(self.schema, file=TEXT))
         locations = map(self.versions.locate, sorted(paths))
         rows = self.spark.read.schema(self.schema).parquet(*locations, recursiveFileLookup=True)
-        return rows.withColumn("file", F.col("_metadata.file_path"))
+        rows = rows.withColumn("file", F.col("_metadata.file_path"))
+        return rows if within is None else rows.where(within)
 
     def _files_of(self, rows: DataFrame) -> set[str]:
         """No more names than Spark has already listed in order to scan them."""
@@ -166,9 +197,10 @@ class Table:
             raise RuntimeError(f"Files that were read are not in the table's list: {sorted(unknown)[:3]}")
         return [path for path in listed if path not in files]
 
-    def _publish(self, version: Version, kept: list[str], rows: DataFrame, position: int | None = None) -> None:
+    def _publish(self, version: Version, kept: list[str], rows: DataFrame, position: int | None = None) -> list[str]:
         written = self._write(conform(rows, self.schema), version.new_folder())
         self.versions.publish(version, kept + written, position)
+        return written
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         partitions = []

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from stillwell.analytics.measurements import finite_readings
 from stillwell.functions.numbers import NO_DATA
 from stillwell.functions.times import floor_to_hour, is_plausible_offset, to_utc
-from stillwell.operators.joins import join_lookup
 from stillwell.schemas import DOUBLE, LONG, ODM1_KEY, ODM1_SERIES_KEY, TEXT, TIME, schema_of
 from stillwell.storage.scratch import materialize
 from stillwell.storage.table import Table
@@ -22,13 +21,14 @@ class HourlyStatistics(StreamJob):
     """Keeps count, extremes and mean by series and UTC hour, and counts a row that is delivered twice only once.
 
     A copy may come any time later, so the ids of all counted rows have to be kept. They go to a table instead of
-    Spark's state store, which would grow with every reading. A batch looks only at its own months and id ranges.
+    Spark's state store, which would grow with every reading. Both tables are clustered by their keys, so a batch
+    reads only the files within its own months and key ranges, and rewrites only those with an hour that it changes.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.totals = Table(spark, f"{location}/totals", _TOTALS, month_of="hour_utc")
-        self.counted = Table(spark, f"{location}/counted", _COUNTED, month_of="hour_utc")
+        self.totals = Table(spark, f"{location}/totals", _TOTALS, month_of="hour_utc", cluster_by=_HOUR_KEY)
+        self.counted = Table(spark, f"{location}/counted", _COUNTED, month_of="hour_utc", cluster_by=_READING_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         offset = F.col("utc_offset")
@@ -39,7 +39,8 @@ class HourlyStatistics(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         if self.counted.has_reached(batch_id):
             return
-        fresh = self._not_yet_counted(materialize(batch.dropDuplicates(_READING_KEY)))
+        readings = materialize(batch.dropDuplicates(_READING_KEY))
+        fresh = materialize(readings.join(self.counted.read_near(readings), _READING_KEY, "left_anti"))
         if not self.totals.has_reached(batch_id):
             totals = fresh.groupBy(_HOUR_KEY).agg(
                 F.count("*").alias("readings"),
@@ -53,12 +54,6 @@ class HourlyStatistics(StreamJob):
     def read(self) -> DataFrame:
         return self.totals.read().withColumn("mean_value", F.col("value_sum") / F.col("readings")).drop("value_sum")
 
-    def _not_yet_counted(self, readings: DataFrame) -> DataFrame:
-        ranges = readings.groupBy("source_name").agg(F.min("value_id").alias("low"), F.max("value_id").alias("high"))
-        counted = join_lookup(self.counted.read(self.counted.months_in(readings)), ranges, ["source_name"])
-        nearby = counted.where(F.col("value_id").between(F.col("low"), F.col("high")))
-        return readings.join(nearby, _READING_KEY, "left_anti")
-
 
 def _add_totals(old: Column, new: Column) -> Column:
     return F.struct(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillwell.operators.joins import union_all
-from stillwell.points.store import CHANGES, POINT_KEY, PointStore
+from stillwell.points.store import CHANGES, POINT_KEY, Merged, PointStore
 from stillwell.schemas import POINTS, conform
 from stillwell.storage.scratch import materialize
 from stillwell.sync.cleaning import is_clean
@@ -23,7 +23,7 @@ class Load:
 
     Attributes:
         series: One row per listed series with the ``COUNTS`` of the rows that were read, the store's ``end_ts``
-            afterwards, and ``failed``, which is true if it had points to write but the store does not reach them.
+            afterwards, and ``failed``, which is true if the store as read back lacks a point that it had to write.
         changes: The points that were added or altered.
     """
 
@@ -34,24 +34,20 @@ class Load:
 def load_new(store: PointStore, intakes: Sequence[Intake], lookback: timedelta = timedelta(0)) -> Load:
     """Load what is at or after each series' mark. Only a ``lookback`` picks up older backfills and corrections."""
     marks = marks_from(store.ends(), lookback)
-    batch = materialize(settle(union_all(intake.readings(marks) for intake in intakes)))
-    changes = store.upsert(points_of(batch))
-    return Load(_account(batch, intakes, store), changes)
+    return _account(store.merge(settle(union_all(intake.readings(marks) for intake in intakes))), intakes, store)
 
 
 def load_all(store: PointStore, intakes: Sequence[Intake], key: Sequence[str] = POINT_KEY) -> Load:
     """Merge every clean reading into the store, however old."""
-    batch = materialize(settle(union_all(intake.readings() for intake in intakes), key))
-    changes = store.upsert(points_of(batch), key)
-    return Load(_account(batch, intakes, store), changes)
+    return _account(store.merge(settle(union_all(intake.readings() for intake in intakes), key), key), intakes, store)
 
 
 def load_afresh(store: PointStore, intakes: Sequence[Intake]) -> Load:
     """Replace everything in the store with the full history of the listed series."""
     batch = materialize(settle(union_all(intake.readings() for intake in intakes)))
     store.replace(points_of(batch))
-    inserted = conform(store.read().withColumn("change", F.lit("insert")), CHANGES)
-    return Load(_account(batch, intakes, store), inserted)
+    inserted = conform(points_of(batch).withColumn("change", F.lit("insert")), CHANGES)
+    return _account(Merged(batch, inserted, inserted.join(store.read(), list(POINT_KEY), "left_anti")), intakes, store)
 
 
 def settle(readings: DataFrame, key: Sequence[str] = POINT_KEY) -> DataFrame:
@@ -99,7 +95,8 @@ def count_batch(batch: DataFrame, intakes: Sequence[Intake], *more: Column) -> D
     return listed_series(intakes).join(counts, "series_id", "left").fillna(0, COUNTS)
 
 
-def _account(batch: DataFrame, intakes: Sequence[Intake], store: PointStore) -> DataFrame:
-    counts = count_batch(batch, intakes, F.max("ts").alias("newest")).join(store.ends(), "series_id", "left")
-    failed = F.col("newest").isNotNull() & (F.col("end_ts").isNull() | (F.col("end_ts") < F.col("newest")))
-    return counts.select("series_id", *COUNTS, "end_ts", failed.alias("failed"))
+def _account(merged: Merged, intakes: Sequence[Intake], store: PointStore) -> Load:
+    failures = merged.lost.groupBy("series_id").agg(F.lit(True).alias("failed"))
+    counts = count_batch(merged.batch, intakes).join(store.ends(), "series_id", "left")
+    series = counts.join(failures, "series_id", "left").fillna(False, ["failed"])
+    return Load(series.select("series_id", *COUNTS, "end_ts", "failed"), merged.changes)

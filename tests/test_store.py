@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from stillwell.points.store import PointStore
+from stillwell.points.store import PointStore, series_ends
 from stillwell.schemas import POINTS
 from stillwell.storage import scratch
 from stillwell.storage.files import location_of
@@ -50,6 +50,18 @@ def test_a_correction_rewrites_only_its_month(spark, store):
     assert_same_rows(earlier_reader, STORED)
 
 
+def test_the_point_counts_follow_every_kind_of_write(spark, store):
+    store.upsert(frame(spark, [("a", JANUARY, 9.0), ("a", JANUARY.replace(day=1), 9.0), ("c", MARCH, 1.0)], POINTS))
+    assert_same_rows(store.extents(), series_ends(store.read()))
+
+
+def test_new_points_are_added_without_reading_stored_ones(spark, store):
+    store.ends()
+    merged = store.merge(frame(spark, [STORED[1], ("a", MARCH, 4.0, -7.0)], POINTS))
+    assert not [file for file in merged.lost.inputFiles() if "/points/" in file and "month=202403" not in file]
+    assert merged.lost.isEmpty()
+
+
 def test_the_last_point_can_be_lowered_and_restored(spark, store):
     store.upsert(frame(spark, [("b", JANUARY, 0.0, -7.0)], POINTS))
     store.upsert(frame(spark, STORED[2:], POINTS))
