@@ -1,13 +1,15 @@
 """Following the periodic exports of logger readings.
 
-Exports must land in order and whole, as one file or one renamed folder each, and the stream must not limit the files
-per trigger. A micro-batch then holds one export or, after a pause, several. The last ``export_no`` is recorded in
-the same step as its rows, and anything up to it that is delivered later is logged as a replay and changes nothing.
+A reading is judged by the mark that its series had when the reading's export began to arrive. Before anything else is
+written, each micro-batch puts its new readings into a journal with these marks. So an export may come in several
+files and triggers, a batch that is repeated after a stop is judged as it was the first time, and a reading that is
+delivered again is known by its ``value_id`` and changes nothing. New readings of an export that a later one has
+already followed are judged by the marks of their own moment.
 """
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stillwell.functions.times import floor_to_second
@@ -15,18 +17,17 @@ from stillwell.operators.joins import join_lookup
 from stillwell.points.reads import end_times
 from stillwell.points.store import POINT_KEY, PointStore
 from stillwell.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema_of
-from stillwell.storage.scratch import materialize
+from stillwell.storage.scratch import materialize, materialize_measured
 from stillwell.storage.table import Table
 from stillwell.streaming.job import StreamJob
 from stillwell.sync.cleaning import coerce_odm2, is_clean
-from stillwell.sync.intake import READING_COLUMNS, arrival, is_due
-from stillwell.sync.load import points_of, settle
 
 log = logging.getLogger(__name__)
 
 LATE_READINGS = schema_of(
     value_id=LONG, series_id=TEXT, export_no=INT, ts=TIME, value=DOUBLE, utc_offset=DOUBLE, mark=TIME
 )
+_JOURNAL = schema_of(LATE_READINGS, batch_id=LONG)
 
 
 class ExportJob(StreamJob):
@@ -35,18 +36,27 @@ class ExportJob(StreamJob):
     def __init__(self, spark: SparkSession, location: str, work_list: DataFrame):
         super().__init__(spark, location)
         self._work_list = materialize(work_list)
+        self.journal = Table(spark, f"{location}/journal", _JOURNAL)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        clean = coerce_odm2(stream).where(is_clean()).withColumn("arrival", arrival(F.col("value_id")))
-        return clean.select("value_id", "result_id", "export_no", *READING_COLUMNS)
-
-    def _unseen_readings(self, batch: DataFrame, progress: Table) -> tuple[DataFrame, list[int]]:
-        """The listed readings of the exports that ``progress`` has not recorded, and those exports in order."""
-        readings = materialize(join_lookup(batch, self._work_list, ["result_id"]))
-        exports = sorted(row.export_no for row in readings.select("export_no").distinct().collect())
-        if replayed := [export_no for export_no in exports if progress.has_reached(export_no)]:
-            log.warning("Passing over exports %s: %s has already come that far.", replayed, self.location)
-        return _beyond(readings, progress), exports[len(replayed) :]
+        clean = coerce_odm2(stream).where(is_clean())
+        return clean.select("value_id", "result_id", "export_no", "ts", "value", "utc_offset")
+
+    def _record(self, batch: DataFrame, batch_id: int, ends: DataFrame) -> DataFrame:
+        """The batch's new readings with their marks, from the journal. They are put there unless a stopped run did."""
+        if not self.journal.has_reached(batch_id):
+            listed = join_lookup(batch.dropDuplicates(["value_id"]), self._work_list, ["result_id"])
+            readings, found = materialize_measured(listed, exports=F.collect_set("export_no"))
+            recent = self.journal.read().where(F.col("export_no") >= F.lit(min(found["exports"], default=None)))
+            fresh = readings.join(recent, ["export_no", "value_id"], "left_anti")
+            fresh, new = materialize_measured(fresh, exports=F.collect_set("export_no"))
+            if replayed := sorted(set(found["exports"]) - set(new["exports"])):
+                log.warning("Passing over exports %s: %s already has these readings.", replayed, self.location)
+
+            unfinished = recent.where(F.col("export_no") == F.lit(recent.agg(F.max("export_no")).first()[0]))
+            marked = with_export_marks(fresh, ends, unfinished)
+            self.journal.append(marked.withColumn("batch_id", F.lit(batch_id)), position=batch_id)
+        return self.journal.read().where(F.col("batch_id") == batch_id)
 
 
 class ExportSync(ExportJob):
@@ -57,64 +67,84 @@ class ExportSync(ExportJob):
         self.store = PointStore(spark, location)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        readings, exports = self._unseen_readings(batch, self.store.points)
-        due = with_export_marks(readings, self.store.ends()).where(is_due())
-        points = materialize(settle(due, ("export_no", *POINT_KEY)))
+        if self.store.points.has_reached(batch_id):
+            return
+        due = self._record(batch, batch_id, self.store.ends()).where(~_is_late())
+        exports = sorted(row.export_no for row in due.select("export_no").distinct().collect())
         for export_no in exports:
-            self.store.upsert(points_of(points.where(F.col("export_no") == export_no)), position=export_no)
+            # A time may also have a reading in a part of this export that came with an earlier trigger.
+            in_export = F.col("export_no") == export_no
+            rivals = self.journal.read().where(in_export & ~_is_late())
+            rivals = rivals.join(due.where(in_export), list(POINT_KEY), "left_semi")
+            self.store.upsert(_winners(rivals), position=batch_id if export_no == exports[-1] else None)
 
     def read(self) -> DataFrame:
         return self.store.read()
 
 
 class LateReadings(ExportJob):
-    """Collects the readings that :class:`ExportSync` passes over, for a later backfill.
+    """Collects the readings that :class:`ExportSync` passes over in a table, for a later :func:`backfill`.
 
     It follows the same exports with marks of its own, so it can run beside the sync without reading the store.
     """
 
     def __init__(self, spark: SparkSession, location: str, work_list: DataFrame):
         super().__init__(spark, location, work_list)
-        self.backfill = Table(spark, f"{location}/backfill", LATE_READINGS)
+        self.backfill = backfill_table(spark, location)
         self.ends = Table(spark, f"{location}/ends", schema_of(series_id=TEXT, end_ts=TIME))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        readings, exports = self._unseen_readings(batch, self.ends)
-        if not exports:
+        if self.ends.has_reached(batch_id):
             return
         ends = self.ends.read()
-        # The marks move last, so that a batch that is repeated after a stop is judged as it was the first time.
-        late = with_export_marks(readings, ends).where(~is_due())
-        self.backfill.append(_beyond(late, self.backfill), position=exports[-1])
+        readings = self._record(batch, batch_id, ends)
+        if not self.backfill.has_reached(batch_id):
+            self.backfill.append(readings.where(_is_late()), position=batch_id)
         times = readings.select("series_id", "ts").union(ends.select("series_id", "end_ts"))
-        self.ends.replace(end_times(times), position=exports[-1])
+        self.ends.replace(end_times(times), position=batch_id)
 
     def read(self) -> DataFrame:
         return self.backfill.read()
 
-    def merge_into(self, store: PointStore) -> DataFrame:
-        """Backfill a store with the last late reading of each series and time, and return the points that changed."""
-        last = F.max_by(F.struct("value", "utc_offset"), F.struct("export_no", "value_id")).alias("last")
-        return store.upsert(materialize(self.read().groupBy(*POINT_KEY).agg(last).select(*POINT_KEY, "last.*")))
 
+def backfill_table(spark: SparkSession, location: str) -> Table:
+    """The table of late readings of the :class:`LateReadings` job at ``location``."""
+    return Table(spark, f"{location}/backfill", LATE_READINGS)
+
+
+def backfill(store: PointStore, late: Table) -> DataFrame:
+    """Merge all late readings into the store, however old, and return the points that this adds or alters."""
+    return store.upsert(_winners(late.read()))
 
-def with_export_marks(readings: DataFrame, ends: DataFrame) -> DataFrame:
-    """Add the ``mark`` that each reading's series has when the reading's export arrives.
+
+def with_export_marks(readings: DataFrame, ends: DataFrame, unfinished: DataFrame) -> DataFrame:
+    """Add the ``mark`` that each reading's series has when the reading's export begins to arrive.
 
     A late reading is older than the mark, so it makes no difference to the newest time whether it was loaded.
     That gives the marks of a whole backlog of exports at once.
+
+    Args:
+        unfinished: The marked readings so far of the newest export. Their series keep these marks for the rest of it.
     """
+    key = ["series_id", "export_no"]
     earlier = Window.partitionBy("series_id").orderBy("export_no").rowsBetween(Window.unboundedPreceding, -1)
+    begun = unfinished.groupBy(key).agg(F.struct(F.min("mark").alias("mark")).alias("begun"))
+    reached = F.struct(floor_to_second(F.greatest(F.max("newest").over(earlier), "end_ts")).alias("mark"))
     marks = (
-        readings.groupBy("series_id", "export_no")
+        readings.groupBy(key)
         .agg(F.max("ts").alias("newest"))
         .join(ends.select("series_id", "end_ts"), "series_id", "left")
-        .withColumn("reached", F.greatest(F.max("newest").over(earlier), "end_ts"))
-        .select("series_id", "export_no", floor_to_second(F.col("reached")).alias("mark"))
+        .join(begun, key, "left")
+        .select(*key, F.coalesce("begun", reached)["mark"].alias("mark"))
     )
-    return join_lookup(readings, marks, ["series_id", "export_no"])
+    return join_lookup(readings, marks, key)
+
+
+def _is_late() -> Column:
+    return (F.col("ts") < F.col("mark")).eqNullSafe(True)
 
 
-def _beyond(rows: DataFrame, progress: Table) -> DataFrame:
-    recorded = progress.versions.current().position
-    return rows if recorded is None else rows.where(F.col("export_no") > recorded)
+def _winners(readings: DataFrame) -> DataFrame:
+    """For each series and time, the reading of the latest export with the greatest ``value_id``."""
+    last = F.max_by(F.struct("value", "utc_offset"), F.struct("export_no", "value_id")).alias("last")
+    return readings.groupBy(*POINT_KEY).agg(last).select(*POINT_KEY, "last.*")

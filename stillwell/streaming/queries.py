@@ -6,9 +6,9 @@ from stillwell.catalog.feed import feed_catalog
 from stillwell.catalog.odm2 import odm2_catalog
 from stillwell.schemas import SOURCE_TABLES
 from stillwell.sources.tables import Sources, table_location
-from stillwell.storage.scratch import new_location
+from stillwell.storage.scratch import materialize, new_location
 from stillwell.streaming.documents import DocumentSync
-from stillwell.streaming.exports import ExportSync, LateReadings
+from stillwell.streaming.exports import ExportSync, LateReadings, backfill
 from stillwell.streaming.hourly import HourlyStatistics
 from stillwell.streaming.job import read_stream
 from stillwell.streaming.series_end import SeriesEnds
@@ -29,6 +29,16 @@ def stream_late_readings(spark: SparkSession, folder: str) -> DataFrame:
     return job.catch_up(_stream(spark, folder, "odm2_values")).drop("utc_offset")
 
 
+def backfill_late_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The points that change when the late readings of all exports are merged into the store that they missed."""
+    work_list = materialize(_logger_work_list(spark, folder))
+    sync = ExportSync(spark, new_location(spark, "store"), work_list)
+    late = LateReadings(spark, new_location(spark, "late"), work_list)
+    for running in [job.start(_stream(spark, folder, "odm2_values")) for job in (sync, late)]:
+        running.awaitTermination()
+    return backfill(sync.store, late.backfill)
+
+
 def stream_series_end(spark: SparkSession, folder: str) -> DataFrame:
     """The newest reading of every ODM1 series."""
     return SeriesEnds(spark, new_location(spark, "ends")).catch_up(_stream(spark, folder, "odm1_values"))

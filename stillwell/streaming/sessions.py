@@ -22,14 +22,15 @@ _SHARES = schema_of(sampling_feature_id=LONG, start_utc=TIME, result_id=LONG, en
 class ReportingSessions(StreamJob):
     """Keeps each site's sessions: readings at most ``max_gap`` apart. Late readings can join two sessions.
 
-    Spark's ``session_window`` would need a watermark, and would send all readings of a site to one task.
+    Spark's ``session_window`` would need a watermark, and would send all readings of a site to one task. The table
+    is clustered by site, and a batch rewrites only the files that hold its own sites.
     """
 
     def __init__(self, spark: SparkSession, location: str, results: DataFrame, max_gap: timedelta = timedelta(hours=3)):
         super().__init__(spark, location)
         self._sites = results.select("result_id", _SITE)
         self._max_gap = max_gap
-        self.shares = Table(spark, f"{location}/shares", _SHARES)
+        self.shares = Table(spark, f"{location}/shares", _SHARES, cluster_by=(_SITE, "start_utc"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         utc = to_utc(F.col("value_date_time"), F.col("value_date_time_utc_offset"))
@@ -41,10 +42,13 @@ class ReportingSessions(StreamJob):
         readings = batch.withColumns({"end_utc": F.col("start_utc"), "readings": F.lit(1), "cell": self._cell()})
         bursts = readings.groupBy("result_id", "cell").agg(F.min("start_utc").alias("start_utc"), *_extent())
         arrived = materialize(join_lookup(bursts.drop("cell"), self._sites, ["result_id"]))
+        sites = materialize(arrived.select(_SITE).distinct())
 
-        stored, sites = self.shares.read(), arrived.select(_SITE).distinct()
-        merged = self._merge(arrived.unionByName(join_lookup(stored, sites, [_SITE], "left_semi")))
-        self.shares.replace(merged.unionByName(join_lookup(stored, sites, [_SITE], "left_anti")), position=batch_id)
+        def merge_arrived(stored: DataFrame) -> DataFrame:
+            merged = materialize(self._merge(arrived.unionByName(join_lookup(stored, sites, [_SITE], "left_semi"))))
+            return merged.unionByName(join_lookup(stored, sites, [_SITE], "left_anti"))
+
+        self.shares.rewrite(sites, merge_arrived, position=batch_id)
 
     def read(self) -> DataFrame:
         return self.shares.read().groupBy(_SITE, "start_utc").agg(*_extent(), F.count("*").alias("results"))

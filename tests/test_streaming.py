@@ -13,7 +13,7 @@ from stillwell.schemas import SOURCE_TABLES
 from stillwell.sources.tables import Sources
 from stillwell.storage.scratch import materialize
 from stillwell.streaming.documents import DocumentSync
-from stillwell.streaming.exports import ExportSync, LateReadings
+from stillwell.streaming.exports import ExportSync, LateReadings, backfill
 from stillwell.streaming.hourly import HourlyStatistics
 from stillwell.streaming.job import read_stream
 from stillwell.streaming.series_end import SeriesEnds
@@ -23,9 +23,11 @@ from stillwell.sync.relational import odm2_work_list
 from tests.support import brute_force as slow
 from tests.support.awkward import write_table
 from tests.support.compare import assert_same_rows, run_sql, table_rows
-from tests.support.frames import frame
+from tests.support.frames import frame, plan_of
 from tests.support.stops import stopping_before_publication
 
+NOON = datetime(2024, 1, 1, 12)
+
 
 class Landing:
     """A folder into which the rows of one awkward table are delivered file by file."""
@@ -78,13 +80,43 @@ def test_exports_survive_a_stop_and_a_second_delivery(
     assert "Passing over exports [1]" in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("job", "stop", "sql"), [(ExportSync, "ends", "store_after_exports"), (LateReadings, "backfill", "late_readings")]
+)
+def test_an_export_may_span_two_triggers(spark, awkward_folder, sources, landing_of, tmp_path, job, stop, sql):
+    landing, work_list = landing_of("odm2_values"), materialize(odm2_work_list(odm2_catalog(sources), sources))
+    in_order = sorted(landing.rows, key=lambda row: row["export_no"])
+    middle = [place for place, row in enumerate(in_order) if row["export_no"] == in_order[-1]["export_no"]]
+    cut = middle[len(middle) // 2]
+    result = landing.run_with_a_stop(lambda: job(spark, str(tmp_path), work_list), in_order[:cut], in_order[cut:], stop)
+    expected = run_sql(statement(sql), awkward_folder)
+    assert_same_rows(result.select(expected.column_names), expected)
+
+
+def test_every_reading_of_split_and_overtaken_exports_is_stored_or_late(spark, landing_of, tmp_path):
+    days = [datetime(2024, 1, day) for day in range(1, 6)]
+    deliveries = [
+        [(13, 1, "13", days[2], 0, 2)],
+        [(11, 1, "11", days[0], 0, 2), (12, 1, "12", days[2], 0, 2)],
+        [(1, 1, "1", days[1], 0, 1), (2, 1, "2", days[3], 0, 1)],
+    ]
+    landing, work_list = landing_of("odm2_values"), frame(spark, [(1, "s")], "result_id long, series_id string")
+    for rows in deliveries:
+        stream = landing.deliver(rows)
+        stored = ExportSync(spark, str(tmp_path / "store"), work_list).catch_up(stream)
+        late = LateReadings(spark, str(tmp_path / "late"), work_list).catch_up(stream)
+    assert_same_rows(stored.select("ts", "value"), [(days[0], 11.0), (days[2], 13.0), (days[3], 2.0)])
+    assert_same_rows(late.select("value_id", "mark"), [(1, days[2])])
+
+
 def test_late_readings_can_be_backfilled(spark, landing_of, tmp_path):
     early, late = datetime(2024, 1, 1), datetime(2024, 2, 1)
     uploads = [(1, 1, "1", late, -7, 1), (3, 1, "2", early, -7, 2), (2, 1, "3", early, -6, 3)]
     job = LateReadings(spark, str(tmp_path / "late"), frame(spark, [(1, "s")], "result_id long, series_id string"))
     job.catch_up(landing_of("odm2_values").deliver(uploads))
     store = PointStore(spark, str(tmp_path / "store"))
-    job.merge_into(store)
+    backfill(store, job.backfill)
+    assert backfill(store, job.backfill).isEmpty()
     assert_same_rows(store.read(), [("s", early, 3.0, -6.0)])
 
 
@@ -108,6 +140,29 @@ def test_late_readings_join_sessions(spark, awkward_folder, sources, landing_of,
     assert_same_rows(result, slow.sql_rows("reporting_sessions", awkward_folder))
 
 
+def test_one_reading_rewrites_only_its_own_site_in_the_hourly_statistics(spark, landing_of, tmp_path, monkeypatch):
+    monkeypatch.setattr("stillwell.storage.table.MAX_ROWS_PER_FILE", 1)
+    landing, job = landing_of("odm1_values"), HourlyStatistics(spark, str(tmp_path))
+    readings = [(number, "db", number % 3, 1, 1, 1, 0, float(number), NOON, 0.0) for number in range(4)]
+    before = set(job.catch_up(landing.deliver(readings[:3])).inputFiles())
+    after = job.catch_up(landing.deliver(readings[3:]))
+    assert len(before - set(after.inputFiles())) == 1
+    assert_same_rows(after.select("site_id", "mean_value"), [(0, 1.5), (1, 1.0), (2, 2.0)])
+    nearby = job.counted.read_near(frame(spark, [("db", 3, NOON)], job.counted.schema))
+    assert "GreaterThanOrEqual(value_id,3)" in plan_of(nearby) and nearby.count() == 1
+
+
+def test_one_reading_rewrites_only_its_own_site_in_the_sessions(spark, landing_of, tmp_path, monkeypatch):
+    monkeypatch.setattr("stillwell.storage.table.MAX_ROWS_PER_FILE", 1)
+    results = frame(spark, [(site, site) for site in range(3)], "result_id long, sampling_feature_id long")
+    landing, job = landing_of("odm2_values"), ReportingSessions(spark, str(tmp_path), results)
+    readings = [(number, number % 3, "1", NOON, 0, 1) for number in range(4)]
+    before = set(job.catch_up(landing.deliver(readings[:3])).inputFiles())
+    after = job.catch_up(landing.deliver(readings[3:]))
+    assert len(before - set(after.inputFiles())) == 1
+    assert_same_rows(after.select("sampling_feature_id", "readings"), [(0, 2), (1, 1), (2, 1)])
+
+
 def test_an_earlier_fetch_that_lands_later_revises_nothing(spark, awkward_folder, sources, landing_of, tmp_path):
     def new_job():
         return DocumentSync(spark, str(tmp_path), feed_work_list(feed_catalog(sources)))
