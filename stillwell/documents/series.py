@@ -16,6 +16,9 @@ from stillwell.storage.scratch import materialize
 
 SERIES_REQUESTS = ("values", "feed")
 
+# Every other verdict rejects a document.
+SOUND_VERDICTS = ("ok", "no_points")
+
 _TIME_SERIES = element(
     sourceInfo=element(siteCode=text_element("siteID")),
     variable=element(variableCode=text_element("variableID"), noDataValue=PLAIN),
@@ -92,7 +95,7 @@ def document_points(documents: DataFrame, *keep: str) -> DataFrame:
 def self_describing(documents: DataFrame) -> DataFrame:
     """The sound documents, with or without points, whose header is complete."""
     pieces = [F.col("header")[name] for name in documents.schema["header"].dataType.names]
-    return documents.where(F.col("verdict").isin("ok", "no_points") & F.concat(*pieces).isNotNull())
+    return documents.where(F.col("verdict").isin(*SOUND_VERDICTS) & F.concat(*pieces).isNotNull())
 
 
 def series_headers(documents: DataFrame) -> DataFrame:

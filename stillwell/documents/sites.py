@@ -22,6 +22,11 @@ def site_codes(responses: DataFrame) -> DataFrame:
     return _sites(responses, "sites").select("response_id", "position", "site_code")
 
 
+def site_ids(responses: DataFrame) -> DataFrame:
+    """The id of every site in each site list, as written there, with the list's ``url``."""
+    return _sites(responses, "sites").select("url", "site_id")
+
+
 def site_directory(responses: DataFrame) -> DataFrame:
     """Each distinct code, id and name that a site list or site details give in full, and how often."""
     key = ["site_code", "site_id", "site_name"]
@@ -76,8 +81,8 @@ def _sites(responses: DataFrame, *request_types: str) -> DataFrame:
     documents = with_root(
         responses.where(wanted & (root_name(F.col("body")) == "sitesResponse")), site=element(siteInfo=_SITE_INFO)
     )
-    sites = documents.select("response_id", F.posexplode("root.site").alias("index", "site"))
-    return sites.select("response_id", (F.col("index") + 1).alias("position"), *_site_columns(F.col("site")))
+    sites = documents.select("response_id", "url", F.posexplode("root.site").alias("index", "site"))
+    return sites.select("response_id", "url", (F.col("index") + 1).alias("position"), *_site_columns(F.col("site")))
 
 
 def _site_columns(site: Column) -> list[Column]:

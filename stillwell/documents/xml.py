@@ -81,7 +81,8 @@ def _wrap_blank_text(body: Column) -> Column:
     """``from_xml`` drops the text of an element with attributes if it is all white space, but not a child's."""
     return F.regexp_replace(
         body,
-        rf">((?:\s|&#(?:9|10|13|32|x9|x[aAdD]|x20);)++)(</{_PREFIX}(?:value|siteCode|variableCode)\s*+>)",
+        rf">((?:\s|&#(?:9|10|13|32|x9|x[aAdD]|x20);|<!\[CDATA\[\s*+\]\]>)++)"
+        rf"(</{_PREFIX}(?:value|siteCode|variableCode)\s*+>)",
         "><blank>$1</blank>$2",
     )
 

@@ -5,14 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stillwell.documents.series import SOUND_VERDICTS
+from stillwell.operators.joins import join_lookup
 from stillwell.points.store import PointStore
 from stillwell.reports import Reports
 from stillwell.sources.web import Transport, fetch_into
 from stillwell.storage.scratch import materialize
 from stillwell.storage.table import Table
 from stillwell.sync.catalogued import report_load
-from stillwell.sync.gauges import LatestFetches, feed_work_list, monthly_requests
-from stillwell.sync.intake import marks_from
+from stillwell.sync.gauges import LatestFetches, document_intake, feed_work_list, monthly_requests
+from stillwell.sync.intake import Intake, marks_from
 from stillwell.sync.load import Load, load_new
 
 
@@ -27,16 +29,22 @@ def fetch_and_load(
 ) -> Load:
     """Request the months that the store lacks up to ``last_day``, land the answers and load them.
 
-    A series is loaded only up to its first month whose answer was lost or damaged. Loading later months would move
-    its mark past the hole; this way the next run asks for that month again.
+    A month whose answer is lost or rejected, for whatever reason, is a hole, and its series is loaded only up to the
+    first day of that month. Loading more would move the mark past the hole; this way the next run asks for it again.
+    Other series do not wait. Besides the reports of a sync, ``waiting_series`` lists every hole with its verdict.
     """
     planned = monthly_requests(feed_work_list(catalog), store.ends(), last_day)
-    requests = materialize(planned.select("series_id", "start_date", F.col("fetch_url").alias("url")))
+    requests = materialize(planned.select("series_id", "start_date", F.col("fetch_url").alias("url")).distinct())
     fetches = LatestFetches.find(requests, fetch_into(responses, requests, transport, connections=connections))
     reports.write("urls_without_points", fetches.without_points(marks_from(store.ends())))
 
-    lost = fetches.documents.where(F.col("verdict").isin("fetch_failed", "empty", "malformed")).select("response_id")
-    holes = fetches.entries.join(lost, "response_id").groupBy("series_id").agg(F.min("start_date").alias("hole"))
-    before_hole = F.col("hole").isNull() | (F.col("start_date") < F.col("hole"))
-    unbroken = LatestFetches(fetches.entries.join(holes, "series_id", "left").where(before_hole), fetches.documents)
-    return report_load(load_new(store, [unbroken.intake()]), reports)
+    rejected = fetches.documents.where(~F.col("verdict").isin(*SOUND_VERDICTS)).select("response_id", "verdict")
+    holes = join_lookup(fetches.entries, rejected, ["response_id"])
+    holes = reports.write("waiting_series", holes.selectExpr("series_id", "start_date", "url AS fetch_url", "verdict"))
+    first_holes = holes.groupBy("series_id").agg(F.min("start_date").cast("timestamp_ntz").alias("hole"))
+
+    readings = document_intake(fetches.entries, fetches.documents, by_url=True).readings()
+    held_back = F.coalesce("reject_reason", F.when(F.col("ts") >= F.col("hole"), "after_hole"))
+    readings = join_lookup(readings, first_holes, ["series_id"], "left").withColumn("reject_reason", held_back)
+    intake = Intake(requests.select("series_id").distinct(), readings, ("series_id",))
+    return report_load(load_new(store, [intake]), reports)

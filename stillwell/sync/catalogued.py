@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillwell.catalog.published import ALL_KINDS, combined_catalog
+from stillwell.concurrency import side_by_side
 from stillwell.points.store import PointStore
 from stillwell.reports import Reports
 from stillwell.schemas import CATALOG, ODM1_IDS, conform, part_of
@@ -57,15 +59,18 @@ def sync_catalog(
         catalog: Published or materialized rows. Filter them to synchronize one network or organization.
         afresh: Discard the stored points and load every series' full history.
     """
+    keyless = catalog.where(F.col("series_id").isNull()).select(*_SYNC_COLUMNS)
+    findings = [partial(reports.write, "rows_without_key", keyless)]
     intakes = [make(catalog, sources) for kind, make in _RELATIONAL_INTAKES.items() if kind in kinds]
     if "feed" in kinds:
         fetches = LatestFetches.find(feed_work_list(catalog), sources["waterml_responses"])
         marks = None if afresh else marks_from(store.ends(), lookback)
-        reports.write("urls_without_points", fetches.without_points(marks))
+        findings.append(partial(reports.write, "urls_without_points", fetches.without_points(marks)))
         intakes.append(fetches.intake())
 
-    reports.write("rows_without_key", catalog.where(F.col("series_id").isNull()).select(*_SYNC_COLUMNS))
-    return report_load(load_afresh(store, intakes) if afresh else load_new(store, intakes, lookback), reports)
+    run = partial(load_afresh, store, intakes) if afresh else partial(load_new, store, intakes, lookback)
+    load, *_ = side_by_side(sources.spark, run, *findings)
+    return report_load(load, reports)
 
 
 def report_load(load: Load, reports: Reports) -> Load:

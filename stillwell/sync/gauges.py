@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillwell.documents.series import document_points, parse_documents, self_describing
@@ -32,24 +32,32 @@ def feed_work_list(catalog: DataFrame, organization: str = FEED_ORGANIZATION) ->
     return feed_urls(catalog.where(F.col("series_id").startswith("usgs_")), organization).dropna().distinct()
 
 
-def document_intake(work_list: DataFrame, documents: DataFrame) -> Intake:
+def document_intake(work_list: DataFrame, documents: DataFrame, by_url: bool = False) -> Intake:
     """The points of parsed documents, for a work list of ``response_id`` and ``series_id``.
 
-    A point needs a number but no offset, since daily values and well readings come without one.
+    A point needs a number but no offset, since daily values and well readings come without one. Of two documents with
+    a point at one time the later response wins or, with ``by_url``, the greater URL, whichever was answered first.
     """
-    rows = document_points(documents).withColumns(
+    rank = {"name": F.col("url")} if by_url else {"number": F.col("response_id")}
+    rows = document_points(documents, "url").withColumns(
         {
             "reject_reason": F.when(F.col("value").isNull(), "value"),
-            "arrival": arrival(F.col("response_id"), position=F.col("position")),
+            "arrival": arrival(**rank, position=F.col("position")),
         }
     )
     return Intake(work_list.select("response_id", "series_id"), rows, ("response_id",))
 
 
+def header_keys(documents: DataFrame) -> DataFrame:
+    """The ``response_id`` of each sound values document with a complete header, and the key that this spells out."""
+    headers = self_describing(documents).select("response_id", "header.*")
+    return headers.select("response_id", wof_key().alias("series_id"))
+
+
 def header_intake(responses: DataFrame) -> Intake:
     """The points of values responses, under the keys that their own headers spell out."""
     documents = materialize(self_describing(parse_documents(responses, ("values",))))
-    return document_intake(documents.select("response_id", "header.*").withColumn("series_id", wof_key()), documents)
+    return document_intake(header_keys(documents), documents)
 
 
 @dataclass(frozen=True)
@@ -66,7 +74,7 @@ class LatestFetches:
         latest = fetches.groupBy("url").agg(F.max("response_id").alias("response_id"))
         entries = materialize(join_lookup(work_list, latest, ["url"], "left"))
         chosen = fetches.join(entries.select("response_id"), "response_id", "left_semi")
-        return cls(entries, materialize(parse_documents(chosen).select("response_id", "verdict", "points")))
+        return cls(entries, materialize(parse_documents(chosen).select("response_id", "url", "verdict", "points")))
 
     def intake(self) -> Intake:
         return document_intake(self.entries, self.documents)
@@ -84,8 +92,7 @@ class LatestFetches:
 
 def fetch_errors(work_list: DataFrame, responses: DataFrame) -> DataFrame:
     """The messages of each series' failed fetches in order of arrival, and whether its latest fetch succeeded."""
-    failed = ~F.col("status").eqNullSafe(200)
-    message = F.coalesce("error", fill("HTTP {status}", status=F.col("status")), F.lit("no answer"))
+    failed, message = _has_failed(), _failure_message()
     by_url = (
         responses.where(F.col("request_type") == "feed")
         .groupBy("url")
@@ -110,6 +117,19 @@ def fetch_errors(work_list: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def fetch_error_counts(work_list: DataFrame, responses: DataFrame) -> DataFrame:
+    """How often and when each series' fetches failed with each message. No row grows with the number of failures."""
+    times = F.min("first_failed_at").alias("first_failed_at"), F.max("last_failed_at").alias("last_failed_at")
+    by_url = (
+        responses.where((F.col("request_type") == "feed") & _has_failed())
+        .withColumns({"first_failed_at": F.col("fetched_at"), "last_failed_at": F.col("fetched_at")})
+        .groupBy("url", _failure_message().alias("message"))
+        .agg(F.count("*").alias("failures"), *times)
+    )
+    by_series = join_lookup(work_list, by_url, ["url"]).groupBy("series_id", "message")
+    return by_series.agg(F.sum("failures").alias("failures"), *times)
+
+
 def monthly_requests(work_list: DataFrame, ends: DataFrame, last_day: date) -> DataFrame:
     """Requests for what the store lacks of each series up to ``last_day``, cut at the ends of months.
 
@@ -132,3 +152,11 @@ def monthly_requests(work_list: DataFrame, ends: DataFrame, last_day: date) -> D
     )
     from_start = replace_query_value(F.col("url"), "startDT", F.col("start_date").cast("string"))
     return slices.withColumn("fetch_url", fill("{url}&endDT={end}", url=from_start, end=F.col("end_date")))
+
+
+def _has_failed() -> Column:
+    return ~F.col("status").eqNullSafe(200)
+
+
+def _failure_message() -> Column:
+    return F.coalesce("error", fill("HTTP {status}", status=F.col("status")), F.lit("no answer"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stillwell.catalog.feed import feed_catalog
 from stillwell.catalog.published import ALL_KINDS, RELATIONAL_KINDS
+from stillwell.concurrency import side_by_side
 from stillwell.operators.joins import union_all
 from stillwell.points.reads import end_times
 from stillwell.points.store import POINT_KEY_WITH_OFFSET, PointStore, working_store
@@ -105,6 +106,12 @@ def errors_by_series(spark: SparkSession, folder: str) -> DataFrame:
     return gauges.fetch_errors(gauges.feed_work_list(feed_catalog(sources)), sources["waterml_responses"])
 
 
+def error_counts_by_series(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each gauge series and message of its failed fetches, with their number."""
+    sources = Sources.from_folder(spark, folder)
+    return gauges.fetch_error_counts(gauges.feed_work_list(feed_catalog(sources)), sources["waterml_responses"])
+
+
 def plan_feed_fetches(spark: SparkSession, folder: str, last_day: date = date(2024, 4, 1)) -> DataFrame:
     """Month-sized requests for what the store lacks of each gauge series."""
     sources = Sources.from_folder(spark, folder)
@@ -115,7 +122,8 @@ def plan_feed_fetches(spark: SparkSession, folder: str, last_day: date = date(20
 def sync_folder(spark: SparkSession, folder: str, store: PointStore, kinds: tuple[str, ...], **options) -> Load:
     """:func:`sync_catalog` with a catalog that is built on the spot from the folder's tables."""
     sources = Sources.from_folder(spark, folder)
-    return sync_catalog(catalog_for_sync(sources, kinds), sources, store, Reports(spark), kinds, **options)
+    catalog, _ = side_by_side(spark, lambda: catalog_for_sync(sources, kinds), store.extents)
+    return sync_catalog(catalog, sources, store, Reports(spark), kinds, **options)
 
 
 def _synced_store(spark: SparkSession, folder: str, kinds: tuple[str, ...], **options) -> DataFrame:

@@ -53,6 +53,7 @@ def write_awkward_tables(folder: Path) -> None:
     for name, rows in tables.items():
         chance.shuffle(rows)
         write_table(folder / f"{name}.parquet", name, rows)
+    write_table(folder / "feed_slice_responses.parquet", "waterml_responses", _slice_responses())
 
 
 def _lookups() -> list:
@@ -292,7 +293,41 @@ def _responses() -> list:
     rows = [("feed", GAUGE_URL.format(n), status, body, "" if status == 503 else None) for n, status, body in feed]
     rows += [(request_type, GAUGE_URL.format(1), 200, body) for request_type, body in others]
     rows += [(request_type, "https://data.example", 404, body) for request_type, body in others[::3]]
-    return [(number, START - number * HOUR, *row) for number, row in enumerate(rows, 1)]
+    return [(number, START - number * HOUR, *row) for number, row in enumerate(rows + _service_responses(), 1)]
+
+
+def _service_responses() -> list:
+    """A service whose first site offers four requests, two of which answer for the same series and time."""
+    service, noon = "https://north.example/wof", "2024-03-10T12:00:00"
+    sites = [site(code=f'<siteCode siteID="{number}">N</siteCode>') for number in (1, 1, 2, 3)]
+    offers = "".join(offered_series(method=f'<method methodID="{number}"/>') for number in ("9", "10", "7", "8", ""))
+    catalog, values = f"<seriesCatalog>{offers}</seriesCatalog>", f"{service}/datavalues?site=1&variable=01&method="
+    answers = [
+        ("sites", f"{service}/sites", sites_document(*sites)),
+        ("sites", "no slash", sites_document(*sites)),
+        ("site_info", f"{service}/siteinfo?site=1", sites_document(site(more=catalog))),
+        ("site_info", f"{service}/siteinfo?site=2", sites_document(site())),
+        ("values", f"{values}9", values_document(value(noon, "9", "-07:00"), value("2024-03-09", "Ice", "-07:00"))),
+        ("values", f"{values}10", values_document(value(noon, "10", ""), value("2024-03-09", "10", ""))),
+        ("values", f"{values}7", values_document(value(noon, "<![CDATA[ ]]>", ""), site="")),
+    ]
+    return [(request_type, url, 200, body) for request_type, url, body in answers]
+
+
+def _slice_responses() -> list:
+    """Two gauges with answers that run past their months. March of the second is answered last with a failure."""
+    months = {
+        ("2024-01-30", "2024-01-31"): [value("2024-01-29", "1"), value("2024-02-01", "2")],
+        ("2024-02-01", "2024-02-29"): [value("2024-02-01", "3"), value("2024-02-01", "4"), value("2024-03-01", "5")],
+        ("2024-03-01", "2024-03-31"): [],
+        ("2024-04-01", "2024-04-01"): [value("2024-02-29T23:59:59", "6"), value("2024-04-01", "7")],
+    }
+    rows = [
+        (f"{GAUGE_URL.format(gauge).replace('2024-01-30', first)}&endDT={last}", 200, feed_document(*points))
+        for gauge in (3, 4)
+        for (first, last), points in reversed(months.items())
+    ]
+    return [(number, START, "feed", *row) for number, row in enumerate([*rows, (rows[5][0], None, None)])]
 
 
 def _stored_points(chance: random.Random) -> list:

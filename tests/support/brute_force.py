@@ -2,9 +2,9 @@
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 from urllib.parse import quote
 from xml.etree import ElementTree
 
@@ -162,11 +162,66 @@ def stored(folder: str) -> dict[tuple, tuple]:
     return as_store(point.values() for point in table_rows(folder, "stored_points"))
 
 
-def gauge_load(folder: str, store: dict[tuple, tuple]) -> tuple[dict[tuple, tuple], list[tuple]]:
-    """The points that a document sync loads into ``store``, and the entries for which it loads none."""
+def marks_of(store: dict[tuple, tuple]) -> dict[str, datetime]:
     marks = defaultdict(lambda: datetime.min)
     for series, ts in store:
         marks[series] = max(marks[series], ts.replace(microsecond=0))
+    return marks
+
+
+def latest_answers(responses: list[dict]) -> dict[str, dict]:
+    return {row["url"]: row for row in sorted(responses, key=lambda response: response["response_id"])}
+
+
+def answer_to(url: str, answers: dict[str, dict]) -> Document:
+    return _judge(answers[url]) if url in answers else Document(0, "", url, "fetch_failed", [None])
+
+
+def store_after_planned_fetches(folder: str) -> list[tuple]:
+    store, answers = stored(folder), latest_answers(table_rows(folder, "feed_slice_responses"))
+    marks, holes = marks_of(store), defaultdict(lambda: date.max)
+    requests = sorted((url, series, start) for series, _, start, _, url in sql_rows("monthly_requests", folder))
+    for url, series, start in requests:
+        if answer_to(url, answers).verdict not in ("ok", "no_points"):
+            holes[series] = min(holes[series], start)
+    for url, series, _ in requests:
+        readings = answer_to(url, answers).readings().items()
+        store |= {(series, ts): point for ts, point in readings if ts >= marks[series] and ts.date() < holes[series]}
+    return store_rows(store)
+
+
+def harvested(folder: str) -> list[tuple]:
+    """What following all site lists gives for each values request."""
+    responses = table_rows(folder, "waterml_responses")
+    urls, answers = {row["response_id"]: row["url"] for row in responses}, latest_answers(responses)
+    offers, wanted = defaultdict(list), set()
+    for response_id, _, _, _, variable, _, _, method, _, _ in offered_series(folder):
+        if variable and method and answers[urls[response_id]]["response_id"] == response_id:
+            offers[urls[response_id]].append(f"variable={variable}&method={method}")
+    for response_id, _, _, site, _ in listed_sites(folder, "sites"):
+        service = urls[response_id].rpartition("/")[0]
+        wanted |= {f"{service}/datavalues?site={site}&{offer}" for offer in offers[f"{service}/siteinfo?site={site}"]}
+
+    points, winners, outcomes = defaultdict(dict), {}, []
+    for (series, ts), (reading, _) in stored(folder).items():
+        points[series][ts] = reading
+    for url in sorted(wanted):
+        document, key = answer_to(url, answers), None
+        if document.is_described:
+            key = wof_key(*[document.header[place] for place in (0, 2, 9, 7, 5)])
+            for ts, (reading, _) in document.readings().items():
+                points[key][ts], winners[key, ts] = reading, url
+        outcomes.append((url, document.verdict, key))
+    wins = Counter(winners.values())
+    return [
+        (url, verdict, key, wins[url], len(points[key]), *max(points[key].items(), default=(None, None)))
+        for url, verdict, key in outcomes
+    ]
+
+
+def gauge_load(folder: str, store: dict[tuple, tuple]) -> tuple[dict[tuple, tuple], list[tuple]]:
+    """The points that a document sync loads into ``store``, and the entries for which it loads none."""
+    marks = marks_of(store)
     latest = {document.url: document for document in documents(folder, "feed")}
     entries = sql_rows("feed_work_list", folder)
 

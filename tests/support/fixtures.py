@@ -43,6 +43,8 @@ def spark_as_if_huge(spark):
 
 @pytest.fixture(scope="session")
 def sample_folder():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

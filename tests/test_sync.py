@@ -5,7 +5,9 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from stillwell.catalog.published import ALL_KINDS
+from stillwell.plain_sql import statement
 from stillwell.plans.gauges import fetch_and_load
+from stillwell.plans.harvest import harvest
 from stillwell.points.store import PointStore, working_store
 from stillwell.reports import Reports
 from stillwell.schemas import CATALOG, ODM2_VALUES, POINTS, RESPONSES
@@ -13,13 +15,14 @@ from stillwell.sources.tables import Sources
 from stillwell.sources.web import Answer
 from stillwell.storage.scratch import materialize
 from stillwell.storage.table import Table
-from stillwell.sync import intake
+from stillwell.sync.audits import preview_load
 from stillwell.sync.catalogued import catalog_for_sync, sync_catalog
-from stillwell.sync.load import load_new
+from stillwell.sync.load import COUNTS, load_new
+from stillwell.sync.queries import sync_folder
 from stillwell.sync.relational import upload_intake
 from tests.support import brute_force as slow
-from tests.support.compare import assert_same_rows, tuples
-from tests.support.frames import frame, plan_of
+from tests.support.compare import assert_same_rows, run_sql, table_rows, tuples
+from tests.support.frames import frame
 from tests.support.stops import Stopped, stopping_before_publication
 from tests.support.waterml import feed_document, value
 
@@ -67,40 +70,89 @@ def test_a_new_run_finishes_a_stopped_one(spark, store, table):
     assert_same_rows(restarted.read(), AFTER_SYNC)
 
 
-def test_a_write_that_is_lost_is_reported(spark, store, monkeypatch):
+@pytest.mark.parametrize(
+    "rows",
+    [UPLOADS, [(1, 1, "1", at(-3_600), 0), (2, 1, "0", at(0.7), 0)], [(1, 1, "9", at(0.7), 0)]],
+    ids=["beyond the end", "insert within the lookback", "correction at the mark"],
+)
+def test_a_write_that_is_lost_is_reported(spark, store, monkeypatch, rows):
     monkeypatch.setattr(store.points, "_write", lambda rows, folder: [])
-    assert tuples(load_new(store, [uploads(spark, UPLOADS)]).series.where("failed").select("series_id")) == [("s1",)]
+    load = load_new(store, [uploads(spark, rows)], lookback=timedelta(days=1))
+    assert tuples(load.series.where("failed").select("series_id")) == [("s1",)]
 
 
-@pytest.mark.parametrize("max_laggards", [1, 4, 1_000])
-def test_narrowing_the_scan_loses_no_due_reading(spark, monkeypatch, max_laggards):
-    monkeypatch.setattr(intake, "MAX_LAGGARDS", max_laggards)
-    days = [datetime(2024, 1, 1) + timedelta(days=day) for day in range(100)]
-    source = uploads(spark, [(1, result, "1", day, 0) for result in range(7) for day in days], results=range(7))
-    ends = [(f"s{result}", days[day]) for result, day in {1: 5, 2: 88, 3: 90, 4: 91, 5: 92, 6: 99}.items()]
-    marks = frame(spark, ends, "series_id string, mark timestamp_ntz")
-
-    recent = source.recent_readings(marks)
-    assert "GreaterThanOrEqual(value_date_time" in plan_of(recent) and recent.count() < 700
-    assert_same_rows(recent.where(intake.is_due()), source.readings(marks).where(intake.is_due()))
+def test_old_unclean_readings_are_counted_however_many_series_there_are(spark, tmp_path):
+    results, old = range(1_500), datetime(2020, 1, 1)
+    store = PointStore(spark, str(tmp_path))
+    store.replace(frame(spark, [(f"s{result}", at(0), 1.0, 0.0) for result in results], POINTS))
+    readings = [("Ice", old), ("1", old), ("2", at(5))]
+    source = uploads(spark, [(1, result, *reading, 0) for result in results for reading in readings], results)
+    preview = tuples(preview_load([source], store.read()).select("series_id", *COUNTS))
+    assert_same_rows(preview, [(f"s{result}", 3, 1, 1, 1, 1) for result in results])
+    assert_same_rows(load_new(store, [source]).series.select("series_id", *COUNTS), preview)
+
+
+@pytest.mark.parametrize(("kind", "prefix"), [("odm1", "wof_"), ("odm2", "uuid_")])
+def test_a_sync_reports_what_its_preview_counts(spark, sample_folder, kind, prefix):
+    load = sync_folder(spark, sample_folder, working_store(spark, sample_folder), (kind,))
+    preview = run_sql(statement("load_preview"), sample_folder).select(["series_id", *COUNTS])
+    expected = [row for row in tuples(preview) if row[0].startswith(prefix)]
+    assert_same_rows(load.series.select("series_id", *COUNTS), expected)
+
+
+# An answer for each verdict that rejects a feed document. The damaged ones are made up for the test.
+REJECTED_ANSWERS = {
+    "fetch_failed": Answer(503),
+    "empty": Answer(200, ""),
+    "malformed": Answer(200, "<ns1:timeSeries"),
+    "no_series": Answer(200, "<html><p>Back soon</p></html>"),
+    "no_sentinel": Answer(200, feed_document(value("2024-02-15", "2"), sentinel="")),
+    "no_values": Answer(200, feed_document().replace("ns1:values", "ns1:notes")),
+    "empty_value": Answer(200, feed_document(value("2024-02-15", ""))),
+    "bad_time": Answer(200, feed_document(value("2024-02-30", "2"))),
+}
 
 
 def test_a_month_that_fails_to_arrive_is_asked_for_again(spark, tmp_path):
-    answers = {f"2024-0{month}": feed_document(value(f"2024-0{month}-15", str(month))) for month in (1, 2, 3)}
-    url = "https://gauges.example/?startDT=2024-01-01"
-    gauge = {"series_id": "usgs_a", "source_organization": "USGS", "source_url": url}
+    answers = {f"2024-0{month}": feed_document(value(f"2024-0{month}-15", str(month))) for month in (2, 3)}
+    answers["2024-01"] = feed_document(value("2024-01-15", "1"), value("2024-02-15", "-1"))
+    februaries = REJECTED_ANSWERS | {"no_points": Answer(200, feed_document())}
+    gauges = [
+        {"series_id": f"usgs_{name}", "source_organization": "USGS", "source_url": f"{name}?startDT=2024-01-01"}
+        for name in februaries
+    ]
     store, responses = PointStore(spark, f"{tmp_path}/store"), Table(spark, f"{tmp_path}/responses", RESPONSES)
 
-    def stored_after_a_run(failing_month):
+    def waiting_after_a_run(failing_month):
         def transport(url):
             month = url[-10:-3]
-            return Answer(503) if month == failing_month else Answer(200, answers[month])
+            return februaries[url.split("?")[0]] if month == failing_month else Answer(200, answers[month])
+
+        reports = Reports(spark)
+        fetch_and_load(frame(spark, gauges, CATALOG), store, responses, reports, transport, date(2024, 3, 20))
+        return reports.read("waiting_series").select("series_id", "fetch_url", "verdict")
+
+    holes = [(f"usgs_{name}", f"{name}?startDT=2024-02-01&endDT=2024-02-29", name) for name in REJECTED_ANSWERS]
+    unhindered = [("usgs_no_points", reading) for reading in (1.0, -1.0, 3.0)]
+    assert_same_rows(waiting_after_a_run(failing_month="2024-02"), holes)
+    assert_same_rows(store.read().select("series_id", "value"), [(hole[0], 1.0) for hole in holes] + unhindered)
+
+    assert waiting_after_a_run(failing_month=None).isEmpty()
+    recovered = [(hole[0], float(month)) for hole in holes for month in (1, 2, 3)]
+    assert_same_rows(store.read().select("series_id", "value"), recovered + unhindered)
+
 
-        fetch_and_load(frame(spark, [gauge], CATALOG), store, responses, Reports(spark), transport, date(2024, 3, 20))
-        return sorted(row.value for row in store.read().collect())
+def test_a_harvest_follows_complete_links_and_names_the_sites_without_series(spark, awkward_folder, tmp_path):
+    recorded = table_rows(awkward_folder, "waterml_responses")
+    answers = {row["url"]: Answer(row["status"], row["body"]) for row in slow.latest_answers(recorded).values()}
+    responses, reports = Table(spark, str(tmp_path), RESPONSES), Reports(spark)
+    site_lists, store = frame(spark, recorded, RESPONSES), working_store(spark, awkward_folder)
 
-    assert stored_after_a_run(failing_month="2024-02") == [1.0]
-    assert stored_after_a_run(failing_month=None) == [1.0, 2.0, 3.0]
+    requests = harvest(site_lists, responses, store, reports, lambda url: answers.get(url, Answer(404)))
+    assert_same_rows(requests, slow.harvested(awkward_folder))
+    assert sorted(row.points_written for row in requests.collect()) == [0, 0, 1, 1]
+    assert_same_rows(reports.read("sites_without_series").select("site_id"), [("007",), ("2",), ("3",)])
+    assert responses.read().count() == responses.read().select("url").distinct().count() == 8
 
 
 def test_all_sources_load_together_and_a_second_run_changes_nothing(spark, awkward_folder):
