@@ -64,7 +64,7 @@ def match_odm2_results(sources: Sources) -> Matches:
     lookups = Lookups(sources, F.lit(ODM2_SOURCE))
     variables = sources["odm_variables"].where(F.col("source_name") == ODM2_SOURCE)
     sites = sources["odm_sites"].where(F.col("source_name") == ODM2_SOURCE)
-    latest = latest_per_result(sources["odm2_values"])
+    latest = sources.newest_times()
     deployers = _deployers(sources["odm2_action_by"], lookups)
     rows = (
         sources["odm2_results"]
@@ -94,11 +94,6 @@ def match_odm2_results(sources: Sources) -> Matches:
     return Matches(rows, requirements)
 
 
-def latest_per_result(values: DataFrame) -> DataFrame:
-    """The newest reading time of each result as ``date_last_updated``, whatever the reading's value."""
-    return values.groupBy("result_id").agg(F.max("value_date_time").alias("date_last_updated"))
-
-
 def _deployers(action_by: DataFrame, lookups: Lookups) -> DataFrame:
     """The organization behind each participant in an action. An organization can appear twice."""
     return (

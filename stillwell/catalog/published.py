@@ -1,6 +1,7 @@
 """Building the whole catalog and publishing it."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from stillwell.catalog.feed import feed_catalog
 from stillwell.catalog.links import EXAMPLE_LINKS, Links
 from stillwell.catalog.odm1 import odm1_catalog
 from stillwell.catalog.odm2 import odm2_catalog
-from stillwell.operators.joins import join_lookup, union_all
+from stillwell.operators.joins import equal_on, join_lookup, union_all
 from stillwell.operators.numbering import number_rows
 from stillwell.schemas import CATALOG, NUMBERED_CATALOG
 from stillwell.sources.jdbc import Database
@@ -17,6 +18,8 @@ from stillwell.sources.tables import Sources
 from stillwell.storage.scratch import materialize
 from stillwell.storage.table import Table
 
+log = logging.getLogger(__name__)
+
 BUILDERS = {"feed": feed_catalog, "odm1": odm1_catalog, "odm2": odm2_catalog}
 ALL_KINDS = tuple(BUILDERS)
 RELATIONAL_KINDS = ("odm1", "odm2")
@@ -26,6 +29,14 @@ class EmptyCatalogError(RuntimeError):
     """A source gave no rows, which usually means a failed export. The published catalog has been kept."""
 
 
+class EmptiedNetworkError(EmptyCatalogError):
+    """The ``networks`` have published rows but no new ones. Dropping uncatalogued series would delete their points."""
+
+    def __init__(self, networks: Sequence[str | None]):
+        super().__init__(f"The new catalog would empty these networks: {', '.join(map(repr, networks))}")
+        self.networks = networks
+
+
 def combined_catalog(sources: Sources, kinds: Sequence[str] = ALL_KINDS, links: Links = EXAMPLE_LINKS) -> DataFrame:
     """The rows of the given kinds of source, unnumbered and not yet computed."""
     return union_all(BUILDERS[kind](sources, links) for kind in kinds)
@@ -57,12 +68,48 @@ def rows_per_network(catalog: DataFrame) -> DataFrame:
     )
 
 
-def publish_to_database(catalog: DataFrame, database: Database, table: str) -> None:
-    """Replace the rows of the relational table that the web front end reads, unless there are none to put there."""
+def refresh_risks(published: DataFrame, built: DataFrame, extents: DataFrame) -> DataFrame:
+    """What each network would lose if ``built`` replaced ``published``.
+
+    Args:
+        extents: The number of stored ``points`` of each ``series_id``.
+
+    Returns:
+        ``network``, ``rows_before``, ``rows_built``, the ``series_at_risk`` that no new row of any network lists, and
+        their ``points_at_risk``.
+    """
+    listed = published.where(F.col("series_id").isNotNull()).select("network", "series_id").distinct()
+    unlisted = listed.join(built.select("series_id").distinct(), "series_id", "left_anti")
+    parts = [
+        published.select("network", F.lit(1).alias("rows_before")),
+        built.select("network", F.lit(1).alias("rows_built")),
+        unlisted.join(extents, "series_id", "left").select(
+            "network", F.lit(1).alias("series_at_risk"), F.col("points").alias("points_at_risk")
+        ),
+    ]
+    counts = ["rows_before", "rows_built", "series_at_risk", "points_at_risk"]
+    return union_all(parts).groupBy("network").agg(*[F.sum(name).alias(name) for name in counts]).fillna(0, counts)
+
+
+def publish_to_database(
+    catalog: DataFrame,
+    database: Database,
+    table: str,
+    columns: Mapping[str, str] | None = None,
+    row_number: str | None = None,
+) -> None:
+    """Replace the rows of the relational table that the web front end reads, unless there are none to put there.
+
+    Args:
+        columns: For each column of the table that is to be filled, its catalog column. By default all, by name.
+        row_number: A column that the database numbers by itself. Its numbering starts again at 1.
+    """
+    if columns:
+        catalog = catalog.select([F.col(ours).alias(theirs) for theirs, ours in columns.items()])
     rows = materialize(catalog)
     if rows.isEmpty():
         raise EmptyCatalogError(f"The new catalog is empty; {table} keeps its rows.")
-    database.replace(rows, table)
+    database.replace(rows, table, row_number)
 
 
 class PublishedCatalog(Table):
@@ -77,9 +124,43 @@ class PublishedCatalog(Table):
         kinds: Sequence[str] = ALL_KINDS,
         links: Links = EXAMPLE_LINKS,
         allow_empty: bool = False,
+        allow_emptied_networks: bool = False,
     ) -> None:
         """Rebuild from the sources. The old rows are replaced once, after every source has been built."""
-        self.replace(numbered_catalog(sources, kinds, links, allow_empty))
+        self.publish(numbered_catalog(sources, kinds, links, allow_empty), allow_emptied_networks)
+
+    def publish(self, built: DataFrame, allow_emptied_networks: bool = False) -> None:
+        """Replace the published rows, unless a network would vanish. Null is a network like any other.
+
+        Raises:
+            EmptiedNetworkError: One would, and ``allow_emptied_networks`` is not set. Nothing has changed.
+        """
+        if not allow_emptied_networks and self.versions.current().paths:
+            emptied = self.read().select("network").subtract(built.select("network")).orderBy("network").collect()
+            if emptied:
+                raise EmptiedNetworkError([row.network for row in emptied])
+        self.replace(built)
+
+    def publish_with_report(
+        self, built: DataFrame, extents: DataFrame, allow_emptied_networks: bool = False
+    ) -> DataFrame:
+        """Try to :meth:`publish`, and return the :func:`refresh_risks` with ``rows_after`` and ``published``."""
+        risks, published = refresh_risks(self.read(), built, extents), True
+        try:
+            self.publish(built, allow_emptied_networks)
+        except EmptiedNetworkError as refusal:
+            log.warning("%s. The published catalog stays.", refusal)
+            published = False
+        after = self.read().groupBy("network").agg(F.count("*").alias("rows_after"))
+        return risks.alias("a").join(after.alias("b"), equal_on(["network"]), "left").select(
+            "a.network",
+            "rows_before",
+            "rows_built",
+            F.coalesce("rows_after", F.lit(0)).alias("rows_after"),
+            "series_at_risk",
+            "points_at_risk",
+            F.lit(published).alias("published"),
+        )
 
     def update_extents(self, points: DataFrame) -> None:
         """Give each row the period and count of its series in ``points``. Rows without points stay as they are."""

@@ -9,10 +9,12 @@ from datetime import date, timedelta
 from pyspark.sql import SparkSession
 
 from stillwell.catalog.feed import feed_catalog
+from stillwell.catalog.front_end import FrontEndTable, usual_columns
 from stillwell.catalog.published import ALL_KINDS, RELATIONAL_KINDS, PublishedCatalog, publish_to_database
 from stillwell.documents.landing import land_documents
 from stillwell.documents.series import SERIES_REQUESTS
 from stillwell.plans.gauges import fetch_and_load
+from stillwell.plans.harvest import harvest
 from stillwell.plans.update import Update, by_network, network_kinds
 from stillwell.points.downloads import Downloads
 from stillwell.points.store import PointStore
@@ -20,11 +22,12 @@ from stillwell.reports import Reports
 from stillwell.schemas import ODM2_VALUES, RESPONSES
 from stillwell.session import build_session
 from stillwell.settings import Settings, read_settings
+from stillwell.sources.jdbc import Database
 from stillwell.sources.odm import from_databases
 from stillwell.sources.tables import Sources, read_feed_list
 from stillwell.sources.web import HttpTransport, fetch_into
 from stillwell.storage.table import Table
-from stillwell.streaming.exports import ExportSync
+from stillwell.streaming.exports import ExportSync, LateReadings, backfill, backfill_table
 from stillwell.streaming.job import read_stream
 from stillwell.sync.gauges import feed_urls
 from stillwell.sync.relational import odm2_work_list
@@ -41,6 +44,7 @@ _OPTIONS = {
     "skip-catalog": {"action": "store_true", "help": "use the catalog as it was last published"},
     "skip-sync": {"action": "store_true", "help": "leave the store alone"},
     "allow-empty": {"action": "store_true", "help": "publish the catalog even if a kind of source gives no rows"},
+    "allow-emptied-networks": {"action": "store_true", "help": "publish the catalog even if a network vanishes"},
     "afresh": {"action": "store_true", "help": "replace the whole store with the full history of this run's series"},
     "lookback-days": {"type": float, "default": 0.0, "help": "read each series again from this far before its mark"},
     "network": {"action": "append", "default": [], "help": "synchronize only this network; may be repeated"},
@@ -49,6 +53,9 @@ _OPTIONS = {
     "folder": {"help": "the folder to read"},
     "request-type": {"choices": SERIES_REQUESTS, "default": "values", "help": "the kind of the documents"},
     "table": {"help": "name of the table in the catalog database"},
+    "row-number": {"help": "column of that table which the database numbers itself; it restarts at 1"},
+    "late": {"help": "location of the job that collects late readings"},
+    "site-list": {"action": "append", "help": "URL of a service's site list; may be repeated"},
     "month": {"type": int, "action": "append", "help": "only this month, as yyyyMM; may be repeated"},
     "every": {"help": "keep running at this interval, such as '5 minutes'"},
     "name": {"help": "package and function, such as analytics.daily_statistics"},
@@ -57,7 +64,7 @@ _OPTIONS = {
 _SOURCES = ("sources", "settings")
 _FEED = ("feed-list", "responses")
 _RUN = ("catalog", "store", "reports")
-_STAGES = ("skip-catalog", "skip-sync", "allow-empty", "afresh", "lookback-days", "network")
+_STAGES = ("skip-catalog", "skip-sync", "allow-empty", "allow-emptied-networks", "afresh", "lookback-days", "network")
 
 
 def update(spark: SparkSession, options: argparse.Namespace, kinds: Sequence[str] = ALL_KINDS) -> None:
@@ -73,6 +80,7 @@ def update(spark: SparkSession, options: argparse.Namespace, kinds: Sequence[str
         rebuild_catalog=not options.skip_catalog,
         sync=not options.skip_sync,
         allow_empty=options.allow_empty,
+        allow_emptied_networks=options.allow_emptied_networks,
         lookback=timedelta(days=options.lookback_days),
         networks=options.network,
         afresh=options.afresh,
@@ -110,11 +118,32 @@ def sync_gauges(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def harvest_services(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load every series that the WaterML services behind the given site lists offer."""
+    responses, reports = Table(spark, options.responses, RESPONSES), Reports(spark, options.reports)
+    urls = spark.createDataFrame([(url,) for url in options.site_list], "url string")
+    site_lists = fetch_into(responses, urls, HttpTransport(), "sites", options.connections)
+    store = PointStore(spark, options.store)
+    requests = harvest(site_lists, responses, store, reports, HttpTransport(), options.connections)
+    reports.write("requests", requests).groupBy("verdict").count().show()
+
+
 def follow_exports(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Stream the logger exports that land in a folder into the store."""
+    """Stream the logger exports that land in a folder into the store and, given --late, collect the late readings."""
     work_list = odm2_work_list(PublishedCatalog(spark, options.catalog).read(), _sources(spark, options))
     exports = read_stream(spark, options.folder, ODM2_VALUES, recursiveFileLookup=True)
-    ExportSync(spark, options.store, work_list).start(exports, options.every).awaitTermination()
+    jobs = [ExportSync(spark, options.store, work_list)]
+    if options.late:
+        jobs.append(LateReadings(spark, options.late, work_list))
+    running = [job.start(exports, options.every) for job in jobs]
+    while running:
+        running = [one for one in running if not one.awaitTermination(1)]
+
+
+def backfill_late(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the late readings that 'follow-exports' has collected into the store."""
+    changes = backfill(PointStore(spark, options.store), backfill_table(spark, options.late))
+    Reports(spark, options.reports).write("changes", changes).groupBy("change").count().show()
 
 
 def fetch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,10 +161,15 @@ def land(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the rows of the web front end's table with the published catalog."""
-    if options.settings.catalog_database is None:
-        raise SystemExit("The settings name no catalog_database.")
-    catalog = PublishedCatalog(spark, options.catalog).read()
-    publish_to_database(catalog, options.settings.catalog_database, options.table)
+    catalog, columns = PublishedCatalog(spark, options.catalog).read(), options.settings.catalog_columns
+    publish_to_database(catalog, _catalog_database(options), options.table, columns, options.row_number)
+
+
+def refresh_front_end(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild the catalog from the sources straight into the web front end's existing table."""
+    columns = options.settings.catalog_columns or usual_columns()
+    table = FrontEndTable(_catalog_database(options), options.table, columns, options.row_number)
+    print(table.refresh(_sources(spark, options), options.settings.links).count(), "rows")
 
 
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -187,10 +221,13 @@ def build_parser() -> argparse.ArgumentParser:
     add(update_networks, _RUN, _SOURCES + _FEED + _STAGES)
     add(sync_odm2, _RUN, (*_SOURCES, "lookback-days"))
     add(sync_gauges, (*_RUN, "responses"), ("until", "connections"))
-    add(follow_exports, ("folder", "catalog", "store"), (*_SOURCES, "every"))
+    add(harvest_services, ("site-list", "responses", "store", "reports"), ("connections",))
+    add(follow_exports, ("folder", "catalog", "store"), (*_SOURCES, "every", "late"))
+    add(backfill_late, ("store", "late", "reports"))
     add(fetch, _FEED, ("connections",))
     add(land, ("folder", "responses"), ("request-type",))
-    add(publish, ("catalog", "settings", "table"))
+    add(publish, ("catalog", "settings", "table"), ("row-number",))
+    add(refresh_front_end, ("settings", "table"), ("sources", "feed-list", "row-number"))
     add(export, ("catalog", "store", "out"))
     add(adopt, ("folder", "store"))
     add(compact, ("store",), ("month",))
@@ -205,6 +242,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(build_session(), options)
 
 
+def _catalog_database(options: argparse.Namespace) -> Database:
+    if options.settings.catalog_database is None:
+        raise SystemExit("The settings name no catalog_database.")
+    return options.settings.catalog_database
+
+
 def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
     if not (options.sources or options.settings.sources or options.feed_list):
         raise SystemExit("Give --sources, or --settings with at least one source database.")

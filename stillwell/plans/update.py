@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stillwell.catalog.links import EXAMPLE_LINKS, Links
 from stillwell.catalog.odm1 import unregistered_databases
 from stillwell.catalog.published import ALL_KINDS, PublishedCatalog, rows_per_network
-from stillwell.points.reads import first_and_last
+from stillwell.concurrency import side_by_side
 from stillwell.points.store import PointStore
 from stillwell.reports import Reports
 from stillwell.sources.tables import Sources
@@ -25,6 +25,7 @@ class Update:
         rebuild_catalog: If off, the catalog is used as it was last published.
         sync: If off, the store is left alone.
         allow_empty: Publish the catalog even if a kind of source gives no rows.
+        allow_emptied_networks: Publish the catalog even if a network would lose all its rows.
         lookback: How far before its mark each series is read again.
         networks: If given, only the series of these networks are synchronized.
         afresh: Replace the whole store with the full history of the synchronized series.
@@ -39,6 +40,7 @@ class Update:
     rebuild_catalog: bool = True
     sync: bool = True
     allow_empty: bool = False
+    allow_emptied_networks: bool = False
     lookback: timedelta = timedelta(0)
     networks: Sequence[str] = ()
     afresh: bool = False
@@ -49,14 +51,16 @@ class Update:
 
     def run(self) -> DataFrame:
         """Run the stages and return, per catalogued series, its points before, written and after."""
+        steps = [self.store.extents]
         if self.rebuild_catalog:
-            self._publish_catalog()
+            steps += [self._publish_catalog, self._report_unregistered]
+        before, *_ = side_by_side(self.sources.spark, *steps)
         published = self.catalog.read()
         series = (
             published.where(F.col("series_id").isNotNull())
             .groupBy("series_id")
             .agg(F.count("*").alias("catalog_rows"))
-            .join(self.store.read().groupBy("series_id").agg(F.count("*").alias("points_before")), "series_id", "left")
+            .join(before.select("series_id", F.col("points").alias("points_before")), "series_id", "left")
         )
         if self.sync:
             chosen = published.where(F.col("network").isin(*self.networks)) if self.networks else published
@@ -65,15 +69,17 @@ class Update:
         else:
             series = series.withColumn("points_written", F.lit(0).cast("long"))
 
-        after = first_and_last(self.store.read()).withColumnRenamed("points", "points_after")
+        after = self.store.extents().withColumnRenamed("points", "points_after")
         counts = ["points_before", "points_written", "points_after"]
         summary = series.join(after, "series_id", "left").fillna(0, counts)
         return summary.select("series_id", "catalog_rows", *counts, "end_ts", "end_value")
 
-    def _publish_catalog(self) -> None:
+    def _report_unregistered(self) -> None:
         if "odm1" in self.kinds:
             self.reports.write("unregistered_databases", unregistered_databases(self.sources))
-        self.catalog.refresh(self.sources, self.kinds, self.links, self.allow_empty)
+
+    def _publish_catalog(self) -> None:
+        self.catalog.refresh(self.sources, self.kinds, self.links, self.allow_empty, self.allow_emptied_networks)
         self.reports.write("rows_per_network", rows_per_network(self.catalog.read()))
 
 

@@ -7,18 +7,19 @@ from pathlib import Path
 
 from stillwell.catalog.links import Links
 from stillwell.sources.jdbc import Database
-from stillwell.sources.odm import Odm1Database, Odm2Database, VariableLevels
+from stillwell.sources.odm import CombinedDatabase, Layout, Odm1Database, Odm2Database, VariableLevels
 
-_LAYOUTS = {"odm1": Odm1Database, "odm2": Odm2Database, "variable_levels": VariableLevels}
+_LAYOUTS = {"odm1": Odm1Database, "odm2": Odm2Database, "variable_levels": VariableLevels, "combined": CombinedDatabase}
 
 
 @dataclass(frozen=True)
 class Settings:
     """What a settings file holds. The README shows its layout."""
 
-    sources: list[Odm1Database | Odm2Database | VariableLevels] = field(default_factory=list)
+    sources: list[Layout] = field(default_factory=list)
     links: Links = field(default_factory=Links)
     catalog_database: Database | None = None
+    catalog_columns: Mapping[str, str] | None = None
 
 
 def read_settings(file: str) -> Settings:
@@ -27,10 +28,11 @@ def read_settings(file: str) -> Settings:
         sources=[_source(**entry) for entry in content.get("sources", [])],
         links=Links(**content.get("links", {})),
         catalog_database=_database(content["catalog_database"]) if "catalog_database" in content else None,
+        catalog_columns=content.get("catalog_columns"),
     )
 
 
-def _source(layout: str, database: Mapping, **details) -> Odm1Database | Odm2Database | VariableLevels:
+def _source(layout: str, database: Mapping, **details) -> Layout:
     return _LAYOUTS[layout](database=_database(database), **details)
 
 

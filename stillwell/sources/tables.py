@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stillwell.schemas import FEED_SERIES, SOURCE_TABLES, conform, no_rows
 from stillwell.storage.csv import read_csv
@@ -19,11 +20,21 @@ class Sources:
     """The tables of ``SOURCE_TABLES`` by name, as in ``sources["odm1_values"]``.
 
     A table is opened when it is first asked for, so a job needs only the tables that it reads.
+
+    Args:
+        open_newest_times: Gives the newest ``value_date_time`` of each ``result_id``, for a source that can find them
+            without sending its readings.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        open_newest_times: Callable[[], DataFrame] | None = None,
+    ):
         self.spark = spark
         self._open_table = open_table
+        self._open_newest_times = open_newest_times
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
@@ -39,7 +50,13 @@ class Sources:
     def with_tables(self, **tables: DataFrame) -> Sources:
         """These sources with some tables taken from elsewhere. Columns are matched by name."""
         given = {name: conform(rows, SOURCE_TABLES[name]) for name, rows in tables.items()}
-        return Sources(self.spark, lambda name: given[name] if name in given else self[name])
+        open_newest_times = None if "odm2_values" in given else self._open_newest_times
+        return Sources(self.spark, lambda name: given[name] if name in given else self[name], open_newest_times)
+
+    def newest_times(self) -> DataFrame:
+        """Each ODM2 ``result_id`` with the time of its newest reading, whatever its value, as ``date_last_updated``."""
+        readings = self._open_newest_times() if self._open_newest_times else self["odm2_values"]
+        return readings.groupBy("result_id").agg(F.max("value_date_time").alias("date_last_updated"))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:

@@ -28,10 +28,15 @@ def test_the_stages_can_run_separately(spark, awkward_folder, tmp_path):
     assert not Downloads(spark, f"{tmp_path}/downloads").read().where("network = 'Community'").isEmpty()
 
     exports = f"--folder={awkward_folder}/odm2_values.parquet"
-    main(["follow-exports", f"--sources={awkward_folder}", exports, catalog, f"--store={tmp_path}/streamed"])
+    tables = [f"--store={tmp_path}/streamed", f"--late={tmp_path}/late"]
+    main(["follow-exports", f"--sources={awkward_folder}", exports, catalog, *tables])
     streamed = PointStore(spark, f"{tmp_path}/streamed")
     assert_same_rows(streamed.read(), slow.sql_rows("store_after_exports", awkward_folder))
 
+    main(["backfill-late", *tables, f"--reports={tmp_path}/backfills"])
+    changes = spark.read.parquet(f"{tmp_path}/backfills/*/changes")
+    assert_same_rows(changes, slow.sql_rows("backfill_changes", awkward_folder))
+
 
 def test_the_networks_update_without_a_feed_and_one_at_a_time(spark, awkward_folder, tmp_path):
     run = [f"--{name}={tmp_path}/{name}" for name in ("catalog", "store", "reports")]

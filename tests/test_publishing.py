@@ -5,13 +5,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from stillwell.catalog.odm1 import odm1_catalog, unregistered_databases
-from stillwell.catalog.published import EmptyCatalogError, PublishedCatalog
+from stillwell.catalog.odm1 import networks, odm1_catalog, unregistered_databases
+from stillwell.catalog.published import EmptiedNetworkError, EmptyCatalogError, PublishedCatalog
 from stillwell.catalog.queries import build_odm1_catalog
 from stillwell.points.downloads import DOWNLOAD, Downloads
 from stillwell.sources.tables import Sources
 from tests.support.compare import assert_same_rows
+from tests.support.frames import frame
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +33,30 @@ def test_an_empty_source_keeps_the_old_catalog_unless_allowed(spark, sources, tm
     assert_same_rows(catalog.read().select("catalog_id"), [(number + 1,) for number in range(gauges.count())])
 
 
+def test_a_refresh_that_empties_a_network_is_refused_unless_allowed(spark, tmp_path):
+    columns, catalog = "network string, series_id string", PublishedCatalog(spark, str(tmp_path))
+    published = [("North", "a"), ("North", "b"), ("North", "b"), (None, None), ("South", "c")]
+    catalog.publish(frame(spark, published, columns))
+    built, extents = frame(spark, [("South", "a")], columns), frame(spark, [("b", 7)], "series_id string, points long")
+    with pytest.raises(EmptiedNetworkError, match="None, 'North'"):
+        catalog.publish(built)
+
+    refused = [("North", 3, 0, 3, 1, 7, False), (None, 1, 0, 1, 0, 0, False), ("South", 1, 1, 1, 1, 0, False)]
+    assert_same_rows(catalog.publish_with_report(built, extents), refused)
+    catalog.publish(built, allow_emptied_networks=True)
+    assert_same_rows(catalog.read().select("network", "series_id"), built)
+
+
+def test_an_empty_database_does_not_take_its_network_out_of_the_catalog(spark, sample_folder, tmp_path):
+    whole, catalog = Sources.from_folder(spark, sample_folder), PublishedCatalog(spark, str(tmp_path))
+    catalog.refresh(whole, ("odm1",))
+    lost = networks(whole).first()
+    others = whole["odm1_series"].where(F.col("source_name") != lost.source_name)
+    with pytest.raises(EmptiedNetworkError) as refusal:
+        catalog.refresh(whole.with_tables(odm1_series=others), ("odm1",))
+    assert refusal.value.networks == [lost.network] and catalog.versions.current().number == 1
+
+
 def test_unregistered_databases_are_named(sources):
     assert_same_rows(unregistered_databases(sources), [("unregistered", 1)])
 
