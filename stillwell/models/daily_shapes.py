@@ -38,7 +38,9 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 6, seed: int = 7) -> DataF
         return shapes.select("series_id", "amplitude", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
     # The fit fails if seeding finds too few centers. Each seeding step finds at least one more.
-    k_means = KMeans(k=clusters, initSteps=clusters, maxIter=10, tol=0.05, seed=seed, predictionCol="cluster")
+    k_means = KMeans(k=clusters, initSteps=clusters, seed=seed, predictionCol="cluster")
+    # Every pass that moves a center lowers the cost, so the fit ends by itself.
+    k_means.setMaxIter(2**31 - 1).setTol(TOLERANCE)
     assigned = k_means.fit(vectors).transform(vectors).drop("features")
 
     # The model's own centers date from before the last assignment.

@@ -1,9 +1,11 @@
 """Finding sensors that drift or shift, and undoing it.
 
 Weather moves all the sensors of a region; a fault moves one. So each series is reduced to daily medians, the part
-that it shares with nearby sites is taken out, and what remains is searched for the day on which a lasting step
-(``shift``) or a steady slope (``drift``) begins. Everything between the readings and the correction has one row
-per series and day, so the calendar bounds each window however densely a series is sampled.
+that it shares with nearby sites and its own seasonal trend are taken out, and what remains is searched for the day on
+which a lasting step (``shift``) or a steady slope (``drift``) begins. A wrong correction does more harm than a missed
+one, so a step must be abrupt, and a slope counts only in a series that otherwise follows its neighbors. Everything
+between the readings and the correction has one row per series and day, so the calendar bounds each window however
+densely a series is sampled.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -21,6 +23,12 @@ _SERIES = list(ODM1_SERIES_KEY)
 # error is this many times that of its neighbors.
 ECHO_FACTOR = 1.5
 
+# A series follows its neighbors if its daily changes correlate this well with theirs.
+MIN_CORRELATION = 0.5
+
+# A step is abrupt if half of it or more comes in one day, and that day's change is this many times the usual one.
+ABRUPT_FACTOR = 4.0
+
 
 def corrected_readings(
     values: DataFrame,
@@ -78,47 +86,60 @@ def _daily_levels(readings: DataFrame) -> DataFrame:
 
 
 def _unexplained(days: DataFrame) -> DataFrame:
-    """The ``residual`` level, centered on 0, after following the region as closely as the series usually does."""
+    """The ``residual`` level that neither the region nor a straight trend explains, and the centered ``time``."""
     whole = Window.partitionBy(_SERIES)
-    coupling = F.greatest(F.regr_slope("change", "regional_change").over(whole), F.lit(0.0))
-    regional_level = F.coalesce(F.sum("regional_change").over(_by_day()), F.lit(0.0))
+    pair = "change", "regional_change"
+    coupling = F.try_divide(F.regr_sxy(*pair).over(whole), F.regr_sxx(*pair).over(whole))
+    squared_correlation = coupling * F.try_divide(F.regr_sxy(*pair).over(whole), F.regr_syy(*pair).over(whole))
+    is_covered = F.count("regional_change").over(whole) * 2 > F.count("*").over(whole)
+    follows = (is_covered & (coupling > 0) & (squared_correlation >= MIN_CORRELATION**2)).eqNullSafe(True)
+    regional_level = F.coalesce(F.when(follows, coupling * F.sum("regional_change").over(_by_day())), F.lit(0.0))
     rows = days.select(
         *_SERIES,
         "variable_name",
         "day",
-        (F.col("level") - coupling * regional_level).alias("residual"),
-        (F.count("regional_change").over(whole) * 2 > F.count("*").over(whole)).alias("has_neighbors"),
+        (F.col("day") - F.avg("day").over(whole)).alias("time"),
+        (F.col("level") - regional_level).alias("residual"),
+        follows.alias("follows_neighbors"),
     )
-    return rows.withColumn("residual", F.col("residual") - F.avg("residual").over(whole))
+    trend = F.avg("residual").over(whole) + F.regr_slope("residual", "time").over(whole) * F.col("time")
+    return rows.withColumn("residual", F.col("residual") - trend)
 
 
 def _best_faults(days: DataFrame, min_days: int) -> DataFrame:
     """For each series, the kind and onset of the fault that explains most of its residuals, by least squares.
 
-    Sums from each day to the end give the fit for every possible onset in one pass. A slope is considered only
-    where there are neighbors, since it cannot otherwise be told from the season.
+    A fault is fitted together with the trend, so it gets no credit for what a season would explain as well. Sums from
+    each day to the end give the fit for every possible onset in one pass.
     """
     whole = Window.partitionBy(_SERIES)
     onwards = Window.partitionBy(_SERIES).orderBy(F.desc("day"))
-    day, residual = F.col("day").cast("double"), F.col("residual")
-    terms = {"n": F.lit(1.0), "t": day, "tt": day * day, "r": residual, "tr": day * residual}
-    sums = days.withColumns({name: F.sum(term).over(onwards) for name, term in terms.items()}).withColumns(
-        {"days": F.count("*").over(whole), "wobble": F.pow(residual - F.lead(residual).over(onwards), 2)}
+    time, residual, step = F.col("time"), F.col("residual"), F.col("step")
+    terms = {"n": F.lit(1.0), "t": time, "tt": time * time, "r": residual, "tr": time * residual}
+    sums = (
+        days.withColumns({name: F.sum(term).over(onwards) for name, term in terms.items()})
+        .withColumns({"days": F.count("*").over(whole), "time_squares": F.sum(time * time).over(whole)})
+        .withColumn("step", residual - F.lead(residual).over(onwards))
+        .withColumns({"wobble": step * step, "other_wobble": F.sum(step * step).over(whole) - step * step})
     )
     n, t, tt, r, tr = (F.col(name) for name in terms)
 
-    def fit(finding: str, total: Column, squares: Column, product: Column) -> Column:
-        """Given the sums of the fault's shape, of its square and of its product with the residual."""
-        size = F.try_divide(product, squares - total * total / F.col("days"))
+    def fit(finding: str, total: Column, squares: Column, with_time: Column, with_residual: Column) -> Column:
+        """Given the sums of the fault's shape, of its square and of its products with the time and the residual."""
+        beyond_trend = squares - total * total / F.col("days") - F.try_divide(with_time * with_time, "time_squares")
+        size = F.try_divide(with_residual, beyond_trend)
         return F.struct(
-            (size * product).alias("explained"),
+            (size * with_residual).alias("explained"),
             F.lit(finding).alias("finding"),
             F.col("day").alias("onset_day"),
             size.alias("size"),
         )
 
-    shift = fit("shift", n, n, r)
-    drift = F.when(F.col("has_neighbors"), fit("drift", t - n * day, tt - 2 * day * t + n * day * day, tr - day * r))
+    shift = fit("shift", n, n, t, r)
+    stands_out = F.col("wobble") * (F.col("days") - 2) >= ABRUPT_FACTOR**2 * F.col("other_wobble")
+    shift = F.when(stands_out & (F.try_divide(step, shift["size"]) >= 0.5), shift)
+    drift = fit("drift", t - n * time, tt - 2 * time * t + n * time * time, tt - time * t, tr - time * r)
+    drift = F.when(F.col("follows_neighbors"), drift)
     has_both_sides = (n >= min_days) & (F.col("days") - n >= min_days)
     best = sums.groupBy(*_SERIES, "variable_name", "days").agg(
         F.max(F.when(has_both_sides, F.greatest(shift, drift))).alias("fault"),
@@ -135,5 +156,5 @@ def _score() -> Column:
     explained = F.col("fault.explained")
     left_over = F.greatest(F.col("variation") - explained, F.col("variation") * TOLERANCE, F.lit(TOLERANCE**2))
     durbin_watson = F.least((F.col("wobble") - F.col("greatest_wobble")) / left_over, F.lit(2.0))
-    independent_days = F.greatest((F.col("days") - 3) * durbin_watson / (4 - durbin_watson), F.lit(1.0))
+    independent_days = F.greatest((F.col("days") - 4) * durbin_watson / (4 - durbin_watson), F.lit(1.0))
     return F.nanvl(F.sqrt(explained / left_over * independent_days), F.lit(None))

@@ -113,6 +113,7 @@ def test_clusters_explain_the_daily_shapes(query, folder, result):
     center = {n: np.mean([shapes[key] for key in shapes if cluster[key] == n], axis=0) for n in set(cluster.values())}
     distance = {key: np.linalg.norm(shape - center[cluster[key]]) for key, shape in shapes.items()}
     assert_same_rows(result, [(key, np.ptp(profiles[key]), cluster[key], distance[key]) for key in shapes])
+    assert all(distance[key] <= np.linalg.norm(shapes[key] - mean) + 1e-6 for key in shapes for mean in center.values())
     in_one_cluster = np.var(list(shapes.values()), axis=0).sum() * len(shapes)
     assert sum(length**2 for length in distance.values()) <= 0.5 * in_one_cluster
 
@@ -153,6 +154,40 @@ def test_only_faulty_series_are_corrected(query, folder, result):
     assert len(sound) > 0.8 * len(rows) and all(row["corrected_value"] == row["data_value"] for row in sound)
 
 
+@pytest.mark.parametrize("query", [models.detect_sensor_drift])
+def test_no_correction_moves_a_sensor_away_from_its_review(query, folder, result):
+    pairs = slow.sql_rows("paired_readings", folder)
+    reviews = {tuple(key): reviewed for *key, _, reviewed in pairs if reviewed not in (None, -9999)}
+    harm = defaultdict(float)
+    columns = ["source_name", "site_id", "variable_id", "local_date_time", "utc_offset"]
+    for *key, level, raw, corrected in tuples(
+        result.select([*columns, "quality_control_level_id", "data_value", "corrected_value"])
+    ):
+        if (reviewed := reviews.get(tuple(key))) is not None:
+            harm[*key[:3], level] += abs(corrected - reviewed) - abs(raw - reviewed)
+    assert harm and max(harm.values()) <= 0
+
+
+def test_a_lone_sensor_is_blamed_for_a_sudden_step_but_not_for_the_season(spark):
+    chance = random.Random(4)
+    courses = [
+        lambda day: 0.2 * day,
+        lambda day: 8 * math.tanh((day - 45) / 12),
+        lambda day: 0.3 * max(day - 50, 0),
+        lambda day: 0.2 * day + 5 * (day >= 40),
+    ]
+    rows = [
+        (day, "db", site, 1, 1, 1, 0, course(day) + chance.gauss(0, 0.2), START + 24 * day * HOUR, 0.0)
+        for site, course in enumerate(courses)
+        for day in range(90)
+    ]
+    places = frame(spark, [(site, "db", "code", None, 10.0 * site, 0.0) for site in range(4)], ODM_SITES)
+    values, variables = frame(spark, rows, ODM1_VALUES), frame(spark, [(1, "db", "T", "Heat")], ODM_VARIABLES)
+    corrected = corrected_readings(values, variables, places).where("correction != 0")
+    ((site, finding, correction),) = tuples(corrected.select("site_id", "finding", "correction").distinct())
+    assert (site, finding, correction) == (3, "shift", pytest.approx(-5, abs=0.3))
+
+
 @pytest.mark.parametrize("short_series", [0, 10_000])
 def test_clipping_long_and_short_series_alike(spark, short_series):
     endless = [1.0, 2.0] * 20 + [10.0**power for power in range(2, 15)]
