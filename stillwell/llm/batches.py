@@ -19,7 +19,10 @@ _supplied_applications: set[str] = set()
 
 
 def map_slices(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str | StructType, slice_bytes: int = SLICE_BYTES
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], Sequence],
+    schema: str | StructType,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply ``work``, which returns the columns of ``schema``, to slices of at most ``slice_bytes`` or of one row."""
     supply_package(rows.sparkSession)

@@ -134,7 +134,9 @@ class PieceLattice:
         return pa.ListArray.from_arrays(np.searchsorted(lasts, bounds).astype(np.int32), ids)
 
 
-def _sample_backward(edges: list[np.ndarray], shares: np.ndarray, starts: np.ndarray, streams: np.ndarray) -> np.ndarray:
+def _sample_backward(
+    edges: list[np.ndarray], shares: np.ndarray, starts: np.ndarray, streams: np.ndarray
+) -> np.ndarray:
     """Walk each stretch from its end, drawing pieces by their shares. Marks each drawn piece on its last character."""
     path = np.zeros_like(edges[0])
     lasts = np.append(starts[1:], len(path)) - 1

@@ -106,11 +106,12 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
 
     labelled = docs.select(doc_id(), text_or_empty().alias("text")).join(F.broadcast(sample), "doc_id")
     texts = labelled.groupBy("turn", "label").agg(F.max("text").alias("text"))
-    vectors = stage(map_slices(texts, vectorize, "turn long, label double, slots binary, values binary")).orderBy("turn")
+    vectors = stage(map_slices(texts, vectorize, "turn long, label double, slots binary, values binary"))
+    in_turn = vectors.orderBy("turn")
     examples = (
         (np.frombuffer(slots, np.int32), np.frombuffer(values, np.float32), label)
         for _ in range(training.epochs)
-        for _, label, slots, values in vectors.toLocalIterator(prefetchPartitions=True)
+        for _, label, slots, values in in_turn.toLocalIterator(prefetchPartitions=True)
     )
     return QualityModel(follow_the_leader(examples, training), training)
 

@@ -53,7 +53,7 @@ def run_corpus_sql(name: str, folder: str) -> pa.Table:
 
 
 def similar_groups(sets: dict[Hashable, set], percent: int) -> dict[Hashable, Hashable]:
-    """For each key, the least one that a chain of sets with this Jaccard similarity leads to, by comparing all pairs."""
+    """For each key, the least one that a chain of sets with this Jaccard similarity leads to. Tries all pairs."""
     by_size = sorted((key for key in sets if sets[key]), key=lambda key: len(sets[key]))
     links = []
     for place, one in enumerate(by_size):

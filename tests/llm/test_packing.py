@@ -78,7 +78,8 @@ def test_sequences_hold_their_pieces_whatever_the_partitioning(spark, spark_in_m
     rows = [(number, prose(chance, chance.randint(0, 40))) for number in range(200)]
     packing, file = Packing(tokens=64, pool_pieces=50), tokenizer_path(PACKING_TOKENIZER)
     packed = pack_pieces(token_pieces(documents(spark, rows), file, 64, 1), packing)
-    assert_same_rows(pack_pieces(token_pieces(documents(spark_in_many_tasks, rows[::-1]), file, 64, 1), packing), packed)
+    reordered = documents(spark_in_many_tasks, rows[::-1])
+    assert_same_rows(pack_pieces(token_pieces(reordered, file, 64, 1), packing), packed)
 
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     for piece in packed.collect():
@@ -93,7 +94,8 @@ def test_repeated_and_null_pieces_are_all_placed_with_their_own_columns(spark):
     packing = Packing(tokens=9, pool_pieces=100)
     packed = pack_pieces(pieces, packing)
     assert_same_rows(packed.drop("sequence_id", "offset"), pieces.drop("offset"))
-    assert 100 <= count_sound_sequences(tuples(packed.select("sequence_id", "offset", "length").fillna(0)), packing) < 104
+    placed = tuples(packed.select("sequence_id", "offset", "length").fillna(0))
+    assert 100 <= count_sound_sequences(placed, packing) < 104
 
 
 def test_no_documents(spark):

@@ -41,7 +41,8 @@ def test_the_query_round_trips_and_sentencepiece_reads_its_ids(spark, sample_fol
     processor = SentencePieceProcessor(model_file=model)
     rows = tuples(sample_segmentations(spark, sample_folder))
     expected = [(key, text, 0, sha256(text.encode()).hexdigest()) for key, text in sample_texts.items()]
-    assert_same_rows([(key, processor.decode(ids), len(ids) - size, digest) for key, ids, size, digest in rows], expected)
+    decoded = [(key, processor.decode(ids), len(ids) - size, digest) for key, ids, size, digest in rows]
+    assert_same_rows(decoded, expected)
 
 
 @pytest.mark.parametrize("text", ["water", "to  be", "éaaaa"])

@@ -45,7 +45,8 @@ def test_the_updates_match_the_rule_applied_weight_by_weight(chance):
         error = 1 / (1 + math.exp(-sum(weight(slot) * value for slot, value in features))) - label
         for slot, value in features:
             gradient = error * value
-            z[slot] += gradient - (math.sqrt(n[slot] + gradient**2) - math.sqrt(n[slot])) / training.alpha * weight(slot)
+            sigma = (math.sqrt(n[slot] + gradient**2) - math.sqrt(n[slot])) / training.alpha
+            z[slot] += gradient - sigma * weight(slot)
             n[slot] += gradient**2
     assert follow_the_leader(examples, training) == pytest.approx([weight(slot) for slot in range(17)], abs=1e-5)
 

@@ -26,9 +26,8 @@ def counted(text):
 
 
 def test_the_query_matches_its_sql(spark, sample_folder):
-    expected = run_corpus_sql("rule_counts", sample_folder)
     result = check_quality_rules(spark, sample_folder).toArrow()
-    assert_same_table(result.select(expected.column_names), expected)
+    assert_same_table(result, run_corpus_sql("rule_verdicts", sample_folder))
     assert all(row["kept"] != row["base_failed"] for row in result.to_pylist())
 
 
@@ -38,8 +37,8 @@ def test_odd_and_borderline_texts_match_brute_force(spark, chance):
     texts += [f"{nine} {prose(chance, filler)}\n{nine}" for filler in (41, 42)]
     rows = [*enumerate(texts), *odd_rows()]
     judged = apply_quality_rules(documents(spark, rows), F.col("source"))
-    expected = [(key, None, *counts, None, False, not counts[-1]) for key, text in rows if (counts := counted(text or ""))]
-    assert_same_rows(judged, expected)
+    measured = [(key, None, *counted(text or "")) for key, text in rows]
+    assert_same_rows(judged, [(*row, None, False, not row[-1]) for row in measured])
 
 
 def test_a_bad_host_is_rejected_but_an_unlucky_small_one_is_not(spark_in_many_tasks, chance):

@@ -33,7 +33,8 @@ def assert_scheduled(placed, shards):
 
 def test_the_query_balances_bytes(spark, sample_folder, sample_texts):
     result = shard_documents(spark, sample_folder).toArrow()
-    expected = [(key, len(text.encode()) + 8, crc32(text.encode()), "bytes", None) for key, text in sample_texts.items()]
+    contents = {key: text.encode() for key, text in sample_texts.items()}
+    expected = [(key, len(content) + 8, crc32(content), "bytes", None) for key, content in contents.items()]
     assert_same_rows(result.drop_columns(["shard", "slot"]), expected)
     assert_scheduled([(sample_texts[row["doc_id"]], row["shard"], row["slot"]) for row in result.to_pylist()], 24)
 
