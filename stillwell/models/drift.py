@@ -86,7 +86,7 @@ def _daily_levels(readings: DataFrame) -> DataFrame:
 
 
 def _unexplained(days: DataFrame) -> DataFrame:
-    """The ``residual`` level that neither the region nor a straight trend explains, and the centered ``time``."""
+    """The ``residual`` level that neither the region nor a steady ``slope`` over the centered ``time`` explains."""
     whole = Window.partitionBy(_SERIES)
     pair = "change", "regional_change"
     coupling = F.try_divide(F.regr_sxy(*pair).over(whole), F.regr_sxx(*pair).over(whole))
@@ -102,15 +102,17 @@ def _unexplained(days: DataFrame) -> DataFrame:
         (F.col("level") - regional_level).alias("residual"),
         follows.alias("follows_neighbors"),
     )
-    trend = F.avg("residual").over(whole) + F.regr_slope("residual", "time").over(whole) * F.col("time")
-    return rows.withColumn("residual", F.col("residual") - trend)
+    trend = F.avg("residual").over(whole) + F.col("slope") * F.col("time")
+    sloped = rows.withColumn("slope", F.regr_slope("residual", "time").over(whole))
+    return sloped.withColumn("residual", F.col("residual") - trend)
 
 
 def _best_faults(days: DataFrame, min_days: int) -> DataFrame:
     """For each series, the kind and onset of the fault that explains most of its residuals, by least squares.
 
-    A fault is fitted together with the trend, so it gets no credit for what a season would explain as well. Sums from
-    each day to the end give the fit for every possible onset in one pass.
+    A fault gets no credit for what a season explains as well: a shift is fitted together with the trend, and a drift,
+    which takes the trend's place, has to beat it. Sums from each day to the end give the fit for every possible onset
+    in one pass.
     """
     whole = Window.partitionBy(_SERIES)
     onwards = Window.partitionBy(_SERIES).orderBy(F.desc("day"))
@@ -124,22 +126,24 @@ def _best_faults(days: DataFrame, min_days: int) -> DataFrame:
     )
     n, t, tt, r, tr = (F.col(name) for name in terms)
 
-    def fit(finding: str, total: Column, squares: Column, with_time: Column, with_residual: Column) -> Column:
-        """Given the sums of the fault's shape, of its square and of its products with the time and the residual."""
-        beyond_trend = squares - total * total / F.col("days") - F.try_divide(with_time * with_time, "time_squares")
-        size = F.try_divide(with_residual, beyond_trend)
+    def fit(finding: str, product: Column, spread: Column, rival: Column | int = 0) -> Column:
+        """Given the product of the fault's shape with the level, the shape's own spread and what it must beat."""
+        size = F.try_divide(product, spread)
         return F.struct(
-            (size * with_residual).alias("explained"),
+            (size * product - rival).alias("explained"),
             F.lit(finding).alias("finding"),
             F.col("day").alias("onset_day"),
             size.alias("size"),
         )
 
-    shift = fit("shift", n, n, t, r)
-    stands_out = F.col("wobble") * (F.col("days") - 2) >= ABRUPT_FACTOR**2 * F.col("other_wobble")
+    count, slope, time_squares = F.col("days"), F.col("slope"), F.col("time_squares")
+    shift = fit("shift", r, n - n * n / count - F.try_divide(t * t, time_squares))
+    stands_out = F.col("wobble") * (count - 2) >= ABRUPT_FACTOR**2 * F.col("other_wobble")
     shift = F.when(stands_out & (F.try_divide(step, shift["size"]) >= 0.5), shift)
-    drift = fit("drift", t - n * time, tt - 2 * time * t + n * time * time, tt - time * t, tr - time * r)
-    drift = F.when(F.col("follows_neighbors"), drift)
+
+    ramp_spread = tt - 2 * time * t + n * time * time - F.pow(t - n * time, 2) / count
+    drift = fit("drift", tr - time * r + slope * (tt - time * t), ramp_spread, rival=slope * slope * time_squares)
+    drift = F.when(F.col("follows_neighbors") & (drift["explained"] > 0), drift)
     has_both_sides = (n >= min_days) & (F.col("days") - n >= min_days)
     best = sums.groupBy(*_SERIES, "variable_name", "days").agg(
         F.max(F.when(has_both_sides, F.greatest(shift, drift))).alias("fault"),
