@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillwell.llm.bloom import BloomLookup
-from stillwell.llm.buckets import as_pairs, link_buckets, shared_buckets, with_sides
+from stillwell.llm.buckets import link_buckets, shared_buckets, with_sides
 from stillwell.llm.columns import WHITE_SPACE, WORD, boxed, doc_key, let, with_text
 from stillwell.llm.staging import stage
 
@@ -75,16 +75,20 @@ def without_duplicate_lines(docs: DataFrame, matching: LineMatching = LineMatchi
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every ``line`` that is not blank, with its ``place`` in the corpus and its hash as ``node``."""
+    # Trimming given characters walks the whole line, so it is spared the lines that begin and end with a visible one.
+    line, raw = F.col("line"), F.col("line").cast("binary")
+    is_padded = F.least(F.substring(raw, 1, 1), F.substring(raw, -1, 1)) <= F.lit(b" ")
     return (
-        docs.select(doc_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(WORD))
-        .select(F.struct("doc_key", "line_no").alias("place"), F.btrim("line", F.lit(WHITE_SPACE)).alias("line"))
-        .withColumn("node", F.xxhash64("line"))
+        docs.select(doc_key(), "text")
+        .select("doc_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .withColumn("line", F.when(is_padded, F.btrim(line, F.lit(WHITE_SPACE))).otherwise(line))
+        .where(line != "")
+        .select(F.struct("doc_key", "line_no").alias("place"), "line", F.xxhash64("line").alias("node"))
     )
 
 
 def _lines_to_remove(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """For each ``doc_key`` that loses lines, their numbers. Only lines with a copy or a candidate are looked at twice."""
+    """For each ``doc_key`` that loses lines, their numbers. Only lines with a copy or a candidate are shuffled."""
     signatures = stage(_band_keys(lines, matching))
     members = shared_buckets(signatures.select("node", F.explode("buckets").alias("bucket")))
 
@@ -140,14 +144,13 @@ class _LineSimilarity:
     matching: LineMatching
 
     def confirm(self, pairs: DataFrame) -> DataFrame:
-        least = Fraction(str(self.matching.threshold))
-
-        def is_similar(sets: Column) -> Column:
-            shared, together = F.array_intersect(sets[0], sets[1]), F.array_union(sets[0], sets[1])
-            return F.size(shared).cast("long") * least.denominator >= F.size(together).cast("long") * least.numerator
-
-        both = F.array(self._shingles(F.col("a.line")), self._shingles(F.col("b.line")))
-        return as_pairs(with_sides(pairs, self.texts).where(let(both, is_similar)))
+        above, below = Fraction(str(self.matching.threshold)).as_integer_ratio()
+        shingles = [self._shingles(F.col(f"{side}.line")) for side in "ab"]
+        sets = with_sides(pairs, self.texts).select("a.node", "b.node", *shingles).toDF("a", "b", "a_set", "b_set")
+        shared, together = (F.size(both("a_set", "b_set")).cast("long") for both in (F.array_intersect, F.array_union))
+        # Behind a generator the test is not pushed down, where it would shingle each line twice.
+        judged = sets.select("a", "b", F.explode(F.array(shared * below >= together * above)).alias("is_similar"))
+        return judged.where("is_similar").select("a", "b")
 
     def sketches(self, nodes: DataFrame) -> DataFrame:
         """Each shingle flips one bit of a bitmap, so two bitmaps differ in no more bits than their sets in members."""
