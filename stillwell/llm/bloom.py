@@ -12,7 +12,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stillwell.llm.staging import stage
 from stillwell.operators.joins import fits_broadcast
 
 # Sixteen bits per key let about one absent key in 700 through.
@@ -37,7 +36,7 @@ class BloomLookup:
         self._entries = F.broadcast(entries) if fits_broadcast(entries) else entries.hint("shuffle_hash")
         self._size = min(max_blocks, entries.count() // KEYS_PER_BLOCK + 1)
         words = [F.bit_or(mask).alias(word) for word, mask in _masks().items()]
-        self._blocks = stage(self._hashed(entries).groupBy("bloom_block").agg(*words))
+        self._blocks = self._hashed(entries).groupBy("bloom_block").agg(*words)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that may have an entry, and those that certainly have none."""

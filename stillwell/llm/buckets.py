@@ -1,15 +1,15 @@
 """From buckets of candidates to the connected components of the similar pairs among them.
 
-A bucket may hold a third of the corpus, so its pairs are never listed. Each member is compared with one pivot, which
-settles a group of near copies in linear work. Two members of one component need no comparison, since a link between
-them would change nothing. What is left, the pairs across components, is searched tile by tile. The components are
-therefore exactly those that comparing all pairs of every bucket would give.
+A bucket may hold a third of the corpus, so its pairs are never listed. Each member is compared with one central pivot,
+which settles a group of near copies in linear work. Two members of one component need no comparison, since a link
+between them would change nothing. What is left, the pairs across components, is searched tile by tile. The components
+are therefore exactly those that comparing all pairs of every bucket would give, whichever pivots are chosen.
 """
 
 import math
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stillwell.llm.bloom import BloomLookup
@@ -37,29 +37,31 @@ class Similarity(Protocol):
 
 
 def shared_buckets(postings: DataFrame) -> DataFrame:
-    """The postings of ``node`` and ``bucket`` whose bucket has another node too, with its least node as ``pivot``."""
-    ranges = postings.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    pivots = stage(ranges.where(F.col("pivot") < F.col("last")).drop("last"))
-    return stage(BloomLookup(pivots, ["bucket"]).inner_join(postings))
+    """The postings of ``node`` and ``bucket`` whose bucket has another node too.
+
+    A node's ``company`` is the summed size of its buckets. It is greatest at the center of a group of near copies.
+    """
+    sizes = stage(postings.groupBy("bucket").count().where(F.col("count") > 1))
+    company = F.sum("count").over(Window.partitionBy("node")).alias("company")
+    return stage(BloomLookup(sizes, ["bucket"]).inner_join(postings).select("bucket", "node", company))
 
 
 def link_buckets(members: DataFrame, similarity: Similarity) -> UnionFind:
     """The sets of nodes that similar pairs within the :func:`shared_buckets` connect."""
-    sets = UnionFind(members.sparkSession)
-    pairs_before = math.inf
+    sets, pairs_before = UnionFind(members.sparkSession), math.inf
+    unsettled = stage(members.groupBy("bucket").agg(F.max_by("node", _centrality()).alias("pivot")))
     while True:
-        others = members.where(F.col("node") != F.col("pivot"))
+        others = members.join(unsettled, "bucket").where(F.col("node") != F.col("pivot"))
         sets.union(similarity.confirm(_distinct_pairs(others, "node", "pivot")))
 
-        others = stage(sets.find(others.select("bucket", "node"), "node", "root"))
-        unsettled = stage(_unsettled_buckets(others))
+        members = stage(sets.find(others.select("bucket", "node", "company"), "node", "root"))
+        unsettled = stage(_unsettled_buckets(members))
         size, outsiders = F.col("size"), F.col("outsiders").cast("double")
         members_left, pairs_left = unsettled.agg(F.sum(size), F.sum(outsiders * size)).first()
         if not members_left:
             return sets
-        members = stage(others.join(unsettled, "bucket"))
         if not PAIRS_PER_MEMBER * members_left < pairs_left <= pairs_before / 2:
-            sets.union(similarity.confirm(_pairs_across_sets(members, similarity)))
+            sets.union(similarity.confirm(_pairs_across_sets(members.join(unsettled, "bucket"), similarity)))
             return sets
         pairs_before = pairs_left
 
@@ -73,22 +75,21 @@ def with_sides(pairs: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def as_pairs(sides: DataFrame) -> DataFrame:
-    """The reverse of :func:`with_sides`."""
-    return sides.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+def _centrality() -> Column:
+    """A node's company, with ties broken alike in all its buckets so that these agree on their pivot."""
+    return F.col("company") + F.xxhash64("node") / 2.0**64
 
 
 def _unsettled_buckets(members: DataFrame) -> DataFrame:
-    """The buckets with several sets: their largest set, and a new pivot from the smallest ones."""
-    lot = F.xxhash64("bucket", "node")
+    """The buckets with several sets: their largest set, and as the new pivot a central member of a small one."""
     sets = members.groupBy("bucket", "root").agg(
-        F.count("*").alias("size"), F.min(lot).alias("lot"), F.min_by("node", lot).alias("pivot")
+        F.count("*").alias("size"), F.max(_centrality()).alias("best"), F.max_by("node", _centrality()).alias("pivot")
     )
     buckets = sets.groupBy("bucket").agg(
         F.sum("size").alias("size"),
         (F.sum("size") - F.max("size")).alias("outsiders"),
         F.max_by("root", "size").alias("main_root"),
-        F.min_by("pivot", F.col("size") + F.col("lot") / 2.0**64).alias("pivot"),
+        F.max_by("pivot", F.col("best") / F.col("size")).alias("pivot"),
     )
     return buckets.where(F.col("outsiders") > 0)
 

@@ -13,11 +13,12 @@ from xxhash import xxh3_128_digest
 
 from stillwell.llm.batches import map_slices
 from stillwell.llm.bloom import BloomLookup
-from stillwell.llm.buckets import as_pairs, link_buckets, shared_buckets, with_sides
+from stillwell.llm.buckets import link_buckets, shared_buckets, with_sides
 from stillwell.llm.columns import boxed, doc_id, text_or_empty
 from stillwell.llm.hamming import HammingIndex
 from stillwell.llm.hashing import ngram_hashes, word_hashes
 from stillwell.llm.staging import stage
+from stillwell.operators.joins import shuffle_partitions
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -44,12 +45,11 @@ def near_duplicates(
     texts = docs.select(doc_id().alias("node"), text_or_empty().cast("binary").alias("text"))
     signed = stage(_sign(texts, shingle_words, index))
 
-    # Each signature turns into over a hundred postings, so the signatures are spread more thinly than their size needs.
-    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     planes = [F.col("signature")[number].alias(name) for number, name in enumerate(index.columns)]
     distinct_sets = signed.dropna().groupBy("digest", "signature").agg(F.min("node").alias("node"))
     signatures = stage(distinct_sets.select("digest", "node", *planes))
-    members = shared_buckets(index.postings(signatures.repartition(spread, "node")))
+    # Each signature turns into over a hundred postings, so they are spread more thinly than their own size calls for.
+    members = shared_buckets(index.postings(signatures.repartition(shuffle_partitions(docs.sparkSession), "node")))
 
     candidates = BloomLookup(stage(members.select("node").distinct()), ["node"])
     similarity = _SetSimilarity(
@@ -96,7 +96,7 @@ def shingle_set(text: bytes, shingle_words: int) -> set[tuple[bytes, ...]]:
 
 
 def _sign(texts: DataFrame, shingle_words: int, index: HammingIndex) -> DataFrame:
-    """Each ``node`` with the size of its set and, unless that is empty, its 128-bit ``digest`` and its ``signature``."""
+    """Each ``node`` with the size of its set and, unless that is empty, a 128-bit ``digest`` and a ``signature``."""
 
     def describe(text: bytes) -> tuple:
         words = word_hashes(text.lower().split())
@@ -134,7 +134,7 @@ class _SetSimilarity:
                 is_similar.append(shared > 0 and shared >= threshold * (len(one) + len(other) - shared))
             return batch.select(["a", "b"]).filter(pa.array(is_similar)).columns
 
-        close = as_pairs(with_sides(pairs, self.signatures).where(self.may_match()))
+        close = with_sides(pairs, self.signatures).where(self.may_match()).select("a.node", "b.node").toDF("a", "b")
         sides = with_sides(stage(close), self.texts).select("a.node", "b.node", "a.text", "b.text")
         return map_slices(sides.toDF("a", "b", "a_text", "b_text"), compare, "a long, b long")
 

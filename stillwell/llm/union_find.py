@@ -11,7 +11,7 @@ class UnionFind:
     """Disjoint sets of whole-number nodes. A set's root is its least node.
 
     Only nodes that are not roots have a row, and between calls each points straight at its root. The number of sets
-    that still have a link at least halves in every two passes (Shiloach and Vishkin, 1982). No step gathers a set:
+    that still have a link at least halves in every pass, as in Borůvka's algorithm. No step gathers a set:
     roots are chosen by a partial aggregate, and adaptive execution splits the joins on a huge set's root.
     """
 
@@ -22,26 +22,31 @@ class UnionFind:
         """``rows`` with the root of their column ``node`` in the column ``root``."""
         return _follow(self._parents, rows, node, root)
 
-    def apart(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of nodes ``a`` and ``b`` that are in different sets, with ``a_root`` and ``b_root``."""
-        return self.find(self.find(pairs, "a", "a_root"), "b", "b_root").where(F.col("a_root") != F.col("b_root"))
-
     def union(self, links: DataFrame) -> None:
         """Merge the sets of the nodes ``a`` and ``b`` of every link."""
-        roots = F.greatest("a_root", "b_root").alias("a"), F.least("a_root", "b_root").alias("b")
-        while not (links := stage(self.apart(links).select(*roots).distinct())).isEmpty():
-            hooks = links.groupBy(F.col("a").alias("child")).agg(F.min("b").alias("parent"))
-            self._parents = _compress(stage(self._parents.unionByName(hooks)))
+        while not (links := stage(self._between_roots(links))).isEmpty():
+            self._parents = _compress(stage(self._parents.unionByName(_hooks(links))))
+
+    def _between_roots(self, links: DataFrame) -> DataFrame:
+        found = self.find(self.find(links, "a", "a_root"), "b", "b_root")
+        roots = found.select(F.least("a_root", "b_root").alias("a"), F.greatest("a_root", "b_root").alias("b"))
+        return roots.where(F.col("a") != F.col("b")).distinct()
+
+
+def _hooks(links: DataFrame) -> DataFrame:
+    """Hook each linked root to its least neighbor, or to that one's least neighbor. Parents are always less."""
+    both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("child", "neighbor"))
+    least = stage(both_ways.groupBy("child").agg(F.min("neighbor").alias("parent")))
+    hooks = _follow(least, least, "parent", "next").select("child", F.least("parent", "next").alias("parent"))
+    return hooks.where(F.col("parent") < F.col("child"))
 
 
 def _compress(parents: DataFrame) -> DataFrame:
-    """Point every node at its grandparent until none moves. Each pass halves the depth of the trees."""
-    while True:
-        moved = (F.col("parent") != F.col("grandparent")).alias("moved")
-        jumped = stage(_follow(parents, parents, "parent", "grandparent").select("child", "grandparent", moved))
-        parents = jumped.select("child", F.col("grandparent").alias("parent"))
-        if jumped.where("moved").isEmpty():
-            return parents
+    """Point every node at its grandparent until all point at roots. Each pass halves the depth of the trees."""
+    while not parents.select("parent").distinct().intersect(parents.select("child")).isEmpty():
+        jumped = _follow(parents, parents, "parent", "grandparent")
+        parents = stage(jumped.select("child", F.col("grandparent").alias("parent")))
+    return parents
 
 
 def _follow(parents: DataFrame, rows: DataFrame, node: str, target: str) -> DataFrame:
