@@ -1,9 +1,10 @@
 """From buckets of candidates to the connected components of the similar pairs among them.
 
 A bucket may hold a third of the corpus, so its pairs are never listed. Each member is compared with one central pivot,
-which settles a group of near copies in linear work. Two members of one component need no comparison, since a link
-between them would change nothing. What is left, the pairs across components, is searched tile by tile. The components
-are therefore exactly those that comparing all pairs of every bucket would give, whichever pivots are chosen.
+which settles a group of near copies in linear work, and the buckets of one pivot, which mostly repeat each other, then
+count as one. Two members of one component need no comparison, since a link between them would change nothing. What is
+left, the pairs across components, is searched tile by tile. So no similar pair that shares a bucket stays apart,
+whichever pivots are chosen.
 """
 
 import math
@@ -52,9 +53,10 @@ def link_buckets(members: DataFrame, similarity: Similarity) -> UnionFind:
     unsettled = stage(members.groupBy("bucket").agg(F.max_by("node", _centrality()).alias("pivot")))
     while True:
         others = members.join(unsettled, "bucket").where(F.col("node") != F.col("pivot"))
-        sets.union(similarity.confirm(_distinct_pairs(others, "node", "pivot")))
+        around_pivots = stage(others.select(F.col("pivot").alias("bucket"), "node", "company").distinct())
+        sets.union(similarity.confirm(around_pivots.select(F.col("bucket").alias("a"), F.col("node").alias("b"))))
 
-        members = stage(sets.find(others.select("bucket", "node", "company"), "node", "root"))
+        members = stage(sets.find(around_pivots, "node", "root"))
         unsettled = stage(_unsettled_buckets(members))
         size, outsiders = F.col("size"), F.col("outsiders").cast("double")
         members_left, pairs_left = unsettled.agg(F.sum(size), F.sum(outsiders * size)).first()

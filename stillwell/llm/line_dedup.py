@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stillwell.llm.bloom import BloomLookup
 from stillwell.llm.buckets import link_buckets, shared_buckets, with_sides
 from stillwell.llm.columns import WHITE_SPACE, WORD, boxed, doc_key, let, with_text
+from stillwell.llm.parity import may_be_similar, parity_sketches
 from stillwell.llm.staging import stage
 
 # Lines are shingled as UTF-16, where the n-th character is found without a scan.
@@ -18,9 +19,6 @@ _CHAR_BYTES = 2
 _BAND_ROWS = 4
 _SHINGLES_PER_ROW = 24
 
-# The 64-bit words of the bitmap that screens pairs.
-_PARITY_WORDS = [f"parity_{number}" for number in range(16)]
-
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -153,20 +151,11 @@ class _LineSimilarity:
         return judged.where("is_similar").select("a", "b")
 
     def sketches(self, nodes: DataFrame) -> DataFrame:
-        """Each shingle flips one bit of a bitmap, so two bitmaps differ in no more bits than their sets in members."""
-        word, bit = F.pmod(F.shiftright("shingle", 6), len(_PARITY_WORDS)), F.expr("shiftleft(1L, int(shingle & 63))")
-        words = [F.bit_xor(F.when(word == no, bit).otherwise(0)).alias(name) for no, name in enumerate(_PARITY_WORDS)]
-        return stage(
-            self.texts.join(nodes, "node")
-            .select("node", F.explode(F.array_distinct(self._shingles(F.col("line")))).alias("shingle"))
-            .groupBy("node")
-            .agg(F.count("*").alias("shingles"), *words)
-        )
+        members = F.array_distinct(self._shingles(F.col("line"))).alias("members")
+        return parity_sketches(self.texts.join(nodes.hint("shuffle_hash"), "node").select("node", members))
 
     def may_match(self) -> Column:
-        above, below = Fraction(str(self.matching.threshold)).as_integer_ratio()
-        differing = F.expr(" + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _PARITY_WORDS)).cast("long")
-        return differing * (below + above) <= (F.col("a.shingles") + F.col("b.shingles")) * (below - above)
+        return may_be_similar(Fraction(str(self.matching.threshold)))
 
     def _shingles(self, line: Column) -> Column:
         width = self.matching.shingle_chars * _CHAR_BYTES

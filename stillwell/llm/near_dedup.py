@@ -17,6 +17,7 @@ from stillwell.llm.buckets import link_buckets, shared_buckets, with_sides
 from stillwell.llm.columns import boxed, doc_id, text_or_empty
 from stillwell.llm.hamming import HammingIndex
 from stillwell.llm.hashing import ngram_hashes, word_hashes
+from stillwell.llm.parity import may_be_similar, parity_sketches
 from stillwell.llm.staging import stage
 from stillwell.operators.joins import shuffle_partitions
 
@@ -95,15 +96,20 @@ def shingle_set(text: bytes, shingle_words: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[offset:] for offset in range(min(shingle_words, len(words)))), strict=False))
 
 
+def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    """The sorted 64-bit hashes of the :func:`shingle_set`."""
+    words = word_hashes(text.lower().split())
+    shingles = np.sort(ngram_hashes(words, min(shingle_words, len(words))))
+    return np.append(shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]])
+
+
 def _sign(texts: DataFrame, shingle_words: int, index: HammingIndex) -> DataFrame:
     """Each ``node`` with the size of its set and, unless that is empty, a 128-bit ``digest`` and a ``signature``."""
 
     def describe(text: bytes) -> tuple:
-        words = word_hashes(text.lower().split())
-        if not len(words):
+        shingles = _shingle_hashes(text, shingle_words)
+        if not len(shingles):
             return 0, None, None
-        shingles = np.sort(ngram_hashes(words, min(shingle_words, len(words))))
-        shingles = shingles[np.append(True, shingles[1:] != shingles[:-1])]
         return len(shingles), xxh3_128_digest(shingles.tobytes()), index.sign(shingles)
 
     def sign_slice(batch: pa.RecordBatch) -> Sequence:
@@ -134,12 +140,18 @@ class _SetSimilarity:
                 is_similar.append(shared > 0 and shared >= threshold * (len(one) + len(other) - shared))
             return batch.select(["a", "b"]).filter(pa.array(is_similar)).columns
 
-        close = with_sides(pairs, self.signatures).where(self.may_match()).select("a.node", "b.node").toDF("a", "b")
-        sides = with_sides(stage(close), self.texts).select("a.node", "b.node", "a.text", "b.text")
+        close = with_sides(pairs, self.signatures).where(self.index.is_close()).select("a.node", "b.node")
+        sides = with_sides(stage(close.toDF("a", "b")), self.texts).select("a.node", "b.node", "a.text", "b.text")
         return map_slices(sides.toDF("a", "b", "a_text", "b_text"), compare, "a long, b long")
 
     def sketches(self, nodes: DataFrame) -> DataFrame:
-        return self.signatures
+        shingle_words = self.shingle_words
+
+        def shingle(batch: pa.RecordBatch) -> Sequence:
+            sets = [_shingle_hashes(text, shingle_words).view(np.int64) for text in batch["text"].to_pylist()]
+            return batch["node"], sets
+
+        return parity_sketches(map_slices(self.texts.join(nodes, "node"), shingle, "node long, members array<long>"))
 
     def may_match(self) -> Column:
-        return self.index.is_close()
+        return may_be_similar(self.threshold)

@@ -8,7 +8,7 @@ from stillwell.llm.buckets import link_buckets, shared_buckets
 from stillwell.llm.staging import stage
 from stillwell.llm.union_find import UnionFind
 from tests.llm.corpus import least_reachable
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, tuples
 from tests.support.frames import frame
 
 
@@ -45,12 +45,13 @@ def test_unions_in_several_calls_join_chains_and_stars(spark, chance):
     assert_same_rows(sets.find(spark.range(1_000), "id", "root"), least_reachable(range(1_000), links).items())
 
 
-def test_no_link_within_a_bucket_is_lost(spark, chance, monkeypatch):
+def test_no_link_within_a_bucket_is_lost_and_none_is_made_up(spark, chance, monkeypatch):
     monkeypatch.setattr("stillwell.llm.buckets.TILE_MEMBERS", 16)
     buckets = [chance.sample(range(1_000), size) for size in (1, 2, 3, 10, 40, 200)]
-    links = [(a, b) for nodes in buckets for a, b in combinations(nodes, 2) if abs(a - b) <= 3]
-    expected = least_reachable({node for nodes in buckets for node in nodes}, links)
-    assert_same_rows(linked(spark, buckets, Closeness(3)), expected.items())
+    roots = dict(tuples(linked(spark, buckets, Closeness(3))))
+    assert all(roots[a] == roots[b] for nodes in buckets for a, b in combinations(nodes, 2) if abs(a - b) <= 3)
+    true_roots = least_reachable(roots, [(a, b) for a, b in combinations(roots, 2) if abs(a - b) <= 3])
+    assert all(true_roots[node] == true_roots[root] for node, root in roots.items())
 
 
 def test_a_huge_group_takes_linear_work_even_behind_an_unlike_pivot(spark):
