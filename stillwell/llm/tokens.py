@@ -1,8 +1,10 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
+import re
+import struct
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain, islice, pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +23,8 @@ ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 600_000
 REMEMBERED_WORD_BYTES = 24
 
+_PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
+
 
 def token_pieces(
     docs: DataFrame, tokenizer_file: str, piece_tokens: int, end_id: int, word_by_word: bool = False
@@ -33,7 +37,7 @@ def token_pieces(
     Args:
         tokenizer_file: A file of the ``tokenizers`` library. Only the submitting machine needs it.
         word_by_word: Tokenize each distinct word once. This is several times faster, and gives the same ids for a
-            tokenizer that splits at white space and drops it.
+            tokenizer that lower-cases, splits at white space and punctuation, and drops the white space.
 
     Returns:
         ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``.
@@ -63,6 +67,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
 
     def whole(self, texts: pa.Array) -> list[bytes]:
@@ -81,14 +86,27 @@ class _Encoder:
             self._known = dict(islice(self._known.items(), REMEMBERED_WORDS * 3 // 4))
         found = list(map(self._known.get, words))
         new = [place for place, ids in enumerate(found) if ids is None]
-        chunks = (new[first : first + 256] for first in range(0, len(new), 256))
-        encoded = chain.from_iterable(self._encode_words([words[place] for place in chunk]) for chunk in chunks)
-        for place, ids in zip(new, encoded, strict=True):
-            found[place] = ids
-            if len(words[place]) <= REMEMBERED_WORD_BYTES:
-                self._known[words[place]] = ids
+        for place in new:
+            if plain := _PLAIN_WORD.fullmatch(words[place]):
+                found[place] = self._spell(plain[1].lower()) + self._spell(plain[2])
+        others = (place for place in new if found[place] is None)
+        while chunk := list(islice(others, 256)):
+            for place, ids in zip(chunk, self._encode_words([words[place] for place in chunk]), strict=True):
+                found[place] = self._remember(words[place], ids)
         return found
 
+    def _spell(self, part: bytes) -> bytes:
+        """The ids of a word that needs neither normalizing nor splitting, which take most of the tokenizer's time."""
+        if (ids := self._known.get(part)) is None:
+            tokens = self._model.tokenize(part.decode())
+            ids = self._remember(part, struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens]))
+        return ids
+
+    def _remember(self, word: bytes, ids: bytes) -> bytes:
+        if len(word) <= REMEMBERED_WORD_BYTES:
+            self._known[word] = ids
+        return ids
+
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         texts = [word.decode(errors="replace") for word in words]
         encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
