@@ -17,9 +17,10 @@ from stillwell.llm.bloom import BloomLookup
 from stillwell.llm.columns import boxed, doc_key, let, running_sums, text_or_empty, with_text
 from stillwell.llm.staging import stage
 
-# The most code points between two parts of one credential.
+# The most code points between the values of two parts of one credential.
 REACH = 200
 
+_PLACES = ("start", "value_start", "end")
 _PARAGRAPH_BREAK = r"\n[\x20\t\r]*\n"
 _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]+"
@@ -29,7 +30,7 @@ _SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)" + _IS_SET_TO
 
 @dataclass(frozen=True)
 class Part:
-    """One kind of credential part: a ``value`` pattern, after a ``lead`` that is not part of the span.
+    """One kind of credential part: a ``value`` pattern, perhaps after a ``lead`` such as its name.
 
     Matches are taken leftmost and without overlap, and then those whose value does not match ``condition`` are dropped.
     The patterns must not have capturing groups.
@@ -67,10 +68,11 @@ PARTS = STRONG_PARTS + WEAK_PARTS
 
 
 def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = REACH) -> DataFrame:
-    """Each ``doc_id`` with its ``spans``: structs of ``start``, ``end``, ``kind`` and ``weak``.
+    """Each ``doc_id`` with its ``spans``: structs of ``start``, ``value_start``, ``end``, ``kind`` and ``weak``.
 
-    Positions count code points from 0, with the end excluded. Spans are ordered by start and then as in ``parts``;
-    those of different kinds may overlap. The texts are read once, and only the positions of their parts are shuffled.
+    A span is a whole match, whose value follows its lead. Positions count code points from 0, with the end excluded.
+    Spans are ordered by start and then as in ``parts``; those of different kinds may overlap. The texts are read once,
+    and only the positions of their parts are shuffled.
 
     A null or empty text has no spans. Every row gives one result from its own text, also a repeated row or one with a
     null id. Other columns are ignored.
@@ -83,9 +85,9 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = RE
 def redact_secrets(
     docs: DataFrame, placeholder: str = "[SECRET]", parts: Sequence[Part] = PARTS, reach: int = REACH
 ) -> DataFrame:
-    """All documents with all their columns, each span of :func:`find_secrets` replaced by ``placeholder``.
+    """All documents with all their columns, each value that :func:`find_secrets` finds replaced by ``placeholder``.
 
-    Overlapping spans share one placeholder. Documents without a span, null texts among them, stay as they are and are
+    Overlapping values share one placeholder. Documents without a span, null texts among them, stay as they are and are
     not shuffled.
     """
     lookup = BloomLookup(_reported_spans(_candidates(docs, parts), reach), ["doc_key"])
@@ -102,9 +104,7 @@ def _candidates(docs: DataFrame, parts: Sequence[Part]) -> DataFrame:
         traits = {"rank": rank, "kind": part.kind, "is_secret": part.role == "secret", "weak": part.weak}
         matches = F.filter(_matches(text, part.lead, part.value), lambda match: match["value"].rlike(part.condition))
         constants = [F.lit(value).alias(name) for name, value in traits.items()]
-        return F.transform(
-            matches, lambda match: F.struct(match["start"].alias("start"), match["end"].alias("end"), *constants)
-        )
+        return F.transform(matches, lambda match: F.struct(*[match[name].alias(name) for name in _PLACES], *constants))
 
     breaks = F.when(F.exists("parts", lambda part: part["weak"]), _matches(text, "", _PARAGRAPH_BREAK)["start"])
     return stage(
@@ -116,19 +116,19 @@ def _candidates(docs: DataFrame, parts: Sequence[Part]) -> DataFrame:
 
 
 def _matches(text: Column, lead: str, value: str) -> Column:
-    """The ``value``, ``start`` and ``end`` of each match. The lengths of the matches and of their gaps place them."""
+    """The ``value`` and the positions of each match, which follow from the lengths of the matches and their gaps."""
     pattern = f"{lead}({value})"
 
+    def describe(match: Column, end: Column) -> Column:
+        places = end - F.length(match["whole"]), end - F.length(match["value"]), end
+        return F.struct(match["value"].alias("value"), *[one.alias(name) for one, name in zip(places, _PLACES)])
+
     def place(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         wholes = F.regexp_extract_all(text, F.lit(pattern), 0)
         ends = running_sums(F.zip_with(gaps, wholes, lambda gap, whole: F.length(gap) + F.length(whole)))
-        placed = F.zip_with(
-            values,
-            ends,
-            lambda one, end: F.struct(one.alias("value"), (end - F.length(one)).alias("start"), end.alias("end")),
-        )
-        return F.when(F.size(values) > 0, placed).otherwise(F.array())
+        matches = F.zip_with(wholes, values, lambda whole, one: F.struct(whole.alias("whole"), one.alias("value")))
+        return F.when(F.size(values) > 0, F.zip_with(matches, ends, describe)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 1), place)
 
@@ -154,12 +154,13 @@ def _reported_spans(candidates: DataFrame, reach: int) -> DataFrame:
     meets only the few others around it, however many a paragraph holds.
     """
     found = candidates.select("doc_key", F.inline("parts"))
+    start, end = F.col("value_start"), F.col("end")
 
     def in_cells(rows: DataFrame, margin: int) -> DataFrame:
-        first, last = (F.floor(edge / (reach + 1)) for edge in (F.col("start") - margin, F.col("end") + margin))
+        first, last = (F.floor(edge / (reach + 1)) for edge in (start - margin, end + margin))
         return rows.withColumn("cell", F.explode(F.sequence(first, last)))
 
-    gap = F.greatest(F.col("other.start") - F.col("own.end"), F.col("own.start") - F.col("other.end"))
+    gap = F.greatest(F.col("other.value_start") - F.col("own.end"), F.col("own.value_start") - F.col("other.end"))
     completes = [
         *(F.col(f"own.{name}") == F.col(f"other.{name}") for name in ("doc_key", "scope", "cell")),
         F.col("own.is_secret") != F.col("other.is_secret"),
@@ -167,19 +168,20 @@ def _reported_spans(candidates: DataFrame, reach: int) -> DataFrame:
     ]
     weak = in_cells(found.where("weak"), reach).alias("own")
     linked = weak.join(in_cells(found, 0).hint("merge").alias("other"), completes, "left_semi").drop("cell")
-    spans = F.sort_array(F.collect_set(F.struct("start", "rank", "end", "kind", "weak")))
+    spans = F.sort_array(F.collect_set(F.struct("start", "rank", "value_start", "end", "kind", "weak")))
     unranked = F.transform(spans, lambda span: span.dropFields("rank")).alias("spans")
     return stage(found.where(~F.col("weak")).unionByName(linked).groupBy("doc_key").agg(unranked))
 
 
 def _between(text: Column, spans: Column) -> Column:
-    """The stretches of a text that no span covers.
+    """The stretches of a text that no span's value covers.
 
     With starts and ends sorted apart, the text is free exactly from the n-th end to the start after the n-th. It is
     sliced as UTF-32, where finding a position takes no scan.
     """
     froms = F.array_prepend(F.sort_array(spans["end"]), 0)
-    stretches = F.arrays_zip(froms.alias("from"), F.array_append(spans["start"], F.length(text)).alias("to"))
+    tos = F.array_append(F.sort_array(spans["value_start"]), F.length(text))
+    stretches = F.arrays_zip(froms.alias("from"), tos.alias("to"))
     free = F.filter(stretches, lambda one: one["from"] <= one["to"])
 
     def cut(wide: Column) -> Column:

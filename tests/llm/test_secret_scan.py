@@ -18,24 +18,24 @@ STRONG = [
 
 
 def plain_spans(text):
-    """Start, end, kind and weakness of each finding, by trying every pair of parts."""
+    """Start, start of the value, end, kind and weakness of each finding, by trying every pair of parts."""
     parts = [
-        (*match.span(1), kind, False, is_secret)
+        (match.start(), *match.span(1), kind, False, is_secret)
         for kind, is_secret, pattern, least in STRONG
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
     ] + [
-        (*match.span(1), part.kind, True, part.role == "secret")
+        (match.start(), *match.span(1), part.kind, True, part.role == "secret")
         for part in WEAK_PARTS
         for match in re.finditer(f"{part.lead}({part.value})", text, re.ASCII)
         if re.search(part.condition, match[1])
     ]
 
     def complete(one, other):
-        (_, end, *_), (start, *_) = sorted([one, other])
-        return one[4] != other[4] and 0 <= start - end <= REACH and not re.search(r"\n[ \t\r]*\n", text[end:start])
+        end, start = min(one[2], other[2]), max(one[1], other[1])
+        return one[5] != other[5] and 0 <= start - end <= REACH and not re.search(r"\n[ \t\r]*\n", text[end:start])
 
-    reported = [part[:4] for part in parts if not part[3] or any(complete(part, other) for other in parts)]
+    reported = [part[:5] for part in parts if not part[4] or any(complete(part, other) for other in parts)]
     return sorted(reported, key=lambda span: span[0])
 
 
@@ -45,13 +45,13 @@ def found_spans(docs):
 
 def test_the_query_matches_brute_force(spark, sample_folder):
     def listed(spans):
-        return ",".join(f"{kind}:{start}:{end}" for start, end, kind, _ in spans)
+        return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind, _ in spans)
 
     folder, expected = str(Path(sample_folder).with_name("sf0.1")), []
     for row in table_rows(folder, "documents"):
         spans = plain_spans(row["text"])
-        counts = [sum(span[2] == kind for span in spans) for kind, *_ in STRONG]
-        digest = sha256(listed(span for span in spans if not span[3]).encode()).hexdigest()
+        counts = [sum(span[3] == kind for span in spans) for kind, *_ in STRONG]
+        digest = sha256(listed(span for span in spans if not span[4]).encode()).hexdigest()
         expected.append((row["doc_id"], *counts, digest, listed(spans)))
     assert any(spans for *_, spans in expected)
     assert_same_rows(scan_secrets(spark, folder), expected)
@@ -70,7 +70,7 @@ def test_weak_parts_need_a_complement_nearby_in_their_paragraph(spark):
         "db://ada:made-up@db.example": ["login", "url"],
     }
     found = dict(found_spans(documents(spark, list(enumerate(cases)))))
-    assert [[span[2] for span in found[number]] for number in range(len(cases))] == list(cases.values())
+    assert [[span[3] for span in found[number]] for number in range(len(cases))] == list(cases.values())
 
 
 def test_jumbled_and_odd_texts_match_brute_force(spark_in_many_tasks, chance):
