@@ -4,7 +4,8 @@ Every path passes through the places that no piece spans, so the lattice falls i
 passes advance through all stretches of a batch at once, one array operation per step.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,9 @@ from sentencepiece import SentencePieceProcessor
 
 from stillwell.llm.hashing import GOLDEN_GAMMA, mix
 
+# The lattice takes about 150 bytes a character, so a text that comes alone is sampled in parts of about this length.
+PART_CHARS = 1 << 18
+
 _SPACE_MARK = "▁"
 _CODE_POINTS = 0x110000
 
@@ -47,14 +51,42 @@ class PieceLattice:
         spellings = {one: piece.encode() for one, piece in self.pieces.items()}
         spellings |= {one: bytes([byte]) for byte, one in enumerate(self._byte_ids.tolist())}
         self._spellings = pa.array([spellings.get(one, b"") for one in range(len(processor))], pa.binary())
+        self._joined_pairs = {first + second for piece in self.pieces.values() for first, second in pairwise(piece)}
         self._build_trie()
 
     def sample(self, texts: Sequence[str], seeds: np.ndarray) -> pa.ListArray:
         """One path for each text. It depends on the text and its unsigned 64-bit seed alone."""
         spaced = [f" {text}" if text else "" for text in texts]
-        codes = np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32)
-        lengths = np.array([len(text) for text in spaced], np.int64)
-        bounds = np.concatenate([[0], np.cumsum(lengths)])
+        if len(spaced) != 1:
+            return self._sample_at_once(spaced, seeds)
+        parts = [
+            self._sample_at_once([spaced[0][start:end]], seeds + np.array([start], np.uint64) * GOLDEN_GAMMA).values
+            for start, end in pairwise(self._cuts(spaced[0]))
+        ]
+        return pa.ListArray.from_arrays([0, sum(map(len, parts))], pa.concat_arrays(parts))
+
+    def decode(self, ids: pa.ListArray) -> list[str | None]:
+        """The text of each list of ids. Control pieces spell nothing, and broken byte sequences U+FFFD."""
+        offsets = pc.subtract(ids.offsets, ids.offsets[0])
+        spelled = pa.ListArray.from_arrays(offsets, self._spellings.take(ids.flatten()), mask=ids.is_null())
+        joined = pc.binary_join(spelled, b"").to_pylist()
+        return [None if text is None else text.decode(errors="replace").removeprefix(" ") for text in joined]
+
+    def _cuts(self, text: str) -> Iterator[int]:
+        """Both ends of a text and, every ``PART_CHARS`` or so, a place between them that no piece can span."""
+        yield 0
+        place = PART_CHARS
+        while place < len(text):
+            if text[place - 1 : place + 1] in self._joined_pairs:
+                place += 1
+            else:
+                yield place
+                place += PART_CHARS
+        yield len(text)
+
+    def _sample_at_once(self, texts: Sequence[str], seeds: np.ndarray) -> pa.ListArray:
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        bounds = np.cumsum([0, *map(len, texts)])
         if not len(codes):
             return pa.array([[]] * len(texts), pa.list_(pa.int32()))
 
@@ -64,13 +96,6 @@ class PieceLattice:
         streams = (seeds - bounds[:-1].astype(np.uint64) * GOLDEN_GAMMA)[text_no]
         return self._spell(_sample_backward(edges, shares, starts, streams), codes, bounds)
 
-    def decode(self, ids: pa.ListArray) -> list[str | None]:
-        """The text of each list of ids. Control pieces spell nothing, and broken byte sequences U+FFFD."""
-        offsets = pc.subtract(ids.offsets, ids.offsets[0])
-        spelled = pa.ListArray.from_arrays(offsets, self._spellings.take(ids.flatten()), mask=ids.is_null())
-        joined = pc.binary_join(spelled, b"").to_pylist()
-        return [None if text is None else text.decode(errors="replace").removeprefix(" ") for text in joined]
-
     def _build_trie(self) -> None:
         """Number the prefixes of all pieces. A prefix is found by its parent's number and its last character."""
         numbers: dict[str, int] = {}

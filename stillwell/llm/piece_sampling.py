@@ -12,16 +12,13 @@ from pyspark.sql import functions as F
 
 from stillwell.llm.batches import map_slices
 from stillwell.llm.columns import doc_id
-from stillwell.llm.piece_lattice import PieceLattice
+from stillwell.llm.piece_lattice import PART_CHARS, PieceLattice
 
 SMOOTHING = 0.3
 
 # Beyond this power, the ratio of two forward sums could leave the range of floating point.
 MAX_SMOOTHING = 2.0
 
-# The lattice takes about 150 bytes a character. Slices of this size keep its arrays in the processor's cache.
-_SLICE_BYTES = 256 << 10
-
 
 def sample_pieces(docs: DataFrame, model_file: str, smoothing: float = SMOOTHING, seed: int = 0) -> DataFrame:
     """Each ``doc_id`` with the ``ids`` of one segmentation of its whole text, drawn from all that the model allows.
@@ -48,7 +45,7 @@ def sample_pieces(docs: DataFrame, model_file: str, smoothing: float = SMOOTHING
 
     row_seed = F.xxhash64(doc_id(), F.lit(seed).cast("long"))
     texts = docs.select(doc_id(), F.make_valid_utf8("text").alias("text"), row_seed.alias("seed"))
-    return map_slices(texts, encode, "doc_id long, ids array<int>", _SLICE_BYTES)
+    return map_slices(texts, encode, "doc_id long, ids array<int>", slice_bytes=PART_CHARS)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:

@@ -63,6 +63,13 @@ def test_any_text_round_trips(lattice, texts):
     assert lattice.decode(lattice.sample(texts, np.arange(len(texts), dtype=np.uint64))) == texts
 
 
+def test_sampling_a_long_text_in_parts_changes_nothing(lattice, chance, monkeypatch):
+    texts, seeds = [prose(chance, 2_000)], np.array([5], np.uint64)
+    at_once = lattice.sample(texts, seeds)
+    monkeypatch.setattr("stillwell.llm.piece_lattice.PART_CHARS", 100)
+    assert lattice.sample(texts, seeds) == at_once
+
+
 def test_odd_rows_round_trip(spark, model):
     rows = [*odd_rows(), (1, "a" * 5_000), (2, " " * 3_000)]
     assert_same_rows(decode_pieces(sample_pieces(documents(spark, rows), model), model).drop("ids"), rows)
