@@ -23,6 +23,9 @@ from stillwell.operators.numbering import number_rows
 # What a stored document takes besides its text: its id.
 RECORD_BYTES = 8
 
+# This many neighboring slots are written by one task, so that no task gets a whole shard.
+SLOTS_PER_RUN = 50_000
+
 _SCHEDULE = pa.schema({"group_size": pa.int64(), "shards": pa.list_(pa.int32()), "last_ranks": pa.list_(pa.int64())})
 
 
@@ -41,7 +44,7 @@ def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column) ->
 
     The loads are exactly those of the sequential rule. Ties go to the lower shard and the lower group key. A null
     group is a group like any other, and a null size counts as zero. Every row gets a slot of its own, also a repeated
-    one. With fewer groups than shards, the last shards stay empty.
+    one. With fewer groups than shards, the last shards stay empty. The rows themselves are shuffled once.
 
     Returns:
         ``row``, a struct of all given columns, with its ``size``, its ``shard`` and its ``slot``. Slots run from 0
@@ -50,21 +53,27 @@ def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column) ->
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     size = F.coalesce(size.cast("long"), F.lit(0))
-    items = stage(rows.select(F.struct("*").alias("row"), group.alias("group"), size.alias("size")))
+    items = stage(
+        rows.select(F.struct("*").alias("row"), group.alias("group"), size.alias("size")).withColumns(
+            {"row_no": F.monotonically_increasing_id(), "tie": F.xxhash64(F.to_json("row"))}
+        )
+    )
     groups = stage(items.groupBy("group").agg(F.sum("size").alias("group_size")))
     homes = stage(_schedule_groups(groups, shards).withColumnRenamed("group", "scheduled"))
-    placed = stage(items.join(homes, F.col("group").eqNullSafe(F.col("scheduled"))).drop("scheduled"))
+    placed = stage(items.drop("row", "size").join(homes, F.expr("group <=> scheduled")).drop("scheduled"))
 
     counts = dict(placed.groupBy("shard").count().collect())
     first_numbers = F.lit(list(accumulate((counts.get(shard, 0) for shard in range(shards)), initial=1)))
-    numbered = number_rows(placed.withColumn("tie", F.xxhash64(F.to_json("row"))), ["shard", "group", "tie"], "number")
-    return numbered.select("row", "size", "shard", (F.col("number") - first_numbers[F.col("shard")]).alias("slot"))
+    slot = (F.col("number") - first_numbers[F.col("shard")]).alias("slot")
+    slots = number_rows(placed, ["shard", "group", "tie", "row_no"], "number").select("row_no", "shard", slot)
+    return items.join(slots.hint("shuffle_hash"), "row_no").select("row", "size", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, shards: int, location: str) -> None:
     """Write documents as Parquet, a folder ``shard=<number>`` for each shard, with equal texts in the same one."""
     assigned = assign_shards(docs, shards, same_text(), stored_size())
-    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(location)
+    in_files = assigned.repartition("shard", F.floor(F.col("slot") / SLOTS_PER_RUN))
+    in_files.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(location)
 
 
 def schedule_sizes(histogram: Iterable[tuple[int, int]], shards: int) -> Iterator[tuple[int, Counter]]:
