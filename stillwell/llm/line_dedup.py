@@ -88,7 +88,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _lines_to_remove(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """For each ``doc_key`` that loses lines, their numbers. Only lines with a copy or a candidate are shuffled."""
     signatures = stage(_band_keys(lines, matching))
-    members = shared_buckets(signatures.select("node", F.explode("buckets").alias("bucket")))
+    bands = F.array(*signatures.drop("node", "copies").columns)
+    members = shared_buckets(signatures.select("node", F.explode(bands).alias("bucket")))
 
     copied = signatures.where(F.col("copies") > 1).select("node", F.lit(False).alias("has_candidate"))
     suspects = copied.union(members.select("node", F.lit(True))).groupBy("node")
@@ -101,12 +102,14 @@ def _lines_to_remove(lines: DataFrame, matching: LineMatching) -> DataFrame:
     sets = link_buckets(members, _LineSimilarity(texts, matching))
     earliest = F.min("place").alias("place")
     keepers = sets.find(occurrences.groupBy("node").agg(earliest), "node", "root").groupBy("root").agg(earliest)
-    removed = occurrences.join(keepers, "place", "left_anti")
-    return stage(removed.groupBy("place.doc_key").agg(F.collect_set("place.line_no").alias("removed")))
+    removed = occurrences.join(keepers.hint("shuffle_hash"), "place", "left_anti")
+    by_document = removed.groupBy("place.doc_key.text_hash", "place.doc_key.doc_id")
+    numbers = by_document.agg(F.collect_set("place.line_no").alias("removed"))
+    return stage(numbers.select(F.struct("doc_id", "text_hash").alias("doc_key"), "removed"))
 
 
 def _band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each distinct ``node`` with its number of ``copies`` and one of its ``buckets`` per band.
+    """Each distinct ``node`` with its number of ``copies`` and a column for its key in each band.
 
     Shingles become rows and minima are aggregates, because that runs as generated code where array functions are
     interpreted. Each shingle is hashed once. A band rotates that hash, and each of its rows flips other leading bits.
@@ -123,14 +126,16 @@ def _band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
     def shingle(number: int) -> Column:
         return F.xxhash64(F.substring("chars", F.least(F.col("first") + number * _CHAR_BYTES, "last"), F.lit(width)))
 
-    bands = [F.xxhash64(*[minimum(band, row) for row in range(_BAND_ROWS)]) for band in range(matching.bands)]
+    def band_key(band: int) -> Column:
+        return F.xxhash64(*[minimum(band, row) for row in range(_BAND_ROWS)]).alias(f"band_{band}")
+
     return (
         lines.select("node", _as_utf16(F.col("line")).alias("chars"))
         .withColumn("last", _last_start(F.col("chars"), width))
         .withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_SHINGLES_PER_ROW * _CHAR_BYTES))))
         .select("node", "first", *[shingle(number).alias(name) for number, name in enumerate(hashes)])
         .groupBy("node")
-        .agg(F.count_if(F.col("first") == 1).alias("copies"), F.array(*bands).alias("buckets"))
+        .agg(F.count_if(F.col("first") == 1).alias("copies"), *map(band_key, range(matching.bands)))
     )
 
 
@@ -145,9 +150,12 @@ class _LineSimilarity:
         above, below = Fraction(str(self.matching.threshold)).as_integer_ratio()
         shingles = [self._shingles(F.col(f"{side}.line")) for side in "ab"]
         sets = with_sides(pairs, self.texts).select("a.node", "b.node", *shingles).toDF("a", "b", "a_set", "b_set")
-        shared, together = (F.size(both("a_set", "b_set")).cast("long") for both in (F.array_intersect, F.array_union))
-        # Behind a generator the test is not pushed down, where it would shingle each line twice.
-        judged = sets.select("a", "b", F.explode(F.array(shared * below >= together * above)).alias("is_similar"))
+        sets = sets.withColumn("together", F.size(F.array_union("a_set", "b_set")).cast("long"))
+        shared, together = F.size(F.array_intersect("a_set", "b_set")).cast("long"), F.col("together")
+        may_share = (F.size("a_set") + F.size("b_set")).cast("long") * below >= together * (above + below)
+        # Behind a generator the test is not pushed down, where it would shingle each line again and again.
+        is_similar = F.explode(F.array(may_share & (shared * below >= together * above)))
+        judged = sets.select("a", "b", is_similar.alias("is_similar"))
         return judged.where("is_similar").select("a", "b")
 
     def sketches(self, nodes: DataFrame) -> DataFrame:

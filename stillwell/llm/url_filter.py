@@ -66,7 +66,7 @@ def judge_urls(
         ``canonical_url`` and ``listed``.
     """
     canonical = canonical_url(F.col("url")).alias("canonical_url")
-    entries = stage(block_list.select(canonical, F.lit(True).alias("listed")).distinct())
+    entries = stage(block_list.select(canonical, F.lit(True).alias("listed")).distinct()).dropna()
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, part) for part in (1, 2))
     parsed = pages.select("page_id", _lower_ascii(host).alias("host"), path.alias("path"), canonical)
     looked_up = BloomLookup(entries, ["canonical_url"], max_blocks).left_join(parsed)
