@@ -1,6 +1,6 @@
 """Summary statistics of measured points."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillwell.analytics.measurements import SERIES
@@ -12,21 +12,27 @@ PERCENTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 def daily_values(points: DataFrame) -> DataFrame:
     """Count, extremes, plain mean and last value of each series on each calendar day that has points."""
     days = points.groupBy("series_id", F.col("ts").cast("date").alias("local_date"))
-    return days.agg(*_basics(), F.max_by("value", "ts").alias("last_value"))
-
-
-def series_summaries(points: DataFrame) -> DataFrame:
-    """Count, extremes, mean, sample standard deviation and exact ``PERCENTILES`` of each series."""
-    is_constant = (F.count("*") > 1) & (F.min("value") == F.max("value"))
-    deviation = F.when(is_constant, 0.0).otherwise(F.stddev_samp("value"))
-    moments = points.groupBy(SERIES).agg(*_basics(), deviation.alias("stddev_value"))
-    return moments.join(exact_quantiles(points, SERIES, "value", PERCENTILES), SERIES)
-
-
-def _basics() -> list[Column]:
-    return [
+    return days.agg(
         F.count("*").alias("points"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.avg("value").alias("mean_value"),
+        F.max_by("value", "ts").alias("last_value"),
+    )
+
+
+def series_summaries(points: DataFrame) -> DataFrame:
+    """Count, extremes, mean, sample standard deviation and exact ``PERCENTILES`` of each series.
+
+    All come from the counts of distinct values that the percentiles need, so the moments take no pass of their own.
+    """
+    count, low, high = F.sum("copies"), F.min("value"), F.max("value")
+    squares = F.when(low == high, 0.0).otherwise(F.sum(F.col("copies") * F.pow(F.col("value") - F.col("mean"), 2)))
+    moments = [
+        count.alias("points"),
+        low.alias("min_value"),
+        high.alias("max_value"),
+        F.max("mean").alias("mean_value"),
+        F.sqrt(F.try_divide(squares, count - 1)).alias("stddev_value"),
     ]
+    return exact_quantiles(points, SERIES, "value", PERCENTILES, *moments)

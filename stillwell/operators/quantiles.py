@@ -13,33 +13,36 @@ from stillwell.operators.slices import slice_window, with_slices
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value, with its ``copies``, the rows ``below`` it and the group's ``total``."""
+    """Each group's distinct values with their ``copies``, the rows ``below``, and its ``total`` and ``mean``."""
     counts = with_slices(rows.select(*keys, value), keys, value).groupBy(*keys, "slice", value).count()
     earlier = (Window.unboundedPreceding, Window.currentRow)
     in_slice = slice_window(keys, value).rowsBetween(*earlier)
     in_group = Window.partitionBy(*keys)
     offsets = (
         counts.groupBy(*keys, "slice")
-        .agg(F.sum("count").alias("size"))
+        .agg(F.sum("count").alias("size"), F.sum(F.col(value).cast("double") * F.col("count")).alias("sum"))
         .select(
             *keys,
             "slice",
             (F.sum("size").over(in_group.orderBy("slice")) - F.col("size")).alias("offset"),
             F.sum("size").over(in_group).alias("total"),
+            (F.sum("sum").over(in_group) / F.sum("size").over(in_group)).alias("mean"),
         )
     )
     below = F.col("offset") + F.sum("count").over(in_slice) - F.col("count")
     return counts.join(offsets, [*keys, "slice"]).select(
-        *keys, value, F.col("count").alias("copies"), below.alias("below"), "total"
+        *keys, value, F.col("count").alias("copies"), below.alias("below"), "total", "mean"
     )
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """One row per group with a column for each named quantile.
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], *more: Column
+) -> DataFrame:
+    """One row per group with any ``more`` aggregates of its :func:`ranked_values`, and each named quantile.
 
     The quantile p of n sorted values lies at position p*(n-1), counted from 0, and is interpolated linearly.
     """
-    columns = []
+    columns = list(more)
     for name, share in quantiles.items():
         position = (F.col("total") - 1) * share
         lower, upper = _value_at(value, F.floor(position)), _value_at(value, F.ceil(position))
