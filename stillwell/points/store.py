@@ -25,7 +25,9 @@ POINT_KEY_WITH_OFFSET = (*POINT_KEY, "utc_offset")
 CHANGES = schema_of(
     series_id=TEXT, ts=TIME, change=TEXT, value=DOUBLE, utc_offset=DOUBLE, old_value=DOUBLE, old_utc_offset=DOUBLE
 )
-_ENDS = schema_of(series_id=TEXT, end_ts=TIME, end_value=DOUBLE, end_utc_offset=DOUBLE, points=LONG)
+
+# ``lost`` counts the points of the last write that the files as read back did not hold.
+_EXTENTS = schema_of(series_id=TEXT, end_ts=TIME, end_value=DOUBLE, end_utc_offset=DOUBLE, points=LONG, lost=LONG)
 
 
 def series_ends(points: DataFrame) -> DataFrame:
@@ -45,12 +47,12 @@ class Merged:
     Attributes:
         batch: The rows that were given, materialized.
         changes: The points that were to be added or altered, as ``CHANGES``.
-        lost: Those of them that the written files turn out not to hold.
+        failed: Each ``series_id`` of which the written files turn out to lack such a point.
     """
 
     batch: DataFrame
     changes: DataFrame
-    lost: DataFrame
+    failed: DataFrame
 
 
 class PointStore:
@@ -63,7 +65,7 @@ class PointStore:
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
         self.points = Table(spark, f"{location}/points", POINTS, month_of="ts", cluster_by=POINT_KEY)
-        self._ends = Table(spark, f"{location}/ends", _ENDS)
+        self._extents = Table(spark, f"{location}/extents", _EXTENTS)
 
     def read(self) -> DataFrame:
         return self.points.read()
@@ -85,9 +87,9 @@ class PointStore:
         version = self.points.versions.current()
         if not version.paths:
             return series_ends(self.read())
-        if not self._ends.has_reached(version.number):
-            self._ends.replace(series_ends(self.read()), position=version.number)
-        return self._ends.read()
+        if not self._extents.has_reached(version.number):
+            self._extents.replace(series_ends(self.read()), position=version.number)
+        return self._extents.read().where(F.col("points") > 0).drop("lost")
 
     def upsert(self, points: DataFrame, key: Sequence[str] = POINT_KEY, position: int | None = None) -> DataFrame:
         """:meth:`merge`, returning only its changes."""
@@ -110,7 +112,6 @@ class PointStore:
         appended = placed.where(F.col("standing") == "beyond_end").select(POINTS.names)
         doubtful = placed.where(is_doubtful) if found["doubtful"] else no_rows(batch.sparkSession, POINTS)
         upserted = self.points.upsert(doubtful, key, known_new=appended, position=position)
-        self._ends.replace(_ends_after(ends, upserted), position=before.number + 1)
 
         old_offset = F.col("utc_offset") if "utc_offset" in key else F.col("old.utc_offset")
         altered = upserted.changes.select(
@@ -121,8 +122,9 @@ class PointStore:
             F.when(F.col("change") == "update", old_offset).alias("old_utc_offset"),
         )
         changes = conform(union_all([altered, appended.withColumn("change", F.lit("insert"))]), CHANGES)
-        lost = changes.alias("a").join(upserted.written.alias("b"), equal_on(POINTS.names), "left_anti")
-        return Merged(placed.drop("standing"), changes, lost)
+        self._extents.replace(_extents_after(ends, changes, upserted), position=before.number + 1)
+        failed = self._extents.read().where(F.col("lost") > 0).select("series_id")
+        return Merged(placed.drop("standing"), changes, failed)
 
     def replace(self, points: DataFrame) -> None:
         """Exchange all points at once. Readers never see an empty store in between."""
@@ -179,16 +181,26 @@ def _standing() -> Column:
     return first_label(kinds, "doubtful").alias("standing")
 
 
-def _ends_after(earlier: DataFrame, upserted: Upserted) -> DataFrame:
-    """The ends follow the files as read back, so they show what has really been stored.
+def _extents_after(earlier: DataFrame, changes: DataFrame, upserted: Upserted) -> DataFrame:
+    """One pass over the files as read back shows what has really been stored, and which ``changes`` have not.
 
     Rewritten files also hold old points, so a series' end moves only to a written point that is not older.
     """
+    met = upserted.written.alias("a").join(changes.alias("b").hint("shuffle_hash"), equal_on(POINTS.names), "full")
+    is_written = F.col("a.ts").isNotNull()
+    written = met.select(
+        F.coalesce("a.series_id", "b.series_id").alias("series_id"),
+        *[F.col(f"a.{name}").alias(f"end_{name}") for name in ("ts", "value", "utc_offset")],
+        is_written.alias("is_written"),
+        is_written.cast("long").alias("points"),
+        (~is_written).cast("long").alias("lost"),
+    )
+    newest = [F.max_by(name, "end_ts").alias(name) for name in ("end_ts", "is_written", "end_value", "end_utc_offset")]
+    counts = [F.sum(name).alias(name) for name in ("points", "lost")]
     parts = [
-        earlier.withColumn("is_written", F.lit(False)),
-        series_ends(upserted.written).withColumn("is_written", F.lit(True)),
+        earlier,
+        written.groupBy("series_id").agg(*newest, *counts),
         upserted.retired.groupBy("series_id").agg((-F.count("*")).alias("points")),
     ]
     last = F.max(F.struct("end_ts", "is_written", "end_value", "end_utc_offset")).alias("last")
-    ends = union_all(parts).groupBy("series_id").agg(last, F.sum("points").alias("points"))
-    return ends.where(F.col("points") > 0).select("series_id", "last.*", "points")
+    return union_all(parts).groupBy("series_id").agg(last, *counts).select("series_id", "last.*", "points", "lost")

@@ -47,7 +47,9 @@ def load_afresh(store: PointStore, intakes: Sequence[Intake]) -> Load:
     batch = materialize(settle(union_all(intake.readings() for intake in intakes)))
     store.replace(points_of(batch))
     inserted = conform(points_of(batch).withColumn("change", F.lit("insert")), CHANGES)
-    return _account(Merged(batch, inserted, inserted.join(store.read(), list(POINT_KEY), "left_anti")), intakes, store)
+    expected = inserted.groupBy("series_id").agg(F.count("*").alias("points"))
+    failed = expected.join(store.extents(), ["series_id", "points"], "left_anti").select("series_id")
+    return _account(Merged(batch, inserted, failed), intakes, store)
 
 
 def settle(readings: DataFrame, key: Sequence[str] = POINT_KEY) -> DataFrame:
@@ -96,7 +98,7 @@ def count_batch(batch: DataFrame, intakes: Sequence[Intake], *more: Column) -> D
 
 
 def _account(merged: Merged, intakes: Sequence[Intake], store: PointStore) -> Load:
-    failures = merged.lost.groupBy("series_id").agg(F.lit(True).alias("failed"))
+    failures = merged.failed.withColumn("failed", F.lit(True))
     counts = count_batch(merged.batch, intakes).join(store.ends(), "series_id", "left")
     series = counts.join(failures, "series_id", "left").fillna(False, ["failed"])
     return Load(series.select("series_id", *COUNTS, "end_ts", "failed"), merged.changes)

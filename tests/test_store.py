@@ -2,7 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
-from unittest.mock import ANY
+from unittest.mock import ANY, patch
 from urllib.parse import urlparse
 
 import pytest
@@ -57,9 +57,10 @@ def test_the_point_counts_follow_every_kind_of_write(spark, store):
 
 def test_new_points_are_added_without_reading_stored_ones(spark, store):
     store.ends()
-    merged = store.merge(frame(spark, [STORED[1], ("a", MARCH, 4.0, -7.0)], POINTS))
-    assert not [file for file in merged.lost.inputFiles() if "/points/" in file and "month=202403" not in file]
-    assert merged.lost.isEmpty()
+    before = folders(store)
+    with patch.object(store.points, "_scan", wraps=store.points._scan) as scan:
+        assert store.merge(frame(spark, [STORED[1], ("a", MARCH, 4.0, -7.0)], POINTS)).failed.isEmpty()
+    assert not before & {path for call in scan.call_args_list for path in call.args[0]}
 
 
 def test_the_last_point_can_be_lowered_and_restored(spark, store):

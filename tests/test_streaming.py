@@ -81,7 +81,8 @@ def test_exports_survive_a_stop_and_a_second_delivery(
 
 
 @pytest.mark.parametrize(
-    ("job", "stop", "sql"), [(ExportSync, "ends", "store_after_exports"), (LateReadings, "backfill", "late_readings")]
+    ("job", "stop", "sql"),
+    [(ExportSync, "extents", "store_after_exports"), (LateReadings, "backfill", "late_readings")],
 )
 def test_an_export_may_span_two_triggers(spark, awkward_folder, sources, landing_of, tmp_path, job, stop, sql):
     landing, work_list = landing_of("odm2_values"), materialize(odm2_work_list(odm2_catalog(sources), sources))

@@ -61,7 +61,7 @@ def test_a_series_resumes_at_the_whole_second_of_its_end(spark, store):
     assert_same_rows(counts, [("s1", 1, 4, 3, at(1), False), ("s2", 0, 0, 0, None, False)])
 
 
-@pytest.mark.parametrize("table", ["points", "ends"])
+@pytest.mark.parametrize("table", ["points", "extents"])
 def test_a_new_run_finishes_a_stopped_one(spark, store, table):
     with pytest.raises(Stopped), stopping_before_publication(table):
         load_new(store, [uploads(spark, UPLOADS)])
