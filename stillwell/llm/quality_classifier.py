@@ -48,7 +48,7 @@ class Training:
     hash_bits: int = 20
     alpha: float = 4.0
     beta: float = 0.1
-    l1: float = 0.01
+    l1: float = 0.05
     l2: float = 0.01
 
 
