@@ -152,6 +152,7 @@ class _LineSimilarity:
         sets = with_sides(pairs, self.texts).select("a.node", "b.node", *shingles).toDF("a", "b", "a_set", "b_set")
         sets = sets.withColumn("together", F.size(F.array_union("a_set", "b_set")).cast("long"))
         shared, together = F.size(F.array_intersect("a_set", "b_set")).cast("long"), F.col("together")
+        # The union alone rules out most of the pairs that fail, which spares them the intersection.
         may_share = (F.size("a_set") + F.size("b_set")).cast("long") * below >= together * (above + below)
         # Behind a generator the test is not pushed down, where it would shingle each line again and again.
         is_similar = F.explode(F.array(may_share & (shared * below >= together * above)))
