@@ -20,11 +20,16 @@ def parity_sketches(sets: DataFrame) -> DataFrame:
         "node", f"shiftright(member, 6) & {len(_WORDS) - 1} AS word", "shiftleft(1L, int(member & 63)) AS flip"
     )
     words = [F.expr(f"bit_xor(flip) FILTER (WHERE word = {number}) AS {name}") for number, name in enumerate(_WORDS)]
-    return stage(members.groupBy("node").agg(F.count("flip").alias("set_size"), *words).fillna(0))
+    return stage(members.groupBy("node").agg(F.count("flip").alias("set_size"), *words)).fillna(0)
 
 
 def may_be_similar(threshold: Fraction) -> Column:
-    """Whether the sets behind the sketches aliased ``a`` and ``b`` can reach ``threshold``."""
+    """Whether the sets behind the sketches aliased ``a`` and ``b`` can reach ``threshold``.
+
+    Most pairs already fail on their sizes or on half of the bitmap, so these are tried first.
+    """
     above, below = threshold.as_integer_ratio()
-    differing = F.expr(" + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _WORDS)).cast("long")
-    return differing * (below + above) <= (F.col("a.set_size") + F.col("b.set_size")) * (below - above)
+    counts = [f"bit_count(a.{word} ^ b.{word})" for word in _WORDS]
+    least_differences = ["abs(a.set_size - b.set_size)", " + ".join(counts[: len(counts) // 2]), " + ".join(counts)]
+    allowed = f"(a.set_size + b.set_size) * {below - above}L"
+    return F.expr(" AND ".join(f"({least}) * {below + above}L <= {allowed}" for least in least_differences))
