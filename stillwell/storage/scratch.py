@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from stillwell.storage.files import OwnFolder
 
@@ -50,10 +50,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """:func:`materialize`, and the values of some small aggregates over all rows, taken in the same pass."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]))
-    return written, observation.get
+    """:func:`materialize`, and the values of some small aggregates, which read only their own columns of the copy.
+
+    An ``Observation`` would spare that read, but afterwards the session can no longer apply some MLlib models.
+    """
+    written = materialize(rows)
+    return written, written.agg(*[measure.alias(name) for name, measure in measures.items()]).first().asDict()
 
 
 @contextmanager
