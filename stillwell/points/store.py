@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillwell.functions.text import first_label
-from stillwell.operators.joins import equal_on, join_lookup, union_all
+from stillwell.operators.joins import join_lookup, union_all
 from stillwell.points.reads import read_range
-from stillwell.schemas import DOUBLE, LONG, POINTS, TEXT, TIME, conform, no_rows, schema_of
+from stillwell.schemas import BOOLEAN, DOUBLE, LONG, POINTS, TEXT, TIME, conform, no_rows, schema_of
 from stillwell.sources.tables import table_location
 from stillwell.storage.scratch import materialize, materialize_measured, new_location
 from stillwell.storage.table import Table, Upserted
@@ -26,8 +26,8 @@ CHANGES = schema_of(
     series_id=TEXT, ts=TIME, change=TEXT, value=DOUBLE, utc_offset=DOUBLE, old_value=DOUBLE, old_utc_offset=DOUBLE
 )
 
-# ``lost`` counts the points of the last write that the files as read back did not hold.
-_EXTENTS = schema_of(series_id=TEXT, end_ts=TIME, end_value=DOUBLE, end_utc_offset=DOUBLE, points=LONG, lost=LONG)
+# ``failed`` is true where the files of the last write, as read back, did not hold the points that they should.
+_EXTENTS = schema_of(series_id=TEXT, end_ts=TIME, end_value=DOUBLE, end_utc_offset=DOUBLE, points=LONG, failed=BOOLEAN)
 
 
 def series_ends(points: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ class Merged:
     Attributes:
         batch: The rows that were given, materialized.
         changes: The points that were to be added or altered, as ``CHANGES``.
-        failed: Each ``series_id`` of which the written files turn out to lack such a point.
+        failed: Each ``series_id`` of which the written files turn out to lack such a point, or an older one.
     """
 
     batch: DataFrame
@@ -89,7 +89,7 @@ class PointStore:
             return series_ends(self.read())
         if not self._extents.has_reached(version.number):
             self._extents.replace(series_ends(self.read()), position=version.number)
-        return self._extents.read().where(F.col("points") > 0).drop("lost")
+        return self._extents.read().where(F.col("points") > 0).drop("failed")
 
     def upsert(self, points: DataFrame, key: Sequence[str] = POINT_KEY, position: int | None = None) -> DataFrame:
         """:meth:`merge`, returning only its changes."""
@@ -123,7 +123,7 @@ class PointStore:
         )
         changes = conform(union_all([altered, appended.withColumn("change", F.lit("insert"))]), CHANGES)
         self._extents.replace(_extents_after(ends, changes, upserted), position=before.number + 1)
-        failed = self._extents.read().where(F.col("lost") > 0).select("series_id")
+        failed = self._extents.read().where("failed").select("series_id")
         return Merged(placed.drop("standing"), changes, failed)
 
     def replace(self, points: DataFrame) -> None:
@@ -182,25 +182,29 @@ def _standing() -> Column:
 
 
 def _extents_after(earlier: DataFrame, changes: DataFrame, upserted: Upserted) -> DataFrame:
-    """One pass over the files as read back shows what has really been stored, and which ``changes`` have not.
+    """One aggregate over the files as read back shows what has really been stored, and whether that was the intent.
 
+    The written points must be the retired ones with the ``changes`` applied. Then every point occurs an even number
+    of times in the parts below, and their hashes cancel out within each series. So no point is joined or shuffled.
     Rewritten files also hold old points, so a series' end moves only to a written point that is not older.
     """
-    met = upserted.written.alias("a").join(changes.alias("b").hint("shuffle_hash"), equal_on(POINTS.names), "full")
-    is_written = F.col("a.ts").isNotNull()
-    written = met.select(
-        F.coalesce("a.series_id", "b.series_id").alias("series_id"),
-        *[F.col(f"a.{name}").alias(f"end_{name}") for name in ("ts", "value", "utc_offset")],
-        is_written.alias("is_written"),
-        is_written.cast("long").alias("points"),
-        (~is_written).cast("long").alias("lost"),
-    )
-    newest = [F.max_by(name, "end_ts").alias(name) for name in ("end_ts", "is_written", "end_value", "end_utc_offset")]
-    counts = [F.sum(name).alias(name) for name in ("points", "lost")]
+
+    def hashed(points: DataFrame, *more: Column, prefix: str = "") -> DataFrame:
+        point_hash = F.xxhash64("ts", f"{prefix}value", f"{prefix}utc_offset")
+        return points.select("series_id", point_hash.alias("hash"), *more)
+
+    as_end = [F.col(name).alias(f"end_{name}") for name in ("ts", "value", "utc_offset")]
     parts = [
-        earlier,
-        written.groupBy("series_id").agg(*newest, *counts),
-        upserted.retired.groupBy("series_id").agg((-F.count("*")).alias("points")),
+        hashed(upserted.written, F.lit(1).alias("points"), *as_end),
+        hashed(upserted.retired, F.lit(-1).alias("points")),
+        hashed(changes),
+        hashed(changes.where(F.col("change") == "update"), prefix="old_"),
     ]
+    newest = [F.max_by(name, "end_ts").alias(name) for name in ("end_ts", "end_value", "end_utc_offset")]
+    balance = F.sum("points").alias("points"), (F.bit_xor("hash") != 0).alias("failed")
+    written = union_all(parts).groupBy("series_id").agg(*newest, *balance).withColumn("is_written", F.lit(True))
+
     last = F.max(F.struct("end_ts", "is_written", "end_value", "end_utc_offset")).alias("last")
-    return union_all(parts).groupBy("series_id").agg(last, *counts).select("series_id", "last.*", "points", "lost")
+    totals = F.sum("points").alias("points"), F.max("failed").alias("failed")
+    merged = union_all([earlier, written]).groupBy("series_id").agg(last, *totals)
+    return merged.select("series_id", "last.*", "points", "failed")
