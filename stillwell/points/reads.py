@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stillwell.functions.text import first_label
 from stillwell.functions.times import wall_clock
 from stillwell.operators.joins import join_lookup
+from stillwell.operators.pruning import key_filter
 
 
 def read_range(
@@ -17,15 +18,20 @@ def read_range(
     """The points of some series, strictly between two optional wall-clock times.
 
     Args:
-        series: A few keys, which reach the Parquet scan like the bounds do, or a table with a ``series_id`` column.
+        series: A few keys, or a table of any size with a ``series_id`` column. Either way the keys reach the Parquet
+            scan, which skips the row groups and pages of other series.
     """
     if after is not None:
         points = points.where(F.col("ts") > wall_clock(after))
     if before is not None:
         points = points.where(F.col("ts") < wall_clock(before))
-    if isinstance(series, DataFrame):
-        return join_lookup(points, series.select("series_id").distinct(), ["series_id"], "left_semi")
-    return points.where(F.col("series_id").isin(list(series)))
+    if not isinstance(series, DataFrame):
+        return points.where(F.col("series_id").isin(list(series)))
+    wanted = key_filter(series, "series_id")
+    near = points.where(wanted.condition)
+    if wanted.exact:
+        return near
+    return join_lookup(near, series.select("series_id").distinct(), ["series_id"], "left_semi")
 
 
 def end_times(points: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -37,15 +37,15 @@ def lasting_location(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark).location}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back.
+def materialize(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
+    """Compute ``rows`` once and read them back. ``options`` go to the Parquet writer.
 
     This cuts the lineage as ``checkpoint()`` does. Being Parquet, the copy also tells the planner its true size
     and lets later steps read only the columns they need.
     """
     spark = rows.sparkSession
     location = new_location(spark, "rows")
-    rows.write.parquet(location)
+    rows.write.options(**options or {}).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 

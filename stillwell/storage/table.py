@@ -12,13 +12,17 @@ from pyspark.sql.types import StructType
 
 from stillwell.functions.times import month_number
 from stillwell.operators.joins import equal_on, estimated_bytes, union_all
-from stillwell.schemas import TEXT, conform, no_rows, schema_of
+from stillwell.operators.pruning import key_filter
+from stillwell.schemas import LONG, TEXT, conform, no_rows, schema_of
 from stillwell.storage.files import SharedPath
 from stillwell.storage.scratch import materialize_measured
 from stillwell.storage.versions import Version, Versions, folders_above
 
 MAX_ROWS_PER_FILE = 20_000_000
 
+# The keys that a row group's Bloom filter is sized for. Parquet writes it only where they overflow the dictionary.
+BLOOM_FILTER_KEYS = 200_000
+
 _MONTH_IN_PATH = re.compile(r"write=[^/]+/month=(-?\d+)")
 
 
@@ -60,6 +64,7 @@ class Table:
         self.versions = Versions(spark, location)
         self._month_of = month_of
         self._cluster_by = cluster_by
+        self._leading_key = next((name for name in cluster_by[:1] if schema[name].dataType in (TEXT, LONG)), None)
 
     def has_reached(self, position: int) -> bool:
         """Whether a write with this stream position, or a later one, has been published."""
@@ -158,9 +163,9 @@ class Table:
         return joined.where(~old.eqNullSafe(new)).select(*[f"a.{name}" for name in key], old, new, change, "file")
 
     def _narrow(self, paths: list[str], rows: DataFrame) -> tuple[list[str], Column | None]:
-        """The paths that can match ``rows``, and the range of their cluster columns as a filter.
+        """The paths that can match ``rows``, and a filter for their leading keys and their other cluster columns.
 
-        Unlike a join, literal bounds reach the scan, which then skips files by their Parquet statistics.
+        Unlike a join, literals reach the scan, which then skips by Parquet's statistics and Bloom filters.
         """
         if not paths or estimated_bytes(rows) == 0:
             return [], None
@@ -173,6 +178,8 @@ class Table:
         for name, limits in zip(clustered, bounds, strict=True):
             low, high = (F.lit(limit).cast(self.schema[name].dataType) for limit in limits)
             within &= F.col(name).isNull() | F.col(name).between(low, high)
+        if self._leading_key in clustered and len(set(bounds[0])) > 1:
+            within &= F.col(self._leading_key).isNull() | key_filter(rows, self._leading_key).condition
         return _in_months(paths, months) if count else [], within
 
     def _scan(self, paths: Collection[str], within: Column | None = None) -> DataFrame:
@@ -211,7 +218,11 @@ class Table:
             order = [*partitions, *self._cluster_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         location = self.versions.locate(folder)
-        rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*partitions).parquet(location)
+        options = {"maxRecordsPerFile": MAX_ROWS_PER_FILE}
+        if self._leading_key:
+            options[f"parquet.bloom.filter.enabled#{self._leading_key}"] = True
+            options[f"parquet.bloom.filter.expected.ndv#{self._leading_key}"] = BLOOM_FILTER_KEYS
+        rows.write.options(**options).partitionBy(*partitions).parquet(location)
         if not partitions:
             return [folder]
         return [f"{folder}/{name}" for name in SharedPath(self.spark, location).names() if name.startswith("month=")]

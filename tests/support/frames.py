@@ -20,3 +20,10 @@ def frame(spark: SparkSession, rows: list, schema: StructType | str) -> DataFram
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, without abbreviations."""
     return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the scans deliver while ``rows`` are computed. The plan must have no shuffle."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
