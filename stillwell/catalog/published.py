@@ -97,19 +97,21 @@ def publish_to_database(
     table: str,
     columns: Mapping[str, str] | None = None,
     row_number: str | None = None,
+    sequence: str | None = None,
 ) -> None:
     """Replace the rows of the relational table that the web front end reads, unless there are none to put there.
 
     Args:
         columns: For each column of the table that is to be filled, its catalog column. By default all, by name.
         row_number: A column that the database numbers by itself. Its numbering starts again at 1.
+        sequence: The sequence that gives these numbers, if the column does not own it.
     """
     if columns:
         catalog = catalog.select([F.col(ours).alias(theirs) for theirs, ours in columns.items()])
     rows = materialize(catalog)
     if rows.isEmpty():
         raise EmptyCatalogError(f"The new catalog is empty; {table} keeps its rows.")
-    database.replace(rows, table, row_number)
+    database.replace(rows, table, row_number, sequence)
 
 
 class PublishedCatalog(Table):

@@ -1,6 +1,7 @@
 """Fixtures: one Spark session, and the folders of tables that the queries are checked on."""
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 
 from stillwell.operators.slices import SLICE_ROWS_SETTING
 from stillwell.session import build_session
+from stillwell.sources.jdbc import Database
 from tests.support.awkward import write_awkward_tables
 
 # With these settings small tables take the paths of huge ones: no lookup is broadcast and series are cut into slices.
@@ -55,6 +57,13 @@ def awkward_folder(tmp_path_factory):
     return str(location)
 
 
+@pytest.fixture
+def database(spark, tmp_path):
+    """An empty Derby database inside Spark's own JVM."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def folder(request):
     return request.getfixturevalue(f"{request.param}_folder")
