@@ -46,5 +46,5 @@ def fetch_and_load(
     readings = document_intake(fetches.entries, fetches.documents, by_url=True).readings()
     held_back = F.coalesce("reject_reason", F.when(F.col("ts") >= F.col("hole"), "after_hole"))
     readings = join_lookup(readings, first_holes, ["series_id"], "left").withColumn("reject_reason", held_back)
-    intake = Intake(requests.select("series_id").distinct(), readings, ("series_id",))
+    intake = Intake.of_rows(requests.select("series_id").distinct(), readings, ("series_id",))
     return report_load(load_new(store, [intake]), reports)

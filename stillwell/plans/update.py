@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ class Update:
         lookback: How far before its mark each series is read again.
         networks: If given, only the series of these networks are synchronized.
         afresh: Replace the whole store with the full history of the synchronized series.
+        count_history: If off, the reports count only the readings from the marks on, and old exports are not read.
+        future_after: Readings after this wall-clock time are dropped, so that a wrong clock cannot block a series.
     """
 
     sources: Sources
@@ -44,6 +46,8 @@ class Update:
     lookback: timedelta = timedelta(0)
     networks: Sequence[str] = ()
     afresh: bool = False
+    count_history: bool = True
+    future_after: datetime | None = None
 
     def __post_init__(self) -> None:
         if self.afresh and self.networks:
@@ -64,7 +68,8 @@ class Update:
         )
         if self.sync:
             chosen = published.where(F.col("network").isin(*self.networks)) if self.networks else published
-            load = sync_catalog(chosen, self.sources, self.store, self.reports, self.kinds, self.lookback, self.afresh)
+            rules = self.lookback, self.afresh, self.count_history, self.future_after
+            load = sync_catalog(chosen, self.sources, self.store, self.reports, self.kinds, *rules)
             series = series.join(load.series.select("series_id", "points_written"), "series_id", "left")
         else:
             series = series.withColumn("points_written", F.lit(0).cast("long"))

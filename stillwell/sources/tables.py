@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillwell.schemas import FEED_SERIES, SOURCE_TABLES, conform, no_rows
+from stillwell.sources.recent_files import read_recent
+from stillwell.sources.resume import READING_TABLES, Resume
 from stillwell.storage.csv import read_csv
 
 
@@ -24,6 +26,7 @@ class Sources:
     Args:
         open_newest_times: Gives the newest ``value_date_time`` of each ``result_id``, for a source that can find them
             without sending its readings.
+        open_resumed: Answers a :class:`Resume` on a table of readings, for a source that can skip what is not due.
     """
 
     def __init__(
@@ -31,16 +34,27 @@ class Sources:
         spark: SparkSession,
         open_table: Callable[[str], DataFrame],
         open_newest_times: Callable[[], DataFrame] | None = None,
+        open_resumed: Callable[[str, Resume], DataFrame] | None = None,
     ):
         self.spark = spark
         self._open_table = open_table
         self._open_newest_times = open_newest_times
+        self._open_resumed = open_resumed
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
         """Parquet exports, named ``<table>.parquet``."""
-        return cls(spark, lambda name: spark.read.schema(SOURCE_TABLES[name]).parquet(table_location(folder, name)))
+
+        def open_table(name: str) -> DataFrame:
+            return spark.read.schema(SOURCE_TABLES[name]).parquet(table_location(folder, name))
+
+        def open_resumed(name: str, resume: Resume) -> DataFrame:
+            if resume.count_history:
+                return open_table(name)
+            return read_recent(open_table(name), table_location(folder, name), READING_TABLES[name], resume.marks)
+
+        return cls(spark, open_table, open_resumed=open_resumed)
 
     @classmethod
     def empty(cls, spark: SparkSession) -> Sources:
@@ -51,7 +65,16 @@ class Sources:
         """These sources with some tables taken from elsewhere. Columns are matched by name."""
         given = {name: conform(rows, SOURCE_TABLES[name]) for name, rows in tables.items()}
         open_newest_times = None if "odm2_values" in given else self._open_newest_times
-        return Sources(self.spark, lambda name: given[name] if name in given else self[name], open_newest_times)
+        return Sources(
+            self.spark,
+            lambda name: given[name] if name in given else self[name],
+            open_newest_times,
+            lambda name, resume: given[name] if name in given else self.readings(name, resume),
+        )
+
+    def readings(self, name: str, resume: Resume | None = None) -> DataFrame:
+        """One of the ``READING_TABLES``: whole, or at least what ``resume`` asks for."""
+        return self._open_resumed(name, resume) if resume and self._open_resumed else self[name]
 
     def newest_times(self) -> DataFrame:
         """Each ODM2 ``result_id`` with the time of its newest reading, whatever its value, as ``date_last_updated``."""

@@ -1,7 +1,7 @@
 """Synchronizing the series that a catalog lists, with reports."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -49,6 +49,8 @@ def sync_catalog(
     kinds: Sequence[str] = ALL_KINDS,
     lookback: timedelta = timedelta(0),
     afresh: bool = False,
+    count_history: bool = True,
+    future_after: datetime | None = None,
 ) -> Load:
     """Load the catalog's series of the given kinds in one write. All marks are taken before it.
 
@@ -58,6 +60,7 @@ def sync_catalog(
     Args:
         catalog: Published or materialized rows. Filter them to synchronize one network or organization.
         afresh: Discard the stored points and load every series' full history.
+        lookback, count_history, future_after: See :func:`load_new`.
     """
     keyless = catalog.where(F.col("series_id").isNull()).select(*_SYNC_COLUMNS)
     findings = [partial(reports.write, "rows_without_key", keyless)]
@@ -68,7 +71,10 @@ def sync_catalog(
         findings.append(partial(reports.write, "urls_without_points", fetches.without_points(marks)))
         intakes.append(fetches.intake())
 
-    run = partial(load_afresh, store, intakes) if afresh else partial(load_new, store, intakes, lookback)
+    if afresh:
+        run = partial(load_afresh, store, intakes, future_after)
+    else:
+        run = partial(load_new, store, intakes, lookback, count_history, future_after)
     load, *_ = side_by_side(sources.spark, run, *findings)
     return report_load(load, reports)
 

@@ -45,7 +45,7 @@ def document_intake(work_list: DataFrame, documents: DataFrame, by_url: bool = F
             "arrival": arrival(**rank, position=F.col("position")),
         }
     )
-    return Intake(work_list.select("response_id", "series_id"), rows, ("response_id",))
+    return Intake.of_rows(work_list.select("response_id", "series_id"), rows, ("response_id",))
 
 
 def header_keys(documents: DataFrame) -> DataFrame:

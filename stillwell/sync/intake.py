@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stillwell.functions.times import floor_to_second
+from stillwell.functions.times import floor_to_second, wall_clock
 from stillwell.operators.joins import join_lookup
+from stillwell.sources.resume import Resume
 from stillwell.sync.cleaning import is_clean
 
 READING_COLUMNS = ("ts", "value", "utc_offset", "reject_reason", "arrival")
@@ -36,9 +38,22 @@ def with_marks(entries: DataFrame, marks: DataFrame | None) -> DataFrame:
     return entries.join(marks, "series_id", "left")
 
 
+def is_from_mark_on() -> Column:
+    """True for a reading at or after its series' ``mark``, or of a series without one."""
+    return F.col("mark").isNull() | (F.col("ts") >= F.col("mark"))
+
+
 def is_due() -> Column:
-    """True for a clean reading at or after its series' ``mark``, or of a series without one."""
-    return is_clean() & (F.col("mark").isNull() | (F.col("ts") >= F.col("mark")))
+    """True for a clean reading from the mark on."""
+    return is_clean() & is_from_mark_on()
+
+
+def reject_future(readings: DataFrame, future_after: datetime | None) -> DataFrame:
+    """Count due readings after a wall-clock time as unclean. Stored, they would move the mark past all real ones."""
+    if future_after is None:
+        return readings
+    is_future = is_due() & (F.col("ts") > wall_clock(future_after))
+    return readings.withColumn("reject_reason", F.when(is_future, "future").otherwise(F.col("reject_reason")))
 
 
 @dataclass(frozen=True)
@@ -47,15 +62,38 @@ class Intake:
 
     Attributes:
         work_list: Distinct rows of the ``key`` columns and ``series_id``.
-        rows: The ``key`` columns and ``READING_COLUMNS``.
+        scan: Gives the ``key`` columns and ``READING_COLUMNS`` of all readings, or of those that a :class:`Resume`
+            asks for.
     """
 
     work_list: DataFrame
-    rows: DataFrame
+    scan: Callable[[Resume | None], DataFrame]
     key: tuple[str, ...]
 
-    def readings(self, marks: DataFrame | None = None) -> DataFrame:
-        """All readings of the listed series, with ``series_id`` and ``mark``."""
+    @classmethod
+    def of_rows(cls, work_list: DataFrame, rows: DataFrame, key: tuple[str, ...]) -> Intake:
+        """For readings that are at hand, so that skipping some would save nothing."""
+        return cls(work_list, lambda resume: rows, key)
+
+    def only(self, series: DataFrame) -> Intake:
+        """The same source for just the ``series_id`` values of a table."""
+        return Intake(self.work_list.join(series, "series_id", "left_semi"), self.scan, self.key)
+
+    def readings(self, marks: DataFrame | None = None, count_history: bool = True) -> DataFrame:
+        """The readings of the listed series, with ``series_id``, ``mark`` and the ``copies`` that a row stands for.
+
+        Args:
+            marks: They are handed on to the source, which may then fold or skip the older readings.
+            count_history: If off, only the readings from each mark on are returned.
+        """
         entries = with_marks(self.work_list, marks)
-        assigned = join_lookup(self.rows.select(*self.key, *READING_COLUMNS), entries, self.key)
-        return assigned.select("series_id", "mark", *READING_COLUMNS)
+        rows = self.scan(None if marks is None else Resume(self._earliest_marks(entries), count_history))
+        copies = F.coalesce("copies", F.lit(1)) if "copies" in rows.columns else F.lit(1)
+        rows = rows.select(*self.key, *READING_COLUMNS, copies.cast("long").alias("copies"))
+        assigned = join_lookup(rows, entries, self.key).select("series_id", "mark", *READING_COLUMNS, "copies")
+        return assigned if count_history else assigned.where(is_from_mark_on())
+
+    def _earliest_marks(self, entries: DataFrame) -> DataFrame:
+        """A source series can be listed under several keys. In a struct, a missing mark is the least of all."""
+        earliest = F.min(F.struct("mark"))["mark"].alias("mark")
+        return entries.dropna(subset=self.key).groupBy(*self.key).agg(earliest)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from stillwell.points.store import CHANGES, POINT_KEY, Merged, PointStore
 from stillwell.schemas import POINTS, conform
 from stillwell.storage.scratch import materialize
 from stillwell.sync.cleaning import is_clean
-from stillwell.sync.intake import Intake, is_due, marks_from
+from stillwell.sync.intake import Intake, is_due, marks_from, reject_future
 
 COUNTS = ("source_rows", "rows_dropped", "rows_before_mark", "rows_loaded", "points_written")
 
@@ -31,10 +31,24 @@ class Load:
     changes: DataFrame
 
 
-def load_new(store: PointStore, intakes: Sequence[Intake], lookback: timedelta = timedelta(0)) -> Load:
-    """Load what is at or after each series' mark. Only a ``lookback`` picks up older backfills and corrections."""
+def load_new(
+    store: PointStore,
+    intakes: Sequence[Intake],
+    lookback: timedelta = timedelta(0),
+    count_history: bool = True,
+    future_after: datetime | None = None,
+) -> Load:
+    """Load what is at or after each series' mark.
+
+    Args:
+        lookback: How far before its mark each series is read again. Only this picks up backfills and corrections.
+        count_history: Let the counts cover the readings before the marks too. A database counts these itself, while
+            Parquet exports have to be scanned whole. If off, the work follows the new readings alone.
+        future_after: Drop the readings after this wall-clock time.
+    """
     marks = marks_from(store.ends(), lookback)
-    return _account(store.merge(settle(union_all(intake.readings(marks) for intake in intakes))), intakes, store)
+    readings = union_all(intake.readings(marks, count_history) for intake in intakes)
+    return _account(store.merge(settle(reject_future(readings, future_after))), intakes, store)
 
 
 def load_all(store: PointStore, intakes: Sequence[Intake], key: Sequence[str] = POINT_KEY) -> Load:
@@ -42,9 +56,9 @@ def load_all(store: PointStore, intakes: Sequence[Intake], key: Sequence[str] =
     return _account(store.merge(settle(union_all(intake.readings() for intake in intakes), key), key), intakes, store)
 
 
-def load_afresh(store: PointStore, intakes: Sequence[Intake]) -> Load:
+def load_afresh(store: PointStore, intakes: Sequence[Intake], future_after: datetime | None = None) -> Load:
     """Replace everything in the store with the full history of the listed series."""
-    batch = materialize(settle(union_all(intake.readings() for intake in intakes)))
+    batch = materialize(settle(reject_future(union_all(intake.readings() for intake in intakes), future_after)))
     store.replace(points_of(batch))
     inserted = conform(points_of(batch).withColumn("change", F.lit("insert")), CHANGES)
     expected = inserted.groupBy("series_id").agg(F.count("*").alias("points"))
@@ -66,8 +80,8 @@ def settle(readings: DataFrame, key: Sequence[str] = POINT_KEY) -> DataFrame:
         .groupBy(*key)
         .agg(
             F.max_by(values, "arrival").alias("winner"),
-            F.count("*").alias("source_rows"),
-            F.count_if(~is_clean()).alias("rows_dropped"),
+            F.sum("copies").alias("source_rows"),
+            F.sum(F.when(is_clean(), 0).otherwise(F.col("copies"))).alias("rows_dropped"),
         )
         .select(*key, "winner.*", "source_rows", "rows_dropped")
     )

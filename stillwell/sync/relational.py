@@ -1,6 +1,6 @@
 """Readings of the ODM1 and ODM2 databases."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillwell.catalog.odm1 import networks
@@ -8,15 +8,30 @@ from stillwell.functions.keys import uuid_key
 from stillwell.operators.joins import equal_on, join_lookup
 from stillwell.schemas import ODM1_SERIES_KEY, ODM2_RESULTS, ODM2_VALUES, part_of
 from stillwell.sources.jdbc import Database
+from stillwell.sources.resume import Resume
 from stillwell.sources.tables import Sources
 from stillwell.sync.cleaning import coerce_odm1, coerce_odm2
 from stillwell.sync.intake import Intake, arrival
 
 
-def odm1_work_list(catalog: DataFrame, sources: Sources) -> DataFrame:
-    """The database, five ids and key of each catalogued ODM1 series. The network tells the database."""
-    listed = catalog.where(F.col("site_id").isNotNull() & F.col("series_id").isNotNull())
-    located = listed.alias("a").join(networks(sources).alias("b"), equal_on(["network", "source_data_service_id"]))
+def is_odm1_row() -> Column:
+    """True for a catalog row with a key that comes from an ODM1 database."""
+    return F.col("site_id").isNotNull() & F.col("series_id").isNotNull()
+
+
+def is_odm2_row() -> Column:
+    """True for a catalog row with a key that comes from the ODM2 database."""
+    return F.col("series_id") == uuid_key(F.col("result_uuid"))
+
+
+def odm1_work_list(catalog: DataFrame, sources: Sources, by_label: bool = False) -> DataFrame:
+    """The database, five ids and key of each catalogued ODM1 series. Network label and service id tell the database.
+
+    Args:
+        by_label: A row belongs to every database with its network label, and to none if it has no label.
+    """
+    belongs = F.col("a.network") == F.col("b.network") if by_label else equal_on(["network", "source_data_service_id"])
+    located = catalog.where(is_odm1_row()).alias("a").join(networks(sources).alias("b"), belongs)
     return located.select(*ODM1_SERIES_KEY, "series_id").distinct()
 
 
@@ -27,26 +42,35 @@ def result_keys(results: DataFrame) -> DataFrame:
 
 def odm2_work_list(catalog: DataFrame, sources: Sources) -> DataFrame:
     """The :func:`result_keys` of every result whose UUID is catalogued, in whatever case."""
-    listed = catalog.where(F.col("series_id") == uuid_key(F.col("result_uuid"))).select("result_uuid").distinct()
+    listed = catalog.where(is_odm2_row()).select("result_uuid").distinct()
     results = sources["odm2_results"].withColumn("result_uuid", F.lower("result_uuid"))
     return result_keys(results.join(listed, "result_uuid", "left_semi"))
 
 
-def odm1_intake(catalog: DataFrame, sources: Sources) -> Intake:
+def odm1_intake(catalog: DataFrame, sources: Sources, by_label: bool = False) -> Intake:
     """The readings of the catalog's ODM1 series."""
-    rows = coerce_odm1(sources["odm1_values"]).withColumn("arrival", arrival(F.col("value_id"), F.col("source_name")))
-    return Intake(odm1_work_list(catalog, sources), rows, ODM1_SERIES_KEY)
+
+    def scan(resume: Resume | None) -> DataFrame:
+        readings = coerce_odm1(sources.readings("odm1_values", resume))
+        return readings.withColumn("arrival", arrival(F.col("value_id"), F.col("source_name")))
+
+    return Intake(odm1_work_list(catalog, sources, by_label), scan, ODM1_SERIES_KEY)
 
 
 def odm2_intake(catalog: DataFrame, sources: Sources) -> Intake:
     """The readings of the catalog's ODM2 series."""
-    return upload_intake(odm2_work_list(catalog, sources), sources["odm2_values"])
+    work_list = odm2_work_list(catalog, sources)
+    return Intake(work_list, lambda resume: _uploads(sources.readings("odm2_values", resume)), ("result_id",))
+
+
+def relational_intakes(catalog: DataFrame, sources: Sources) -> list[Intake]:
+    """The readings of the catalog's ODM1 and ODM2 series."""
+    return [odm1_intake(catalog, sources), odm2_intake(catalog, sources)]
 
 
 def upload_intake(work_list: DataFrame, values: DataFrame) -> Intake:
     """Any batch of ODM2 rows, for the results of a work list."""
-    rows = coerce_odm2(values).withColumn("arrival", arrival(F.col("value_id")))
-    return Intake(work_list, rows, ("result_id",))
+    return Intake.of_rows(work_list, _uploads(values), ("result_id",))
 
 
 def extract_odm2_readings(spark: SparkSession, database: Database, values_table: str, results_table: str) -> DataFrame:
@@ -58,3 +82,7 @@ def extract_odm2_readings(spark: SparkSession, database: Database, values_table:
     results = database.read(spark, results_table, results_schema, split_by="result_id")
     known = join_lookup(values, results, ["result_id"])
     return known.select("value_id", F.lower("result_uuid").alias("result_uuid"), *reading_columns)
+
+
+def _uploads(values: DataFrame) -> DataFrame:
+    return coerce_odm2(values).withColumn("arrival", arrival(F.col("value_id")))
