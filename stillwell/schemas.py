@@ -11,6 +11,7 @@ LONG = T.LongType()
 INT = T.IntegerType()
 DOUBLE = T.DoubleType()
 BOOLEAN = T.BooleanType()
+BYTES = T.BinaryType()
 TIME = T.TimestampNTZType()
 
 # The ids that name an ODM1 series within its database. They mean other things in another database.

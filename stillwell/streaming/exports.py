@@ -5,6 +5,9 @@ written, each micro-batch puts its new readings into a journal with these marks.
 files and triggers, a batch that is repeated after a stop is judged as it was the first time, and a reading that is
 delivered again is known by its ``value_id`` and changes nothing. New readings of an export that a later one has
 already followed are judged by the marks of their own moment.
+
+The journal stays about as large as one export. Once a later one has begun, an export's readings leave it and only a
+bitmap of their ids is kept.
 """
 
 import logging
@@ -19,8 +22,10 @@ from stillwell.points.store import POINT_KEY, PointStore
 from stillwell.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema_of
 from stillwell.storage.scratch import materialize, materialize_measured
 from stillwell.storage.table import Table
+from stillwell.streaming.delivered import DeliveredIds
 from stillwell.streaming.job import StreamJob
 from stillwell.sync.cleaning import coerce_odm2, is_clean
+from stillwell.sync.intake import marks_from
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +42,7 @@ class ExportJob(StreamJob):
         super().__init__(spark, location)
         self._work_list = materialize(work_list)
         self.journal = Table(spark, f"{location}/journal", _JOURNAL)
+        self.delivered = DeliveredIds(spark, f"{location}/delivered")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         clean = coerce_odm2(stream).where(is_clean())
@@ -48,7 +54,7 @@ class ExportJob(StreamJob):
             listed = join_lookup(batch.dropDuplicates(["value_id"]), self._work_list, ["result_id"])
             readings, found = materialize_measured(listed, exports=F.collect_set("export_no"))
             recent = self.journal.read().where(F.col("export_no") >= F.lit(min(found["exports"], default=None)))
-            fresh = readings.join(recent, ["export_no", "value_id"], "left_anti")
+            fresh = self.delivered.unseen(readings).join(recent, ["export_no", "value_id"], "left_anti")
             fresh, new = materialize_measured(fresh, exports=F.collect_set("export_no"))
             if replayed := sorted(set(found["exports"]) - set(new["exports"])):
                 log.warning("Passing over exports %s: %s already has these readings.", replayed, self.location)
@@ -58,6 +64,23 @@ class ExportJob(StreamJob):
             self.journal.append(marked.withColumn("batch_id", F.lit(batch_id)), position=batch_id)
         return self.journal.read().where(F.col("batch_id") == batch_id)
 
+    def _retire_finished_exports(self, ends: DataFrame) -> None:
+        """Shrink the journal once a batch is done. If a stop prevents this, the next batch makes up for it.
+
+        Readings within their series' last second stay, because a straggler of their export could still rival them.
+        """
+        journal = self.journal.read()
+        oldest, newest = journal.agg(F.min("export_no"), F.max("export_no")).first()
+        if oldest == newest:
+            return
+        finished, marks = journal.where(F.col("export_no") < newest), marks_from(ends).toDF("series_id", "next_mark")
+        is_needed = (F.col("export_no") == newest) | (F.col("ts") >= F.col("next_mark"))
+        self.delivered.add(finished)
+        self.journal.rewrite(
+            finished.select("export_no").distinct(),
+            lambda readings: join_lookup(readings, marks, ["series_id"], "left").where(is_needed),
+        )
+
 
 class ExportSync(ExportJob):
     """Loads export after export into the store at ``location``, each series resuming at its own mark."""
@@ -77,6 +100,7 @@ class ExportSync(ExportJob):
             rivals = self.journal.read().where(in_export & ~_is_late())
             rivals = rivals.join(due.where(in_export), list(POINT_KEY), "left_semi")
             self.store.upsert(_winners(rivals), position=batch_id if export_no == exports[-1] else None)
+        self._retire_finished_exports(self.store.ends())
 
     def read(self) -> DataFrame:
         return self.store.read()
@@ -102,6 +126,7 @@ class LateReadings(ExportJob):
             self.backfill.append(readings.where(_is_late()), position=batch_id)
         times = readings.select("series_id", "ts").union(ends.select("series_id", "end_ts"))
         self.ends.replace(end_times(times), position=batch_id)
+        self._retire_finished_exports(self.ends.read())
 
     def read(self) -> DataFrame:
         return self.backfill.read()

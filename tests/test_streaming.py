@@ -1,6 +1,6 @@
 """Streams that get their rows in several deliveries, and are stopped in between, end like one that gets all at once."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +12,7 @@ from stillwell.points.store import PointStore
 from stillwell.schemas import SOURCE_TABLES
 from stillwell.sources.tables import Sources
 from stillwell.storage.scratch import materialize
+from stillwell.streaming.delivered import DeliveredIds
 from stillwell.streaming.documents import DocumentSync
 from stillwell.streaming.exports import ExportSync, LateReadings, backfill
 from stillwell.streaming.hourly import HourlyStatistics
@@ -110,6 +111,41 @@ def test_every_reading_of_split_and_overtaken_exports_is_stored_or_late(spark, l
     assert_same_rows(late.select("value_id", "mark"), [(1, days[2])])
 
 
+def test_the_journal_stays_as_large_as_one_export_and_old_replays_change_nothing(spark, landing_of, tmp_path):
+    def export(number):
+        ids = range(100 * number + 1, 100 * number + 101)
+        return [(value_id, value_id % 2, "1", NOON + timedelta(minutes=value_id), 0, number) for value_id in ids]
+
+    landing = landing_of("odm2_values")
+    work_list = frame(spark, [(0, "a"), (1, "b")], "result_id long, series_id string")
+    job = LateReadings(spark, str(tmp_path / "late"), work_list)
+    for numbers in (range(1), range(1, 2), range(2, 12), range(12, 20)):
+        job.catch_up(landing.deliver([row for number in numbers for row in export(number)]))
+        assert job.journal.read().count() == 100
+    assert job.delivered.bitmaps.read().count() == 19
+
+    straggler = (5_000, 0, "1", NOON, 0, 3)
+    assert_same_rows(job.catch_up(landing.deliver([*export(0), *export(3), straggler])).select("value_id"), [(5_000,)])
+
+
+def test_a_straggler_of_a_finished_export_does_not_replace_a_later_reading(spark, landing_of, tmp_path):
+    landing = landing_of("odm2_values")
+    work_list = frame(spark, [(0, "a"), (1, "b")], "result_id long, series_id string")
+    job = ExportSync(spark, str(tmp_path / "store"), work_list)
+    uploads = [(1, 0, "1", NOON - timedelta(1), 0, 1), (3, 0, "3", NOON, 0, 1), (4, 1, "4", NOON, 0, 2)]
+    job.catch_up(landing.deliver(uploads))
+    assert_same_rows(job.journal.read().select("value_id"), [(3,), (4,)])
+    assert_same_rows(job.catch_up(landing.deliver([(2, 0, "2", NOON, 0, 1)])).select("value"), [(1.0,), (3.0,), (4.0,)])
+
+
+def test_delivered_ids_are_known_exactly(spark, tmp_path):
+    ids = [*range(-20, 20), *range(32_750, 32_790), -32_768, -32_769, 2**62]
+    rows, delivered = [(export, number) for export in (1, 2) for number in ids], DeliveredIds(spark, str(tmp_path))
+    for part in (rows[::3], rows[1::3], rows[::3]):
+        delivered.add(frame(spark, part, "export_no int, value_id long"))
+    assert_same_rows(delivered.unseen(frame(spark, rows, "export_no int, value_id long")), rows[2::3])
+
+
 def test_late_readings_can_be_backfilled(spark, landing_of, tmp_path):
     early, late = datetime(2024, 1, 1), datetime(2024, 2, 1)
     uploads = [(1, 1, "1", late, -7, 1), (3, 1, "2", early, -7, 2), (2, 1, "3", early, -6, 3)]
