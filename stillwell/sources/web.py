@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import islice
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
@@ -15,13 +18,17 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillwell.storage.scratch import materialize_measured
+from stillwell.storage.scratch import materialize
 from stillwell.storage.table import Table
 
 # Executors receive this module's code with the task, so they need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A lane makes one request after another to one host. A task serves up to this many lanes at once.
+LANES_PER_TASK = 16
+
 _LOTS = 1 << 40
+_HOST = r"://(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
 # How far apart ``monotonically_increasing_id`` starts the ids of two tasks.
 _IDS_PER_TASK = 1 << 33
@@ -82,31 +89,56 @@ def fetch_into(
     run keeps what it has fetched.
 
     Args:
-        connections: How many requests may be under way at once. What the service tolerates sets this limit, not
-            the size of the cluster.
+        connections: How many requests may be under way at once to one host. What a service tolerates sets this limit,
+            not the size of the cluster. Hosts do not share connections, so a slow one holds up no other within a wave.
         wave_requests: About how many requests each connection makes in one wave.
     """
 
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lanes = defaultdict(list)
         for batch in batches:
-            for url in batch.column("url").to_pylist():
-                yield pa.RecordBatch.from_pylist([_fetch(transport, url)], _FETCHED_ARROW)
-
+            for request in batch.to_pylist():
+                lanes[request["host"], request["lane"]].append(request["url"])
+        for answer in _fetch_lanes(transport, lanes.values()):
+            yield pa.RecordBatch.from_pylist([answer], _FETCHED_ARROW)
+
+    routes = {
+        "host": F.lower(F.regexp_extract("url", _HOST, 1)),
+        "lane": F.pmod(F.hash("url"), F.lit(connections)),
+        "lot": F.pmod(F.xxhash64("url"), F.lit(_LOTS)),
+    }
     # Sorted by their lots, the URLs of one wave lie together in the files.
-    lots = urls.select("url").dropna().distinct().withColumn("lot", F.pmod(F.xxhash64("url"), F.lit(_LOTS)))
-    pending, found = materialize_measured(lots.sortWithinPartitions("lot"), urls=F.count("*"))
-    waves = math.ceil(found["urls"] / (connections * wave_requests))
+    pending = materialize(urls.select("url").dropna().distinct().withColumns(routes).sortWithinPartitions("lot"))
+    lanes_of_host = F.least("count", F.lit(connections))
+    busiest, lanes = pending.groupBy("host").count().agg(F.max("count"), F.sum(lanes_of_host)).fillna(0).first()
+    waves = math.ceil(busiest / (connections * wave_requests))
+    # Lanes are dealt to the tasks by a hash, so each task is planned at half its capacity.
+    tasks = math.ceil(2 * lanes / LANES_PER_TASK)
 
     before = responses.versions.current()
     next_id = (responses.read().agg(F.max("response_id")).first()[0] or 0) + 1
     for wave in range(waves):
         chosen = pending.where(F.col("lot").between(wave * _LOTS // waves, (wave + 1) * _LOTS // waves - 1))
-        answers = chosen.repartition(connections, "url").mapInArrow(fetch_all, _FETCHED)
-        response_id = F.monotonically_increasing_id() + next_id + wave * connections * _IDS_PER_TASK
+        answers = chosen.repartition(tasks, "host", "lane").mapInArrow(fetch_all, _FETCHED)
+        response_id = F.monotonically_increasing_id() + next_id + wave * tasks * _IDS_PER_TASK
         responses.append(answers.withColumns({"response_id": response_id, "request_type": F.lit(request_type)}))
     return responses.read_added_since(before)
 
 
+def _fetch_lanes(transport: Transport, lanes: Iterable[list[str]]) -> Iterator[dict]:
+    """The answers as they come in. A lane's next request starts when its last answer has been handed on."""
+    waiting, under_way = iter(lanes), {}
+    with ThreadPoolExecutor(LANES_PER_TASK) as pool:
+        ready = list(islice(waiting, LANES_PER_TASK))
+        while ready or under_way:
+            under_way |= {pool.submit(_fetch, transport, lane.pop()): lane for lane in ready}
+            ready = []
+            for request in wait(under_way, return_when=FIRST_COMPLETED).done:
+                yield request.result()
+                if lane := under_way.pop(request) or next(waiting, None):
+                    ready.append(lane)
+
+
 def _fetch(transport: Transport, url: str) -> dict:
     try:
         answer = transport(url)
