@@ -1,6 +1,6 @@
 """Loads and their audits over a folder of exported tables. Loads go into a working store."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,7 @@ from stillwell.reports import Reports
 from stillwell.sources.tables import Sources
 from stillwell.storage.scratch import new_location
 from stillwell.storage.table import Table
-from stillwell.sync import audits, cleaning, gauges, relational
+from stillwell.sync import audits, blocked, cleaning, gauges, relational
 from stillwell.sync.catalogued import catalog_for_sync, report_load, sync_catalog
 from stillwell.sync.intake import Intake, marks_from
 from stillwell.sync.load import Load, load_all
@@ -45,6 +45,13 @@ def sync_with_lookback(spark: SparkSession, folder: str, lookback: timedelta = t
     return sync_folder(spark, folder, working_store(spark, folder), ("odm1",), lookback=lookback).changes
 
 
+def release_blocked_series(spark: SparkSession, folder: str, now: datetime = datetime(2024, 4, 1)) -> DataFrame:
+    """The state of every point after the future ones are quarantined and their series have caught up."""
+    sources, store = Sources.from_folder(spark, folder), working_store(spark, folder)
+    release = blocked.release_blocked(store, _relational_intakes(sources), future_after=now)
+    return blocked.point_states(store, report_load(release, Reports(spark)))
+
+
 def upsert_points(spark: SparkSession, folder: str) -> DataFrame:
     """The store after merging all clean ODM2 readings, with the offset as part of a point's key."""
     sources, store = Sources.from_folder(spark, folder), working_store(spark, folder)
@@ -133,5 +140,4 @@ def _synced_store(spark: SparkSession, folder: str, kinds: tuple[str, ...], **op
 
 
 def _relational_intakes(sources: Sources) -> list[Intake]:
-    catalog = catalog_for_sync(sources, RELATIONAL_KINDS)
-    return [relational.odm1_intake(catalog, sources), relational.odm2_intake(catalog, sources)]
+    return relational.relational_intakes(catalog_for_sync(sources, RELATIONAL_KINDS), sources)

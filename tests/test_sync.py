@@ -16,6 +16,7 @@ from stillwell.sources.web import Answer
 from stillwell.storage.scratch import materialize
 from stillwell.storage.table import Table
 from stillwell.sync.audits import preview_load
+from stillwell.sync.blocked import quarantine_of, release_blocked
 from stillwell.sync.catalogued import catalog_for_sync, sync_catalog
 from stillwell.sync.load import COUNTS, load_new
 from stillwell.sync.queries import sync_folder
@@ -81,6 +82,29 @@ def test_a_write_that_is_lost_is_reported(spark, store, monkeypatch, rows):
     assert tuples(load.series.where("failed").select("series_id")) == [("s1",)]
 
 
+def test_a_write_that_alters_a_value_is_reported(spark, store, monkeypatch):
+    write = store.points._write
+    monkeypatch.setattr(store.points, "_write", lambda rows, folder: write(rows.replace(5.0, 6.0), folder))
+    assert tuples(load_new(store, [uploads(spark, UPLOADS)]).series.where("failed").select("series_id")) == [("s1",)]
+
+
+@pytest.mark.parametrize("stop", [("points", 0), ("points", 1)], ids=["before the deletion", "before the load"])
+def test_a_release_survives_a_stop_and_the_series_stays_free(spark, store, stop):
+    now, wrong_clock = at(100), at(10**8)
+    future = [("s1", wrong_clock, 9.0, 0.0), ("unlisted", wrong_clock, 9.0, None)]
+    store.upsert(frame(spark, future, POINTS))
+    rows = [*UPLOADS, (7, 1, "9", wrong_clock, 0), (8, 2, "8", at(0), 0)]
+    with pytest.raises(Stopped), stopping_before_publication(*stop):
+        release_blocked(store, [uploads(spark, rows)], now)
+    for _ in range(2):
+        release_blocked(store, [uploads(spark, rows)], now)
+        assert_same_rows(store.read(), AFTER_SYNC)
+        assert_same_rows(quarantine_of(store).read(), future)
+
+    load_new(store, [uploads(spark, [*rows, (9, 1, "7", now, 0)])], future_after=now)
+    assert_same_rows(store.read(), [*AFTER_SYNC, ("s1", now, 7.0, 0.0), ("s2", at(0), 8.0, 0.0)])
+
+
 def test_old_unclean_readings_are_counted_however_many_series_there_are(spark, tmp_path):
     results, old = range(1_500), datetime(2020, 1, 1)
     store = PointStore(spark, str(tmp_path))
