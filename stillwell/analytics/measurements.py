@@ -1,6 +1,6 @@
 """Choosing the rows that are real measurements."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillwell.functions.numbers import SENTINELS, is_finite
@@ -13,10 +13,10 @@ SITE = ["source_name", "site_id"]
 TOLERANCE = 1e-9
 
 
-def measured_points(points: DataFrame) -> DataFrame:
-    """``series_id``, ``ts`` and ``value`` of the stored points with a finite value that is no sentinel."""
+def measured_points(points: DataFrame, *more: Column) -> DataFrame:
+    """``series_id``, ``ts``, ``value`` and any ``more`` of the points with a finite value that is no sentinel."""
     value = F.col("value")
-    return points.where(is_finite(value) & ~value.isin(*SENTINELS)).select("series_id", "ts", "value")
+    return points.where(is_finite(value) & ~value.isin(*SENTINELS)).select("series_id", "ts", "value", *more)
 
 
 def finite_readings(values: DataFrame) -> DataFrame:

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stillwell.analytics import clipping, correlations, deliveries, estimates, faults, hourly, plots, reviews, summaries
+from stillwell.analytics.gauge_checks import beside_gauges
 from stillwell.analytics.measurements import measured_points
+from stillwell.catalog.feed import feed_catalog
+from stillwell.catalog.published import RELATIONAL_KINDS, combined_catalog
 from stillwell.sources.tables import Sources
 
 
@@ -83,6 +86,13 @@ def site_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return correlations.correlations_by_site(_points(spark, folder), Sources.from_folder(spark, folder)["odm1_series"])
 
 
+def align_with_gauges(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor point beside the latest reading of the nearest active gauge that measures the same variable."""
+    sources = Sources.from_folder(spark, folder)
+    gauges = feed_catalog(sources).where("is_active = 1")
+    return beside_gauges(sources["stored_points"], combined_catalog(sources, RELATIONAL_KINDS), gauges)
+
+
 def approx_variable_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated percentiles of each variable over all ODM1 networks."""
     sources = Sources.from_folder(spark, folder)

@@ -29,7 +29,7 @@ def nearest_within(origins: DataFrame, targets: DataFrame, radius_m: float) -> D
     """For each distinct ``position`` of ``origins``, the ``label`` and ``distance_m`` of the nearest target.
 
     ``targets`` has ``position`` and ``label``. Ties go to the least label. Origins without a target within the
-    radius get no row.
+    radius get no row. If the positions have a field ``kind``, an origin sees only the targets of its own kind.
     """
     places = _in_cubes(targets.groupBy("position").agg(F.min("label").alias("label")), radius_m)
     searches = _with_cubes_around(_in_cubes(origins.select("position").distinct(), radius_m), 1)
@@ -74,11 +74,20 @@ def _with_cubes_around(rows: DataFrame, reach: int) -> DataFrame:
     for axis in _AXES:
         index = F.col("cube")[axis]
         around = around.withColumn(axis, F.explode(F.sequence(index - reach, index + reach)))
-    return around.select(*rows.columns, F.struct(*_AXES).alias("near_cube"))
+    kind = [F.col("cube.kind")] if _has_kind(rows, "cube") else []
+    return around.select(*rows.columns, F.struct(*_AXES, *kind).alias("near_cube"))
 
 
 def _in_cubes(rows: DataFrame, side: float) -> DataFrame:
-    return rows.withColumn("point", cartesian(F.col("position"))).withColumn("cube", cube_of(F.col("point"), side))
+    """Each kind of position has a grid of its own."""
+    cube = cube_of(F.col("point"), side)
+    if _has_kind(rows, "position"):
+        cube = cube.withField("kind", F.col("position.kind"))
+    return rows.withColumn("point", cartesian(F.col("position"))).withColumn("cube", cube)
+
+
+def _has_kind(rows: DataFrame, column: str) -> bool:
+    return "kind" in rows.schema[column].dataType.names
 
 
 def _search(searches: DataFrame, targets: DataFrame, side: float, radius_m: float, any_will_do: bool) -> DataFrame:
@@ -107,7 +116,7 @@ def _search(searches: DataFrame, targets: DataFrame, side: float, radius_m: floa
             measured = union_all(hits).withColumn("distance_m", distance_m(F.col("position"), F.col("target")))
             return measured.where(F.col("distance_m") <= radius_m)
         side /= SPLIT
-        parts = targets.withColumns({"parent": F.col("cube"), "cube": cube_of(F.col("point"), side)})
+        parts = _in_cubes(targets.withColumn("parent", F.col("cube")), side)
         targets = materialize(join_lookup(parts, searches.select("parent").distinct(), ["parent"], "left_semi"))
 
 

@@ -29,7 +29,7 @@ _STORED_ROW_BYTES = 4
 _UNKNOWN_SIZE = 2**63 - 1
 
 
-def slice_window(keys: Sequence[str], *order: str) -> WindowSpec:
+def slice_window(keys: Sequence[str], *order: str | Column) -> WindowSpec:
     """The window over one slice of one group."""
     return Window.partitionBy(*keys, "slice").orderBy(*order)
 

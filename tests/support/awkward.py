@@ -211,6 +211,8 @@ def _feed_series() -> list:
         "latitude": 40.004,
         "longitude": -111.0,
         "variable_code": "91",
+        "variable_name": "Discharge",
+        "variable_units_abbreviation": "",
         "source_organization": "USGS",
         "is_active": 1,
         "source_url": f"  {GAUGE_URL.format(1)} ",
