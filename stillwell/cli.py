@@ -4,7 +4,7 @@ import argparse
 import importlib
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +13,10 @@ from stillwell.catalog.front_end import FrontEndTable, usual_columns
 from stillwell.catalog.published import ALL_KINDS, RELATIONAL_KINDS, PublishedCatalog, publish_to_database
 from stillwell.documents.landing import land_documents
 from stillwell.documents.series import SERIES_REQUESTS
+from stillwell.plans.databases import DatabaseUpdate
 from stillwell.plans.gauges import fetch_and_load
 from stillwell.plans.harvest import harvest
+from stillwell.plans.histories import load_histories
 from stillwell.plans.update import Update, by_network, network_kinds
 from stillwell.points.downloads import Downloads
 from stillwell.points.store import PointStore
@@ -29,8 +31,10 @@ from stillwell.sources.web import HttpTransport, fetch_into
 from stillwell.storage.table import Table
 from stillwell.streaming.exports import ExportSync, LateReadings, backfill, backfill_table
 from stillwell.streaming.job import read_stream
+from stillwell.sync.blocked import release_blocked
+from stillwell.sync.catalogued import report_load
 from stillwell.sync.gauges import feed_urls
-from stillwell.sync.relational import odm2_work_list
+from stillwell.sync.relational import odm2_work_list, relational_intakes
 
 # Every option is declared once. A command names those that it requires and those that it accepts.
 _OPTIONS = {
@@ -47,13 +51,17 @@ _OPTIONS = {
     "allow-emptied-networks": {"action": "store_true", "help": "publish the catalog even if a network vanishes"},
     "afresh": {"action": "store_true", "help": "replace the whole store with the full history of this run's series"},
     "lookback-days": {"type": float, "default": 0.0, "help": "read each series again from this far before its mark"},
+    "new-only": {"action": "store_true", "help": "do not count readings before the marks, so old files stay unread"},
+    "future-after": {"type": datetime.fromisoformat, "help": "wall-clock time after which no point is believed"},
     "network": {"action": "append", "default": [], "help": "synchronize only this network; may be repeated"},
     "until": {"type": date.fromisoformat, "help": "the last day to ask for, by default today"},
-    "connections": {"type": int, "default": 8, "help": "requests that may be under way at once"},
+    "connections": {"type": int, "default": 8, "help": "requests that may be under way at once to one host"},
     "folder": {"help": "the folder to read"},
     "request-type": {"choices": SERIES_REQUESTS, "default": "values", "help": "the kind of the documents"},
     "table": {"help": "name of the table in the catalog database"},
     "row-number": {"help": "column of that table which the database numbers itself; it restarts at 1"},
+    "sequence": {"help": "sequence that gives those numbers, if the column does not own it; it restarts at 1"},
+    "file-list": {"help": "each file's name and series_id: Parquet or .csv"},
     "late": {"help": "location of the job that collects late readings"},
     "site-list": {"action": "append", "help": "URL of a service's site list; may be repeated"},
     "month": {"type": int, "action": "append", "help": "only this month, as yyyyMM; may be repeated"},
@@ -64,7 +72,10 @@ _OPTIONS = {
 _SOURCES = ("sources", "settings")
 _FEED = ("feed-list", "responses")
 _RUN = ("catalog", "store", "reports")
-_STAGES = ("skip-catalog", "skip-sync", "allow-empty", "allow-emptied-networks", "afresh", "lookback-days", "network")
+_SWITCHES = ("skip-catalog", "skip-sync")
+_RESUMING = ("lookback-days", "future-after")
+_STAGES = (*_SWITCHES, *_RESUMING, "allow-empty", "allow-emptied-networks", "afresh", "new-only", "network")
+_NUMBERING = ("row-number", "sequence")
 
 
 def update(spark: SparkSession, options: argparse.Namespace, kinds: Sequence[str] = ALL_KINDS) -> None:
@@ -84,6 +95,8 @@ def update(spark: SparkSession, options: argparse.Namespace, kinds: Sequence[str
         lookback=timedelta(days=options.lookback_days),
         networks=options.network,
         afresh=options.afresh,
+        count_history=not options.new_only,
+        future_after=options.future_after,
     )
     summary = reports.write("summary", run.run())
     reports.write("networks", by_network(summary, catalog.read())).show(truncate=False)
@@ -99,6 +112,38 @@ def update_networks(spark: SparkSession, options: argparse.Namespace) -> None:
     update(spark, options, network_kinds(with_feed=options.feed_list is not None))
 
 
+def update_databases(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Refill the web front end's table and synchronize its relational series, transferring only due readings."""
+    reports = Reports(spark, options.reports)
+    run = DatabaseUpdate(
+        _sources(spark, options),
+        _front_end(options),
+        PointStore(spark, options.store),
+        reports,
+        links=options.settings.links,
+        rebuild_catalog=not options.skip_catalog,
+        sync=not options.skip_sync,
+        lookback=timedelta(days=options.lookback_days),
+        future_after=options.future_after,
+    )
+    reports.write("summary", run.run()).groupBy().sum("rows_due", "rows_dropped", "points_written").show()
+
+
+def release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Quarantine the points that are dated in the future, and load what their series have missed."""
+    intakes = relational_intakes(PublishedCatalog(spark, options.catalog).read(), _sources(spark, options))
+    reports = Reports(spark, options.reports)
+    load = report_load(release_blocked(PointStore(spark, options.store), intakes, options.future_after), reports)
+    reports.write("changes", load.changes).groupBy("change").count().show()
+
+
+def load_history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load saved documents of any length, each the history of one series, into the store."""
+    reports = Reports(spark, options.reports)
+    load_histories(spark, options.folder, options.file_list, options.store, reports)
+    reports.read("rejected_files").groupBy("verdict").count().show()
+
+
 def sync_odm2(spark: SparkSession, options: argparse.Namespace) -> None:
     """Synchronize the ODM2 series of the published catalog."""
     options.skip_catalog = True
@@ -162,14 +207,13 @@ def land(spark: SparkSession, options: argparse.Namespace) -> None:
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the rows of the web front end's table with the published catalog."""
     catalog, columns = PublishedCatalog(spark, options.catalog).read(), options.settings.catalog_columns
-    publish_to_database(catalog, _catalog_database(options), options.table, columns, options.row_number)
+    numbering = options.row_number, options.sequence
+    publish_to_database(catalog, _catalog_database(options), options.table, columns, *numbering)
 
 
 def refresh_front_end(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the catalog from the sources straight into the web front end's existing table."""
-    columns = options.settings.catalog_columns or usual_columns()
-    table = FrontEndTable(_catalog_database(options), options.table, columns, options.row_number)
-    print(table.refresh(_sources(spark, options), options.settings.links).count(), "rows")
+    print(_front_end(options).refresh(_sources(spark, options), options.settings.links).count(), "rows")
 
 
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -219,15 +263,18 @@ def build_parser() -> argparse.ArgumentParser:
     add(update, _RUN, _SOURCES + _FEED + _STAGES)
     add(update_relational, _RUN, _SOURCES + _STAGES)
     add(update_networks, _RUN, _SOURCES + _FEED + _STAGES)
-    add(sync_odm2, _RUN, (*_SOURCES, "lookback-days"))
+    add(update_databases, ("settings", "table", "store", "reports"), ("feed-list", *_SWITCHES, *_RESUMING, *_NUMBERING))
+    add(sync_odm2, _RUN, (*_SOURCES, *_RESUMING, "new-only"))
+    add(release, (*_RUN, "future-after"), _SOURCES)
+    add(load_history, ("folder", "file-list", "store", "reports"))
     add(sync_gauges, (*_RUN, "responses"), ("until", "connections"))
     add(harvest_services, ("site-list", "responses", "store", "reports"), ("connections",))
     add(follow_exports, ("folder", "catalog", "store"), (*_SOURCES, "every", "late"))
     add(backfill_late, ("store", "late", "reports"))
     add(fetch, _FEED, ("connections",))
     add(land, ("folder", "responses"), ("request-type",))
-    add(publish, ("catalog", "settings", "table"), ("row-number",))
-    add(refresh_front_end, ("settings", "table"), ("sources", "feed-list", "row-number"))
+    add(publish, ("catalog", "settings", "table"), _NUMBERING)
+    add(refresh_front_end, ("settings", "table"), ("sources", "feed-list", *_NUMBERING))
     add(export, ("catalog", "store", "out"))
     add(adopt, ("folder", "store"))
     add(compact, ("store",), ("month",))
@@ -248,6 +295,11 @@ def _catalog_database(options: argparse.Namespace) -> Database:
     return options.settings.catalog_database
 
 
+def _front_end(options: argparse.Namespace) -> FrontEndTable:
+    columns = options.settings.catalog_columns or usual_columns()
+    return FrontEndTable(_catalog_database(options), options.table, columns, options.row_number, options.sequence)
+
+
 def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
     if not (options.sources or options.settings.sources or options.feed_list):
         raise SystemExit("Give --sources, or --settings with at least one source database.")
