@@ -25,16 +25,25 @@ def map_slices(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply ``work``, which returns the columns of ``schema``, to slices of at most ``slice_bytes`` or of one row."""
+    return map_tasks(rows, lambda parts: map(work, parts), schema, slice_bytes)
+
+
+def map_tasks(
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]],
+    schema: str | StructType,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Like :func:`map_slices`, but ``work`` is given all slices of a task in turn and may keep state until it ends."""
     supply_package(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
-    def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch, slice_bytes):
-                yield pa.record_batch(list(work(part)), schema=arrow_schema)
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in work(part for batch in batches for part in _slices(batch, slice_bytes)):
+            yield pa.record_batch(list(columns), schema=arrow_schema)
 
-    return rows.mapInArrow(each_slice, schema)
+    return rows.mapInArrow(run_task, schema)
 
 
 def supply_package(spark: SparkSession) -> None:

@@ -1,6 +1,9 @@
 """Column expressions that several corpus operators share."""
 
-from collections.abc import Callable
+from codecs import BOM_UTF32_BE
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,17 +31,46 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def contains_any(text: Column, parts: Sequence[str]) -> Column:
+    """Far cheaper than a pattern, so it can spare most texts a scan."""
+    return reduce(or_, map(text.contains, parts))
+
+
 def running_sums(numbers: Column) -> Column:
-    """The sum of an array up to each element. The reach doubles with each pass, so the cost is n log n."""
+    """The sum of an array up to each element."""
+    return running(numbers, add)
+
 
-    def add_earlier(sums: Column, power: Column) -> Column:
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it and with 0. The reach doubles with each pass, so the cost is n log n."""
+
+    def take_in_earlier(totals: Column, power: Column) -> Column:
         reach = F.pow(F.lit(2), power).cast("int")
-        return F.transform(sums, lambda value, place: value + F.coalesce(F.get(sums, place - reach), F.lit(0)))
+        return F.transform(totals, lambda own, place: combine(own, F.coalesce(F.get(totals, place - reach), F.lit(0))))
 
     def passes(values: Column) -> Column:
         return F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
 
-    return let(numbers, lambda values: F.aggregate(passes(values), values, add_earlier))
+    return let(numbers, lambda values: F.aggregate(passes(values), values, take_in_earlier))
+
+
+def uncovered(text: Column, starts: Column, ends: Column) -> Column:
+    """The stretches of a text that none of some spans covers.
+
+    With starts and ends sorted apart, the text is free exactly from the n-th end to the start after the n-th. It is
+    sliced as UTF-32, where finding a position takes no scan.
+    """
+    froms = F.array_prepend(F.sort_array(ends), 0)
+    tos = F.array_append(F.sort_array(starts), F.length(text))
+    stretches = F.arrays_zip(froms.alias("from"), tos.alias("to"))
+    free = F.filter(stretches, lambda one: one["from"] <= one["to"])
+
+    def cut(wide: Column) -> Column:
+        # Without a byte order mark of its own, the decoder would swallow one that belongs to the text.
+        parts = F.transform(free, lambda one: F.substring(wide, 4 * one["from"] + 1, 4 * (one["to"] - one["from"])))
+        return F.transform(parts, lambda part: F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32"))
+
+    return let(F.encode(text, "UTF-32"), cut)
 
 
 def boxed(docs: DataFrame, *more: Column) -> DataFrame:

@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, over a folder of Parquet tables."""
 
 import os
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,10 +9,15 @@ from pyspark.sql import functions as F
 
 from stillwell.llm.columns import text_or_empty
 from stillwell.llm.exact_dedup import exact_duplicates
+from stillwell.llm.hard_negatives import hard_negatives
+from stillwell.llm.lexical_search import ranked_search
 from stillwell.llm.line_dedup import remove_duplicate_lines
 from stillwell.llm.near_dedup import near_duplicates
 from stillwell.llm.packing import Packing, pack_pieces
 from stillwell.llm.piece_sampling import decode_pieces, sample_pieces
+from stillwell.llm.pii import train_pii_model
+from stillwell.llm.pii_candidates import KINDS
+from stillwell.llm.pii_examples import synthetic_examples
 from stillwell.llm.quality_classifier import QualityModel, train_quality_model
 from stillwell.llm.quality_rules import apply_quality_rules
 from stillwell.llm.secret_scan import STRONG_PARTS, find_secrets
@@ -33,6 +39,7 @@ PACKING = Packing(tokens=4096)
 END_OF_DOCUMENT_ID = 1
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+ROWS_PER_ANCHOR = 100
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -125,22 +132,45 @@ def sample_segmentations(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's strong findings, counted and digested, and all its spans as ``kind:start:end``."""
+    found = find_secrets(read_table(spark, folder, "documents"))
+    return _span_report(found, [part.kind for part in STRONG_PARTS], lambda span: ~span["weak"])
 
-    def listed(spans: Column) -> Column:
-        labels = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
-        return F.array_join(labels, ",")
 
-    def count(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
-
-    return find_secrets(read_table(spark, folder, "documents")).select(
-        "doc_id",
-        *[count(part.kind) for part in STRONG_PARTS],
-        F.sha2(listed(F.filter("spans", lambda span: ~span["weak"])), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
-    )
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proven personal data, counted and digested, and all its spans as ``kind:start:end``."""
+    found = train_pii_model(synthetic_examples(spark)).find(read_table(spark, folder, "documents"))
+    return _span_report(found, KINDS, lambda span: span["proven"])
 
 
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's component among those that share 85 % of their three-word shingles."""
     return near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, threshold=0.85)
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that best match each ``benchmark`` item, which shows where it has leaked to."""
+    return ranked_search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def mine_triplets(spark: SparkSession, folder: str) -> DataFrame:
+    """The :func:`training_triplets` of the ``embeddings`` table."""
+    return training_triplets(read_table(spark, folder, "embeddings"))
+
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives from all rows, for the anchors whose ``vec_id`` is a multiple of ``ROWS_PER_ANCHOR``."""
+    return hard_negatives(embeddings, F.col("vec_id") % ROWS_PER_ANCHOR == 0)
+
+
+def _span_report(found: DataFrame, kinds: Sequence[str], is_certain: Callable[[Column], Column]) -> DataFrame:
+    certain = F.filter("spans", is_certain)
+
+    def listed(spans: Column) -> Column:
+        labels = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(labels, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(listed(certain), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, kinds), digest, listed(F.col("spans")).alias("spans"))

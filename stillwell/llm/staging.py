@@ -1,22 +1,54 @@
 """Intermediate tables of corpus jobs."""
 
-from pyspark.sql import DataFrame
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
-from stillwell.storage.scratch import materialize
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from stillwell.storage.scratch import materialize, new_location
+from stillwell.storage.table import Table
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_lock = Lock()
+_writers: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, str] = {}
+
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, so that no lost executor undoes the work.
 
     The shuffle files behind the table are released at once instead of piling up over a long job. A staged table also
     gets a shuffle of its own in a join, which lets adaptive execution split a hot key on the other side.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    with _releasing_shuffles(rows.sparkSession):
+        return materialize(rows, options)
+
+
+def stage_all(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> DataFrame:
+    """Write any number of parts, one after another, and read them back as one table with the columns of ``schema``."""
+    table = Table(spark, new_location(spark, "parts"), StructType.fromDDL(schema))
+    for part in parts:
+        with _releasing_shuffles(spark):
+            table.append(part)
+    return table.read()
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting belongs to the whole session, so the last of several threads to finish puts it back."""
+    with _lock:
+        _own_settings.setdefault(spark, spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        _writers[spark] += 1
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        with _lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                spark.conf.set(_RELEASE_SHUFFLES, _own_settings.pop(spark))

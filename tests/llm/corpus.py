@@ -14,7 +14,8 @@ from tests.support.frames import frame
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = (
     "a b bloom_hash bucket content doc doc_key group host ids kept label length line new_text node offset parts piece "
-    "place removed root row score seed sequence_id shard size slot spans start words"
+    "place removed root row score seed sequence_id shard size slot spans start words "
+    "block candidates components counts id is_anchor item key one rank terms vector window"
 ).split()
 
 _SYLLABLES = "ba de fi go ku la mé no pi ru sa tö ve wi zu".split()
@@ -48,7 +49,8 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 def run_corpus_sql(name: str, folder: str) -> pa.Table:
     with duckdb.connect(config={"threads": 2}) as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+        for table in ("documents", "benchmark", "embeddings"):
+            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         return pa.table(connection.sql(statement(name)))
 
 
