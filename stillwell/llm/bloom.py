@@ -12,6 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stillwell.llm.staging import hashed_if_few
 from stillwell.operators.joins import fits_broadcast
 
 # Sixteen bits per key let about one absent key in 700 through.
@@ -33,8 +34,9 @@ class BloomLookup:
 
     def __init__(self, entries: DataFrame, on: Sequence[str], max_blocks: int = MAX_BLOCKS):
         self._on = list(on)
-        self._entries = F.broadcast(entries) if fits_broadcast(entries) else entries.hint("shuffle_hash")
-        self._size = min(max_blocks, entries.count() // KEYS_PER_BLOCK + 1)
+        count = entries.count()
+        self._entries = F.broadcast(entries) if fits_broadcast(entries) else hashed_if_few(entries, count)
+        self._size = min(max_blocks, count // KEYS_PER_BLOCK + 1)
         words = [F.bit_or(mask).alias(word) for word, mask in _masks().items()]
         self._blocks = self._hashed(entries).groupBy("bloom_block").agg(*words)
 

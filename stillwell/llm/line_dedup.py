@@ -10,7 +10,7 @@ from stillwell.llm.bloom import BloomLookup
 from stillwell.llm.buckets import link_buckets, shared_buckets, with_sides
 from stillwell.llm.columns import WHITE_SPACE, WORD, boxed, doc_key, let, with_text
 from stillwell.llm.parity import may_be_similar, parity_sketches
-from stillwell.llm.staging import stage
+from stillwell.llm.staging import hashed_if_few, stage
 
 # Lines are shingled as UTF-16, where the n-th character is found without a scan.
 _CHAR_BYTES = 2
@@ -60,7 +60,7 @@ def remove_duplicate_lines(docs: DataFrame, matching: LineMatching = LineMatchin
     count = F.coalesce(F.array_size("removed"), F.lit(0)).cast("long")
     return (
         boxed(docs, doc_key())
-        .join(removals.hint("shuffle_hash"), "doc_key", "left")
+        .join(hashed_if_few(removals, removals.count()), "doc_key", "left")
         .select("doc", text.alias("text"), count.alias("lines_removed"))
     )
 
@@ -102,7 +102,7 @@ def _lines_to_remove(lines: DataFrame, matching: LineMatching) -> DataFrame:
     sets = link_buckets(members, _LineSimilarity(texts, matching))
     earliest = F.min("place").alias("place")
     keepers = sets.find(occurrences.groupBy("node").agg(earliest), "node", "root").groupBy("root").agg(earliest)
-    removed = occurrences.join(keepers.hint("shuffle_hash"), "place", "left_anti")
+    removed = occurrences.join(hashed_if_few(keepers, occurrences.count()), "place", "left_anti")
     by_document = removed.groupBy("place.doc_key.text_hash", "place.doc_key.doc_id")
     numbers = by_document.agg(F.collect_set("place.line_no").alias("removed"))
     return stage(numbers.select(F.struct("doc_id", "text_hash").alias("doc_key"), "removed"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillwell.llm.batches import supply_package
-from stillwell.llm.staging import stage
+from stillwell.llm.staging import hashed_if_few, stage
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
 
     Every row is placed, also a repeated one or one with a null id. A null length counts as zero, and a piece that
     exceeds a capacity on its own fails the job. Other columns are carried along, except that the two new ones replace
-    any of the same name.
+    any of the same name. An empty table gives no rows.
     """
     supply_package(pieces.sparkSession)
     numbered = stage(
@@ -63,7 +63,8 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
             F.xxhash64("doc_id", "piece").alias("lot"),
         )
     )
-    pools = numbered.count() // packing.pool_pieces + 1
+    count = numbered.count()
+    pools = count // packing.pool_pieces + 1
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("length", "descending"), ("lot", "ascending"), ("row_no", "ascending")])
@@ -80,11 +81,14 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
         .groupBy("pool")
         .applyInArrow(pack_pool, "row_no long, sequence_id long, offset long")
     )
-    return numbered.join(places.hint("shuffle_hash"), "row_no").select("row.*", "sequence_id", "offset")
+    return numbered.join(hashed_if_few(places, count), "row_no").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """From packed pieces with their ``ids``: each sequence's ``ids``, and the ``doc_ids`` and ``offsets`` in it."""
+    """From packed pieces with their ``ids``: each sequence's ``ids``, and the ``doc_ids`` and ``offsets`` in it.
+
+    A null or repeated id is listed like any other. Other columns are ignored, and an empty table gives no rows.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return (

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillwell.llm.columns import text_or_empty
-from stillwell.llm.staging import stage
+from stillwell.llm.staging import hashed_if_few, stage
 from stillwell.operators.numbering import number_rows
 
 # What a stored document takes besides its text: its id.
@@ -66,7 +66,7 @@ def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column) ->
     first_numbers = F.lit(list(accumulate((counts.get(shard, 0) for shard in range(shards)), initial=1)))
     slot = (F.col("number") - first_numbers[F.col("shard")]).alias("slot")
     slots = number_rows(placed, ["shard", "group", "tie", "row_no"], "number").select("row_no", "shard", slot)
-    return items.join(slots.hint("shuffle_hash"), "row_no").select("row", "size", "shard", "slot")
+    return items.join(hashed_if_few(slots, items.count()), "row_no").select("row", "size", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, shards: int, location: str) -> None:

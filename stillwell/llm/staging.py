@@ -8,9 +8,13 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stillwell.operators.joins import shuffle_partitions
 from stillwell.storage.scratch import materialize, new_location
 from stillwell.storage.table import Table
 
+# The narrow rows that one task may hold in a hash table, which cannot spill. They take about 64 MiB.
+HASHED_ROWS_PER_TASK = 500_000
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _lock = Lock()
@@ -37,6 +41,15 @@ def stage_all(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> D
     return table.read()
 
 
+def hashed_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Make ``at_most`` narrow rows the side of a join that is hashed, if each task's share of them surely fits.
+
+    That spares the texts on the other side a sort. Otherwise both sides are sorted, which can spill.
+    """
+    fits = at_most <= HASHED_ROWS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    return rows.hint("shuffle_hash" if fits else "merge")
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """The setting belongs to the whole session, so the last of several threads to finish puts it back."""
