@@ -3,8 +3,9 @@
 A bucket may hold a third of the corpus, so its pairs are never listed. Each member is compared with one central pivot,
 which settles a group of near copies in linear work, and the buckets of one pivot, which mostly repeat each other, then
 count as one. Two members of one component need no comparison, since a link between them would change nothing. What is
-left, the pairs across components, is searched tile by tile. So no similar pair that shares a bucket stays apart,
-whichever pivots are chosen.
+left, the pairs across components, is searched tile by tile. Where that would be many pairs, as among texts that share a
+template without being similar, the members are first dealt into new buckets by an exact prefix filter. So no similar
+pair that shares a bucket stays apart, whichever pivots are chosen.
 """
 
 import math
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from stillwell.llm.bloom import BloomLookup
 from stillwell.llm.staging import stage
 from stillwell.llm.union_find import UnionFind
+from stillwell.operators.joins import union_all
 
 # How many members of a bucket share one key in the search across components.
 TILE_MEMBERS = 512
@@ -23,6 +25,10 @@ TILE_MEMBERS = 512
 # While more pairs than this are left per member, new pivots are tried before that search. It only moves work about.
 PAIRS_PER_MEMBER = 256
 
+# A bucket with more members than this outside its largest set goes through the prefix filter. So any other has at most
+# this many pairs to search for each member.
+FEW_OUTSIDERS = 32
+
 
 class Similarity(Protocol):
     """How to tell whether two nodes are similar."""
@@ -33,6 +39,9 @@ class Similarity(Protocol):
     def sketches(self, nodes: DataFrame) -> DataFrame:
         """A staged row of ``node`` and a few small columns for each of ``nodes``, and perhaps for more."""
 
+    def prefixes(self, nodes: DataFrame) -> DataFrame:
+        """Rows of ``bucket``, ``node``, ``length`` and ``room``. Similar nodes meet with room for each other."""
+
     def may_match(self) -> Column:
         """A cheap test on the sketches aliased ``a`` and ``b`` that every similar pair passes."""
 
@@ -59,11 +68,14 @@ def link_buckets(members: DataFrame, similarity: Similarity) -> UnionFind:
         members = stage(sets.find(around_pivots, "node", "root"))
         unsettled = stage(_unsettled_buckets(members))
         size, outsiders = F.col("size"), F.col("outsiders").cast("double")
-        members_left, pairs_left = unsettled.agg(F.sum(size), F.sum(outsiders * size)).first()
+        members_left, pairs_left, most = unsettled.agg(F.sum(size), F.sum(outsiders * size), F.max(outsiders)).first()
         if not members_left:
             return sets
         if not PAIRS_PER_MEMBER * members_left < pairs_left <= pairs_before / 2:
-            sets.union(similarity.confirm(_pairs_across_sets(members.join(unsettled, "bucket"), similarity)))
+            left = members.join(unsettled, "bucket").selectExpr("*", "0 AS length", "0 AS room", "false AS is_moved")
+            if most > FEW_OUTSIDERS:
+                left = _without_crowds(left, similarity)
+            sets.union(similarity.confirm(_pairs_across_sets(left, similarity)))
             return sets
         pairs_before = pairs_left
 
@@ -96,6 +108,21 @@ def _unsettled_buckets(members: DataFrame) -> DataFrame:
     return buckets.where(F.col("outsiders") > 0)
 
 
+def _without_crowds(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Exchange the crowded buckets for those of their members' prefixes, unless that leaves even more pairs."""
+    is_crowded = F.col("outsiders") > FEW_OUTSIDERS
+    nodes = stage(members.where(is_crowded).groupBy("node", "root").agg(F.sum("outsiders").alias("company")))
+    postings = stage(similarity.prefixes(nodes.select("node")).join(nodes, "node"))
+    unsettled = stage(_unsettled_buckets(postings))
+    pairs = unsettled.agg(F.sum(F.col("outsiders").cast("double") * F.col("size"))).first()[0] or 0
+    if pairs > nodes.agg(F.sum(F.col("company").cast("double"))).first()[0]:
+        return members
+    # Two nodes that have moved also need no search in the small buckets that they share.
+    moved = nodes.selectExpr("node", "true AS is_moved")
+    small = members.where(~is_crowded).drop("is_moved").join(moved, "node", "left")
+    return stage(union_all([small, postings.join(unsettled, "bucket")]).fillna(False, ["is_moved"]))
+
+
 def _pairs_across_sets(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Hold each member outside its bucket's largest set against every tile of the bucket, by their sketches."""
     sketched = members.join(similarity.sketches(members.select("node").distinct()), "node")
@@ -107,6 +134,8 @@ def _pairs_across_sets(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.col("a.bucket") == F.col("b.bucket"),
         F.col("a.tile") == F.col("b.tile"),
         (F.col("a.root") < F.col("b.root")) | (F.col("b.root") == F.col("b.main_root")),
+        (F.col("a.length") <= F.col("b.room")) & (F.col("b.length") <= F.col("a.room")),
+        ~(F.col("a.is_moved") & F.col("b.is_moved")),
         similarity.may_match(),
     ]
     return _distinct_pairs(probes.alias("a").join(tiled.hint("merge").alias("b"), meets), "a.node", "b.node")

@@ -10,6 +10,7 @@ from stillwell.llm.bloom import BloomLookup
 from stillwell.llm.buckets import link_buckets, shared_buckets, with_sides
 from stillwell.llm.columns import WHITE_SPACE, WORD, boxed, doc_key, let, with_text
 from stillwell.llm.parity import may_be_similar, parity_sketches
+from stillwell.llm.prefixes import prefix_postings
 from stillwell.llm.staging import hashed_if_few, stage
 
 # Lines are shingled as UTF-16, where the n-th character is found without a scan.
@@ -45,7 +46,8 @@ def remove_duplicate_lines(docs: DataFrame, matching: LineMatching = LineMatchin
     shingles are known by 64-bit hashes.
 
     Lines end at ``\\n``, and blank ones always stay. A null text stays null and an empty one empty. A null id comes
-    before all others. Rows that repeat an id and a text are one document, and each gets its result.
+    before all others. Rows that repeat an id and a text are one document, and each gets its result. A very long line
+    is shingled whole, and an empty table gives no rows.
 
     Returns:
         ``doc``, a struct of all given columns, its remaining ``text`` and the number of ``lines_removed``.
@@ -65,10 +67,16 @@ def remove_duplicate_lines(docs: DataFrame, matching: LineMatching = LineMatchin
     )
 
 
-def without_duplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """The documents, with all their columns, after :func:`remove_duplicate_lines`. Those that it empties go."""
+def without_duplicate_lines(
+    docs: DataFrame, matching: LineMatching = LineMatching(), least_words: int = 1
+) -> DataFrame:
+    """The documents, with all their columns, after :func:`remove_duplicate_lines`.
+
+    Those go that have lost lines and are left with fewer than ``least_words`` words.
+    """
+    has_enough = F.col("text").rlike(rf"\A(?:[{WHITE_SPACE}]*+{WORD}+){{{least_words}}}+")
     cleaned = remove_duplicate_lines(docs, matching)
-    return with_text(cleaned.where((F.col("lines_removed") == 0) | F.col("text").rlike(WORD)), F.col("text"))
+    return with_text(cleaned.where((F.col("lines_removed") == 0) | has_enough), F.col("text"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -160,12 +168,18 @@ class _LineSimilarity:
         return judged.where("is_similar").select("a", "b")
 
     def sketches(self, nodes: DataFrame) -> DataFrame:
-        members = F.array_distinct(self._shingles(F.col("line"))).alias("members")
-        return parity_sketches(self.texts.join(nodes.hint("shuffle_hash"), "node").select("node", members))
+        return parity_sketches(self._sets(nodes))
+
+    def prefixes(self, nodes: DataFrame) -> DataFrame:
+        return prefix_postings(self._sets(nodes), Fraction(str(self.matching.threshold)))
 
     def may_match(self) -> Column:
         return may_be_similar(Fraction(str(self.matching.threshold)))
 
+    def _sets(self, nodes: DataFrame) -> DataFrame:
+        members = F.array_distinct(self._shingles(F.col("line"))).alias("members")
+        return self.texts.join(hashed_if_few(nodes, self.texts.count()), "node").select("node", members)
+
     def _shingles(self, line: Column) -> Column:
         width = self.matching.shingle_chars * _CHAR_BYTES
 

@@ -18,6 +18,7 @@ from stillwell.llm.columns import boxed, doc_id, text_or_empty
 from stillwell.llm.hamming import HammingIndex
 from stillwell.llm.hashing import ngram_hashes, word_hashes
 from stillwell.llm.parity import may_be_similar, parity_sketches
+from stillwell.llm.prefixes import prefix_postings
 from stillwell.llm.staging import stage
 from stillwell.operators.joins import shuffle_partitions
 
@@ -36,8 +37,8 @@ def near_duplicates(
     fewer above it.
 
     A null text or one without words has an empty set and is linked with nothing. So is a row with a null id, which is
-    kept and has a null component. Rows that repeat an id are one document, and each gets its result. Other columns are
-    ignored.
+    kept and has a null component. Rows that repeat an id are one document, with the links of all its texts, and each
+    gets its result. A very long text is shingled whole. Other columns are ignored, and an empty table gives no rows.
 
     Returns:
         ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and ``kept``.
@@ -65,6 +66,9 @@ def near_duplicates(
     leaders = signatures.select("digest", F.col("node").alias("leader"))
     leader = F.when(F.col("node").isNotNull(), F.coalesce("leader", "node"))
     led = signed.join(leaders, "digest", "left").withColumn("leader", leader)
+    texts_per_id = signed.dropna(subset="node").groupBy("node").agg(F.count_distinct(F.xxhash64("digest")).alias("n"))
+    if not (reused_ids := texts_per_id.where(F.col("n") > 1)).isEmpty():
+        sets.union(led.join(reused_ids, "node", "left_semi").select("node", "leader").toDF("a", "b"))
     return sets.find(led, "leader", "component_id").select(
         F.col("node").alias("doc_id"),
         "n_shingles",
@@ -145,13 +149,19 @@ class _SetSimilarity:
         return map_slices(sides.toDF("a", "b", "a_text", "b_text"), compare, "a long, b long")
 
     def sketches(self, nodes: DataFrame) -> DataFrame:
+        return parity_sketches(self._sets(nodes))
+
+    def prefixes(self, nodes: DataFrame) -> DataFrame:
+        return prefix_postings(self._sets(nodes), self.threshold)
+
+    def may_match(self) -> Column:
+        return may_be_similar(self.threshold)
+
+    def _sets(self, nodes: DataFrame) -> DataFrame:
         shingle_words = self.shingle_words
 
         def shingle(batch: pa.RecordBatch) -> Sequence:
             sets = [_shingle_hashes(text, shingle_words).view(np.int64) for text in batch["text"].to_pylist()]
             return batch["node"], sets
 
-        return parity_sketches(map_slices(self.texts.join(nodes, "node"), shingle, "node long, members array<long>"))
-
-    def may_match(self) -> Column:
-        return may_be_similar(self.threshold)
+        return map_slices(self.texts.join(nodes, "node"), shingle, "node long, members array<long>")

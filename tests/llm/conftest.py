@@ -2,6 +2,8 @@ import random
 
 import pytest
 
+from stillwell.llm import line_dedup, near_dedup
+from stillwell.llm.staging import stage
 from tests.support.compare import table_rows
 
 
@@ -22,3 +24,18 @@ def spark_in_many_tasks(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
+
+
+@pytest.fixture
+def verified_pairs(monkeypatch):
+    """Collects how many pairs each step of a search for similar texts hands to verification."""
+    counts = []
+    for similarity in (line_dedup._LineSimilarity, near_dedup._SetSimilarity):
+
+        def count_and_confirm(self, pairs, confirm=similarity.confirm):
+            pairs = stage(pairs)
+            counts.append(pairs.count())
+            return confirm(self, pairs)
+
+        monkeypatch.setattr(similarity, "confirm", count_and_confirm)
+    return counts

@@ -45,6 +45,15 @@ def test_pairs_at_the_threshold_are_found_and_those_below_it_are_left(spark, cha
     assert not any(removed[no] for no in range(1, 1_200, 2))
 
 
+def test_long_lines_with_one_template_are_not_all_compared(spark, chance, verified_pairs):
+    template = prose(chance, 700)
+    lines = [f"{template} {prose(chance, 150)}" for _ in range(200)]
+    lines += [edited(chance, line, 5) for line in lines[:10]]
+    found = remove_duplicate_lines(documents(spark, [*enumerate(lines)])).where("lines_removed > 0")
+    assert_same_rows(found.select("doc.doc_id"), [(key,) for key in range(200, 210)])
+    assert sum(verified_pairs) < 5 * len(lines)
+
+
 def test_odd_rows_keep_their_columns_and_emptied_documents_go(spark_in_many_tasks):
     rows = [*odd_rows(), (9_200, "one\n \n"), (9_201, "two\n" * 50_000)]
     expected = documents(spark_in_many_tasks, [*odd_rows(), (9_201, "two\n")])

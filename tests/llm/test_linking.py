@@ -1,10 +1,12 @@
 """Union-find, and linking the members of buckets without listing their pairs."""
 
+from fractions import Fraction
 from itertools import combinations, pairwise
 
 from pyspark.sql import functions as F
 
 from stillwell.llm.buckets import link_buckets, shared_buckets
+from stillwell.llm.prefixes import prefix_postings
 from stillwell.llm.staging import stage
 from stillwell.llm.union_find import UnionFind
 from tests.llm.corpus import least_reachable
@@ -26,6 +28,10 @@ class Closeness:
     def sketches(self, nodes):
         return nodes
 
+    def prefixes(self, nodes):
+        cell = F.floor(F.col("node") / self.reach)
+        return nodes.withColumns({"bucket": F.explode(F.array(cell, cell + 1)), "length": F.lit(1), "room": F.lit(1)})
+
     def may_match(self):
         return F.abs(F.col("a.node") - F.col("b.node")) <= 2 * self.reach
 
@@ -58,3 +64,15 @@ def test_a_huge_group_takes_linear_work_even_behind_an_unlike_pivot(spark):
     group, similarity = range(100_000, 105_000), Closeness(5_000)
     assert_same_rows(linked(spark, [[0, *group]], similarity), [(0, 0), *[(node, group[0]) for node in group]])
     assert similarity.asked <= 2 * len(group)
+
+
+def test_all_similar_sets_meet_in_their_prefixes(spark, chance):
+    sets = [set(chance.sample(range(22), chance.randint(14, 22))) for _ in range(150)]
+    sets += [{*range(100, 140), *range(1_000 * own, 1_000 * own + own % 12)} for own in range(1, 100)]
+    rows = frame(spark, [(node, list(members)) for node, members in enumerate(sets)], "node long, members array<long>")
+    postings = stage(prefix_postings(rows, Fraction(4, 5)))
+    pairs = postings.alias("a").join(postings.alias("b"), "bucket").where("a.length <= b.room AND b.length <= a.room")
+    met = set(tuples(pairs.where("a.node < b.node").select("a.node", "b.node")))
+    numbered = combinations(enumerate(sets), 2)
+    similar = {(a, b) for (a, one), (b, other) in numbered if 5 * len(one & other) >= 4 * len(one | other)}
+    assert similar <= met and all(a < 150 for a, _ in met - similar)

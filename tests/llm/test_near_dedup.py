@@ -39,6 +39,22 @@ def test_chains_crowds_borderline_pairs_and_odd_rows_match_brute_force(spark, ch
     assert_same_rows(near_duplicates(documents(spark, rows), 3, 0.85), plain_components(rows, 3, 85))
 
 
+def test_long_texts_with_one_template_are_not_all_compared(spark, chance, verified_pairs):
+    template = prose(chance, 6_000)
+    texts = [f"{template} {prose(chance, 1_000)}" for _ in range(200)]
+    texts += [edited(chance, text, 100) for text in texts[:10]]
+    found = near_duplicates(documents(spark, [*enumerate(texts)]), 3, 0.85)
+    assert_same_rows(found.select("doc_id", "component_id"), [(key, key % 200) for key in range(210)])
+    with_pivots, across_components = verified_pairs
+    assert with_pivots < 5 * len(texts) and across_components <= 10
+
+
+def test_an_id_with_two_texts_joins_the_groups_of_both(spark, chance):
+    one, other = prose(chance, 50), prose(chance, 50)
+    docs = documents(spark, [(1, one), (5, one), (5, other), (9, other)])
+    assert_same_rows(near_duplicates(docs).select("doc_id", "component_id"), [(1, 1), (5, 1), (5, 1), (9, 1)])
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark_in_many_tasks, chance):
     text = prose(chance, 200)
     rows = [(3, text), (2, edited(chance, text, 2)), (4, text), (1, edited(chance, text, 20)), *odd_rows()]
