@@ -5,16 +5,15 @@ always reported. Weak ones, such as a user name or a short password, are reporte
 stands nearby in the same paragraph.
 """
 
-from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillwell.llm.bloom import BloomLookup
-from stillwell.llm.columns import boxed, doc_key, let, running_sums, text_or_empty, with_text
+from stillwell.llm.columns import boxed, contains_any, doc_key, let, running_sums, text_or_empty, uncovered, with_text
 from stillwell.llm.staging import stage
 
 # The most code points between the values of two parts of one credential.
@@ -26,6 +25,16 @@ _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]+"
 _HOST = r"[A-Za-z0-9.-]++(?::[0-9]+)?"
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)" + _IS_SET_TO
+_ASSIGNMENT_SIGNS = (":", "=")
+
+# Where a word begins, also within ``db_pass`` or ``dbPass``. A short name such as ``pass`` ends many ordinary words.
+_WORD_START = r"(?:(?<![A-Za-zÀ-ɏ])|(?<=[a-z])(?=[A-Z]))"
+
+# A value up to its closing quote, or else up to white space or the name of the next secret.
+_WHOLE_VALUE = (
+    rf"""(?:(?<=")(?:(?!{_SECRET_NAME})[^"\n])++(?=")|(?<=')(?:(?!{_SECRET_NAME})[^'\n])++(?=')"""
+    rf"""|(?=[^\s"'])(?:{_VALUE}+)?(?:(?!{_SECRET_NAME})[^\s"'])*+)"""
+)
 
 
 @dataclass(frozen=True)
@@ -33,7 +42,7 @@ class Part:
     """One kind of credential part: a ``value`` pattern, perhaps after a ``lead`` such as its name.
 
     Matches are taken leftmost and without overlap, and then those whose value does not match ``condition`` are dropped.
-    The patterns must not have capturing groups.
+    The patterns must not have capturing groups. If every match holds one of some ``signs``, other texts are skipped.
     """
 
     kind: str
@@ -42,30 +51,33 @@ class Part:
     lead: str = ""
     condition: str = ""
     weak: bool = False
+    signs: tuple[str, ...] = ("",)
+
+
+def _named(kind: str, role: str, value: str, names: str) -> Part:
+    """A weak part whose value is assigned to one of some ``names``."""
+    return Part(kind, role, value, f"{_WORD_START}(?i:{names}){_IS_SET_TO}", weak=True, signs=_ASSIGNMENT_SIGNS)
 
 
 STRONG_PARTS = (
-    Part("assign", "secret", _VALUE, lead=_SECRET_NAME, condition=r"^.{6}"),
-    Part("access", "identifier", r"AKIA[A-Z0-9]{16,}"),
+    Part("assign", "secret", _VALUE, lead=_SECRET_NAME, condition=r"^.{6}", signs=_ASSIGNMENT_SIGNS),
+    Part("access", "identifier", r"AKIA[A-Z0-9]{16,}", signs=("AKIA",)),
     Part("hex", "secret", r"[0-9a-f]{24,}"),
 )
 WEAK_PARTS = (
-    Part("short", "secret", _VALUE, lead=_SECRET_NAME, condition=r"^.{1,5}$", weak=True),
-    Part("pass", "secret", _VALUE, lead=r"(?i:pwd|pass|passphrase|access_?key)" + _IS_SET_TO, weak=True),
+    Part("short", "secret", _VALUE, lead=_SECRET_NAME, condition=r"^.{1,5}$", weak=True, signs=_ASSIGNMENT_SIGNS),
+    _named("pass", "secret", _VALUE, "pwd|pass|passphrase|access_?key"),
     Part("random", "secret", r"[A-Za-z0-9+/]{32,}={0,2}", condition=r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])", weak=True),
-    Part(
-        "user",
-        "identifier",
-        r"[A-Za-z0-9_.@+-]+",
-        lead=r"(?i:user(?:_?name|_?id)?|login|account|client_?id)" + _IS_SET_TO,
-        weak=True,
-    ),
-    Part("login", "secret", r"[^\s/:@]++:[^\s/@]++(?=@)", lead="://", weak=True),
-    Part("url", "endpoint", _HOST, lead=r"://(?:[^\s/@]++@)?", weak=True),
-    Part("host", "endpoint", _HOST + "(?!://)", lead=r"(?i:host(?:name)?|server|endpoint)" + _IS_SET_TO, weak=True),
+    _named("user", "identifier", r"[A-Za-z0-9_.@+-]+", "user(?:_?name|_?id)?|login|account|client_?id"),
+    Part("login", "secret", r"[^\s/:@]++:[^\s/@]++(?=@)", lead="://", weak=True, signs=("://",)),
+    Part("url", "endpoint", _HOST, lead=r"://(?:[^\s/@]++@)?", weak=True, signs=("://",)),
+    _named("host", "endpoint", _HOST + "(?!://)", "host(?:name)?|server|endpoint"),
 )
 PARTS = STRONG_PARTS + WEAK_PARTS
 
+# A password may hold any character, so redaction does not stop at the first unusual one.
+WHOLE_PARTS = tuple(replace(part, value=_WHOLE_VALUE) if part.value == _VALUE else part for part in PARTS)
+
 
 def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = REACH) -> DataFrame:
     """Each ``doc_id`` with its ``spans``: structs of ``start``, ``value_start``, ``end``, ``kind`` and ``weak``.
@@ -75,7 +87,7 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = RE
     and only the positions of their parts are shuffled.
 
     A null or empty text has no spans. Every row gives one result from its own text, also a repeated row or one with a
-    null id. Other columns are ignored.
+    null id. A very long text is scanned whole. Other columns are ignored, and an empty table gives no rows.
     """
     candidates = _candidates(docs, parts)
     spans = BloomLookup(_reported_spans(candidates, reach), ["doc_key"]).left_join(candidates.select("doc_key"))
@@ -83,7 +95,7 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = RE
 
 
 def redact_secrets(
-    docs: DataFrame, placeholder: str = "[SECRET]", parts: Sequence[Part] = PARTS, reach: int = REACH
+    docs: DataFrame, placeholder: str = "[SECRET]", parts: Sequence[Part] = WHOLE_PARTS, reach: int = REACH
 ) -> DataFrame:
     """All documents with all their columns, each value that :func:`find_secrets` finds replaced by ``placeholder``.
 
@@ -92,7 +104,8 @@ def redact_secrets(
     """
     lookup = BloomLookup(_reported_spans(_candidates(docs, parts), reach), ["doc_key"])
     text, spans = F.col("doc.text"), F.col("spans")
-    redacted = F.when(spans.isNull(), text).otherwise(F.array_join(_between(text, spans), placeholder))
+    free = uncovered(text, spans["value_start"], spans["end"])
+    redacted = F.when(spans.isNull(), text).otherwise(F.array_join(free, placeholder))
     return with_text(lookup.left_join(boxed(docs, doc_key())), redacted)
 
 
@@ -103,6 +116,7 @@ def _candidates(docs: DataFrame, parts: Sequence[Part]) -> DataFrame:
     def spans_of(rank: int, part: Part) -> Column:
         traits = {"rank": rank, "kind": part.kind, "is_secret": part.role == "secret", "weak": part.weak}
         matches = F.filter(_matches(text, part.lead, part.value), lambda match: match["value"].rlike(part.condition))
+        matches = F.when(contains_any(text, part.signs), matches).otherwise(F.array())
         constants = [F.lit(value).alias(name) for name, value in traits.items()]
         return F.transform(matches, lambda match: F.struct(*[match[name].alias(name) for name in _PLACES], *constants))
 
@@ -171,22 +185,3 @@ def _reported_spans(candidates: DataFrame, reach: int) -> DataFrame:
     spans = F.sort_array(F.collect_set(F.struct("start", "rank", "value_start", "end", "kind", "weak")))
     unranked = F.transform(spans, lambda span: span.dropFields("rank")).alias("spans")
     return stage(found.where(~F.col("weak")).unionByName(linked).groupBy("doc_key").agg(unranked))
-
-
-def _between(text: Column, spans: Column) -> Column:
-    """The stretches of a text that no span's value covers.
-
-    With starts and ends sorted apart, the text is free exactly from the n-th end to the start after the n-th. It is
-    sliced as UTF-32, where finding a position takes no scan.
-    """
-    froms = F.array_prepend(F.sort_array(spans["end"]), 0)
-    tos = F.array_append(F.sort_array(spans["value_start"]), F.length(text))
-    stretches = F.arrays_zip(froms.alias("from"), tos.alias("to"))
-    free = F.filter(stretches, lambda one: one["from"] <= one["to"])
-
-    def cut(wide: Column) -> Column:
-        # Without a byte order mark of its own, the decoder would swallow one that belongs to the text.
-        parts = F.transform(free, lambda one: F.substring(wide, 4 * one["from"] + 1, 4 * (one["to"] - one["from"])))
-        return F.transform(parts, lambda part: F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32"))
-
-    return let(F.encode(text, "UTF-32"), cut)

@@ -92,5 +92,19 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
     assert_same_rows(redact_secrets(documents(spark, before)), documents(spark, after))
 
 
+def test_redaction_spares_prose_and_leaves_no_part_of_a_password(spark):
+    prose = "The compass: north, see https://maps.example.org/a"
+    cases = {
+        prose: prose,
+        "password=Tr0ub4dor&3xyz! and so on": "password=[SECRET] and so on",
+        "password=ab&3xyz!": "password=[SECRET]",
+        "secret = 'made up, \"long\"' here": "secret = '[SECRET]' here",
+        'token=made-up!password: "made-up-too"': 'token=[SECRET]password: "[SECRET]"',
+        "dbUser=ada db_pass=x#1": "dbUser=[SECRET] db_pass=[SECRET]",
+    }
+    redacted = redact_secrets(documents(spark, [*enumerate(cases)]))
+    assert_same_rows(redacted.select("doc_id", "text"), enumerate(cases.values()))
+
+
 def test_no_documents(spark):
     assert find_secrets(documents(spark, [])).isEmpty() and redact_secrets(documents(spark, [])).isEmpty()
