@@ -1,11 +1,13 @@
 """The lattice of all ways to spell texts in the pieces of a SentencePiece vocabulary, and sampling paths through it.
 
 Every path passes through the places that no piece spans, so the lattice falls into short, independent stretches. Both
-passes advance through all stretches of a batch at once, one array operation per step.
+passes advance through all stretches of a batch at once, one array operation per step. Only the rare long stretch, such
+as a run of one character, is walked on its own.
 """
 
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from operator import mul
 
 import numpy as np
 import pandas as pd
@@ -18,6 +20,9 @@ from stillwell.llm.hashing import GOLDEN_GAMMA, mix
 # The lattice takes about 150 bytes a character, so a text that comes alone is sampled in parts of about this length.
 PART_CHARS = 1 << 18
 
+# Beyond this many characters, a stretch is not worth an array operation for each step.
+LONG_STRETCH = 256
+
 _SPACE_MARK = "▁"
 _CODE_POINTS = 0x110000
 
@@ -91,10 +96,16 @@ class PieceLattice:
             return pa.array([[]] * len(texts), pa.list_(pa.int32()))
 
         edges, starts = self._find_edges(codes, bounds)
-        shares = self._filter_forward(edges, starts)
         text_no = np.searchsorted(bounds, starts, "right") - 1
         streams = (seeds - bounds[:-1].astype(np.uint64) * GOLDEN_GAMMA)[text_no]
-        return self._spell(_sample_backward(edges, shares, starts, streams), codes, bounds)
+        ends = np.append(starts[1:], len(codes))
+        is_short = ends - starts <= LONG_STRETCH
+        shares = self._filter_forward(edges, starts[is_short], ends[is_short])
+        path = _sample_backward(edges, shares, starts[is_short], ends[is_short], streams[is_short])
+        for start, end, stream in zip(starts[~is_short], ends[~is_short], streams[~is_short], strict=True):
+            self._filter_one_stretch(edges, start, shares[:, start:end])
+            _sample_one_stretch(edges, shares, start, end, stream, path)
+        return self._spell(path, codes, bounds)
 
     def _build_trie(self) -> None:
         """Number the prefixes of all pieces. A prefix is found by its parent's number and its last character."""
@@ -126,14 +137,13 @@ class PieceLattice:
         is_last = np.maximum.accumulate(furthest) == np.arange(len(codes))
         return edges, np.concatenate([[0], np.flatnonzero(is_last)[:-1] + 1])
 
-    def _filter_forward(self, edges: list[np.ndarray], starts: np.ndarray) -> np.ndarray:
+    def _filter_forward(self, edges: list[np.ndarray], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each length and character: of the weight of all paths up to it, the share that ends in such a piece.
 
         Only ratios of the forward sums are carried, so a stretch of any length stays within floating point.
         """
-        size = len(edges[0])
-        shares = np.zeros((len(edges), size), np.float32)
-        lengths = np.diff(starts, append=size)
+        shares = np.zeros((len(edges), len(edges[0])), np.float32)
+        lengths = ends - starts
         starts = starts[np.argsort(-lengths, kind="stable")]
         earlier: list[np.ndarray] = []
         for step, active in enumerate(len(starts) - np.cumsum(np.bincount(lengths))[:-1]):
@@ -146,6 +156,21 @@ class PieceLattice:
             earlier = [before * scale for before in sums]
         return shares
 
+    def _filter_one_stretch(self, edges: list[np.ndarray], start: int, shares: np.ndarray) -> None:
+        """Fill the ``shares`` of the stretch at ``start``. Only the ratios are found one character after another."""
+        size, reach = shares.shape[1], len(edges) - 1
+        scales, sums = np.ones(size), [1.0]
+        for first in range(0, size, LONG_STRETCH):
+            span, found = slice(start + first, start + min(first + LONG_STRETCH, size)), []
+            for weights in zip(*(self._edge_weights.take(ending[span]).tolist() for ending in edges)):
+                found.append(scale := 1 / sum(map(mul, weights, sums)))
+                sums = [1.0, *[before * scale for before in sums[:reach]]]
+            scales[first : first + LONG_STRETCH] = found
+        before = np.ones(size)
+        for share, ending in zip(shares, edges):
+            share[:] = self._edge_weights.take(ending[start : start + size]) * before * scales
+            before[1:] = (before * scales)[:-1]
+
     def _spell(self, path: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
         """The ids along a path, text by text, with byte pieces for the characters that have no piece."""
         lasts = np.flatnonzero(path != 0)
@@ -160,30 +185,49 @@ class PieceLattice:
 
 
 def _sample_backward(
-    edges: list[np.ndarray], shares: np.ndarray, starts: np.ndarray, streams: np.ndarray
+    edges: list[np.ndarray], shares: np.ndarray, starts: np.ndarray, ends: np.ndarray, streams: np.ndarray
 ) -> np.ndarray:
     """Walk each stretch from its end, drawing pieces by their shares. Marks each drawn piece on its last character."""
-    path = np.zeros_like(edges[0])
-    lasts = np.append(starts[1:], len(path)) - 1
+    path, lasts = np.zeros_like(edges[0]), ends - 1
     while len(lasts):
-        draws = (mix(streams + lasts.view(np.uint64) * GOLDEN_GAMMA) >> np.uint64(40)).astype(np.float32) / (1 << 24)
-        lengths = np.ones(len(lasts), np.int64)
-        path[lasts] = edges[0].take(lasts)
-        undecided, places, draws = np.arange(len(lasts)), lasts, draws - shares[0].take(lasts)
-        for extra in range(1, len(edges)):
-            if not len(going := np.flatnonzero(draws >= 0)):
-                break
-            undecided, places = undecided.take(going), places.take(going)
-            draws = draws.take(going) - shares[extra].take(places)
-            hit = np.flatnonzero(draws < 0)
-            lengths[undecided.take(hit)] = extra + 1
-            path[places.take(hit)] = edges[extra].take(places.take(hit))
+        path[lasts], lengths = _draw(edges, shares, lasts, streams)
         lasts = lasts - lengths
         going = np.flatnonzero(lasts >= starts)
         lasts, starts, streams = lasts.take(going), starts.take(going), streams.take(going)
     return path
 
 
+def _sample_one_stretch(
+    edges: list[np.ndarray], shares: np.ndarray, start: int, end: int, stream: np.uint64, path: np.ndarray
+) -> None:
+    """A draw depends on its place alone, so all are made at once and the walk then only follows them."""
+    pieces, lengths = _draw(edges, shares, np.arange(start, end), stream)
+    visited, steps = [], lengths.tolist()
+    last = len(steps) - 1
+    while last >= 0:
+        visited.append(last)
+        last -= steps[last]
+    path[start:end][visited] = pieces[visited]
+
+
+def _draw(
+    edges: list[np.ndarray], shares: np.ndarray, lasts: np.ndarray, streams: np.ndarray | np.uint64
+) -> tuple[np.ndarray, np.ndarray]:
+    """The piece that ends on each of the characters ``lasts``, and its length."""
+    draws = (mix(streams + lasts.view(np.uint64) * GOLDEN_GAMMA) >> np.uint64(40)).astype(np.float32) / (1 << 24)
+    pieces, lengths = edges[0].take(lasts), np.ones(len(lasts), np.int64)
+    undecided, places, draws = np.arange(len(lasts)), lasts, draws - shares[0].take(lasts)
+    for extra in range(1, len(edges)):
+        if not len(going := np.flatnonzero(draws >= 0)):
+            break
+        undecided, places = undecided.take(going), places.take(going)
+        draws = draws.take(going) - shares[extra].take(places)
+        hit = np.flatnonzero(draws < 0)
+        lengths[undecided.take(hit)] = extra + 1
+        pieces[undecided.take(hit)] = edges[extra].take(places.take(hit))
+    return pieces, lengths
+
+
 def _log_probabilities(scores: np.ndarray) -> np.ndarray:
     """Scores that are all whole numbers are the negated ranks of a BPE model, whose ids follow the merge order."""
     if (scores != np.round(scores)).any():

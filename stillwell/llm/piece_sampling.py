@@ -28,7 +28,8 @@ def sample_pieces(docs: DataFrame, model_file: str, smoothing: float = SMOOTHING
 
     Texts are not normalized, and what has no piece, such as the model's own space mark, is spelled in bytes. A null
     text gives null and an empty one no ids. Repeated rows get equal ids, and a null id is a key like any other. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no rows. A very long text is sampled in parts. Only a run that pieces
+    span everywhere, as of one letter, has to be held whole, at about 200 bytes a character.
 
     Args:
         model_file: A SentencePiece model with byte fallback. Only the submitting machine needs it.

@@ -70,6 +70,19 @@ def test_sampling_a_long_text_in_parts_changes_nothing(lattice, chance, monkeypa
     assert lattice.sample(texts, seeds) == at_once
 
 
+def test_walking_long_stretches_on_their_own_changes_nothing(lattice, chance, monkeypatch):
+    texts, seeds = [prose(chance, 200), "a" * 1_500, f"x{' ' * 700}{'-' * 900}é"], np.arange(3, dtype=np.uint64)
+    samples = []
+    for limit in (1, 256, 10_000):
+        monkeypatch.setattr("stillwell.llm.piece_lattice.LONG_STRETCH", limit)
+        samples.append(lattice.sample(texts, seeds))
+    assert samples[0] == samples[1] == samples[2]
+
+
+def test_a_million_equal_characters_round_trip(lattice):
+    assert lattice.decode(lattice.sample(["a" * 10**6], np.zeros(1, np.uint64))) == ["a" * 10**6]
+
+
 def test_odd_rows_round_trip(spark, model):
     rows = [*odd_rows(), (1, "a" * 5_000), (2, " " * 3_000)]
     assert_same_rows(decode_pieces(sample_pieces(documents(spark, rows), model), model).drop("ids"), rows)
