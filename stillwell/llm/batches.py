@@ -42,6 +42,9 @@ def map_tasks(
     def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(part for batch in batches for part in _slices(batch, slice_bytes)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on, and its allocators would keep the task's peak from the stages that follow.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run_task, schema)
 

@@ -35,7 +35,7 @@ URL_RULES = (
 )
 QUALITY_THRESHOLD = 0.3
 SHARDS = 24
-PACKING = Packing(tokens=4096)
+PACKING = Packing(tokens=4096, documents=4096)
 END_OF_DOCUMENT_ID = 1
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"

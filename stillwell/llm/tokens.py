@@ -1,10 +1,9 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-import re
+import string
 import struct
-from collections.abc import Sequence
-from functools import lru_cache
-from itertools import islice, pairwise
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,17 +12,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from stillwell.llm.batches import map_slices
+from stillwell.llm.batches import map_tasks
 from stillwell.llm.columns import doc_id, text_or_empty
 
 # Token ids are stored back to back as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-# How many words a worker remembers the ids of, and the longest that is worth it. This bounds its memory.
-REMEMBERED_WORDS = 600_000
-REMEMBERED_WORD_BYTES = 24
+# The bytes of words and their ids that a task remembers. Frequent words are met early, so it then takes in no more.
+REMEMBERED_BYTES = 8 << 20
 
-_PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
+_CLOSING_MARKS = ".,;:!?"
 
 
 def token_pieces(
@@ -45,76 +43,68 @@ def token_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     end, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
 
-    def cut(batch: pa.RecordBatch) -> Sequence:
-        encoder = _encoder(definition.value)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        encoder = _Encoder(definition.value)
         encode = encoder.word_by_word if word_by_word else encoder.whole
-        pieces = []
-        for identifier, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True):
-            ids += end
-            for number, start in enumerate(range(0, len(ids) // width, piece_tokens)):
-                piece = ids[start * width : (start + piece_tokens) * width]
-                pieces.append((identifier, number, start, len(piece) // width, piece))
-        return [list(column) for column in zip(*pieces, strict=True)]
+        for batch in batches:
+            pieces = []
+            for identifier, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True):
+                ids += end
+                for number, start in enumerate(range(0, len(ids) // width, piece_tokens)):
+                    piece = ids[start * width : (start + piece_tokens) * width]
+                    pieces.append((identifier, number, start, len(piece) // width, piece))
+            yield [list(column) for column in zip(*pieces, strict=True)]
 
     texts = docs.select(doc_id(), text_or_empty().alias("text"))
-    return map_slices(texts, cut, "doc_id long, piece int, start long, length long, ids binary", slice_bytes=4 << 20)
+    return map_tasks(texts, cut, "doc_id long, piece int, start long, length long, ids binary", slice_bytes=2 << 20)
 
 
 class _Encoder:
-    """A worker's tokenizer. Both methods give each text's ids as bytes."""
+    """A task's tokenizer. Both methods give each text's ids as bytes."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._known: dict[bytes, bytes] = {}
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def whole(self, texts: pa.Array) -> list[bytes]:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
     def word_by_word(self, texts: pa.Array) -> list[bytes]:
+        """A word of A-Z is looked up in lower case and apart from its closing marks, so its variants share an entry."""
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        ids = pa.array(self._look_up(words.dictionary.cast(pa.binary()).to_numpy(False).tolist()), pa.binary())
+        stems = pc.ascii_rtrim(words.dictionary, _CLOSING_MARKS)
+        is_plain = pc.ascii_is_alpha(stems)
+        heads = pc.if_else(is_plain, pc.ascii_lower(stems), words.dictionary)
+        tails = pc.if_else(is_plain, pc.ascii_ltrim(words.dictionary, string.ascii_letters), "")
+        parts = self._look_up(pa.concat_arrays([heads, tails]))
+        ids = pc.binary_join_element_wise(parts[: len(heads)], parts[len(heads) :], b"")
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            # Frequent words are met early, so the older entries are the ones to keep.
-            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS * 3 // 4))
-        found = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for place in new:
-            if plain := _PLAIN_WORD.fullmatch(words[place]):
-                found[place] = self._spell(plain[1].lower()) + self._spell(plain[2])
-        others = (place for place in new if found[place] is None)
-        while chunk := list(islice(others, 256)):
-            for place, ids in zip(chunk, self._encode_words([words[place] for place in chunk]), strict=True):
-                found[place] = self._remember(words[place], ids)
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        numbered = pa.concat_arrays([self._known, words]).dictionary_encode()
+        new = numbered.dictionary[len(self._known) :].view(pa.binary()).to_numpy(False).tolist()
+        others = self._encode_words([word for word in new if not word.isalpha()])
+        new_ids = pa.array([self._spell(word) if word.isalpha() else next(others) for word in new], pa.binary())
+        ids = pa.concat_arrays([self._known_ids, new_ids])
+        found = ids.take(numbered.indices[len(self._known) :])
+        if numbered.dictionary.nbytes + ids.nbytes <= REMEMBERED_BYTES:
+            self._known, self._known_ids = numbered.dictionary, ids
         return found
 
-    def _spell(self, part: bytes) -> bytes:
+    def _spell(self, word: bytes) -> bytes:
         """The ids of a word that needs neither normalizing nor splitting, which take most of the tokenizer's time."""
-        if (ids := self._known.get(part)) is None:
-            tokens = self._model.tokenize(part.decode())
-            ids = self._remember(part, struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens]))
-        return ids
-
-    def _remember(self, word: bytes, ids: bytes) -> bytes:
-        if len(word) <= REMEMBERED_WORD_BYTES:
-            self._known[word] = ids
-        return ids
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
+        tokens = self._model.tokenize(word.decode())
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+
+    def _encode_words(self, words: list[bytes], at_once: int = 256) -> Iterator[bytes]:
+        for first in range(0, len(words), at_once):
+            texts = [word.decode(errors="replace") for word in words[first : first + at_once]]
+            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoding.ids, ID_TYPE).tobytes()
+            bounds = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1)) * ID_TYPE.itemsize
+            yield from (ids[start:end] for start, end in pairwise(bounds.tolist()))
