@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of Parquet tables, and works on all that the
-stage before it kept. All but the last return the columns of the documents.
+stage before it kept. All but the last return the columns of the documents, whatever further ones these have. Each
+reads very long texts whole and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,29 +15,45 @@ from stillwell.llm.queries import PACKING, QUALITY_THRESHOLD, learn_quality, rea
 from stillwell.llm.secret_scan import redact_secrets
 from stillwell.llm.staging import stage
 
+# What line dedup leaves of a copy is often a few words. A document that it cuts down to fewer than this goes too.
+LEAST_REMAINING_WORDS = 20
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the ``labels`` table and drop the documents that the classifier rejects."""
+    """Learn quality from the ``labels`` table and drop the documents that the classifier rejects.
+
+    A null text is scored like an empty one. Repeated rows and rows with a null id are each judged by their text.
+    """
     return learn_quality(docs, read_table(spark, sf_dir, "labels")).keep_good(docs, QUALITY_THRESHOLD)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of similar lines, and drop the documents that lose all their lines."""
-    return without_duplicate_lines(docs)
+    """Keep the first of each group of similar lines, and drop the documents of which this leaves only scraps.
+
+    A document that loses no line stays, even a null, empty or short one. A null id comes first, and repeated rows fare
+    alike.
+    """
+    return without_duplicate_lines(docs, least_words=LEAST_REMAINING_WORDS)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Of repeated rows one stays. Rows with a null id or without words are duplicates of nothing.
+    """
     return without_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a placeholder."""
+    """Replace every credential by a placeholder. Every row stays, and a null or empty text stays as it is."""
     return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document with its token ids, their checksum and its place in a training sequence."""
+    """Each piece of each document with its token ids, their checksum and its place in a training sequence.
+
+    A null or empty text gives one piece with the end token alone. Repeated rows and null ids are packed like any other.
+    """
     return pack_pieces(tokenize_for_packing(docs), PACKING).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -52,6 +69,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table, writing each one's result as Parquet for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
+    *earlier, (_, last) = STAGES
+    for _, apply in earlier:
         docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
