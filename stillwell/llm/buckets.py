@@ -25,9 +25,11 @@ TILE_MEMBERS = 512
 # While more pairs than this are left per member, new pivots are tried before that search. It only moves work about.
 PAIRS_PER_MEMBER = 256
 
-# A bucket with more members than this outside its largest set goes through the prefix filter. So any other has at most
-# this many pairs to search for each member.
-FEW_OUTSIDERS = 32
+# A node goes through the prefix filter if one of its buckets has more members than this outside its largest set. The
+# filter costs as much as thousands of quick tests, but these tell little about a set beyond ``LONG_SET``.
+MANY_OUTSIDERS = 4_096
+FEW_OUTSIDERS = 16
+LONG_SET = 1_024
 
 
 class Similarity(Protocol):
@@ -37,13 +39,13 @@ class Similarity(Protocol):
         """Those of the distinct pairs of nodes ``a`` and ``b`` that are similar."""
 
     def sketches(self, nodes: DataFrame) -> DataFrame:
-        """A staged row of ``node`` and a few small columns for each of ``nodes``, and perhaps for more."""
+        """A staged row of ``node``, ``set_size`` and a few small columns for each of ``nodes``, and perhaps for more."""
 
     def prefixes(self, nodes: DataFrame) -> DataFrame:
         """Rows of ``bucket``, ``node``, ``length`` and ``room``. Similar nodes meet with room for each other."""
 
-    def may_match(self) -> Column:
-        """A cheap test on the sketches aliased ``a`` and ``b`` that every similar pair passes."""
+    def may_match(self) -> tuple[Column, Column]:
+        """A quick and a thorough test on the sketches aliased ``a`` and ``b``. Every similar pair passes both."""
 
 
 def shared_buckets(postings: DataFrame) -> DataFrame:
@@ -68,14 +70,14 @@ def link_buckets(members: DataFrame, similarity: Similarity) -> UnionFind:
         members = stage(sets.find(around_pivots, "node", "root"))
         unsettled = stage(_unsettled_buckets(members))
         size, outsiders = F.col("size"), F.col("outsiders").cast("double")
-        members_left, pairs_left, most = unsettled.agg(F.sum(size), F.sum(outsiders * size), F.max(outsiders)).first()
+        members_left, pairs_left = unsettled.agg(F.sum(size), F.sum(outsiders * size)).first()
         if not members_left:
             return sets
         if not PAIRS_PER_MEMBER * members_left < pairs_left <= pairs_before / 2:
-            left = members.join(unsettled, "bucket").selectExpr("*", "0 AS length", "0 AS room", "false AS is_moved")
-            if most > FEW_OUTSIDERS:
-                left = _without_crowds(left, similarity)
-            sets.union(similarity.confirm(_pairs_across_sets(left, similarity)))
+            left = members.join(unsettled, "bucket")
+            sketches = similarity.sketches(left.select("node").distinct())
+            sketched = _without_crowds(left, sketches, similarity).join(sketches, "node")
+            sets.union(similarity.confirm(_pairs_across_sets(sketched, similarity)))
             return sets
         pairs_before = pairs_left
 
@@ -108,37 +110,44 @@ def _unsettled_buckets(members: DataFrame) -> DataFrame:
     return buckets.where(F.col("outsiders") > 0)
 
 
-def _without_crowds(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Exchange the crowded buckets for those of their members' prefixes, unless that leaves even more pairs."""
-    is_crowded = F.col("outsiders") > FEW_OUTSIDERS
-    nodes = stage(members.where(is_crowded).groupBy("node", "root").agg(F.sum("outsiders").alias("company")))
-    postings = stage(similarity.prefixes(nodes.select("node")).join(nodes, "node"))
-    unsettled = stage(_unsettled_buckets(postings))
-    pairs = unsettled.agg(F.sum(F.col("outsiders").cast("double") * F.col("size"))).first()[0] or 0
-    if pairs > nodes.agg(F.sum(F.col("company").cast("double"))).first()[0]:
-        return members
-    # Two nodes that have moved also need no search in the small buckets that they share.
-    moved = nodes.selectExpr("node", "true AS is_moved")
-    small = members.where(~is_crowded).drop("is_moved").join(moved, "node", "left")
-    return stage(union_all([small, postings.join(unsettled, "bucket")]).fillna(False, ["is_moved"]))
+def _without_crowds(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """Move the nodes of crowded buckets to the buckets of their prefixes, unless that makes even more pairs.
 
-
-def _pairs_across_sets(members: DataFrame, similarity: Similarity) -> DataFrame:
+    Two nodes that have moved need no search in the old buckets, so those that all have left are dropped.
+    """
+    members, outsiders = members.withColumns({"length": F.lit(0), "room": F.lit(0)}), F.col("outsiders")
+    is_crowded = (outsiders > MANY_OUTSIDERS) | (F.col("set_size") > LONG_SET)
+    crowded = members.where(outsiders > FEW_OUTSIDERS).join(sketches, "node").where(is_crowded)
+    nodes = stage(crowded.groupBy("node", "root").agg(F.sum(outsiders).alias("company")))
+    if pairs_before := nodes.agg(F.sum(F.col("company").cast("double"))).first()[0]:
+        postings = stage(similarity.prefixes(nodes.select("node")).join(nodes, "node"))
+        unsettled = stage(_unsettled_buckets(postings))
+        if (unsettled.agg(F.sum(outsiders.cast("double") * F.col("size"))).first()[0] or 0) <= pairs_before:
+            moved = nodes.selectExpr("node", "true AS has_moved")
+            old = members.where(outsiders <= MANY_OUTSIDERS).join(moved, "node", "left")
+            return stage(union_all([old, postings.join(unsettled, "bucket")]).fillna(False, ["has_moved"]))
+    return members.withColumn("has_moved", F.lit(False))
+
+
+def _pairs_across_sets(sketched: DataFrame, similarity: Similarity) -> DataFrame:
     """Hold each member outside its bucket's largest set against every tile of the bucket, by their sketches."""
-    sketched = members.join(similarity.sketches(members.select("node").distinct()), "node")
     tiles = F.ceil(F.col("size") / TILE_MEMBERS)
     outsiders = sketched.where(F.col("root") != F.col("main_root"))
     probes = outsiders.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     tiled = sketched.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
+    quick_test, thorough_test = similarity.may_match()
     meets = [
         F.col("a.bucket") == F.col("b.bucket"),
         F.col("a.tile") == F.col("b.tile"),
         (F.col("a.root") < F.col("b.root")) | (F.col("b.root") == F.col("b.main_root")),
         (F.col("a.length") <= F.col("b.room")) & (F.col("b.length") <= F.col("a.room")),
-        ~(F.col("a.is_moved") & F.col("b.is_moved")),
-        similarity.may_match(),
+        ~(F.col("a.has_moved") & F.col("b.has_moved")),
+        quick_test,
     ]
-    return _distinct_pairs(probes.alias("a").join(tiled.hint("merge").alias("b"), meets), "a.node", "b.node")
+    # Behind a generator the thorough test stays out of the join, which it would keep from running as generated code.
+    met = probes.alias("a").join(tiled.hint("merge").alias("b"), meets)
+    judged = met.select("a.node", "b.node", F.explode(F.array(thorough_test))).toDF("one", "other", "may_match")
+    return _distinct_pairs(judged.where("may_match"), "one", "other")
 
 
 def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:

@@ -171,9 +171,9 @@ class _LineSimilarity:
         return parity_sketches(self._sets(nodes))
 
     def prefixes(self, nodes: DataFrame) -> DataFrame:
-        return prefix_postings(self._sets(nodes), Fraction(str(self.matching.threshold)))
+        return prefix_postings(self._sets(nodes), nodes.count(), Fraction(str(self.matching.threshold)))
 
-    def may_match(self) -> Column:
+    def may_match(self) -> tuple[Column, Column]:
         return may_be_similar(Fraction(str(self.matching.threshold)))
 
     def _sets(self, nodes: DataFrame) -> DataFrame:

@@ -152,9 +152,9 @@ class _SetSimilarity:
         return parity_sketches(self._sets(nodes))
 
     def prefixes(self, nodes: DataFrame) -> DataFrame:
-        return prefix_postings(self._sets(nodes), self.threshold)
+        return prefix_postings(self._sets(nodes), nodes.count(), self.threshold)
 
-    def may_match(self) -> Column:
+    def may_match(self) -> tuple[Column, Column]:
         return may_be_similar(self.threshold)
 
     def _sets(self, nodes: DataFrame) -> DataFrame:

@@ -11,25 +11,52 @@ from pyspark.sql import functions as F
 
 from stillwell.llm.staging import stage
 
+# A bitmap has a power of two of pages, enough for each to take at most about this many members in its 2,048 bits.
+PAGE_MEMBERS = 1_024
+
 _WORDS = [f"parity_{number}" for number in range(32)]
 
 
 def parity_sketches(sets: DataFrame) -> DataFrame:
-    """For each ``node`` with an array of distinct 64-bit ``members``: their number and the words of its bitmap."""
-    members = sets.select("node", F.explode_outer("members").alias("member")).selectExpr(
-        "node", f"shiftright(member, 6) & {len(_WORDS) - 1} AS word", "shiftleft(1L, int(member & 63)) AS flip"
+    """For each ``node`` with an array of distinct 64-bit ``members``: its ``set_size`` and its bitmap.
+
+    The bitmap is folded to one page, with a column for each word. One with more pages is also kept whole, as ``wide``.
+    """
+    pages = f"shiftleft(1, int(ceil(log2(greatest(size(members) / {PAGE_MEMBERS}, 1))))) AS pages"
+    members = sets.selectExpr("node", pages, "members").selectExpr("node", "pages", "explode_outer(members) AS member")
+    flips = members.selectExpr(
+        "node",
+        "pages",
+        "shiftright(member, 11) & (pages - 1) AS page",
+        "shiftright(member, 6) & 31 AS word",
+        "shiftleft(1L, int(member & 63)) AS flip",
     )
-    words = [F.expr(f"bit_xor(flip) FILTER (WHERE word = {number}) AS {name}") for number, name in enumerate(_WORDS)]
-    return stage(members.groupBy("node").agg(F.count("flip").alias("set_size"), *words)).fillna(0)
+    words = [F.expr(f"coalesce(bit_xor(flip) FILTER (WHERE word = {number}), 0)") for number in range(len(_WORDS))]
+    paged = flips.groupBy("node", "pages", "page").agg(F.count("flip").alias("held"), F.array(*words).alias("words"))
+    paged = stage(paged)
 
+    folded = [F.bit_xor(F.col("words")[number]).alias(name) for number, name in enumerate(_WORDS)]
+    whole = F.flatten(F.sort_array(F.collect_list(F.struct("page", "words")))["words"])
+    wide = paged.where("pages > 1").groupBy("node").agg(F.when(F.count("*") == F.max("pages"), whole).alias("wide"))
+    return stage(paged.groupBy("node").agg(F.sum("held").alias("set_size"), *folded).join(wide, "node", "left"))
 
-def may_be_similar(threshold: Fraction) -> Column:
-    """Whether the sets behind the sketches aliased ``a`` and ``b`` can reach ``threshold``.
 
-    Most pairs already fail on their sizes or on half of the bitmap, so these are tried first.
+def may_be_similar(threshold: Fraction) -> tuple[Column, Column]:
+    """A quick and a thorough test of whether the sets behind the sketches aliased ``a`` and ``b`` reach ``threshold``.
+
+    Most pairs already fail on their sizes or on half of the folded bitmap, so these are tried first.
     """
     above, below = threshold.as_integer_ratio()
+
+    def is_allowed(difference: str) -> str:
+        return f"({difference}) * {below + above}L <= (a.set_size + b.set_size) * {below - above}L"
+
     counts = [f"bit_count(a.{word} ^ b.{word})" for word in _WORDS]
-    least_differences = ["abs(a.set_size - b.set_size)", " + ".join(counts[: len(counts) // 2]), " + ".join(counts)]
-    allowed = f"(a.set_size + b.set_size) * {below - above}L"
-    return F.expr(" AND ".join(f"({least}) * {below + above}L <= {allowed}" for least in least_differences))
+    quick = ["abs(a.set_size - b.set_size)", " + ".join(counts[: len(counts) // 2]), " + ".join(counts)]
+
+    # Where one bitmap is twice as wide as the other, its second half is folded onto the first.
+    width = "least(size(a.wide), size(b.wide))"
+    word = f"a.wide[at] ^ b.wide[at] ^ coalesce(get(a.wide, at + {width}), get(b.wide, at + {width}), 0L)"
+    differing = f"aggregate(sequence(0, {width} - 1), 0, (total, at) -> total + bit_count({word}))"
+    thorough = f"if(array_size(a.wide) + array_size(b.wide) <= 3 * {width}, {differing}, 0)"
+    return F.expr(" AND ".join(map(is_allowed, quick))), F.expr(is_allowed(thorough))

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from stillwell.llm.staging import stage
 
+# A member's holders are listed in tiles of about this many sets, so a member of all sets makes no long row.
+TILE_SETS = 16_384
 
-def prefix_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
+
+def prefix_postings(sets: DataFrame, set_count: int, threshold: Fraction) -> DataFrame:
     """From each ``node`` and its array of distinct ``members``: rows of ``bucket``, ``node``, ``length`` and ``room``.
 
     ``length`` is the size of the node's set. ``room`` is the size of the largest set that can reach ``threshold`` with
@@ -22,15 +25,21 @@ def prefix_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     Members that the very same sets hold are one bucket, so a template of thousands of shingles is posted once.
     """
     above, below = threshold.as_integer_ratio()
-    members = stage(sets).selectExpr("node", "bigint(size(members)) AS length", "explode(members) AS member")
-    bucket = F.bit_xor(F.xxhash64("node")).alias("bucket")
-    holders = members.groupBy("member").agg(F.count("*").alias("holders"), bucket)
-    shared = members.join(stage(holders.where(F.col("holders") > 1)), "member")
+    tile = F.pmod(F.xxhash64("node"), F.lit(set_count // TILE_SETS + 1)).alias("tile")
+    holder = F.struct("node", F.size("members").cast("long").alias("length")).alias("holder")
+    held = sets.select(tile, holder, "members").select("tile", "holder", F.explode_outer("members").alias("member"))
+    lists = held.groupBy("member", "tile").agg(
+        F.sort_array(F.collect_list("holder")).alias("list"), F.bit_xor(F.xxhash64("holder")).alias("hash")
+    )
 
+    in_all_tiles = Window.partitionBy("member")
+    kinds = {"holders": F.sum(F.size("list")).over(in_all_tiles), "bucket": F.bit_xor("hash").over(in_all_tiles)}
     from_the_end = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
     prefixes = stage(
-        shared.groupBy("node", "length", "holders", "bucket")
+        lists.withColumns(kinds)
+        .groupBy(*kinds, "list")
         .count()
+        .select(*kinds, "count", F.inline("list"))
         .withColumn("rest", F.sum("count").over(from_the_end))
         .selectExpr("bucket", "node", "length", f"rest * {above + below}L div {above}L - length AS room")
         .where(F.col("room") * below >= F.col("length") * above)

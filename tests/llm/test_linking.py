@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import functions as F
 
 from stillwell.llm.buckets import link_buckets, shared_buckets
+from stillwell.llm.parity import may_be_similar, parity_sketches
 from stillwell.llm.prefixes import prefix_postings
 from stillwell.llm.staging import stage
 from stillwell.llm.union_find import UnionFind
@@ -26,14 +27,14 @@ class Closeness:
         return pairs.where(F.abs(F.col("a") - F.col("b")) <= self.reach)
 
     def sketches(self, nodes):
-        return nodes
+        return nodes.withColumn("set_size", F.lit(10_000))
 
     def prefixes(self, nodes):
         cell = F.floor(F.col("node") / self.reach)
         return nodes.withColumns({"bucket": F.explode(F.array(cell, cell + 1)), "length": F.lit(1), "room": F.lit(1)})
 
     def may_match(self):
-        return F.abs(F.col("a.node") - F.col("b.node")) <= 2 * self.reach
+        return F.abs(F.col("a.node") - F.col("b.node")) <= 2 * self.reach, F.lit(True)
 
 
 def linked(spark, buckets, similarity):
@@ -66,13 +67,25 @@ def test_a_huge_group_takes_linear_work_even_behind_an_unlike_pivot(spark):
     assert similarity.asked <= 2 * len(group)
 
 
-def test_all_similar_sets_meet_in_their_prefixes(spark, chance):
+def test_all_similar_sets_meet_in_their_prefixes(spark, chance, monkeypatch):
+    monkeypatch.setattr("stillwell.llm.prefixes.TILE_SETS", 100)
     sets = [set(chance.sample(range(22), chance.randint(14, 22))) for _ in range(150)]
     sets += [{*range(100, 140), *range(1_000 * own, 1_000 * own + own % 12)} for own in range(1, 100)]
     rows = frame(spark, [(node, list(members)) for node, members in enumerate(sets)], "node long, members array<long>")
-    postings = stage(prefix_postings(rows, Fraction(4, 5)))
+    postings = stage(prefix_postings(rows, len(sets), Fraction(4, 5)))
     pairs = postings.alias("a").join(postings.alias("b"), "bucket").where("a.length <= b.room AND b.length <= a.room")
     met = set(tuples(pairs.where("a.node < b.node").select("a.node", "b.node")))
     numbered = combinations(enumerate(sets), 2)
     similar = {(a, b) for (a, one), (b, other) in numbered if 5 * len(one & other) >= 4 * len(one | other)}
     assert similar <= met and all(a < 150 for a, _ in met - similar)
+
+
+def test_bitmaps_of_any_width_pass_similar_sets_and_reject_merely_alike_ones(spark, chance):
+    sets = []
+    for size in (100, 1_100, 2_300, 5_000, 9_000):
+        members = [chance.getrandbits(64) - 2**63 for _ in range(2 * size)]
+        sets += [members[:size], members[: size * 4 // 5], members[size // 6 : size + size // 6]]
+    sketches = parity_sketches(frame(spark, [*enumerate(sets)], "node long, members array<long>"))
+    quick, thorough = may_be_similar(Fraction(4, 5))
+    pairs = sketches.alias("a").join(sketches.alias("b"), (F.col("a.node") < F.col("b.node")) & quick & thorough)
+    assert_same_rows(pairs.select("a.node", "b.node"), [(node, node + 1) for node in range(0, len(sets), 3)])
