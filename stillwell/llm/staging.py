@@ -15,11 +15,15 @@ from stillwell.storage.table import Table
 # The narrow rows that one task may hold in a hash table, which cannot spill. They take about 64 MiB.
 HASHED_ROWS_PER_TASK = 500_000
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a table is written. Small Arrow batches keep both the JVM's and the Python workers' buffers small.
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 _lock = Lock()
 _writers: Counter[SparkSession] = Counter()
-_own_settings: dict[SparkSession, str] = {}
+_own_settings: dict[SparkSession, dict[str, str]] = {}
 
 
 def stage(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
@@ -28,7 +32,7 @@ def stage(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataF
     The shuffle files behind the table are released at once instead of piling up over a long job. A staged table also
     gets a shuffle of its own in a join, which lets adaptive execution split a hot key on the other side.
     """
-    with _releasing_shuffles(rows.sparkSession):
+    with _writing(rows.sparkSession):
         return materialize(rows, options)
 
 
@@ -36,7 +40,7 @@ def stage_all(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> D
     """Write any number of parts, one after another, and read them back as one table with the columns of ``schema``."""
     table = Table(spark, new_location(spark, "parts"), StructType.fromDDL(schema))
     for part in parts:
-        with _releasing_shuffles(spark):
+        with _writing(spark):
             table.append(part)
     return table.read()
 
@@ -51,11 +55,11 @@ def hashed_if_few(rows: DataFrame, at_most: int) -> DataFrame:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """The setting belongs to the whole session, so the last of several threads to finish puts it back."""
+def _writing(spark: SparkSession) -> Iterator[None]:
+    """The settings belong to the whole session, so the last of several threads to finish puts them back."""
     with _lock:
-        _own_settings.setdefault(spark, spark.conf.get(_RELEASE_SHUFFLES))
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        if spark not in _writers:
+            _own_settings[spark] = _exchange(spark, _SETTINGS)
         _writers[spark] += 1
     try:
         yield
@@ -64,4 +68,11 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
             _writers[spark] -= 1
             if not _writers[spark]:
                 del _writers[spark]
-                spark.conf.set(_RELEASE_SHUFFLES, _own_settings.pop(spark))
+                _exchange(spark, _own_settings.pop(spark))
+
+
+def _exchange(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    return before
