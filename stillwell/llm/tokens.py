@@ -3,6 +3,8 @@
 import string
 import struct
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -18,7 +20,7 @@ from stillwell.llm.columns import doc_id, text_or_empty
 # Token ids are stored back to back as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-# The bytes of words and their ids that a task remembers. Frequent words are met early, so it then takes in no more.
+# The bytes of words and their ids that a worker remembers. This is all that it keeps from one task to the next.
 REMEMBERED_BYTES = 8 << 20
 
 _CLOSING_MARKS = ".,;:!?"
@@ -59,6 +61,17 @@ def token_pieces(
     return map_tasks(texts, cut, "doc_id long, piece int, start long, length long, ids binary", slice_bytes=2 << 20)
 
 
+@dataclass
+class _KnownWords:
+    words: pa.Array
+    ids: pa.Array
+
+
+@lru_cache(maxsize=1)
+def _known_words(definition: str) -> _KnownWords:
+    return _KnownWords(pa.array([], pa.string()), pa.array([], pa.binary()))
+
+
 class _Encoder:
     """A task's tokenizer. Both methods give each text's ids as bytes."""
 
@@ -67,7 +80,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._known = _known_words(definition)
 
     def whole(self, texts: pa.Array) -> list[bytes]:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
@@ -86,14 +99,18 @@ class _Encoder:
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        numbered = pa.concat_arrays([self._known, words]).dictionary_encode()
-        new = numbered.dictionary[len(self._known) :].view(pa.binary()).to_numpy(False).tolist()
+        known = self._known
+        numbered = pa.concat_arrays([known.words, words]).dictionary_encode()
+        new = numbered.dictionary[len(known.words) :].view(pa.binary()).to_numpy(False).tolist()
         others = self._encode_words([word for word in new if not word.isalpha()])
         new_ids = pa.array([self._spell(word) if word.isalpha() else next(others) for word in new], pa.binary())
-        ids = pa.concat_arrays([self._known_ids, new_ids])
-        found = ids.take(numbered.indices[len(self._known) :])
-        if numbered.dictionary.nbytes + ids.nbytes <= REMEMBERED_BYTES:
-            self._known, self._known_ids = numbered.dictionary, ids
+        ids = pa.concat_arrays([known.ids, new_ids])
+        found = ids.take(numbered.indices[len(known.words) :])
+        known.words, known.ids = numbered.dictionary, ids
+        while known.words.nbytes + known.ids.nbytes > REMEMBERED_BYTES:
+            # Frequent words are met early, so the older entries are the ones to keep.
+            older = np.arange(len(known.ids) * 3 // 4)
+            known.words, known.ids = known.words.take(older), known.ids.take(older)
         return found
 
     def _spell(self, word: bytes) -> bytes:
