@@ -25,10 +25,11 @@ TILE_MEMBERS = 512
 # While more pairs than this are left per member, new pivots are tried before that search. It only moves work about.
 PAIRS_PER_MEMBER = 256
 
-# A node goes through the prefix filter if one of its buckets has more members than this outside its largest set. The
-# filter costs as much as thousands of quick tests, but these tell little about a set beyond ``LONG_SET``.
+# The prefix filter costs a node as much as thousands of quick tests, or as dozens of verifications. So it takes the
+# buckets with more than ``MANY_OUTSIDERS`` outside their largest set. Quick tests tell little about a set beyond
+# ``LONG_SET``, and it takes these where more than ``FEW_OUTSIDERS`` of them meet.
 MANY_OUTSIDERS = 4_096
-FEW_OUTSIDERS = 16
+FEW_OUTSIDERS = 32
 LONG_SET = 1_024
 
 
@@ -116,8 +117,12 @@ def _without_crowds(members: DataFrame, sketches: DataFrame, similarity: Similar
     Two nodes that have moved need no search in the old buckets, so those that all have left are dropped.
     """
     members, outsiders = members.withColumns({"length": F.lit(0), "room": F.lit(0)}), F.col("outsiders")
-    is_crowded = (outsiders > MANY_OUTSIDERS) | (F.col("set_size") > LONG_SET)
-    crowded = members.where(outsiders > FEW_OUTSIDERS).join(sketches, "node").where(is_crowded)
+    long = members.where(outsiders.between(FEW_OUTSIDERS, MANY_OUTSIDERS))
+    long = long.join(sketches.where(F.col("set_size") > LONG_SET), "node", "left_semi")
+    long_crowds = long.where(F.col("root") != F.col("main_root")).groupBy("bucket").count()
+    crowded = members.where(outsiders > MANY_OUTSIDERS).unionByName(
+        long.join(long_crowds.where(F.col("count") > FEW_OUTSIDERS), "bucket", "left_semi")
+    )
     nodes = stage(crowded.groupBy("node", "root").agg(F.sum(outsiders).alias("company")))
     if pairs_before := nodes.agg(F.sum(F.col("company").cast("double"))).first()[0]:
         postings = stage(similarity.prefixes(nodes.select("node")).join(nodes, "node"))

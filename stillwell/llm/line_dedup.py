@@ -20,6 +20,9 @@ _CHAR_BYTES = 2
 _BAND_ROWS = 4
 _SHINGLES_PER_ROW = 24
 
+# Parquet would spend time in vain on shrinking a table of hashes.
+_FOR_HASHES = {"parquet.enable.dictionary": False, "compression": "none"}
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -95,7 +98,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _lines_to_remove(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """For each ``doc_key`` that loses lines, their numbers. Only lines with a copy or a candidate are shuffled."""
-    signatures = stage(_band_keys(lines, matching))
+    signatures = stage(_band_keys(lines, matching), _FOR_HASHES)
     bands = F.array(*signatures.drop("node", "copies").columns)
     members = shared_buckets(signatures.select("node", F.explode(bands).alias("bucket")))
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillwell.llm.staging import stage
+from stillwell.operators.joins import union_all
 
 # A bitmap has a power of two of pages, enough for each to take at most about this many members in its 2,048 bits.
 PAGE_MEMBERS = 1_024
@@ -31,14 +32,16 @@ def parity_sketches(sets: DataFrame) -> DataFrame:
         "shiftright(member, 6) & 31 AS word",
         "shiftleft(1L, int(member & 63)) AS flip",
     )
-    words = [F.expr(f"coalesce(bit_xor(flip) FILTER (WHERE word = {number}), 0)") for number in range(len(_WORDS))]
-    paged = flips.groupBy("node", "pages", "page").agg(F.count("flip").alias("held"), F.array(*words).alias("words"))
-    paged = stage(paged)
-
-    folded = [F.bit_xor(F.col("words")[number]).alias(name) for number, name in enumerate(_WORDS)]
-    whole = F.flatten(F.sort_array(F.collect_list(F.struct("page", "words")))["words"])
-    wide = paged.where("pages > 1").groupBy("node").agg(F.when(F.count("*") == F.max("pages"), whole).alias("wide"))
-    return stage(paged.groupBy("node").agg(F.sum("held").alias("set_size"), *folded).join(wide, "node", "left"))
+    words = [f"coalesce(bit_xor(flip) FILTER (WHERE word = {no}), 0) AS {name}" for no, name in enumerate(_WORDS)]
+    paged = stage(flips.groupBy("node", "pages", "page").agg(F.count("flip").alias("set_size"), *map(F.expr, words)))
+
+    whole = F.flatten(F.sort_array(F.collect_list(F.struct("page", F.array(*_WORDS).alias("words"))))["words"])
+    folded = paged.where("pages > 1").groupBy("node").agg(
+        F.sum("set_size").alias("set_size"),
+        *[F.bit_xor(name).alias(name) for name in _WORDS],
+        F.when(F.count("*") == F.max("pages"), whole).alias("wide"),
+    )
+    return union_all([paged.where("pages = 1").drop("pages", "page"), stage(folded)])
 
 
 def may_be_similar(threshold: Fraction) -> tuple[Column, Column]:
