@@ -19,7 +19,8 @@ from stillwell.models.drift import corrected_readings
 from stillwell.models.forecasts import backtest_last_day
 from stillwell.models.rating_curves import rating_curves
 from stillwell.models.rejections import rejection_scores
-from stillwell.schemas import ODM1_VALUES, ODM_SITES, ODM_VARIABLES, POINTS, conform
+from stillwell.schemas import ODM1_SERIES_KEY, ODM1_VALUES, ODM_SITES, ODM_VARIABLES, POINTS, conform
+from stillwell.sources.tables import Sources
 from tests.support import brute_force as slow
 from tests.support.compare import assert_same_rows, run_sql, table_rows, tuples
 from tests.support.frames import frame
@@ -146,6 +147,40 @@ def test_planted_faults_are_told_from_weather_and_undone(spark):
     assert max(abs(row.corrected_value - truth[row.site_id, row.local_date_time]) for row in corrected) < 0.7
 
 
+def plant_shifts(rows, sizes):
+    """Lift every other series of a month or more from its middle day on, by a multiple of its daily variation."""
+    days_of, planted = defaultdict(lambda: defaultdict(list)), {}
+    for row in rows:
+        if row["local_date_time"] and row["data_value"] is not None and abs(row["data_value"]) < 9999:
+            days_of[*map(row.get, ODM1_SERIES_KEY)][row["local_date_time"].date()].append(row)
+    for number, key in enumerate(sorted(key for key, days in days_of.items() if len(days) >= 30)[::2]):
+        days, size = sorted(days_of[key].items()), sizes[number % len(sizes)]
+        variation = np.std(np.diff([np.median([row["data_value"] for row in readings]) for _, readings in days]))
+        planted[key] = size, days[len(days) // 2][0]
+        for _, readings in days[len(days) // 2 :]:
+            for row in readings:
+                row["data_value"] += size * variation
+    return planted
+
+
+def shifts_found(spark, folder, sizes):
+    """For each size whether each planted shift was found on its day, and the number of other series that are blamed."""
+    rows, sources = table_rows(folder, "odm1_values"), Sources.from_folder(spark, folder)
+    planted = plant_shifts(rows, sizes)
+    corrected = corrected_readings(frame(spark, rows, ODM1_VALUES), sources["odm_variables"], sources["odm_sites"])
+    faulty = corrected.where("finding IS NOT NULL").select(*ODM1_SERIES_KEY, "onset").distinct()
+    onsets, hits = {tuple(key): onset for *key, onset in tuples(faulty)}, defaultdict(list)
+    for key, (size, day) in planted.items():
+        hits[size].append(onsets.get(key) == day)
+    return hits, len(onsets.keys() - planted.keys())
+
+
+def test_shifts_planted_in_the_sample_series_are_found(spark, sample_folder):
+    hits, false_alarms = shifts_found(spark, sample_folder, sizes=(5, 20, 80))
+    assert len(hits[80]) >= 5 and np.mean(hits[80]) >= 0.8 and np.mean(hits[20]) >= 0.5
+    assert false_alarms <= 2
+
+
 @pytest.mark.parametrize("query", [models.detect_sensor_drift])
 def test_only_faulty_series_are_corrected(query, folder, result):
     rows = result.to_pylist()
