@@ -58,29 +58,38 @@ _LOOKALIKES = (
     "~~~~ at #.##|~~~~~@#.#.~^#"
 )
 
+_NEIGHBORS = ("card|###############!", "card|#### #### #### ###!", "ip|1##.%#.#.1##", "phone|+1 (###) ###-####")
 _AFTER_CUE = (" ", ": ", ". ", " no. ", " number is ", " me at ", " # ", "=", " (", ":\t")
-_PLAIN_LEADS = ("~~~ ", "~~~~~~, ", "~~~~.\n", "~~ (", "~~~~: ", "~~~ | ", "~~~~!! ", '"')
+_PLAIN_LEADS = ("~~~ ", "~~~~~~, ", "~~~~.\n", "~~ (", "~~~~: ", "~~~ | ", "~~~~!! ", "~~~~ at ", '"')
 _TRAILS = (" ~~~", " ~~~~~~", ", ~~", ". ~~~", ".\n", ") ~~", " | ", "!! ", '"', "")
 
 
-def synthetic_examples(spark: SparkSession, count: int = 8_000) -> DataFrame:
+def synthetic_examples(spark: SparkSession, count: int = 12_000) -> DataFrame:
     """``count`` rows of a ``text`` and its ``spans`` of ``kind``, ``start`` and ``end``. They never change."""
     leads = {kind: _cued(words) for kind, words in CUES.items()}
     leads |= {"other": _cued(OTHER_NUMBER_CUES), "plain": _any_of(_PLAIN_LEADS, "lead")}
     case = F.split(_any_of(["|".join(case) for case in _cases()], "case"), r"\|")
     lead = F.coalesce(*[F.when(case[2] == name, words) for name, words in leads.items()])
+    # As in a table or a dump, some values are followed at once by another, which the loose patterns run into.
+    neighbor = F.split(_any_of([*_NEIGHBORS, *["|"] * 2 * len(_NEIGHBORS)], "neighbor"), r"\|")
     parts = spark.range(count).select(
         "id",
         case[0].alias("kind"),
+        F.when(case[0] != "", neighbor[0]).otherwise("").alias("next_kind"),
         _filled(F.concat(_any_of(("", "~~~~~ ", "~~ ~~~~~~~ ~~~ "), "opening"), lead), "before").alias("before"),
         _filled(case[1], "value").alias("value"),
+        _filled(neighbor[1], "next").alias("next_value"),
         _filled(_any_of(_TRAILS, "trail"), "after").alias("after"),
     )
-    start = F.length("before")
-    span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
+
+    def span(kind: str, start: Column, value: str) -> Column:
+        return F.struct(F.col(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"))
+
+    start, second = F.length("before"), F.when(F.col("next_kind") != "", _with_check_digit(F.col("next_value")))
+    spans = F.array(span("kind", start, "value"), span("next_kind", start + F.length("value") + 1, "next_value"))
     return parts.select(
-        F.concat("before", _with_check_digit(F.col("value")), "after").alias("text"),
-        F.when(F.col("kind") != "", F.array(span)).otherwise(F.array()).alias("spans"),
+        F.concat("before", F.concat_ws(" ", _with_check_digit(F.col("value")), second), "after").alias("text"),
+        F.filter(spans, lambda one: one["kind"] != "").alias("spans"),
     )
 
 
