@@ -44,7 +44,8 @@ def exact_duplicates(
     borders of the ranges are then compared once more, again in full.
 
     A null text counts as empty. A null id is kept only if its group has no other. Every row gives one result and
-    counts in ``group_size``; of a repeated row only one copy is ``kept``. Other columns are ignored.
+    counts in ``group_size``; of a repeated row only one copy is ``kept``. A very long text is compared whole. Other
+    columns are ignored, and an empty table gives no rows.
 
     Returns:
         ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the normalized text's ``text_sha256``.

@@ -63,7 +63,7 @@ class QualityModel:
         """Each row as a struct ``doc`` with its ``score``: the probability, from its whole text alone, of label 1.
 
         The pass needs no shuffle. A null or empty text has no n-grams and gets the score of the bias. Every row is
-        scored, also a repeated one or one with a null id.
+        scored, also a repeated one or one with a null id. An empty table gives no rows.
         """
         weights, training = docs.sparkSession.sparkContext.broadcast(self.weights), self.training
 

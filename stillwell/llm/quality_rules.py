@@ -39,7 +39,7 @@ def apply_quality_rules(docs: DataFrame, host: Column, rules: QualityRules = Qua
 
     A null or empty text has no words and fails. A document with a null host is judged by its own rules alone. Every
     row gives one result and counts for its host, also a repeated one or one with a null id. A rate exactly on a
-    limit passes. Other columns are ignored.
+    limit passes. A very long text is measured whole. Other columns are ignored, and an empty table gives no rows.
 
     Returns:
         The columns of :func:`measure_documents`, ``host_failure_rate``, ``host_rejected`` and ``kept``.

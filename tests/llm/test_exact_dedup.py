@@ -22,6 +22,10 @@ def grouped(rows, choose):
             yield key, keeper, len(keys), place == keys.index(keeper), sha256(text.encode()).hexdigest()
 
 
+def test_the_query_matches_brute_force(spark, sample_folder, sample_texts):
+    assert_same_rows(find_exact_duplicates(spark, sample_folder), grouped(sample_texts.items(), max))
+
+
 def test_the_query_matches_its_sql(spark, sample_folder):
     expected = run_corpus_sql("identical_texts", sample_folder)
     assert_same_table(find_exact_duplicates(spark, sample_folder).toArrow(), expected)

@@ -1,9 +1,11 @@
 """Fuzzy line deduplication, compared with trying every pair of lines."""
 
+from pathlib import Path
+
 from stillwell.llm.line_dedup import remove_duplicate_lines, without_duplicate_lines
 from stillwell.llm.queries import deduplicate_lines
 from tests.llm.corpus import documents, edited, odd_rows, prose, similar_groups
-from tests.support.compare import assert_same_rows, tuples
+from tests.support.compare import assert_same_rows, table_rows, tuples
 from tests.support.frames import frame
 
 
@@ -65,6 +67,12 @@ def test_the_length_follows_the_text(spark):
     assert_same_rows(without_duplicate_lines(docs), [(1, "é", 99), (2, "ü", 1)])
 
 
+def test_the_query_matches_brute_force(spark, sample_folder):
+    folder = str(Path(sample_folder).with_name("sf0.001"))
+    rows = [(row["doc_id"], row["text"]) for row in table_rows(folder, "documents")]
+    assert_same_rows(deduplicate_lines(spark, folder), plainly_deduplicated(rows))
+
+
 def test_the_query_leaves_no_line_twice_and_removes_none_without_a_twin(spark, sample_folder, sample_texts):
     rows = tuples(deduplicate_lines(spark, sample_folder))
     assert sorted(row[0] for row in rows) == sorted(sample_texts)

@@ -3,12 +3,15 @@
 import math
 from collections import defaultdict
 from itertools import accumulate
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from stillwell.llm import tokens
 from stillwell.llm.packing import Packing, assemble_sequences, best_fit, pack_pieces
 from stillwell.llm.queries import PACKING_TOKENIZER, pack_documents, tokenizer_path
 from stillwell.llm.tokens import token_pieces
@@ -100,3 +103,35 @@ def test_repeated_and_null_pieces_are_all_placed_with_their_own_columns(spark):
 
 def test_no_documents(spark):
     assert pack_pieces(token_pieces(documents(spark, []), tokenizer_path(PACKING_TOKENIZER), 16, 1)).isEmpty()
+
+
+@pytest.mark.parametrize("criterion", ["norm", "dot"])
+def test_each_piece_goes_where_trying_every_sequence_puts_it(chance, criterion):
+    packing = Packing(tokens=64, documents=4, attention=2_048, weights=(1.0, 0.5, 0.25), criterion=criterion)
+    lengths, sequences, expected = [chance.randint(1, 45) for _ in range(400)], [], []
+
+    def shares(pieces):
+        used = sum(pieces), len(pieces), sum(length**2 for length in pieces)
+        return [amount / capacity for amount, capacity in zip(used, packing.capacities, strict=True)]
+
+    def misfit(pieces, length):
+        left = [1 - share for share in shares([*pieces, length])]
+        against = left if criterion == "norm" else shares([length])
+        return sum(weight**2 * one * other for weight, one, other in zip(packing.weights, left, against, strict=True))
+
+    for length in lengths:
+        roomy = [number for number, pieces in enumerate(sequences) if max(shares([*pieces, length])) <= 1]
+        chosen = min(roomy, key=lambda number: misfit(sequences[number], length), default=len(sequences))
+        sequences += [] if roomy else [[]]
+        expected.append((chosen, sum(sequences[chosen])))
+        sequences[chosen].append(length)
+    assert list(zip(*best_fit(np.array(lengths), packing), strict=True)) == expected
+
+
+def test_the_word_table_stays_within_its_bytes(chance, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 5_000)
+    encoder = tokens._Encoder(Path(tokenizer_path(PACKING_TOKENIZER)).read_text(encoding="utf-8"))
+    for _ in range(5):
+        texts = pa.array([prose(chance, 500).title().replace("a ", "a?! ") for _ in range(3)])
+        assert encoder.word_by_word(texts) == encoder.whole(texts)
+        assert 0 < encoder._known.words.nbytes + encoder._known.ids.nbytes <= 5_000

@@ -49,6 +49,12 @@ def test_a_bad_host_is_rejected_but_an_unlucky_small_one_is_not(spark_in_many_ta
     kept = [(host, 0 if host == "spam" else size - bad) for host, (size, bad) in hosts.items()]
     assert_same_rows(judged.groupBy("host").agg(F.count_if("kept")), kept)
 
+    sizes, failures = np.array(list(hosts.values())).T
+    mean, noise = np.mean(failures / sizes), np.mean(1 / sizes)
+    weight = (1 - noise) / (np.var(failures / sizes) / (mean * (1 - mean)) - noise) - 1
+    rates = zip(hosts, ((failures + mean * weight) / (sizes + weight)).tolist(), strict=True)
+    assert_same_rows(judged.select("host", "host_failure_rate").distinct(), rates)
+
 
 def test_the_prior_is_recovered_from_the_hosts(spark):
     chance = np.random.default_rng(1)
