@@ -40,7 +40,7 @@ class Similarity(Protocol):
         """Those of the distinct pairs of nodes ``a`` and ``b`` that are similar."""
 
     def sketches(self, nodes: DataFrame) -> DataFrame:
-        """A staged row of ``node``, ``set_size`` and a few small columns for each of ``nodes``, and perhaps for more."""
+        """A staged row of ``node``, ``set_size`` and a few more columns for each of ``nodes``, and perhaps others."""
 
     def prefixes(self, nodes: DataFrame) -> DataFrame:
         """Rows of ``bucket``, ``node``, ``length`` and ``room``. Similar nodes meet with room for each other."""
