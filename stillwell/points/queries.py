@@ -1,6 +1,7 @@
 """Reads and upkeep of the store, over a folder of exported tables. Changes are made to a working store."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from stillwell.catalog.audits import odm1_keys
 from stillwell.catalog.odm1 import odm1_catalog
 from stillwell.catalog.published import combined_catalog
+from stillwell.concurrency import side_by_side
 from stillwell.functions.keys import wof_key
 from stillwell.operators.joins import union_all
 from stillwell.points import reads, upkeep
@@ -37,12 +39,14 @@ def series_bounds(spark: SparkSession, folder: str) -> DataFrame:
 def read_series_range(spark: SparkSession, folder: str) -> DataFrame:
     """Answer ``RANGE_REQUESTS``, each for all ODM1 series of its variable."""
     sources = Sources.from_folder(spark, folder)
-    answers = []
-    for request, (variable_code, after, before) in RANGE_REQUESTS.items():
-        listed = sources["odm1_series"].where(F.col("variable_code") == variable_code)
-        points = reads.read_range(sources["stored_points"], listed.select(wof_key().alias("series_id")), after, before)
-        answers.append(points.select(F.lit(request).alias("request"), "*"))
-    return union_all(answers)
+    series, stored = sources["odm1_series"], sources["stored_points"]
+
+    def answer(request: str) -> DataFrame:
+        variable_code, after, before = RANGE_REQUESTS[request]
+        keys = series.where(F.col("variable_code") == variable_code).select(wof_key().alias("series_id"))
+        return reads.read_range(stored, keys, after, before).select(F.lit(request).alias("request"), "*")
+
+    return union_all(side_by_side(spark, *[partial(answer, request) for request in RANGE_REQUESTS]))
 
 
 def mask_no_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,9 @@ from stillwell.storage.versions import Version, Versions, folders_above
 
 MAX_ROWS_PER_FILE = 20_000_000
 
+# A lone file of this size is read sooner than the keys to look for in it are gathered.
+SMALL_FILE_BYTES = 32 << 20
+
 # The keys that a row group's Bloom filter is sized for. Parquet writes it only where they overflow the dictionary.
 BLOOM_FILTER_KEYS = 200_000
 
@@ -178,9 +181,14 @@ class Table:
         for name, limits in zip(clustered, bounds, strict=True):
             low, high = (F.lit(limit).cast(self.schema[name].dataType) for limit in limits)
             within &= F.col(name).isNull() | F.col(name).between(low, high)
-        if self._leading_key in clustered and len(set(bounds[0])) > 1:
+        candidates = _in_months(paths, months) if count else []
+        if self._leading_key in clustered and len(set(bounds[0])) > 1 and self._has_parts_to_skip(candidates):
             within &= F.col(self._leading_key).isNull() | key_filter(rows, self._leading_key).condition
-        return _in_months(paths, months) if count else [], within
+        return candidates, within
+
+    def _has_parts_to_skip(self, paths: list[str]) -> bool:
+        stored = self._scan(paths[:2])
+        return len(stored.inputFiles()) > 1 or estimated_bytes(stored) > SMALL_FILE_BYTES
 
     def _scan(self, paths: Collection[str], within: Column | None = None) -> DataFrame:
         """The rows at ``paths``, each with the ``file`` that holds it."""
