@@ -1,16 +1,16 @@
 """Exact deduplication by sorting the texts themselves, so that no hash decides what is equal."""
 
-from collections.abc import Callable, Iterator
-from hashlib import sha256
+from collections.abc import Callable, Iterator, Sequence
 from typing import Literal
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from stillwell.llm.batches import supply_package
+from stillwell.llm.batches import map_tasks
 from stillwell.llm.columns import doc_id, text_or_empty
 from stillwell.llm.staging import stage
 
@@ -19,16 +19,8 @@ from stillwell.llm.staging import stage
 SPLITTER_BYTES = 32
 
 _RUN = ["range_no", "run_no"]
-_SCANNED = pa.schema(
-    {
-        "range_no": pa.int32(),
-        "run_no": pa.int64(),
-        "head_id": pa.int64(),
-        "doc_id": pa.int64(),
-        "is_head": pa.bool_(),
-        "text_sha256": pa.string(),
-        "border_content": pa.binary(),
-    }
+_SCANNED = (
+    "range_no int, run_no long, head_id long, doc_id long, is_head boolean, text_sha256 string, border_content binary"
 )
 
 
@@ -51,15 +43,15 @@ def exact_duplicates(
         ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the normalized text's ``text_sha256``.
     """
     preferred = {"smallest": F.asc_nulls_last, "largest": F.desc_nulls_last}[keep]
-    supply_package(docs.sparkSession)
     content = F.coalesce(normalize(text_or_empty()), F.lit("")).cast("binary")
-    scanned = stage(
+    ordered = (
         docs.select(doc_id(), content.alias("content"))
         .withColumns({"opening": F.substring("content", 1, SPLITTER_BYTES), "spread": _spread(F.col("content"))})
         .repartitionByRange("opening", "spread", preferred("doc_id"))
         .sortWithinPartitions("opening", "spread", "content", preferred("doc_id"))
-        .mapInArrow(_compare_neighbors, from_arrow_schema(_SCANNED))
+        .withColumn("text_sha256", F.sha2("content", 256))
     )
+    scanned = stage(map_tasks(ordered, _compare_neighbors, _SCANNED))
 
     rows = scanned.where(F.col("is_head").isNotNull()).drop("border_content")
     copies = rows.where(~F.col("is_head")).groupBy(_RUN).agg((F.count("*") + 1).alias("run_size"))
@@ -86,27 +78,35 @@ def _spread(content: Column) -> Column:
     return F.xxhash64(content)
 
 
-def _compare_neighbors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_neighbors(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     """Number the runs of equal texts in one sorted range.
 
     The runs that share the range's first or last splitter key may go on in another range. Each of them gets one
     more row, with its text in ``border_content``.
     """
-    run = {"range_no": TaskContext.get().partitionId(), "run_no": 0}
-    previous = last_key = None
-    first_border: list[dict] = []
-    last_border: list[dict] = []
+    range_no, run_no, key_no = TaskContext.get().partitionId(), 0, 0
+    previous, head_id, last_border = None, pa.nulls(1, pa.int64()), []
     for batch in batches:
-        scanned = []
-        for row in batch.to_pylist():
-            is_head = row["content"] != previous
-            if is_head:
-                previous, key = row["content"], (row["opening"], row["spread"])
-                digest = sha256(previous).hexdigest()
-                run = run | {"run_no": run["run_no"] + 1, "head_id": row["doc_id"], "text_sha256": digest}
-                if key != last_key:
-                    first_border, last_border, last_key = first_border or last_border, [], key
-                last_border.append(run | {"border_content": previous})
-            scanned.append(run | {"doc_id": row["doc_id"], "is_head": is_head})
-        yield pa.RecordBatch.from_pylist(scanned, _SCANNED)
-    yield pa.RecordBatch.from_pylist(first_border + last_border, _SCANNED)
+        is_head = _changes(batch, previous, "content")
+        heads = np.cumsum(is_head)
+        head_ids = pa.concat_arrays([head_id, batch["doc_id"].filter(is_head)]).take(heads)
+        runs = [pa.array(np.full(len(batch), range_no, np.int32)), pa.array(run_no + heads), head_ids]
+        yield *runs, batch["doc_id"], is_head, batch["text_sha256"], pa.nulls(len(batch), pa.binary())
+
+        key_nos = key_no + np.cumsum(_changes(batch, previous, "opening") | _changes(batch, previous, "spread"))
+        as_border = *runs, batch["doc_id"], pa.nulls(len(batch), pa.bool_()), batch["text_sha256"], batch["content"]
+        if key_nos[0] == 1:
+            yield [column.filter(is_head & (key_nos == 1)) for column in as_border]
+        if key_nos[-1] > key_no:
+            last_border.clear()
+        if (may_be_last := is_head & (key_nos == key_nos[-1]) & (key_nos > 1)).any():
+            last_border.append([column.filter(may_be_last) for column in as_border])
+        previous, head_id, run_no, key_no = batch[-1:], head_ids[-1:], run_no + heads[-1], key_nos[-1]
+    yield from last_border
+
+
+def _changes(batch: pa.RecordBatch, previous: pa.RecordBatch | None, name: str) -> np.ndarray:
+    """Where a column differs from the row before. That of the first row is ``previous``, unless the range begins."""
+    column = batch[name]
+    within = pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+    return np.append(previous is None or not column[:1].equals(previous[name]), within)

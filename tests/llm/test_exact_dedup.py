@@ -1,11 +1,13 @@
 """Exact deduplication by sorting."""
 
 from collections import defaultdict
+from functools import partial
 from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
+from stillwell.llm.batches import map_tasks
 from stillwell.llm.exact_dedup import exact_duplicates
 from stillwell.llm.queries import find_exact_duplicates
 from tests.llm.corpus import documents, odd_rows, prose, run_corpus_sql
@@ -45,6 +47,15 @@ def test_texts_with_one_hash_are_still_told_apart(spark_in_many_tasks, chance, m
     assert_same_rows(exact_duplicates(documents(spark_in_many_tasks, rows)), grouped(rows, min))
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 1_000])
+def test_runs_go_on_from_one_batch_to_the_next(spark_in_many_tasks, chance, monkeypatch, slice_bytes):
+    monkeypatch.setattr("stillwell.llm.exact_dedup.map_tasks", partial(map_tasks, slice_bytes=slice_bytes))
+    monkeypatch.setattr("stillwell.llm.exact_dedup._spread", F.length)
+    rows = [(number, "x" * chance.randrange(40, 60) + chance.choice("aab")) for number in range(400)]
+    rows += [(None, "x" * 45 + "a"), (None, "y"), (None, "y")]
+    assert_same_rows(exact_duplicates(documents(spark_in_many_tasks, rows)), grouped(rows, min))
+
+
 def test_texts_are_compared_after_normalizing(spark):
     found = exact_duplicates(documents(spark, [(2, "Ab"), (1, "aB"), (3, "b")]), normalize=F.lower)
     assert_same_rows(found, grouped([(2, "ab"), (1, "ab"), (3, "b")], min))
