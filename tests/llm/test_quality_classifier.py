@@ -1,11 +1,17 @@
 """The quality classifier, judged on documents whose labels it has not seen."""
 
 import math
+import re
+import string
+from collections import Counter, defaultdict
+from itertools import pairwise
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
 from stillwell.llm.quality_classifier import Training, follow_the_leader, text_features, train_quality_model
 from stillwell.llm.queries import is_held_out, learn_quality, read_table, score_quality
@@ -14,6 +20,45 @@ from tests.support.compare import assert_same_rows, table_rows, tuples
 from tests.support.frames import frame
 
 
+def pair_hash(first, second):
+    """SplitMix64, with its published increment and multipliers, in plain integers."""
+    value = (first * 0x9E3779B97F4A7C15 + second) % 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+def plain_features(text):
+    marks = re.escape(string.punctuation)
+    words = re.findall(rf"[^{marks}\s]+", text, re.ASCII)
+    words = ["same again" if word == before else word for before, word in pairwise([None, *words])]
+    terms = [xxh3_64_intdigest(term.encode()) for term in words + re.findall(f"[{marks}]+", text)]
+    terms += [pair_hash(*pair) for pair in pairwise(terms[: len(words)])]
+    slots = Counter(term >> 44 for term in terms)
+    return {slot: math.sqrt(count / len(terms)) for slot, count in slots.items()} | {"bias": 0.2}
+
+
+def plain_score(features, weight):
+    return 1 / (1 + math.exp(-sum(weight(slot) * value for slot, value in features.items())))
+
+
+def plainly_learned(examples, training):
+    z, n = defaultdict(float), defaultdict(float)
+
+    def weight(slot):
+        rate = (training.beta + math.sqrt(n[slot])) / training.alpha + training.l2
+        return 0.0 if abs(z[slot]) <= training.l1 else (math.copysign(training.l1, z[slot]) - z[slot]) / rate
+
+    for features, label in examples:
+        error = plain_score(features, weight) - label
+        for slot, value in features.items():
+            gradient = error * value
+            sigma = (math.sqrt(n[slot] + gradient**2) - math.sqrt(n[slot])) / training.alpha
+            z[slot] += gradient - sigma * weight(slot)
+            n[slot] += gradient**2
+    return weight
+
+
 def test_held_out_labels_are_predicted(spark, sample_folder, sample_texts):
     labels = {row["doc_id"]: row["quality"] for row in table_rows(sample_folder, "labels")}
     rows = tuples(score_quality(spark, sample_folder))
@@ -34,21 +79,20 @@ def test_neither_held_out_labels_nor_the_partitioning_reach_the_model(spark, sam
 def test_the_updates_match_the_rule_applied_weight_by_weight(chance):
     training = Training(hash_bits=4, l1=0.3)
     examples = [(*text_features(prose(chance, 6).encode(), training), chance.randrange(2)) for _ in range(50)]
-    z, n = [0.0] * 17, [0.0] * 17
+    plain = [(dict(zip(slots.tolist(), values.tolist(), strict=True)), label) for slots, values, label in examples]
+    weight = plainly_learned(plain, training)
+    assert follow_the_leader(examples, training) == pytest.approx([weight(slot) for slot in range(17)], abs=1e-5)
 
-    def weight(slot):
-        rate = (training.beta + math.sqrt(n[slot])) / training.alpha + training.l2
-        return 0.0 if abs(z[slot]) <= training.l1 else (math.copysign(training.l1, z[slot]) - z[slot]) / rate
 
-    for slots, values, label in examples:
-        features = list(zip(slots.tolist(), values.tolist(), strict=True))
-        error = 1 / (1 + math.exp(-sum(weight(slot) * value for slot, value in features))) - label
-        for slot, value in features:
-            gradient = error * value
-            sigma = (math.sqrt(n[slot] + gradient**2) - math.sqrt(n[slot])) / training.alpha
-            z[slot] += gradient - sigma * weight(slot)
-            n[slot] += gradient**2
-    assert follow_the_leader(examples, training) == pytest.approx([weight(slot) for slot in range(17)], abs=1e-5)
+def test_the_query_matches_brute_force(spark, sample_folder):
+    folder, training = str(Path(sample_folder).with_name("sf0.001")), Training()
+    vectors = {row["doc_id"]: plain_features(row["text"]) for row in table_rows(folder, "documents")}
+    labels = {row["doc_id"]: row["quality"] for row in table_rows(folder, "labels")}
+    learned = [key for key in labels.keys() & vectors.keys() if crc32(str(key).encode()) % 5]
+    learned.sort(key=lambda key: xxh64_intdigest(key.to_bytes(8, "little"), seed=42) ^ (1 << 63))
+    weight = plainly_learned([(vectors[key], labels[key]) for key in learned] * training.epochs, training)
+    expected = {key: plain_score(features, weight) for key, features in vectors.items()}
+    assert dict(tuples(score_quality(spark, folder).select("doc_id", "score"))) == pytest.approx(expected, abs=1e-4)
 
 
 def test_odd_rows_are_learned_from_and_scored_by_their_whole_text(spark, chance):
