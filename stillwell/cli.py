@@ -52,6 +52,7 @@ _OPTIONS = {
     "afresh": {"action": "store_true", "help": "replace the whole store with the full history of this run's series"},
     "lookback-days": {"type": float, "default": 0.0, "help": "read each series again from this far before its mark"},
     "new-only": {"action": "store_true", "help": "do not count readings before the marks, so old files stay unread"},
+    "ledger": {"help": "where to keep count of the exports read so far, so that later runs open only new files"},
     "future-after": {"type": datetime.fromisoformat, "help": "wall-clock time after which no point is believed"},
     "network": {"action": "append", "default": [], "help": "synchronize only this network; may be repeated"},
     "until": {"type": date.fromisoformat, "help": "the last day to ask for, by default today"},
@@ -74,7 +75,8 @@ _FEED = ("feed-list", "responses")
 _RUN = ("catalog", "store", "reports")
 _SWITCHES = ("skip-catalog", "skip-sync")
 _RESUMING = ("lookback-days", "future-after")
-_STAGES = (*_SWITCHES, *_RESUMING, "allow-empty", "allow-emptied-networks", "afresh", "new-only", "network")
+_EXPORTS = ("new-only", "ledger")
+_STAGES = (*_SWITCHES, *_RESUMING, *_EXPORTS, "allow-empty", "allow-emptied-networks", "afresh", "network")
 _NUMBERING = ("row-number", "sequence")
 
 
@@ -264,7 +266,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(update_relational, _RUN, _SOURCES + _STAGES)
     add(update_networks, _RUN, _SOURCES + _FEED + _STAGES)
     add(update_databases, ("settings", "table", "store", "reports"), ("feed-list", *_SWITCHES, *_RESUMING, *_NUMBERING))
-    add(sync_odm2, _RUN, (*_SOURCES, *_RESUMING, "new-only"))
+    add(sync_odm2, _RUN, _SOURCES + _RESUMING + _EXPORTS)
     add(release, (*_RUN, "future-after"), _SOURCES)
     add(load_history, ("folder", "file-list", "store", "reports"))
     add(sync_gauges, (*_RUN, "responses"), ("until", "connections"))
@@ -304,7 +306,7 @@ def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
     if not (options.sources or options.settings.sources or options.feed_list):
         raise SystemExit("Give --sources, or --settings with at least one source database.")
     if options.sources:
-        sources = Sources.from_folder(spark, options.sources)
+        sources = Sources.from_folder(spark, options.sources, options.ledger)
     else:
         sources = from_databases(spark, options.settings.sources)
     if options.feed_list:

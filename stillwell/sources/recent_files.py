@@ -10,8 +10,9 @@ from datetime import datetime
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stillwell.functions.times import epoch_hour, wall_clock
 from stillwell.operators.joins import union_all
@@ -45,9 +46,7 @@ def read_recent(rows: DataFrame, location: str, columns: ReadingColumns, marks:
         if reach := sum(None in (newest, cohort.mark) or cohort.mark <= newest for cohort in cohorts):
             files_by_reach[reach].append(location_of(file))
 
-    reader = spark.read.schema(rows.schema)
-    if not SharedPath(spark, location).is_file():
-        reader = reader.option("basePath", location)
+    reader = reader_of_parts(spark, location, rows.schema)
     branches = [
         reader.parquet(*files).where(reduce(or_, [cohort.condition for cohort in cohorts[:reach]]))
         for reach, files in files_by_reach.items()
@@ -55,6 +54,12 @@ def read_recent(rows: DataFrame, location: str, columns: ReadingColumns, marks:
     return union_all([rows.limit(0), *branches])
 
 
+def reader_of_parts(spark: SparkSession, location: str, schema: StructType) -> DataFrameReader:
+    """A reader for some of the files at ``location``, which still finds the columns that their folders name."""
+    reader = spark.read.schema(schema)
+    return reader if SharedPath(spark, location).is_file() else reader.option("basePath", location)
+
+
 def mark_cohorts(marks: DataFrame, columns: ReadingColumns) -> list[Cohort]:
     """Group all series by how far they lag behind the median mark. The unmarked come first, then the oldest."""
     hour = epoch_hour(F.col("mark"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillwell.schemas import FEED_SERIES, SOURCE_TABLES, conform, no_rows
+from stillwell.sources.ledger import ExportLedger
 from stillwell.sources.recent_files import read_recent
 from stillwell.sources.resume import READING_TABLES, Resume
 from stillwell.storage.csv import read_csv
@@ -43,16 +44,22 @@ class Sources:
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
-        """Parquet exports, named ``<table>.parquet``."""
+    def from_folder(cls, spark: SparkSession, folder: str, ledger: str | None = None) -> Sources:
+        """Parquet exports, named ``<table>.parquet``.
+
+        Args:
+            ledger: Where the syncs of one store keep their :class:`ExportLedger`. Without it, one that counts the
+                history scans all readings.
+        """
 
         def open_table(name: str) -> DataFrame:
             return spark.read.schema(SOURCE_TABLES[name]).parquet(table_location(folder, name))
 
         def open_resumed(name: str, resume: Resume) -> DataFrame:
-            if resume.count_history:
-                return open_table(name)
-            return read_recent(open_table(name), table_location(folder, name), READING_TABLES[name], resume.marks)
+            exports = table_location(folder, name)
+            if not resume.count_history:
+                return read_recent(open_table(name), exports, READING_TABLES[name], resume.marks)
+            return ExportLedger(spark, ledger, name, exports).advance(resume.marks) if ledger else open_table(name)
 
         return cls(spark, open_table, open_resumed=open_resumed)
 

@@ -43,7 +43,7 @@ def load_new(
     Args:
         lookback: How far before its mark each series is read again. Only this picks up backfills and corrections.
         count_history: Let the counts cover the readings before the marks too. A database counts these itself, while
-            Parquet exports have to be scanned whole. If off, the work follows the new readings alone.
+            Parquet exports need a ledger or a full scan. If off, the work follows the new readings alone.
         future_after: Drop the readings after this wall-clock time.
     """
     marks = marks_from(store.ends(), lookback)

@@ -19,7 +19,8 @@ def test_the_stages_can_run_separately(spark, awkward_folder, tmp_path):
     main(["update-relational", *run, "--skip-sync"])
     assert_same_rows(points.read(), slow.store_rows(slow.stored(awkward_folder)))
 
-    main(["sync-odm2", *run])
+    main(["sync-odm2", *run, f"--ledger={tmp_path}/ledger"])
+    assert (tmp_path / "ledger" / "odm2_values").is_dir()
     main(["compact", store])
     assert published.versions.current().number == 1
     assert_same_rows(points.read(), slow.sql_rows("store_after_odm2_sync", awkward_folder))
