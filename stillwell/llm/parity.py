@@ -41,7 +41,9 @@ def parity_sketches(sets: DataFrame) -> DataFrame:
         *[F.bit_xor(name).alias(name) for name in _WORDS],
         F.when(F.count("*") == F.max("pages"), whole).alias("wide"),
     )
-    return union_all([paged.where("pages = 1").drop("pages", "page"), stage(folded)])
+    sketches = union_all([paged.where("pages = 1").drop("pages", "page"), stage(folded)])
+    # Parquet makes all columns nullable. With a null test per word a comparison is too long for the JVM to compile.
+    return sketches.fillna(0, ["set_size", *_WORDS])
 
 
 def may_be_similar(threshold: Fraction) -> tuple[Column, Column]:
@@ -52,9 +54,10 @@ def may_be_similar(threshold: Fraction) -> tuple[Column, Column]:
     above, below = threshold.as_integer_ratio()
 
     def is_allowed(difference: str) -> str:
-        return f"({difference}) * {below + above}L <= (a.set_size + b.set_size) * {below - above}L"
+        return f"bigint({difference}) * {below + above}L <= (a.set_size + b.set_size) * {below - above}L"
 
-    counts = [f"bit_count(a.{word} ^ b.{word})" for word in _WORDS]
+    # Doubles add such small counts exactly, and without the call that checks each integer sum for overflow.
+    counts = [f"double(bit_count(a.{word} ^ b.{word}))" for word in _WORDS]
     quick = ["abs(a.set_size - b.set_size)", " + ".join(counts[: len(counts) // 2]), " + ".join(counts)]
 
     # Where one bitmap is twice as wide as the other, its second half is folded onto the first.

@@ -1,5 +1,6 @@
 """Union-find, and linking the members of buckets without listing their pairs."""
 
+import re
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -89,3 +90,17 @@ def test_bitmaps_of_any_width_pass_similar_sets_and_reject_merely_alike_ones(spa
     quick, thorough = may_be_similar(Fraction(4, 5))
     pairs = sketches.alias("a").join(sketches.alias("b"), (F.col("a.node") < F.col("b.node")) & quick & thorough)
     assert_same_rows(pairs.select("a.node", "b.node"), [(node, node + 1) for node in range(0, len(sets), 3)])
+
+
+def test_the_comparison_of_bitmaps_is_short_enough_for_the_jvm_to_compile(spark, capsys):
+    longest_compiled_method = 8_000
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    sketches = parity_sketches(frame(session, [(1, [5, 6]), (2, [5, 7])], "node long, members array<long>"))
+    members = sketches.withColumn("bucket", F.col("node") % 2).hint("merge")
+    quick, _ = may_be_similar(Fraction(4, 5))
+    pairs = members.alias("a").join(members.alias("b"), (F.col("a.bucket") == F.col("b.bucket")) & quick)
+    pairs.select("a.node", "b.node").explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan := capsys.readouterr().out)
+    assert re.search(r"\*\(\d+\) SortMergeJoin", plan)
+    assert max(map(int, sizes)) < longest_compiled_method
