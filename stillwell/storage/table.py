@@ -90,10 +90,19 @@ class Table:
         """Start a new table as existing Parquet files with all its columns. They are never copied or changed."""
         self.versions.publish(Version(), [SharedPath(self.spark, parquet).absolute()])
 
-    def append(self, rows: DataFrame, position: int | None = None) -> None:
-        """Add ``rows``, matching their columns by name."""
+    def ranged(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """``rows`` dealt to ``tasks`` as the files are: by their ``month``, which is added, and the cluster columns.
+
+        They can then be grouped by all these columns, and appended, without another shuffle.
+        """
+        rows, partitions = self._with_partitions(rows)
+        order = [*partitions, *self._cluster_by]
+        return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+
+    def append(self, rows: DataFrame, position: int | None = None, is_ranged: bool = False) -> None:
+        """Add ``rows``, matching their columns by name. ``is_ranged`` says that they lie as :meth:`ranged` put them."""
         version = self.versions.current()
-        self._publish(version, version.paths, rows, position)
+        self._publish(version, version.paths, rows, position, is_ranged)
 
     def replace(self, rows: DataFrame, position: int | None = None) -> None:
         """Make ``rows`` the table's only rows."""
@@ -212,19 +221,25 @@ class Table:
             raise RuntimeError(f"Files that were read are not in the table's list: {sorted(unknown)[:3]}")
         return [path for path in listed if path not in files]
 
-    def _publish(self, version: Version, kept: list[str], rows: DataFrame, position: int | None = None) -> list[str]:
-        written = self._write(conform(rows, self.schema), version.new_folder())
+    def _publish(
+        self, version: Version, kept: list[str], rows: DataFrame, position: int | None = None, is_ranged: bool = False
+    ) -> list[str]:
+        rows = conform(rows, self.schema)
+        if self._cluster_by and not is_ranged:
+            rows = self.ranged(rows).select(self.schema.names)
+        written = self._write(rows, version.new_folder())
         self.versions.publish(version, kept + written, position)
         return written
 
+    def _with_partitions(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        if not self._month_of:
+            return rows, []
+        return rows.withColumn("month", month_number(F.col(self._month_of))), ["month"]
+
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        partitions = []
-        if self._month_of:
-            rows = rows.withColumn("month", month_number(F.col(self._month_of)))
-            partitions = ["month"]
+        rows, partitions = self._with_partitions(rows)
         if self._cluster_by:
-            order = [*partitions, *self._cluster_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            rows = rows.sortWithinPartitions(*partitions, *self._cluster_by)
         location = self.versions.locate(folder)
         options = {"maxRecordsPerFile": MAX_ROWS_PER_FILE}
         if self._leading_key:

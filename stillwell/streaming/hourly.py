@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stillwell.analytics.measurements import finite_readings
 from stillwell.functions.numbers import NO_DATA
 from stillwell.functions.times import floor_to_hour, is_plausible_offset, to_utc
+from stillwell.operators.sizing import tasks_for
 from stillwell.schemas import DOUBLE, LONG, ODM1_KEY, ODM1_SERIES_KEY, TEXT, TIME, schema_of
 from stillwell.storage.scratch import materialize
 from stillwell.storage.table import Table
@@ -23,6 +24,9 @@ class HourlyStatistics(StreamJob):
     A copy may come any time later, so the ids of all counted rows have to be kept. They go to a table instead of
     Spark's state store, which would grow with every reading. Both tables are clustered by their keys, so a batch
     reads only the files within its own months and key ranges, and rewrites only those with an hour that it changes.
+
+    Rows with one ``source_name`` and ``value_id`` are copies, so they share their series and hour. One shuffle
+    therefore drops the copies, sums the hours and lays out the files.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -39,22 +43,37 @@ class HourlyStatistics(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         if self.counted.has_reached(batch_id):
             return
-        readings = materialize(batch.dropDuplicates(_READING_KEY))
-        fresh = materialize(readings.join(self.counted.read_near(readings), _READING_KEY, "left_anti"))
+        fresh = materialize(batch)
+        known = self.counted.read_near(fresh)
+        has_counted_months = bool(known.inputFiles())
+        if has_counted_months:
+            fresh = materialize(fresh.join(known, _READING_KEY, "left_anti"))
+        # A task holds each reading twice: to drop its copies, and in its hour's totals.
+        tasks = tasks_for(self.spark, 2 * fresh.count())
+
         if not self.totals.has_reached(batch_id):
-            totals = fresh.groupBy(_HOUR_KEY).agg(
-                F.count("*").alias("readings"),
-                F.min("data_value").alias("min_value"),
-                F.max("data_value").alias("max_value"),
-                F.sum("data_value").alias("value_sum"),
-            )
-            self.totals.upsert(materialize(totals), _HOUR_KEY, combine=_add_totals, position=batch_id)
-        self.counted.append(fresh, position=batch_id)
+            totals = _hourly_totals(self.totals.ranged(fresh, tasks))
+            if has_counted_months:
+                self.totals.upsert(materialize(totals), _HOUR_KEY, combine=_add_totals, position=batch_id)
+            else:
+                self.totals.append(totals, batch_id, is_ranged=True)
+        ids = self.counted.ranged(fresh.select(_COUNTED.names), tasks)
+        self.counted.append(ids.distinct(), batch_id, is_ranged=True)
 
     def read(self) -> DataFrame:
         return self.totals.read().withColumn("mean_value", F.col("value_sum") / F.col("readings")).drop("value_sum")
 
 
+def _hourly_totals(readings: DataFrame) -> DataFrame:
+    by_hour = readings.dropDuplicates(["month", *_HOUR_KEY, "value_id"]).groupBy("month", *_HOUR_KEY)
+    return by_hour.agg(
+        F.count("*").alias("readings"),
+        F.min("data_value").alias("min_value"),
+        F.max("data_value").alias("max_value"),
+        F.sum("data_value").alias("value_sum"),
+    ).drop("month")
+
+
 def _add_totals(old: Column, new: Column) -> Column:
     return F.struct(
         (old.readings + new.readings).alias("readings"),

@@ -189,6 +189,26 @@ def test_one_reading_rewrites_only_its_own_site_in_the_hourly_statistics(spark,
     assert "GreaterThanOrEqual(value_id,3)" in plan_of(nearby) and nearby.count() == 1
 
 
+def test_new_months_are_shuffled_once_for_each_hourly_table(spark, landing_of, tmp_path, monkeypatch):
+    landing, job, shuffles = landing_of("odm1_values"), HourlyStatistics(spark, str(tmp_path)), []
+    for table in (job.totals, job.counted):
+
+        def note_and_write(rows, folder, write=table._write):
+            plan = plan_of(rows)
+            shuffles.append((plan.count(") Exchange"), "HashAggregate" in plan))
+            return write(rows, folder)
+
+        monkeypatch.setattr(table, "_write", note_and_write)
+
+    later = NOON + timedelta(days=40)
+    readings = [(no, "db", 1, 1, 1, 1, 0, float(no), NOON if no < 3 else later, 0.0) for no in range(5)]
+    job.catch_up(landing.deliver([*readings[:3], readings[0]]))
+    result = job.catch_up(landing.deliver(readings[3:] * 2))
+    assert_same_rows(result.select("hour_utc", "readings", "mean_value"), [(NOON, 3, 1.0), (later, 2, 3.5)])
+    assert job.counted.read().count() == len(readings)
+    assert shuffles == [(1, True)] * 4
+
+
 def test_one_reading_rewrites_only_its_own_site_in_the_sessions(spark, landing_of, tmp_path, monkeypatch):
     monkeypatch.setattr("stillwell.storage.table.MAX_ROWS_PER_FILE", 1)
     results = frame(spark, [(site, site) for site in range(3)], "result_id long, sampling_feature_id long")
