@@ -27,6 +27,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A lane makes one request after another to one host. A task serves up to this many lanes at once.
 LANES_PER_TASK = 16
 
+# The threads of a task share one core, so a wave's lanes get a further task for every so many requests.
+REQUESTS_PER_TASK = 1_000
+
+# Answers go to Spark in batches, which end at this many answers or characters.
+_BATCH_ANSWERS = 500
+_BATCH_CHARS = 4 << 20
+
 _LOTS = 1 << 40
 _HOST = r"://(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
@@ -99,8 +106,7 @@ def fetch_into(
         for batch in batches:
             for request in batch.to_pylist():
                 lanes[request["host"], request["lane"]].append(request["url"])
-        for answer in _fetch_lanes(transport, lanes.values()):
-            yield pa.RecordBatch.from_pylist([answer], _FETCHED_ARROW)
+        yield from _in_batches(_fetch_lanes(transport, lanes.values()))
 
     routes = {
         "host": F.lower(F.regexp_extract("url", _HOST, 1)),
@@ -110,21 +116,36 @@ def fetch_into(
     # Sorted by their lots, the URLs of one wave lie together in the files.
     pending = materialize(urls.select("url").dropna().distinct().withColumns(routes).sortWithinPartitions("lot"))
     lanes_of_host = F.least("count", F.lit(connections))
-    busiest, lanes = pending.groupBy("host").count().agg(F.max("count"), F.sum(lanes_of_host)).fillna(0).first()
+    hosts = pending.groupBy("host").count()
+    requests, busiest, lanes = hosts.agg(F.sum("count"), F.max("count"), F.sum(lanes_of_host)).fillna(0).first()
     waves = math.ceil(busiest / (connections * wave_requests))
-    # Lanes are dealt to the tasks by a hash, so each task is planned at half its capacity.
-    tasks = math.ceil(2 * lanes / LANES_PER_TASK)
+    cores = min(lanes, urls.sparkSession.sparkContext.defaultParallelism, requests // (waves * REQUESTS_PER_TASK or 1))
+    # A host's lanes are dealt in turn from a task that its hash picks, so each task is planned at half its capacity.
+    tasks = max(math.ceil(2 * lanes / LANES_PER_TASK), cores)
+    task = F.pmod(F.hash("host").cast("long") + F.col("lane"), F.lit(tasks)).cast("int")
 
     before = responses.versions.current()
     next_id = (responses.read().agg(F.max("response_id")).first()[0] or 0) + 1
     for wave in range(waves):
         chosen = pending.where(F.col("lot").between(wave * _LOTS // waves, (wave + 1) * _LOTS // waves - 1))
-        answers = chosen.repartition(tasks, "host", "lane").mapInArrow(fetch_all, _FETCHED)
+        answers = chosen.repartitionById(tasks, task).mapInArrow(fetch_all, _FETCHED)
         response_id = F.monotonically_increasing_id() + next_id + wave * tasks * _IDS_PER_TASK
         responses.append(answers.withColumns({"response_id": response_id, "request_type": F.lit(request_type)}))
     return responses.read_added_since(before)
 
 
+def _in_batches(answers: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    batch, chars = [], 0
+    for answer in answers:
+        batch.append(answer)
+        chars += len(answer["body"] or "")
+        if len(batch) == _BATCH_ANSWERS or chars >= _BATCH_CHARS:
+            yield pa.RecordBatch.from_pylist(batch, _FETCHED_ARROW)
+            batch, chars = [], 0
+    if batch:
+        yield pa.RecordBatch.from_pylist(batch, _FETCHED_ARROW)
+
+
 def _fetch_lanes(transport: Transport, lanes: Iterable[list[str]]) -> Iterator[dict]:
     """The answers as they come in. A lane's next request starts when its last answer has been handed on."""
     waiting, under_way = iter(lanes), {}
