@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from stillwell.cli import main
 from stillwell.documents import histories
 from stillwell.documents.series import document_points, parse_documents
+from stillwell.plans.histories import load_histories
 from stillwell.points.store import PointStore
+from stillwell.reports import Reports
 from stillwell.schemas import RESPONSES
+from stillwell.storage.scratch import new_location
 from tests.support.compare import assert_same_rows, table_rows
 from tests.support.frames import frame
 from tests.support.waterml import feed_document, value
@@ -81,6 +84,39 @@ def test_verdicts_and_points_are_those_of_whole_documents(spark_with_tiny_splits
     assert_same_rows(found.points.select("file", position, "ts", "value", "utc_offset"), expected)
 
 
+def test_short_files_share_tasks_and_are_read_like_long_ones(spark, awkward_folder, tmp_path):
+    good = feed_document(*readings(5)).encode()
+    texts = [row["body"] for row in table_rows(awkward_folder, "waterml_responses") if row["body"]]
+    bodies = [text.encode() for text in (*texts, *tricky_documents(), *damaged_documents())]
+    bodies += [b"", b"\xef\xbb\xbf" + good, good.replace(b">3<", b">\xff<"), feed_document(*readings(2_000)).encode()]
+    for number, body in enumerate(bodies):
+        (tmp_path / f"a+b [c] {{d,e}} %{number}.xml").write_bytes(body)
+
+    mixed, all_long = spark.newSession(), spark.newSession()
+    mixed.conf.set("spark.sql.files.openCostInBytes", "100000")
+    mixed.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    all_long.conf.set("spark.sql.files.openCostInBytes", "0")
+    tasks = histories._pieces(mixed, str(tmp_path)).rdd.getNumPartitions()
+    assert tasks <= 4 * spark.sparkContext.defaultParallelism + 2
+
+    def in_order(points):
+        return points.withColumn("place", F.row_number().over(Window.partitionBy("file").orderBy("place")))
+
+    found, expected = (histories.read_histories(session, str(tmp_path)) for session in (mixed, all_long))
+    assert_same_rows(found.verdicts, expected.verdicts)
+    assert_same_rows(in_order(found.points), in_order(expected.points))
+
+
+def test_among_the_files_of_a_series_the_greatest_name_wins(spark, tmp_path):
+    (tmp_path / "a.xml").write_text(feed_document(value("2024-03-10", "1"), value("2024-03-09", "2")))
+    (tmp_path / "b.xml").write_text(feed_document(value("2024-03-09", "3")))
+    (tmp_path / "list.csv").write_text("file,series_id\nb.xml,both\na.xml,both\na.xml,one\n")
+    store = load_histories(spark, str(tmp_path), f"{tmp_path}/list.csv", new_location(spark, "store"), Reports(spark))
+    day_after = START + timedelta(days=1)
+    expected = [("both", START, 3.0), ("both", day_after, 1.0), ("one", START, 2.0), ("one", day_after, 1.0)]
+    assert_same_rows(store.drop("utc_offset"), expected)
+
+
 def test_the_outline_of_a_long_document_is_short(spark, tmp_path):
     (tmp_path / "long.xml").write_text(feed_document(*readings(30_000)))
     (outline,) = histories._outlines(histories._pieces(spark, str(tmp_path)), "marker").collect()
