@@ -127,6 +127,10 @@ def _band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """
     width = matching.shingle_chars * _CHAR_BYTES
     hashes = [f"hash_{number}" for number in range(_SHINGLES_PER_ROW)]
+    # Within a row's stretch the shingles start at constants, which spares each a sum that is checked for overflow.
+    # A line's last stretch is moved back to be full, since a shingle that comes twice changes no minimum.
+    reach = (_SHINGLES_PER_ROW - 1) * _CHAR_BYTES
+    start = F.greatest(F.least("first", F.col("last") - reach), F.lit(1))
 
     def minimum(band: int, row: int) -> Column:
         turn = band * 64 // matching.bands
@@ -135,7 +139,7 @@ def _band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
         return F.min(F.least(*map(F.expr, permuted)))
 
     def shingle(number: int) -> Column:
-        return F.xxhash64(F.substring("chars", F.least(F.col("first") + number * _CHAR_BYTES, "last"), F.lit(width)))
+        return F.xxhash64(F.substring("stretch", F.least(F.lit(1 + number * _CHAR_BYTES), "last"), F.lit(width)))
 
     def band_key(band: int) -> Column:
         return F.xxhash64(*[minimum(band, row) for row in range(_BAND_ROWS)]).alias(f"band_{band}")
@@ -144,6 +148,7 @@ def _band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
         lines.select("node", _as_utf16(F.col("line")).alias("chars"))
         .withColumn("last", _last_start(F.col("chars"), width))
         .withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_SHINGLES_PER_ROW * _CHAR_BYTES))))
+        .withColumn("stretch", F.substring("chars", start, F.lit(reach + width)))
         .select("node", "first", *[shingle(number).alias(name) for number, name in enumerate(hashes)])
         .groupBy("node")
         .agg(F.count_if(F.col("first") == 1).alias("copies"), *map(band_key, range(matching.bands)))

@@ -2,11 +2,12 @@
 
 from pathlib import Path
 
+from stillwell.llm import line_dedup
 from stillwell.llm.line_dedup import remove_duplicate_lines, without_duplicate_lines
 from stillwell.llm.queries import deduplicate_lines
 from tests.llm.corpus import documents, edited, odd_rows, prose, similar_groups
 from tests.support.compare import assert_same_rows, table_rows, tuples
-from tests.support.frames import frame
+from tests.support.frames import frame, plan_of
 
 
 def shingles(line):
@@ -47,6 +48,15 @@ def test_pairs_at_the_threshold_are_found_and_those_below_it_are_left(spark, cha
     assert not any(removed[no] for no in range(1, 1_200, 2))
 
 
+def test_signatures_take_in_every_shingle_without_a_sum_for_each(spark, chance, monkeypatch):
+    texts = ["".join(chance.choices("abcdefgé澄😀", k=length)) for length in range(1, 130)]
+    lines = line_dedup._lines(documents(spark, [*enumerate(texts + texts[::7])]))
+    in_stretches = line_dedup._band_keys(lines, line_dedup.LineMatching())
+    assert plan_of(in_stretches).count(" + ") < line_dedup._SHINGLES_PER_ROW
+    monkeypatch.setattr(line_dedup, "_SHINGLES_PER_ROW", 2)
+    assert_same_rows(in_stretches, line_dedup._band_keys(lines, line_dedup.LineMatching()))
+
+
 def test_long_lines_with_one_template_are_not_all_compared(spark, chance, verified_pairs):
     template = prose(chance, 700)
     lines = [f"{template} {prose(chance, 150)}" for _ in range(200)]
