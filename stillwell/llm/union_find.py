@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillwell.llm.staging import stage
+from stillwell.llm.staging import stage, unshuffled_if_small
 from stillwell.schemas import LONG, no_rows, schema_of
 
 
@@ -12,7 +12,8 @@ class UnionFind:
 
     Only nodes that are not roots have a row, and between calls each points straight at its root. The number of sets
     that still have a link at least halves in every pass, as in Borůvka's algorithm. No step gathers a set:
-    roots are chosen by a partial aggregate, and adaptive execution splits the joins on a huge set's root.
+    roots are chosen by a partial aggregate, and adaptive execution splits the joins on a huge set's root. Passes over
+    few links, as the last ones are at any size, shuffle nothing.
     """
 
     def __init__(self, spark: SparkSession):
@@ -24,29 +25,34 @@ class UnionFind:
 
     def union(self, links: DataFrame) -> None:
         """Merge the sets of the nodes ``a`` and ``b`` of every link."""
-        while not (links := stage(self._between_roots(links))).isEmpty():
+        links = _between_roots(self._parents, links)
+        while not links.isEmpty():
             self._parents = _compress(stage(self._parents.unionByName(_hooks(links))))
+            links = _between_roots(unshuffled_if_small(self._parents), links)
 
-    def _between_roots(self, links: DataFrame) -> DataFrame:
-        found = self.find(self.find(links, "a", "a_root"), "b", "b_root")
-        roots = found.select(F.least("a_root", "b_root").alias("a"), F.greatest("a_root", "b_root").alias("b"))
-        return roots.where(F.col("a") != F.col("b")).distinct()
+
+def _between_roots(parents: DataFrame, links: DataFrame) -> DataFrame:
+    found = _follow(parents, _follow(parents, links, "a", "a_root"), "b", "b_root")
+    roots = found.select(F.least("a_root", "b_root").alias("a"), F.greatest("a_root", "b_root").alias("b"))
+    return unshuffled_if_small(stage(roots.where(F.col("a") != F.col("b")).distinct()))
 
 
 def _hooks(links: DataFrame) -> DataFrame:
     """Hook each linked root to its least neighbor, or to that one's least neighbor. Parents are always less."""
     both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("child", "neighbor"))
-    least = stage(both_ways.groupBy("child").agg(F.min("neighbor").alias("parent")))
+    least = unshuffled_if_small(stage(both_ways.groupBy("child").agg(F.min("neighbor").alias("parent"))))
     hooks = _follow(least, least, "parent", "next").select("child", F.least("parent", "next").alias("parent"))
     return hooks.where(F.col("parent") < F.col("child"))
 
 
 def _compress(parents: DataFrame) -> DataFrame:
     """Point every node at its grandparent until all point at roots. Each pass halves the depth of the trees."""
-    while not parents.select("parent").distinct().intersect(parents.select("child")).isEmpty():
-        jumped = _follow(parents, parents, "parent", "grandparent")
+    while True:
+        pointers = unshuffled_if_small(parents)
+        if pointers.select("parent").distinct().intersect(pointers.select("child")).isEmpty():
+            return parents
+        jumped = _follow(pointers, pointers, "parent", "grandparent")
         parents = stage(jumped.select("child", F.col("grandparent").alias("parent")))
-    return parents
 
 
 def _follow(parents: DataFrame, rows: DataFrame, node: str, target: str) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 from fractions import Fraction
 from itertools import combinations, pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from stillwell.llm.buckets import link_buckets, shared_buckets
@@ -13,7 +14,7 @@ from stillwell.llm.staging import stage
 from stillwell.llm.union_find import UnionFind
 from tests.llm.corpus import least_reachable
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.frames import frame
+from tests.support.frames import frame, plan_of
 
 
 class Closeness:
@@ -53,6 +54,24 @@ def test_unions_in_several_calls_join_chains_and_stars(spark, chance):
     assert_same_rows(sets.find(spark.range(1_000), "id", "root"), least_reachable(range(1_000), links).items())
 
 
+@pytest.mark.parametrize("are_few", [True, False])
+def test_only_passes_over_many_links_are_shuffled(spark, chance, monkeypatch, are_few):
+    has_exchange = []
+
+    def note_and_stage(rows):
+        has_exchange.append("Exchange" in plan_of(rows))
+        return stage(rows)
+
+    monkeypatch.setattr("stillwell.llm.union_find.stage", note_and_stage)
+    if not are_few:
+        monkeypatch.setattr("stillwell.llm.staging.SMALL_TABLE_BYTES", 0)
+    links = [*pairwise(chance.sample(range(12), 12)), *pairwise(range(20, 26))]
+    sets = UnionFind(spark)
+    sets.union(frame(spark, links, "a long, b long"))
+    assert_same_rows(sets.find(spark.range(30), "id", "root"), least_reachable(range(30), links).items())
+    assert any(has_exchange[1:]) != are_few
+
+
 def test_no_link_within_a_bucket_is_lost_and_none_is_made_up(spark, chance, monkeypatch):
     monkeypatch.setattr("stillwell.llm.buckets.TILE_MEMBERS", 16)
     buckets = [chance.sample(range(1_000), size) for size in (1, 2, 3, 10, 40, 200)]

@@ -1,7 +1,9 @@
 """Intermediate tables."""
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
+from stillwell.llm import memory
 from stillwell.llm.staging import HASHED_ROWS_PER_TASK, hashed_if_few, stage
 from stillwell.operators.joins import shuffle_partitions
 from tests.support.frames import plan_of
@@ -15,6 +17,15 @@ def test_writes_from_several_threads_leave_the_settings_as_they_were(spark):
     assert session.conf.get(name) == "77m"
 
 
+def test_free_memory_is_handed_back_after_a_write_but_not_after_each(spark, monkeypatch, caplog):
+    monkeypatch.setattr(memory, "_next_release", 0.0)
+    monkeypatch.setattr(memory, "LEAST_INTERVAL", 3_600.0)
+    with caplog.at_level(logging.DEBUG, memory.__name__):
+        assert [stage(spark.range(count)).count() for count in range(3)] == [0, 1, 2]
+    (report,) = [record.getMessage() for record in caplog.records if record.name == memory.__name__]
+    assert report.startswith("Trim native heap")
+
+
 def test_a_side_that_may_not_fit_is_sorted_instead_of_hashed(spark):
     fitting = HASHED_ROWS_PER_TASK * shuffle_partitions(spark)
     for count, join in [(fitting, "ShuffledHashJoin"), (fitting + 1, "SortMergeJoin")]:
