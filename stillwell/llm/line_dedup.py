@@ -135,8 +135,11 @@ def _band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
     def minimum(band: int, row: int) -> Column:
         turn = band * 64 // matching.bands
         flip = (row << 62) - (1 << 63)
-        permuted = [f"(shiftleft({one}, {turn}) | shiftrightunsigned({one}, {-turn % 64})) ^ {flip}L" for one in hashes]
-        return F.min(F.least(*map(F.expr, permuted)))
+        # Shifts count modulo 64, so each row spells the band's rotation in its own way. Spark would give every
+        # rotation that rows share a method and a field, which cost more than the one instruction that they spare.
+        left, right = turn + 64 * row, -turn % 64 + 64 * row
+        permuted = [f"(shiftleft({one}, {left}) | shiftrightunsigned({one}, {right})) ^ {flip}L" for one in hashes]
+        return F.min(F.expr(f"least({', '.join(permuted)})"))
 
     def shingle(number: int) -> Column:
         return F.xxhash64(F.substring("stretch", F.least(F.lit(1 + number * _CHAR_BYTES), "last"), F.lit(width)))

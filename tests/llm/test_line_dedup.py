@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from stillwell.llm import line_dedup
 from stillwell.llm.line_dedup import remove_duplicate_lines, without_duplicate_lines
 from stillwell.llm.queries import deduplicate_lines
@@ -57,6 +59,25 @@ def test_signatures_take_in_every_shingle_without_a_sum_for_each(spark, chance,
     assert_same_rows(in_stretches, line_dedup._band_keys(lines, line_dedup.LineMatching()))
 
 
+def test_band_keys_are_those_of_plain_rotations_without_a_method_for_each(spark, chance, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    texts = [prose(chance, words) for words in (1, 2, 5, 40)]
+    keys = line_dedup._band_keys(line_dedup._lines(documents(session, [*enumerate(texts)])), line_dedup.LineMatching())
+    keys.explain("codegen")
+    code = capsys.readouterr().out
+    assert "void hashAgg_doAggregate" in code and "void hashAgg_subExpr" not in code
+
+    def minimum(hashes, turn, row):
+        return min((one << turn | one % 2**64 >> 64 - turn) % 2**64 ^ row << 62 for one in hashes) - 2**63
+
+    parts = [(text, part.encode("utf-16-be")) for text in texts for part in shingles(text)]
+    sets = frame(spark, parts, "text string, part binary").groupBy("text").agg(F.collect_list(F.xxhash64("part")))
+    minima = [[minimum(own, turn, row) for row in range(4)] for _, own in tuples(sets) for turn in range(0, 64, 8)]
+    expected = frame(spark, minima, "a long, b long, c long, d long").select(F.xxhash64(*"abcd"))
+    assert sorted(key for row in tuples(keys) for key in row[2:]) == sorted(key for (key,) in tuples(expected))
+
+
 def test_long_lines_with_one_template_are_not_all_compared(spark, chance, verified_pairs):
     template = prose(chance, 700)
     lines = [f"{template} {prose(chance, 150)}" for _ in range(200)]
