resume_stopped_sync: compute a sync's batch once

Symptom: With more series than fit a broadcast, every sync scanned, joined and grouped all source readings twice, then shuffled its whole batch and read it again and again to pick out a few thousand points.
Evidence: The store's count of hot keys recomputed the unwritten batch, 8.7 M rows and 57 MB of shuffle per sync. Only 16,230 of the batch's 2.4 M rows needed a lookup, yet four to five more scans went over all of them.
Fix: load_new writes the batch once and tells new points by the marks that the readings already carry. Only the overlap with the store is looked up, with the same salting; the rest goes to PointStore.merge as known_new.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1848 -> 1852 s, shuffle 6.01 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 5.53 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 776 -> 776 MB; at 6 GB of input CPU 13808 -> 10275 s, shuffle 83.46 -> 62.30 GB, spill 5.57 -> 0.96 GB, read 40.29 -> 38.85 GB, longest task 55 -> 34 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 1737 -> 1570 s, shuffle 5.47 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 5.17 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 608 -> 608 MB.

@@ -106,22 +106,34 @@ class PointStore:
         """:meth:`merge`, returning only its changes."""
         return self.merge(points, key, position).changes
 
-    def merge(self, batch: DataFrame, key: Sequence[str] = POINT_KEY, position: int | None = None) -> Merged:
+    def merge(
+        self,
+        batch: DataFrame,
+        key: Sequence[str] = POINT_KEY,
+        position: int | None = None,
+        known_new: DataFrame | None = None,
+    ) -> Merged:
         """Add the points of ``batch``, replacing stored points with the same key.
 
-        The batch is computed once and classified by where each series ends. Only points before an end, or that differ
-        from it, have to be compared with stored ones; without any, no stored point is read.
+        The batch is classified by where each series ends. Only points before an end, or that differ from it, have to
+        be compared with stored ones; without any, no stored point is read.
 
         Args:
-            batch: One row per key. Rows without a ``ts`` and further columns are not stored.
+            batch: One row per key. Rows without a ``ts`` and further columns are not stored. It is computed twice if
+                the series' ends are too many to broadcast.
             key: ``POINT_KEY`` or ``POINT_KEY_WITH_OFFSET``. A store should keep to one of them.
+            known_new: Further points, all beyond the ends of their series, which are added without a lookup. They are
+                read more than once, so they should be materialized.
         """
         before, ends = self.points.versions.current(), self.extents()
         placed = join_lookup(batch, ends.drop("points"), ["series_id"], "left").select(*batch.columns, _standing())
-        is_doubtful = F.col("standing") == "doubtful"
-        placed, found = materialize_measured(placed, doubtful=F.count_if(is_doubtful))
-        appended = placed.where(F.col("standing") == "beyond_end").select(POINTS.names)
-        doubtful = placed.where(is_doubtful) if found["doubtful"] else no_rows(batch.sparkSession, POINTS)
+        is_doubtful, is_beyond = F.col("standing") == "doubtful", F.col("standing") == "beyond_end"
+        placed, found = materialize_measured(placed, doubtful=F.count_if(is_doubtful), beyond=F.count_if(is_beyond))
+        nothing = no_rows(batch.sparkSession, POINTS)
+        doubtful = placed.where(is_doubtful) if found["doubtful"] else nothing
+        appended = placed.where(is_beyond).select(POINTS.names) if found["beyond"] else nothing
+        if known_new is not None:
+            appended = appended.unionByName(known_new)
         upserted = self.points.upsert(doubtful, key, known_new=appended, position=position)
 
         old_offset = F.col("utc_offset") if "utc_offset" in key else F.col("old.utc_offset")

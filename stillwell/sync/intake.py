@@ -43,6 +43,11 @@ def is_from_mark_on() -> Column:
     return F.col("mark").isNull() | (F.col("ts") >= F.col("mark"))
 
 
+def is_past_end(lookback: timedelta = timedelta(0)) -> Column:
+    """True for a reading that its ``mark``, taken with ``lookback``, shows to be newer than all its stored series."""
+    return F.col("mark").isNull() | (F.col("ts") >= F.col("mark") + F.lit(lookback + timedelta(seconds=1)))
+
+
 def is_due() -> Column:
     """True for a clean reading from the mark on."""
     return is_clean() & is_from_mark_on()

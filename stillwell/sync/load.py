@@ -12,7 +12,7 @@ from stillwell.points.store import CHANGES, POINT_KEY, Merged, PointStore
 from stillwell.schemas import POINTS, conform
 from stillwell.storage.scratch import materialize
 from stillwell.sync.cleaning import is_clean
-from stillwell.sync.intake import Intake, is_due, marks_from, reject_future
+from stillwell.sync.intake import Intake, is_due, is_past_end, marks_from, reject_future
 
 COUNTS = ("source_rows", "rows_dropped", "rows_before_mark", "rows_loaded", "points_written")
 
@@ -40,6 +40,8 @@ def load_new(
 ) -> Load:
     """Load what is at or after each series' mark.
 
+    The batch is computed once. The marks show most of its points to be new, and only the others are looked up.
+
     Args:
         lookback: How far before its mark each series is read again. Only this picks up backfills and corrections.
         count_history: Let the counts cover the readings before the marks too. A database counts these itself, while
@@ -48,7 +50,10 @@ def load_new(
     """
     marks = marks_from(store.ends(), lookback)
     readings = union_all(intake.readings(marks, count_history) for intake in intakes)
-    return _account(store.merge(settle(reject_future(readings, future_after))), intakes, store)
+    batch = materialize(settle(reject_future(readings, future_after), is_new=is_past_end(lookback)))
+    overlap = materialize(points_of(batch.where(~F.col("is_new"))))
+    merged = store.merge(overlap, known_new=points_of(batch.where("is_new")))
+    return _account(Merged(batch, merged.changes, merged.failed), intakes, store)
 
 
 def load_all(store: PointStore, intakes: Sequence[Intake], key: Sequence[str] = POINT_KEY) -> Load:
@@ -66,25 +71,28 @@ def load_afresh(store: PointStore, intakes: Sequence[Intake], future_after: date
     return _account(Merged(batch, inserted, failed), intakes, store)
 
 
-def settle(readings: DataFrame, key: Sequence[str] = POINT_KEY) -> DataFrame:
+def settle(readings: DataFrame, key: Sequence[str] = POINT_KEY, is_new: Column | None = None) -> DataFrame:
     """Reduce readings to a batch: one row per point to write, with the value of its last arrival.
 
-    The readings that are not due fold into one more row per series, with a null ``ts``. So a single pass over the
-    source gives both the points and the counts.
+    A series' dropped readings fold into one more row with a null ``ts``, and so do those before its mark. So a single
+    pass over the source gives both the points and the counts.
+
+    Args:
+        is_new: A condition on which all readings of a point agree. If given, it becomes the batch's column ``is_new``.
     """
     if_due = {name: F.when(F.col("due"), F.col(name)) for name in ("ts", "value", "utc_offset", "arrival")}
     values = F.struct(*[name for name in POINTS.names if name not in key])
-    return (
-        readings.withColumn("due", is_due())
+    # Null for a dropped reading. Without a column of its own for that, the rows that Spark sorts stay narrow.
+    new_if_clean = F.when(is_clean(), F.coalesce(F.lit(is_new), F.lit(False)))
+    rows_dropped = F.when(F.col("is_new").isNull(), F.col("source_rows")).otherwise(0)
+    batch = (
+        readings.withColumns({"due": is_due(), "is_new": new_if_clean})
         .withColumns(if_due)
-        .groupBy(*key)
-        .agg(
-            F.max_by(values, "arrival").alias("winner"),
-            F.sum("copies").alias("source_rows"),
-            F.sum(F.when(is_clean(), 0).otherwise(F.col("copies"))).alias("rows_dropped"),
-        )
-        .select(*key, "winner.*", "source_rows", "rows_dropped")
+        .groupBy(*key, "is_new")
+        .agg(F.max_by(values, "arrival").alias("winner"), F.sum("copies").alias("source_rows"))
+        .select(*key, "winner.*", "source_rows", rows_dropped.alias("rows_dropped"), "is_new")
     )
+    return batch.drop("is_new") if is_new is None else batch
 
 
 def points_of(batch: DataFrame) -> DataFrame:

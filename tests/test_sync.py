@@ -1,6 +1,7 @@
 """The resume rule, the reports and restarts of the batch sync."""
 
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 
@@ -24,6 +25,7 @@ from stillwell.sync.relational import upload_intake
 from tests.support import brute_force as slow
 from tests.support.compare import assert_same_rows, run_sql, table_rows, tuples
 from tests.support.frames import frame
+from tests.support.passes import recorded_passes
 from tests.support.stops import Stopped, stopping_before_publication
 from tests.support.waterml import feed_document, value
 
@@ -193,3 +195,44 @@ def test_all_sources_load_together_and_a_second_run_changes_nothing(spark, awkwa
 
     assert sync_catalog(catalog, sources, store, Reports(spark)).changes.isEmpty()
     assert_same_rows(store.read(), expected)
+
+
+def test_a_batch_is_computed_once_and_its_new_points_are_not_looked_up(spark_as_if_huge, tmp_path):
+    spark, exports = spark_as_if_huge, f"{tmp_path}/exports"
+    store = PointStore(spark, f"{tmp_path}/store")
+    store.replace(frame(spark, [("s1", at(0), 0.0, 0.0)], POINTS))
+    frame(spark, [(no, 1, "7", at(no), 0) for no in range(100)], ODM2_VALUES).write.parquet(exports)
+    source = upload_intake(frame(spark, [(1, "s1")], "result_id long, series_id string"), spark.read.parquet(exports))
+
+    with recorded_passes() as folders, patch.object(store, "merge", wraps=store.merge) as merge:
+        load_new(store, [source])
+    # The first pass reads only the keys, in order to find the hot ones.
+    assert sum(folder.endswith(exports) for folder in folders) == 2
+    assert_same_rows(merge.call_args.args[0], [("s1", at(0), 7.0, 0.0)])
+    assert_same_rows(store.read(), [("s1", at(no), 7.0, 0.0) for no in range(100)])
+
+
+@pytest.mark.parametrize("lookback", [timedelta(0), timedelta(hours=1)])
+def test_odd_readings_around_the_end_of_a_series(spark_as_if_huge, tmp_path, lookback):
+    spark, store = spark_as_if_huge, PointStore(spark_as_if_huge, str(tmp_path))
+    store.replace(frame(spark, [("s1", at(0.2), 1.0, 0.0), ("s1", at(0.7), 1.0, 0.0)], POINTS))
+    work_list = frame(spark, [(1, "s1"), (2, "unstored"), (3, None), (4, "silent")], "result_id long, series_id string")
+    rows = [(no, 1, str(no), at(second), 0) for no, second in enumerate((-7_200, 0.2, 0.5, 0.7, 0.9, 1, 1))]
+    rows += [rows[-1], (7, 1, None, at(1), 0), (8, 1, "8", None, 0), (9, None, "9", at(1), 0)]
+    rows += [(10, 2, "10", at(-7_200), 0), (11, 2, "11", None, 0), (12, 3, "12", at(1), 0)]
+
+    load = load_new(store, [upload_intake(work_list, frame(spark, rows, ODM2_VALUES))], lookback)
+    added = [("s1", at(0.5), 2.0), ("s1", at(0.9), 4.0), ("s1", at(1), 6.0), ("unstored", at(-7_200), 10.0)]
+    added += [(None, at(1), 12.0)]
+    assert_same_rows(store.read().drop("utc_offset"), [("s1", at(0.2), 1.0), ("s1", at(0.7), 3.0), *added])
+    changes = [("s1", at(0.7), 3.0, "update"), *[(*point, "insert") for point in added]]
+    assert_same_rows(load.changes.select("series_id", "ts", "value", "change"), changes)
+    counts = [("s1", 10, 2, 1, 7, 5), ("unstored", 2, 1, 0, 1, 1), ("silent", 0, 0, 0, 0, 0), (None, 0, 0, 0, 0, 0)]
+    assert_same_rows(load.series.where("NOT failed").select("series_id", *COUNTS), counts)
+
+
+def test_a_source_without_readings_changes_nothing(spark, tmp_path):
+    store = PointStore(spark, str(tmp_path))
+    store.replace(frame(spark, AFTER_SYNC, POINTS))
+    assert load_new(store, [uploads(spark, [])]).changes.isEmpty()
+    assert_same_rows(store.read(), AFTER_SYNC)
