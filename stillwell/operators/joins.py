@@ -50,7 +50,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", bounded: bool = False
+) -> DataFrame:
     """Join a large table, in which one key may dominate, to a ``lookup`` with few rows per key.
 
     A lookup that may be too large to broadcast is written out to learn its real size. If it fits, ``rows`` is not
@@ -59,11 +61,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        bounded: The keys are made so that each has few ``rows``. None can be hot, so that pass is spared.
     """
     if not fits_broadcast(lookup):
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
+    if bounded:
+        return rows.join(lookup, list(on), how)
 
     key_hash = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
     salts = salt_counts(rows, key_hash)

@@ -1,6 +1,7 @@
 """Documents read piece by piece give what the usual parser gives. The damaged ones are made up for the tests."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -16,7 +17,8 @@ from stillwell.reports import Reports
 from stillwell.schemas import RESPONSES
 from stillwell.storage.scratch import new_location
 from tests.support.compare import assert_same_rows, table_rows
-from tests.support.frames import frame
+from tests.support.frames import frame, rows_scanned
+from tests.support.passes import recorded_passes
 from tests.support.waterml import feed_document, value
 
 START = datetime(2024, 3, 9)
@@ -137,3 +139,38 @@ def test_listed_files_are_loaded_and_the_others_reported(spark, tmp_path):
     rejected, unlisted = (spark.read.parquet(f"{tmp_path}/reports/*/{name}_files") for name in ("rejected", "unlisted"))
     assert_same_rows(rejected, [("cut.xml", "b", "malformed"), ("absent.xml", "c", "empty")])
     assert_same_rows(unlisted, [("stray.xml", "ok")])
+
+
+def test_the_pieces_are_searched_only_for_bad_times_and_for_their_points(spark_as_if_huge, tmp_path):
+    spark = spark_as_if_huge
+    (tmp_path / "a.xml").write_text(feed_document(*readings(50)))
+    (tmp_path / "list.csv").write_text("file,series_id\na.xml,a\n")
+    with recorded_passes() as folders:
+        store = load_histories(spark, str(tmp_path), f"{tmp_path}/list.csv", new_location(spark, "s"), Reports(spark))
+    assert store.count() == 50
+
+    copies = [(spark.read.parquet(folder), passes) for folder, passes in Counter(folders).items() if "/rows-" in folder]
+    ((pieces, passes),) = [(rows, passes) for rows, passes in copies if "file_bytes" in rows.columns]
+    # The first pass makes the outlines.
+    assert passes == 3
+    assert rows_scanned(pieces.where("is_untimed")) == 0
+
+
+def test_odd_lists_and_files_into_an_empty_and_a_filled_store(spark_as_if_huge, tmp_path):
+    spark, store, bad_time = spark_as_if_huge, new_location(spark_as_if_huge, "store"), value("2024-02-30", "1")
+    (tmp_path / "a.xml").write_text(feed_document(value("2024-03-09", "1"), value("2024-03-09", "&#50;")))
+    (tmp_path / "b.xml").write_text(feed_document(value("2024-03-09", "3")))
+    (tmp_path / "bad.xml").write_text(feed_document(*readings(3), bad_time))
+    (tmp_path / "empty.xml").write_text("")
+
+    def load(name, entries):
+        (tmp_path / name).write_text("\n".join(["file,series_id", *entries]))
+        reports = Reports(spark)
+        return load_histories(spark, str(tmp_path), f"{tmp_path}/{name}", store, reports), reports
+
+    points, reports = load("first.csv", ["a.xml,a", "a.xml,a", "b.xml,", ",b", "bad.xml,c", "empty.xml,d"])
+    assert_same_rows(points, [("a", START, 2.0, None)])
+    assert_same_rows(reports.read("rejected_files"), [("bad.xml", "c", "bad_time"), ("empty.xml", "d", "empty")])
+    assert reports.read("failed_series").isEmpty()
+    points, _ = load("second.csv", ["b.xml,a"])
+    assert_same_rows(points, [("a", START, 3.0, None)])
