@@ -11,8 +11,10 @@ from stillwell.catalog.links import EXAMPLE_LINKS, Links
 from stillwell.catalog.odm1 import unregistered_databases
 from stillwell.catalog.published import ALL_KINDS, PublishedCatalog, rows_per_network
 from stillwell.concurrency import side_by_side
+from stillwell.operators.joins import union_all
 from stillwell.points.store import PointStore
 from stillwell.reports import Reports
+from stillwell.schemas import LONG, TEXT, no_rows, schema_of
 from stillwell.sources.tables import Sources
 from stillwell.sync.catalogued import sync_catalog
 
@@ -60,24 +62,13 @@ class Update:
             steps += [self._publish_catalog, self._report_unregistered]
         before, *_ = side_by_side(self.sources.spark, *steps)
         published = self.catalog.read()
-        series = (
-            published.where(F.col("series_id").isNotNull())
-            .groupBy("series_id")
-            .agg(F.count("*").alias("catalog_rows"))
-            .join(before.select("series_id", F.col("points").alias("points_before")), "series_id", "left")
-        )
         if self.sync:
             chosen = published.where(F.col("network").isin(*self.networks)) if self.networks else published
             rules = self.lookback, self.afresh, self.count_history, self.future_after
-            load = sync_catalog(chosen, self.sources, self.store, self.reports, self.kinds, *rules)
-            series = series.join(load.series.select("series_id", "points_written"), "series_id", "left")
+            loaded = sync_catalog(chosen, self.sources, self.store, self.reports, self.kinds, *rules).series
         else:
-            series = series.withColumn("points_written", F.lit(0).cast("long"))
-
-        after = self.store.extents().withColumnRenamed("points", "points_after")
-        counts = ["points_before", "points_written", "points_after"]
-        summary = series.join(after, "series_id", "left").fillna(0, counts)
-        return summary.select("series_id", "catalog_rows", *counts, "end_ts", "end_value")
+            loaded = no_rows(self.sources.spark, schema_of(series_id=TEXT, points_written=LONG))
+        return _by_series(published, before, loaded, self.store.extents())
 
     def _report_unregistered(self) -> None:
         if "odm1" in self.kinds:
@@ -109,3 +100,19 @@ def by_network(summary: DataFrame, catalog: DataFrame) -> DataFrame:
         )
         .fillna(0)
     )
+
+
+def _by_series(catalog: DataFrame, before: DataFrame, loaded: DataFrame, after: DataFrame) -> DataFrame:
+    """The figures of each catalogued series. They are stacked, so that one aggregate replaces a join for each."""
+    parts = [
+        catalog.where(F.col("series_id").isNotNull()).select("series_id", F.lit(True).alias("listed")),
+        loaded.select("series_id", "points_written"),
+        after.select("series_id", F.col("points").alias("points_after"), "end_ts", "end_value"),
+    ]
+    figures = [F.max(name).alias(name) for name in ("points_written", "points_after", "end_ts", "end_value")]
+    series = union_all(parts).groupBy("series_id").agg(F.count("listed").alias("catalog_rows"), *figures)
+    # Grouped, this side is known to be unique, so Spark does not read it for a caller that has no use for it.
+    earlier = before.groupBy("series_id").agg(F.sum("points").alias("points_before"))
+    counts = ["points_before", "points_written", "points_after"]
+    summary = series.where(F.col("catalog_rows") > 0).join(earlier, "series_id", "left").fillna(0, counts)
+    return summary.select("series_id", "catalog_rows", *counts, "end_ts", "end_value")
